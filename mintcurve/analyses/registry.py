@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.analyses.levels import price_spells
-from mintcurve.functions.keys import KEY, printing_count
-from mintcurve.functions.money import cents
+from mintcurve.functions.keys import KEY
 from mintcurve.functions.text import collector_number, folded, set_code
 from mintcurve.operators.medians import aggregate_with_medians
 from mintcurve.operators.ranking import top_per_group
@@ -96,9 +95,8 @@ def price_by_registry_trait(
     return aggregate_with_medians(
         sliced.where("trait_value IS NOT NULL"),
         ["trait", "trait_value", "rarity_tier"],
-        F.expr("sum(days) AS observation_count"),
-        printing_count(),
-        medians={"median_price": cents("market_price")},
+        medians={"median_price": "market_cents"},
+        sums={"observation_count": "days", "printing_count": "printings"},
         weight="days",
     ).withColumn("median_price", F.expr("median_price / 100"))
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def days_between(start: str | Column, end: str | Column) -> Column:
+def days_between(start: str, end: str) -> Column:
     """Calendar days from ``start`` to ``end``, negative if ``end`` comes first."""
-    return F.datediff(end, start).cast("long")
+    return F.expr(f"bigint(datediff({end}, {start}))")
 
 
 def month_start(column: str = "price_date") -> Column:

@@ -26,8 +26,3 @@ def printing_key() -> Column:
     Plans shuffle the much shorter ``PRINTING`` pair and derive this key from it afterwards.
     """
     return surrogate_key(*PRINTING).alias(KEY)
-
-
-def printing_count() -> Column:
-    """Aggregate: the number of distinct printings."""
-    return F.count_distinct(*PRINTING).alias("printing_count")

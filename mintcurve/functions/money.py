@@ -15,20 +15,27 @@ MONEY_TOTAL = "decimal(22,2)"
 _TOO_LARGE = "9999999999.995D"
 
 
-def to_money(dollars: str) -> Column:
-    """Round a double's shortest decimal form to cents, half away from zero: 1.005 gives 1.01.
+def to_cents(dollars: str) -> Column:
+    """Round a double's shortest decimal form to whole cents, half away from zero: 1.005 gives 101.
 
     Values that are not finite or do not fit become null. The amount is compared with the double
     nearest to the half cent, which decides as its digits would without having to print them.
     """
-    size = f"if(abs({dollars}) < {_TOO_LARGE}, abs({dollars}), NULL)"
-    whole = f"floor({size} * 100)"
-    rounded = f"({whole} + int({size} >= ({whole} + 0.5D) / 100)) * bigint(sign({dollars}))"
-    return F.expr(f"CAST({rounded} * 0.01 AS {MONEY})")
+    return F.expr(_to_cents(dollars))
+
+
+def to_money(dollars: str) -> Column:
+    """A double as a price, rounded as by :func:`to_cents`."""
+    return money(_to_cents(dollars))
+
+
+def money(whole_cents: str) -> Column:
+    """A number of cents as a price."""
+    return F.expr(f"CAST(({whole_cents}) * 0.01 AS {MONEY})")
 
 
 def cents(price: str) -> Column:
-    """A price as a whole number of cents."""
+    """A price as a number of cents."""
     return F.expr(_cents(price))
 
 
@@ -42,11 +49,6 @@ def total_price(price: str) -> Column:
     return F.expr(f"CAST(sum({price}) AS {MONEY_TOTAL})")
 
 
-def price_ratio(price: str, base: str) -> Column:
-    """One price divided by another, as a double; null if the base is null or zero."""
-    return F.expr(f"try_divide({_cents(price)}, {_cents(base)})")
-
-
 def price_change(price: str, base: str) -> Column:
     """The :func:`percent_change` between two prices."""
     return percent_change(_cents(price), _cents(base))
@@ -63,5 +65,11 @@ def percent_change(value: str, base: str) -> Column:
     return F.expr(f"({size}) * {sign} / 10000")
 
 
+def _to_cents(dollars: str) -> str:
+    size = f"if(abs({dollars}) < {_TOO_LARGE}, abs({dollars}), NULL)"
+    whole = f"floor({size} * 100)"
+    return f"({whole} + int(abs({dollars}) >= ({whole} + 0.5D) / 100)) * bigint(sign({dollars}))"
+
+
 def _cents(price: str) -> str:
     return f"bigint(rint(double({price}) * 100))"

@@ -1,19 +1,19 @@
 """Building the warehouse from the landed tables, with checks that report or checks that gate."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from mintcurve.jobs.warehouse import Warehouse
-from mintcurve.plans import catalog, facts
+from mintcurve.plans.facts import price_metrics
 from mintcurve.plans.models import Models
 from mintcurve.plans.relations import RELATIONS
 from mintcurve.quality.report import Check, Relations, quality_report
 from mintcurve.quality.suites import ALL_CHECKS
-from mintcurve.runtime import run_together
+from mintcurve.runtime import listing_in_few_tasks, run_together
 from mintcurve.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -40,38 +40,33 @@ class Verdict:
     failed_checks: int | None = None
 
 
-def build_relation(relation: str, tables: Tables, warehouse: Warehouse) -> None:
-    """Rebuild one relation in full from the landed tables and the stored relations before it."""
-    if RELATIONS[relation].layer == "staging":
-        warehouse.publish(relation, Models(tables)[relation])
-    elif relation == "card_printings":
-        warehouse.publish("product_catalog", Models(tables).catalog)
-        warehouse.register(relation)
-    elif relation == "price_snapshots":
-        warehouse.register(relation)
-    else:
-        warehouse.publish(relation, mart_rows(relation, tables, warehouse))
+def publish_relations(relations: Collection[str], tables: Tables, warehouse: Warehouse) -> None:
+    """Rebuild some relations in full, side by side.
 
-
-def mart_rows(relation: str, tables: Tables, warehouse: Warehouse) -> DataFrame:
-    """What a mart should hold, given the stored relations before it."""
-    if relation == "printing_dimension":
-        return catalog.printing_dimension(warehouse["card_printings"], tables["rarity_tiers"])
-    if relation == "daily_price_fact":
-        return facts.daily_price_fact(warehouse["stage_prices"], warehouse["product_catalog"])
-    return facts.price_metrics(warehouse["daily_price_fact"], warehouse["printing_dimension"])
+    Each is computed from the landed tables, so none waits for another or can read a stale one.
+    """
+    models = Models(tables)
+    if any(RELATIONS[relation].layer != "staging" for relation in relations):
+        warehouse.publish("product_catalog", models.catalog)
+        models = models.with_catalog(warehouse["product_catalog"])
+    views = [name for name in relations if RELATIONS[name].layer == "intermediate"]
+    stored = [name for name in relations if name not in views]
+    run_together(warehouse.spark, *[partial(warehouse.publish, n, models[n]) for n in stored])
+    for view in views:
+        warehouse.register(view)
 
 
-def build_relations(relations: Sequence[str], tables: Tables, warehouse: Warehouse) -> None:
-    """Rebuild some relations in dependency order."""
-    for step in BUILD_STEPS:
-        due = [partial(build_relation, r, tables, warehouse) for r in step if r in relations]
-        run_together(warehouse.spark, *due)
+def rebuild_metrics(warehouse: Warehouse) -> None:
+    """After a load or a merge: publish the fact as it now stands, and replace its metrics."""
+    warehouse.register("daily_price_fact")
+    metrics = price_metrics(warehouse["daily_price_fact"], warehouse["printing_dimension"])
+    with listing_in_few_tasks(warehouse.spark):
+        warehouse.publish("price_metrics", metrics)
 
 
 def build_warehouse(tables: Tables, warehouse: Warehouse) -> list[Row]:
     """Rebuild everything, then run all checks and return their results. No failure stops it."""
-    build_relations(list(RELATIONS), tables, warehouse)
+    publish_relations(RELATIONS, tables, warehouse)
     return run_checks(landed_and_stored(tables, warehouse), ALL_CHECKS)
 
 
@@ -82,7 +77,9 @@ def landed_and_stored(tables: Tables, warehouse: Warehouse) -> Tables:
 
 def run_checks(relations: Relations, checks: Sequence[Check]) -> list[Row]:
     """Run checks, log those that fail, and return one result per check."""
-    results = quality_report(relations, checks).collect()
+    report = quality_report(relations, checks)
+    with listing_in_few_tasks(report.sparkSession):
+        results = report.collect()
     failed = [result for result in results if result.failures]
     for result in failed:
         log.warning(
@@ -103,17 +100,20 @@ def build_gated(
     relations = landed_and_stored(tables, warehouse)
     verdicts: dict[str, Verdict] = {}
 
-    def settle(relation: str) -> Verdict:
-        if relation in RELATIONS:
-            inputs = [verdicts[name].status for name in RELATIONS[relation].reads]
-            if "failed" in inputs or "skipped" in inputs:
-                return Verdict(relation, "skipped")
-            build_relation(relation, tables, warehouse)
-        return _judge(relation, relations, [check for check in checks if check.relation == relation])
-
-    for step in (SOURCES, *BUILD_STEPS):
-        settled = run_together(warehouse.spark, *[partial(settle, name) for name in step])
-        verdicts.update(zip(step, settled))
+    def is_blocked(relation: str) -> bool:
+        inputs = [verdicts[name].status for name in RELATIONS[relation].reads]
+        return "failed" in inputs or "skipped" in inputs
+
+    def judge(names: Sequence[str]) -> None:
+        judged = [partial(_judge, name, relations, checks) for name in names]
+        verdicts.update(zip(names, run_together(warehouse.spark, *judged)))
+
+    judge(SOURCES)
+    for step in BUILD_STEPS:
+        due = [name for name in step if not is_blocked(name)]
+        verdicts.update({name: Verdict(name, "skipped") for name in step})
+        publish_relations(due, tables, warehouse)
+        judge(due)
     if failed := failed_relations(verdicts.values()):
         log.error("the build failed at %s", ", ".join(failed))
     return list(verdicts.values())
@@ -125,7 +125,8 @@ def failed_relations(verdicts: Iterable[Verdict]) -> list[str]:
 
 
 def _judge(relation: str, relations: Relations, checks: Sequence[Check]) -> Verdict:
-    results = run_checks(relations, checks) if checks else []
+    own = [check for check in checks if check.relation == relation]
+    results = run_checks(relations, own) if own else []
     failed = [result.severity for result in results if result.failures]
     status = "failed" if "error" in failed else "warned" if failed else "passed"
     return Verdict(relation, status, relations[relation].count(), len(failed))

@@ -9,11 +9,11 @@ from mintcurve.functions.dates import is_one_of
 from mintcurve.functions.keys import KEY_DAY
 from mintcurve.functions.money import total_price
 from mintcurve.operators.incremental import compare_days, distinct_dates, latest_versions
-from mintcurve.plans.models import Models
-from mintcurve.plans.relations import RELATIONS
+from mintcurve.plans.facts import fact_rows
+from mintcurve.plans.relations import RELATIONS, as_relation
+from mintcurve.plans.staging import stage_prices
 from mintcurve.runtime import checkpointed
-from mintcurve.sources.storage import DatedTable
-from mintcurve.sources.tables import Tables
+from mintcurve.sources.storage import DatedTable, PrintingDayTable
 
 log = logging.getLogger(__name__)
 
@@ -22,40 +22,54 @@ CORRECTION_VERSION = ("landed_at", "correction_id")
 
 
 def fact_table(spark: SparkSession, path: str, *audit_columns: str) -> DatedTable:
-    """A stored fact. It records ``load_run int`` or ``origin string`` if it declares them."""
-    return DatedTable(spark, path, ", ".join([RELATIONS["daily_price_fact"].schema, *audit_columns]))
+    """A stored fact, which records either audit column if it declares it.
+
+    ``load_run int`` is the run that added a row. ``origin string`` is what the last merge into the
+    row's day did with it; a row that no merge has touched counts as kept.
+    """
+    schema = ", ".join([RELATIONS["daily_price_fact"].schema, *audit_columns])
+    return PrintingDayTable(spark, path, schema)
+
+
+def _loaded_rows(landed: DataFrame, catalog: DataFrame, run: int | None = None) -> DataFrame:
+    audit = {"load_run": F.lit(run).cast("int"), "origin": F.lit("kept")}
+    return fact_rows(stage_prices(landed), catalog).withColumns(audit)
 
 
 def load_fact(
-    tables: Tables, fact: DatedTable, run: int | None = None, full_refresh: bool = False
+    landed: DataFrame,
+    catalog: DataFrame,
+    fact: DatedTable,
+    run: int | None = None,
+    full_refresh: bool = False,
 ) -> None:
     """Add the days after the fact's newest one, or reload everything with ``full_refresh``.
 
     Staging is part of the same plan, so a load never misses prices through a stale staging table.
     Rows that land for a day at or behind the mark stay out until :func:`repair_fact` runs.
     """
-    rows = Models(tables).daily_price_fact.withColumn("load_run", F.lit(run).cast("int"))
+    rows = _loaded_rows(landed, catalog, run)
     if full_refresh:
         fact.replace(rows)
     else:
         fact.append_after_mark(rows)
 
 
-def apply_corrections(tables: Tables, corrections: DataFrame, fact: DatedTable) -> None:
+def apply_corrections(corrections: DataFrame, catalog: DataFrame, fact: DatedTable) -> None:
     """Merge re-sent prices into the fact. The latest version of each replaces its row wholly."""
     keys = ["product_id", "sub_type_name", "price_date"]
     winners = latest_versions(corrections, keys, CORRECTION_VERSION)
-    fact.upsert(Models(tables.replacing(card_prices=winners)).daily_price_fact, KEY_DAY)
+    fact.upsert(_loaded_rows(winners, catalog).select(*fact.columns).drop("origin"), KEY_DAY)
 
 
-def repair_fact(tables: Tables, fact: DatedTable) -> DataFrame:
+def repair_fact(landed: DataFrame, catalog: DataFrame, fact: DatedTable) -> DataFrame:
     """Reload the days on which the stored fact differs from a full build, and no others.
 
     Returns each day's row count before and after, its total market price, and whether it was
     reloaded.
     """
-    expected = Models(tables).daily_price_fact
-    before = checkpointed(compare_days(fact.read(), expected))
+    expected = _loaded_rows(landed, catalog)
+    before = checkpointed(compare_days(as_relation("daily_price_fact", fact.read()), expected))
     if stale := distinct_dates(before.where("differs")):
         fact.replace_dates(expected.where(is_one_of("price_date", stale)))
     log.info("reloaded %d days", len(stale))

@@ -34,6 +34,7 @@ class DryRun:
         self.spark = spark
         self.folder = scratch_folder(spark, "dry-run")
         self.tables = read_tables(spark, data_dir)
+        self.models = Models(self.tables)
         self.landing = Landing(spark, f"{self.folder}/landing", fallback=self.tables)
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse", f"run_{uuid.uuid4().hex}")
 
@@ -45,9 +46,10 @@ class DryRun:
         """Start the landing off with the data folder's prices."""
         self.landing.prices.replace(self.tables["card_prices"])
 
-    def import_fact(self) -> None:
-        """Start the warehouse off with the fact of the data folder's prices."""
-        loads.load_fact(self.tables, self.warehouse.table("daily_price_fact"), full_refresh=True)
+    def import_fact(self, fact: DatedTable | None = None) -> None:
+        """Start a fact table, by default the warehouse's, off with the data folder's prices."""
+        fact = fact or self.warehouse.fact
+        loads.load_fact(self.tables["card_prices"], self.models.catalog, fact, full_refresh=True)
 
     def replay_loads(self, times: Sequence[datetime]) -> DatedTable:
         """The fact that incremental loads at ``times``, and one more now, would have left."""
@@ -55,7 +57,7 @@ class DryRun:
         prices = self.tables["card_prices"]
         seen = [prices.where(F.col("landed_at") < wall_clock(time)) for time in times]
         for run, landed in enumerate([*seen, prices], start=1):
-            loads.load_fact(self.tables.replacing(card_prices=landed), fact, run)
+            loads.load_fact(landed, self.models.catalog, fact, run)
         return fact
 
 
@@ -141,15 +143,15 @@ def repair_incremental_fact(
 ) -> DataFrame:
     """Reload the days on which incremental loads lost late rows; returns a line for every day."""
     run = DryRun(spark, data_dir)
-    return loads.repair_fact(run.tables, run.replay_loads(times))
+    return loads.repair_fact(run.tables["card_prices"], run.models.catalog, run.replay_loads(times))
 
 
 def upsert_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the price corrections into the fact; returns it with the origin of each row."""
     run = DryRun(spark, data_dir)
     fact = loads.fact_table(spark, f"{run.folder}/fact", "origin string")
-    fact.replace(Models(run.tables).daily_price_fact.withColumn("origin", F.lit("kept")))
-    loads.apply_corrections(run.tables, run.tables["price_corrections"], fact)
+    run.import_fact(fact)
+    loads.apply_corrections(run.tables["price_corrections"], run.models.catalog, fact)
     return fact.read()
 
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import KEY
-from mintcurve.functions.money import MONEY, total_price
+from mintcurve.functions.money import MONEY, cents, total_price
 from mintcurve.plans.models import analysed
 from mintcurve.plans.relations import RELATIONS, Relation
 from mintcurve.sources.files import Location
-from mintcurve.sources.storage import DatedTable, Table
+from mintcurve.sources.storage import PrintingDayTable, Table
 
 # One row per product with its set and corrected release date, which both views look up.
 PRODUCT_CATALOG = Relation(
@@ -29,11 +29,11 @@ _DATED = ("stage_prices", "daily_price_fact")
 # last join of their models; the business rules are already applied in the tables that they read.
 _VIEWS = {
     "card_printings": """
-        SELECT md5(product_id || '-' || printing_type) AS card_printing_key, *
+        SELECT md5(concat_ws('-', product_id, printing_type)) AS card_printing_key, *
         FROM (SELECT DISTINCT product_id, printing_type FROM {stage_prices})
         JOIN {product_catalog} USING (product_id)""",
     "price_snapshots": """
-        SELECT md5(product_id || '-' || printing_type) AS card_printing_key, *,
+        SELECT md5(concat_ws('-', product_id, printing_type)) AS card_printing_key, *,
                bigint(datediff(price_date, set_release_date)) AS days_since_set_release,
                market_price IS NOT NULL AS has_market_price
         FROM (SELECT product_id, printing_type, price_date,
@@ -71,9 +71,14 @@ class Warehouse:
     def table(self, relation: str) -> Table:
         """The files of a stored relation. After writing to them directly, call :meth:`register`."""
         described = _RELATIONS[relation]
-        kind = DatedTable if relation in _DATED else Table
+        kind = PrintingDayTable if relation in _DATED else Table
         return kind(self.spark, f"{self.root}/{described.layer}/{relation}", described.schema)
 
+    @property
+    def fact(self) -> PrintingDayTable:
+        """The files of the daily price fact, for jobs that load or merge into it."""
+        return self.table("daily_price_fact")
+
     def publish(self, relation: str, rows: DataFrame) -> None:
         """Replace a stored relation."""
         self.table(relation).replace(rows)
@@ -112,7 +117,7 @@ class Warehouse:
     @property
     def observations(self) -> DataFrame:
         """The stored fact with every dimension column."""
-        return self._with_dimension("daily_price_fact")
+        return self._wide("daily_price_fact").withColumn("mid_cents", cents("mid_price"))
 
     @property
     def analysis_rows(self) -> DataFrame:
@@ -122,10 +127,11 @@ class Warehouse:
     @property
     def movements(self) -> DataFrame:
         """The stored metrics with every dimension column."""
-        return self._with_dimension("price_metrics")
+        return self._wide("price_metrics").withColumn("prev_day_cents", cents("prev_day_price"))
 
-    def _with_dimension(self, relation: str) -> DataFrame:
-        return self[relation].join(self["printing_dimension"].drop("is_set_cohort_eligible"), KEY)
+    def _wide(self, relation: str) -> DataFrame:
+        dimension = self["printing_dimension"].drop("is_set_cohort_eligible")
+        return self[relation].join(dimension, KEY).withColumn("market_cents", cents("market_price"))
 
     def _register_table(self, relation: str) -> None:
         name, table, catalog = self.sql_name(relation), self.table(relation), self.spark.catalog

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from mintcurve.analyses.decay import AGE_EDGES, cohort_levels, in_age_buckets
 from mintcurve.functions.keys import PRINTING, printing_key
-from mintcurve.functions.money import price_ratio
 from mintcurve.operators.clustering import cluster_points
 from mintcurve.operators.medians import aggregate_with_medians
 from mintcurve.operators.series import Series
@@ -21,18 +20,16 @@ CENTRES_SCHEMA = "cluster_id int, centre array<double>"
 
 def decay_points(rows: DataFrame) -> DataFrame:
     """Per tier and ``age`` in the first year, the median ``ratio`` to the release-day price."""
-    release_price = F.expr("max(if(days_since_set_release = 0, market_price, NULL))")
+    release = Series(PRINTING).running("max(if(days_since_set_release = 0, market_cents, NULL))")
     ratios = (
         in_age_buckets(rows)
-        .withColumn("release_price", Series(PRINTING).running(release_price))
-        .where("release_price > 0")
-        .select(
-            "rarity_tier",
-            F.col("days_since_set_release").alias("age"),
-            price_ratio("market_price", "release_price").alias("ratio"),
-        )
+        .withColumn("release", release)
+        .where("release > 0")
+        .selectExpr("rarity_tier", "days_since_set_release AS age", "market_cents / release AS ratio")
+    )
+    return aggregate_with_medians(
+        ratios, ["rarity_tier", "age"], medians={"ratio": "ratio"}, continuous=True
     )
-    return aggregate_with_medians(ratios, ["rarity_tier", "age"], medians={"ratio": F.col("ratio")})
 
 
 def fit_decay_curves(

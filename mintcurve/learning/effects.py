@@ -24,9 +24,9 @@ def age_effects_panel(rows: DataFrame, edges: Sequence[int] = AGE_EDGES) -> Data
     effect. Rows that share all three are averaged first, which leaves the fit as it is.
     """
     cells = checkpointed(
-        in_age_buckets(rows.where("market_price > 0"), edges, open_ended=True)
+        in_age_buckets(rows.where("market_cents > 0"), edges, open_ended=True)
         .groupBy(*PRINTING, month_start(), "rarity_tier", "bucket_start")
-        .agg(F.expr("count(*) AS days"), F.expr("avg(ln(market_price)) AS log_price"))
+        .agg(F.expr("count(*) AS days"), F.expr("avg(ln(market_cents)) AS log_price"))
         .select("*", printing_key(), F.expr("bucket_start || ' ' || rarity_tier AS age"))
     )
     effects = fit_effects(cells, "log_price", KEY, ["month_start", "age"], weight="days")

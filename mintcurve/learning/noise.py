@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import PRINTING, printing_key
-from mintcurve.functions.money import cents
+from mintcurve.functions.money import money
 from mintcurve.operators.medians import median_of_sorted
 from mintcurve.operators.series import Series
 
@@ -34,10 +34,10 @@ def classify_jumps(rows: DataFrame, threshold: float = 6.0, neighbours: int = 7)
     of the jump, in logs, is still there in ``level_after``. The verdict is ``repricing`` if that
     is at least half, else ``relisting_noise``, or ``undecided`` while too few prices have followed.
     """
-    series = Series(PRINTING, value="cents")
+    series = Series(PRINTING)
     offsets = range(1, neighbours + 1)
     steps = (
-        rows.select(*PRINTING, "price_date", "market_price", cents("market_price").alias("cents"))
+        rows.selectExpr(*PRINTING, "price_date", "market_cents", f"{_log('market_cents')} AS level")
         .withColumns(
             {
                 "before": F.array(*[series.earlier_value(n) for n in offsets]),
@@ -45,9 +45,9 @@ def classify_jumps(rows: DataFrame, threshold: float = 6.0, neighbours: int = 7)
                 "allowance": F.sqrt(series.days_spanned(1)),
             }
         )
-        .withColumn("step", F.expr(f"abs({_log('cents')} - {_log('before[0]')}) / allowance"))
+        .withColumn("step", F.expr(f"abs(level - {_log('before[0]')}) / allowance"))
     )
-    typical_step = series.overall(F.percentile("step", _TYPICAL_QUANTILE)) / _ITS_DEVIATIONS
+    typical_step = series.overall(f"percentile(step, {_TYPICAL_QUANTILE})") / _ITS_DEVIATIONS
     least = F.expr(f"greatest({_LEAST_DEVIATION}, 1 / (abs(before[0]) + 1))")
     jumps = (
         steps.withColumn("deviation", F.greatest(typical_step, least))
@@ -56,7 +56,7 @@ def classify_jumps(rows: DataFrame, threshold: float = 6.0, neighbours: int = 7)
         .withColumns({"old": median_of_sorted("before"), "new": median_of_sorted("after")})
         .selectExpr(
             "*",
-            f"{_log('cents')} - {_log('old')} AS jump",
+            f"level - {_log('old')} AS jump",
             "least(step, abs(jump) / allowance) / deviation AS surprise",
             f"try_divide({_log('new')} - {_log('old')}, jump) AS retained_share",
         )
@@ -67,7 +67,7 @@ def classify_jumps(rows: DataFrame, threshold: float = 6.0, neighbours: int = 7)
     return jumps.select(
         printing_key(),
         "price_date",
-        "market_price",
+        money("market_cents").alias("market_price"),
         F.expr("old / 100 AS level_before"),
         F.expr("new / 100 AS level_after"),
         F.expr("100 * expm1(deviation) AS usual_move_pct"),

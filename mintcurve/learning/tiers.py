@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import PRINTING, printing_key
-from mintcurve.functions.money import cents
 from mintcurve.operators.reshape import as_attribute_rows
 from mintcurve.plans.catalog import UNMAPPED_TIER
 
@@ -36,7 +35,7 @@ def printing_features(observations: DataFrame) -> DataFrame:
     return (
         observations.where("has_market_price")
         .groupBy(*PRINTING, "rarity_tier", *traits)
-        .agg(F.avg(F.log1p(F.greatest(cents("market_price"), F.lit(0)))).alias("level"))
+        .agg(F.expr("avg(log1p(greatest(market_cents, 0))) AS level"))
     )
 
 

@@ -34,16 +34,14 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str])
     return strangers.groupBy(column).agg(F.expr("count(*) AS row_count"))
 
 
-def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Each non-null value that no parent has, with the ``row_count`` of children that hold it.
+def check_relationship(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each non-null key that no parent has, with the ``row_count`` of children that hold it.
 
-    Children are counted before the join, so a value that most of them share costs one row.
+    Children are counted before the join, so a key that most of them share costs one row.
     """
-    referred = (
-        child.where(f"{column} IS NOT NULL").groupBy(column).agg(F.expr("count(*) AS row_count"))
-    )
-    known = parent.selectExpr(f"{field} AS {column}").distinct()
-    return referred.join(known, column, "left_anti")
+    referred = child.groupBy(*columns).agg(F.expr(f"count({', '.join(columns)}) AS row_count"))
+    known = parent.select(*columns).distinct()
+    return referred.where("row_count > 0").join(known, list(columns), "left_anti")
 
 
 def is_outside(column: str, low: float, high: float, where: str = "true") -> Column:

@@ -40,7 +40,9 @@ def compare_days(stored: DataFrame, expected: DataFrame, column: str = "price_da
     Each side shrinks map-side to a row count and an order-free checksum per day, so no row is
     shuffled. The count shows rows that are missing, the checksum also rows that have changed.
     """
-    checksum = f"bit_xor(xxhash64(struct({', '.join(expected.columns)})))"
+    # The hash skips nulls, so a value that moves into a null column would go unnoticed.
+    values = ", ".join(f"{name}, {name} IS NULL" for name in stored.columns)
+    checksum = f"bit_xor(xxhash64({values}))"
 
     def fingerprints(rows: DataFrame, side: str) -> DataFrame:
         return rows.groupBy(column).agg(

@@ -1,97 +1,134 @@
-"""Exact medians of groups of any size.
+"""Exact medians of groups of any size, in one pass over the rows.
 
-Spark's ``median`` gathers all distinct values of a group in the memory of one task. Here a group
-is first reduced, map-side, to a count per value, and those counts to a count per narrow band of
-values. The bands tell where the middle lies, and only the one or two bands that hold it are
-sorted. No task sees more of a group than its bands, or the distinct values within one band.
+Spark's own ``median`` holds a group's values in the memory of one task. Here a group is reduced,
+map-side, to a count per value, and a running sum over those counts finds the middle.
+
+That is enough for whole cents, which repeat so much that their counts stop growing with the data.
+*Continuous* values such as ratios hardly repeat. Their counts are reduced once more, to narrow
+bands of values, and only the one or two bands that hold the middle go on to the running sum.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintcurve.runtime import checkpointed
+
 # Bands have equal relative width, about 0.02%: this many of them per doubling of the value.
 _BANDS_PER_DOUBLING = 4096
 
 # A run of `_rows` rows that follows `_before` others holds a middle row of `_total`.
-_HOLDS_MIDDLE = "_total BETWEEN 2 * _before AND 2 * (_before + _rows)"
+_HOLDS_MIDDLE = "_rows > 0 AND _total >= 2 * _before AND _total <= 2 * (_before + _rows)"
 
 
 def aggregate_with_medians(
     rows: DataFrame,
     keys: Sequence[str],
-    *aggregates: Column,
-    medians: Mapping[str, Column],
-    weight: str | None = None,
+    medians: Mapping[str, str],
+    sums: Mapping[str, str] | None = None,
+    distinct: Mapping[str, Sequence[str]] | None = None,
+    weight: str = "1",
+    continuous: bool = False,
 ) -> DataFrame:
-    """``rows.groupBy(keys).agg(aggregates)``, followed by a column for each of ``medians``.
+    """One row per group: ``keys``, then ``sums``, ``distinct`` and ``medians`` by their names.
 
-    Nulls are ignored, an even count takes the mean of the middle two, and a group without values
-    has a null median, or no row if there are no ``aggregates``. ``weight`` names a column that
-    says for how many rows each row stands in the medians. Values must be finite.
+    ``medians`` and ``sums`` are SQL expressions, ``distinct`` columns whose combinations to count.
+    Medians ignore nulls, need finite values, and take the mean of the middle two of an even count.
+    ``weight`` says for how many rows each row stands in them. With ``continuous`` the counts are
+    needed twice, so they are computed at once and checkpointed.
     """
-    parts = _middle_values(_value_counts(rows, keys, medians, weight), [*keys, "_measure"])
-    results = [
-        f"avg(_value) FILTER (WHERE _measure = {position}) AS {name}"
-        for position, name in enumerate(medians)
+    sums, distinct = sums or {}, distinct or {}
+    totals = [*sums, *distinct]
+    counts = _value_counts(rows, keys, list(medians.values()), sums, distinct, weight)
+    if continuous:
+        counts = _collapse_outer_bands(checkpointed(counts), keys, totals)
+
+    middles = [
+        f"avg(_value) FILTER (WHERE _measure = {number} AND {_HOLDS_MIDDLE}) AS {name}"
+        for number, name in enumerate(medians)
     ]
-    if aggregates:
-        totals = rows.groupBy(*keys).agg(*aggregates)
-        parts = totals.unionByName(parts, allowMissingColumns=True)
-        results = [f"max({name}) AS {name}" for name in totals.columns[len(keys) :]] + results
-    return parts.groupBy(*keys).agg(*map(F.expr, results))
+    placed = _with_running_counts(counts.repartition(*keys), keys, "_value")
+    return _aggregate(placed, keys, _added_up(totals) + middles)
+
+
+def median_of_sorted(array: str) -> Column:
+    """The median of a sorted array, null if it is empty. For groups that are known to be small."""
+    lower, upper = f"(size({array}) - 1) div 2", f"size({array}) div 2"
+    return F.expr(f"(get({array}, int({lower})) + get({array}, int({upper}))) / 2")
 
 
 def _value_counts(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], weight: str | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    sums: Mapping[str, str],
+    distinct: Mapping[str, Sequence[str]],
+    weight: str,
 ) -> DataFrame:
-    values = F.array(*[value.cast("double") for value in medians.values()])
-    return (
-        rows.select(
+    """The ``_rows`` per group, ``_measure`` and ``_value``, with shares of the totals alongside.
+
+    Each measure and each distinct count is one grouping set of the same aggregation.
+    """
+    values = {f"_value_{number}": measure for number, measure in enumerate(measures)}
+    sets = [[value] for value in values] + [list(columns) for columns in distinct.values()]
+    grouped = list(dict.fromkeys(column for columns in sets for column in columns))
+    set_number = " ".join(
+        f"WHEN {' AND '.join(f'grouping({c}) = {int(c not in columns)}' for c in grouped)} THEN {n}"
+        for n, columns in enumerate(sets)
+    )
+    counts = (
+        rows.selectExpr("*", *[f"{measure} AS {name}" for name, measure in values.items()])
+        .groupingSets([[*keys, *columns] for columns in sets], *keys, *grouped)
+        .agg(
+            F.expr(f"CASE {set_number} END AS _measure"),
+            F.expr(f"sum({weight}) AS _weight"),
+            *[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()],
+        )
+        .selectExpr(
             *keys,
-            F.expr(f"{weight or 1} AS _rows"),
-            F.posexplode(values).alias("_measure", "_value"),
+            "_measure",
+            f"double(coalesce({', '.join(values)})) AS _value",
+            "nvl2(_value, _weight, 0) AS _rows",
+            *[f"if(_measure = 0, {name}, NULL) AS {name}" for name in sums],
+            *[f"int(_measure = {n}) AS {name}" for n, name in enumerate(distinct, len(values))],
         )
-        .where("_value IS NOT NULL")
-        .groupBy(*keys, "_measure", "_value")
-        .agg(F.expr("sum(_rows) AS _rows"))
     )
+    if not distinct:
+        return counts
+    # The combinations are counted here, while they are still spread over all tasks.
+    return _aggregate(counts, [*keys, "_measure", "_value"], _added_up(["_rows", *sums, *distinct]))
 
 
-def _middle_values(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The one or two values in the middle of each group."""
+def _collapse_outer_bands(
+    counts: DataFrame, keys: Sequence[str], totals: Sequence[str]
+) -> DataFrame:
+    """The same counts, but with one row for each band of values that does not hold the middle."""
     # No double is smaller than 2^-1074, so the shifted logarithm is positive and keeps the order.
     band = f"floor(sign(_value) * (log2(abs(_value)) + 1075) * {_BANDS_PER_DOUBLING})"
     counts = counts.selectExpr("*", f"coalesce({band}, 0) AS _band")
-
-    bands_in_order = Window.partitionBy(*group).orderBy("_band")
-    all_bands = bands_in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle_bands = (
-        counts.groupBy(*group, "_band")
-        .agg(F.expr("sum(_rows) AS _rows"))
-        .withColumns(
-            {
-                "_before": F.sum("_rows").over(bands_in_order) - F.col("_rows"),
-                "_total": F.sum("_rows").over(all_bands),
-            }
-        )
-        .where(_HOLDS_MIDDLE)
+    band_keys = [*keys, "_measure", "_band"]
+    bands = _aggregate(counts, band_keys, ["min(_value) AS _value", *_added_up(["_rows", *totals])])
+    bands = _with_running_counts(bands, keys, "_band")
+
+    same_band = F.expr(" AND ".join(f"counts.{key} <=> middle.{key}" for key in band_keys))
+    middle = bands.where(_HOLDS_MIDDLE).alias("middle")
+    outer = bands.where(f"NOT ({_HOLDS_MIDDLE})").drop("_before", "_total")
+    return counts.alias("counts").join(middle, same_band, "left_semi").unionByName(outer)
+
+
+def _with_running_counts(counts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    in_order = f"PARTITION BY {', '.join(keys)}, _measure ORDER BY {order} ROWS BETWEEN"
+    return counts.selectExpr(
+        "*",
+        f"sum(_rows) OVER ({in_order} UNBOUNDED PRECEDING AND CURRENT ROW) - _rows AS _before",
+        f"sum(_rows) OVER ({in_order} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _total",
     )
 
-    same_band = " AND ".join(f"counts.{name} <=> bands.{name}" for name in [*group, "_band"])
-    values_in_order = Window.partitionBy(*group, "_band").orderBy("_value")
-    return (
-        counts.alias("counts")
-        .join(middle_bands.alias("bands"), F.expr(same_band))
-        .selectExpr("counts.*", "_before", "_total")
-        .withColumn("_before", F.expr("_before - _rows") + F.sum("_rows").over(values_in_order))
-        .where(_HOLDS_MIDDLE)
-        .selectExpr(*group, "_value")
-    )
 
+def _added_up(columns: Sequence[str]) -> list[str]:
+    return [f"sum({column}) AS {column}" for column in columns]
 
-def median_of_sorted(array: str) -> Column:
-    """The median of a sorted array of numbers, null if it is empty. For groups known to be small."""
-    lower, upper = f"(size({array}) - 1) div 2", f"size({array}) div 2"
-    return F.expr(f"(get({array}, int({lower})) + get({array}, int({upper}))) / 2")
+
+def _aggregate(rows: DataFrame, keys: Sequence[str], aggregates: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*map(F.expr, aggregates))

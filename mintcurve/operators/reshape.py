@@ -26,4 +26,4 @@ def pivot_attributes(
 def as_attribute_rows(*columns: str) -> Column:
     """Generator: an ``(attribute, attribute_value)`` row per column, values as text."""
     pairs = ", ".join(f"'{column}', string({column})" for column in columns)
-    return F.expr(f"explode(map({pairs})) AS (attribute, attribute_value)")
+    return F.expr(f"stack({len(columns)}, {pairs}) AS (attribute, attribute_value)")

@@ -5,94 +5,97 @@ exactly that many *calendar days*, so that a jump across a gap never passes for
 """
 
 from collections.abc import Sequence
-from decimal import Decimal
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mintcurve.functions.dates import days_between
-from mintcurve.functions.money import cents, price_change
+from mintcurve.functions.money import percent_change
 
 
 class Series:
     """Window expressions over the rows that share ``key``, in date order.
 
-    The rows must hold each key and date once and have no null value. A series is then no longer
-    than the calendar, however skewed the raw data was. All expressions share one shuffle and sort.
+    The rows must hold each key and date once, with a ``value`` that is a whole number and not null.
+    A series is then no longer than the calendar, however skewed the raw data was. All expressions
+    share one shuffle and one sort. Aggregates are given as SQL.
     """
 
-    def __init__(self, key: Sequence[str], date: str = "price_date", value: str = "market_price"):
-        self.key = key
+    def __init__(self, key: Sequence[str], date: str = "price_date", value: str = "market_cents"):
         self.date = date
         self.value = value
-        self._in_order = Window.partitionBy(*key).orderBy(date)
-        self._so_far = self._in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        self._in_order = f"PARTITION BY {', '.join(key)} ORDER BY {date}"
 
     def earlier_value(self, observations: int) -> Column:
         """The value that many observations back, even across a gap."""
-        return F.lag(self.value, observations).over(self._in_order)
+        return F.expr(self._over(f"lag({self.value}, {observations})"))
 
     def later_value(self, observations: int) -> Column:
         """The value that many observations ahead."""
-        return F.lead(self.value, observations).over(self._in_order)
+        return F.expr(self._over(f"lead({self.value}, {observations})"))
 
     def days_spanned(self, observations: int) -> Column:
         """Calendar days since the row that many observations back."""
-        return days_between(F.lag(self.date, observations).over(self._in_order), self.date)
+        earlier = self._over(f"lag({self.date}, {observations})")
+        return days_between(earlier, self.date)
 
     def next_date(self) -> Column:
         """The date of the following observation."""
-        return F.lead(self.date).over(self._in_order)
+        return F.expr(self._over(f"lead({self.date})"))
 
     def observation_number(self) -> Column:
         """The row's place in its series, from 1."""
-        return F.row_number().over(self._in_order).cast("long")
-
-    def running(self, aggregate: Column) -> Column:
-        """An aggregate over the series up to and including the row."""
-        return aggregate.over(self._so_far)
-
-    def overall(self, aggregate: Column) -> Column:
-        """An aggregate over the row's whole series."""
-        everything = Window.unboundedPreceding, Window.unboundedFollowing
-        return aggregate.over(self._in_order.rowsBetween(*everything))
+        return self.running("count(*)")
 
     def running_peak(self) -> Column:
         """The greatest value so far."""
-        return self.running(F.max(self.value))
+        return self.running(f"max({self.value})")
 
-    def running_cents(self) -> Column:
-        """The sum of the values so far, in cents."""
-        return self.running(F.sum(cents(self.value)))
+    def running_sum(self) -> Column:
+        """The sum of the values so far."""
+        return self.running(f"sum({self.value})")
 
-    def moving_average(self, observations: int, running_cents: str, number: str) -> Column:
-        """The mean of the last observations, or of all so far if there are fewer.
+    def moving_average(
+        self, observations: int, running_sum: str, number: str, unit: int = 1
+    ) -> Column:
+        """The mean of the last observations, or of all so far if there are fewer, in ``unit``.
 
-        It is the difference of two running sums, given as the columns of :meth:`running_cents`
-        and :meth:`observation_number`. A sliding frame would add up its rows anew for every row.
+        It is the difference of two running sums, given as the columns of :meth:`running_sum` and
+        :meth:`observation_number`. A sliding frame would add up its rows anew for every row.
         """
-        before = F.lag(running_cents, observations, 0).over(self._in_order)
-        return (F.col(running_cents) - before) / F.expr(f"least({number}, {observations}) * 100")
+        before = self._over(f"lag({running_sum}, {observations}, 0)")
+        return F.expr(f"({running_sum} - {before}) / (least({number}, {observations}) * {unit})")
+
+    def running(self, aggregate: str) -> Column:
+        """An aggregate over the series up to and including the row."""
+        return F.expr(self._over(aggregate, "ROWS UNBOUNDED PRECEDING"))
 
     def within_days(self, aggregate: str, days: int) -> Column:
         """An aggregate over the observations of the last calendar days, the row's own included."""
-        order = f"PARTITION BY {', '.join(self.key)} ORDER BY {self.date}"
-        return F.expr(f"{aggregate} OVER ({order} RANGE {days - 1} PRECEDING)")
+        return F.expr(self._over(aggregate, f"RANGE {days - 1} PRECEDING"))
+
+    def overall(self, aggregate: str) -> Column:
+        """An aggregate over the row's whole series."""
+        everything = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+        return F.expr(self._over(aggregate, everything))
+
+    def _over(self, function: str, frame: str = "") -> str:
+        return f"{function} OVER ({self._in_order} {frame})"
 
 
-def change_over(days: int, price: str, base: str, days_spanned: str) -> Column:
+def change_over(days: int, value: str, base: str, days_spanned: str) -> Column:
     """Percent change from ``base``; null unless that is non-zero and exactly ``days`` back."""
-    return price_change(price, f"if({days_spanned} = {days}, {base}, NULL)")
+    return percent_change(value, f"if({days_spanned} = {days}, {base}, NULL)")
 
 
-def drawdown(price: str, peak: str) -> Column:
-    """Percent by which a price lies below a peak: zero or negative, null for a peak of zero."""
-    return price_change(price, peak)
+def drawdown(value: str, peak: str) -> Column:
+    """Percent by which a value lies below a peak: zero or negative, null for a peak of zero."""
+    return percent_change(value, peak)
 
 
-def is_material(previous_price: str, floor: Decimal) -> Column:
-    """Whether a move starts from a price of at least ``floor``; false without a previous price."""
-    return F.expr(f"coalesce({previous_price} >= {floor}, false)")
+def is_material(previous: str, floor: int) -> Column:
+    """Whether a move starts from a value of at least ``floor``; false without a previous value."""
+    return F.expr(f"coalesce({previous} >= {floor}, false)")
 
 
 def is_consecutive(days_since_previous: str) -> Column:

@@ -1,13 +1,16 @@
 """From staged prices to the daily fact and its movement metrics."""
 
+import math
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.functions.dates import days_between
 from mintcurve.functions.keys import KEY, PRINTING, PRINTING_DAY, printing_key
+from mintcurve.functions.money import cents, money
 from mintcurve.operators.series import Series, change_over, drawdown, is_consecutive, is_material
 from mintcurve.plans.catalog import attach_products, exclude_sealed
 from mintcurve.plans.relations import as_relation
@@ -27,7 +30,7 @@ def drop_repeats(prices: DataFrame) -> DataFrame:
     return prices.dropDuplicates(list(PRINTING_DAY)).withColumn(KEY, printing_key())
 
 
-def with_age_and_flags(rows: DataFrame) -> DataFrame:
+def with_age_and_flags(rows: DataFrame, price: str = "market_price") -> DataFrame:
     """Add the signed age since release, and whether the row is priced and whether it is presale.
 
     Zero is a price. Release day is not presale, and neither is a day of unknown age.
@@ -35,7 +38,7 @@ def with_age_and_flags(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {
             "days_since_set_release": days_between("set_release_date", "price_date"),
-            "has_market_price": F.expr("market_price IS NOT NULL"),
+            "has_market_price": F.expr(f"{price} IS NOT NULL"),
             "is_presale": F.expr("coalesce(price_date < set_release_date, false)"),
         }
     )
@@ -47,10 +50,14 @@ def price_snapshots(prices: DataFrame, catalog: DataFrame) -> DataFrame:
     return as_relation("price_snapshots", with_age_and_flags(rows))
 
 
+def fact_rows(prices: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The rows of :func:`daily_price_fact`, still with all columns of prices and catalog."""
+    return with_age_and_flags(attach_products(drop_repeats(prices), exclude_sealed(catalog)))
+
+
 def daily_price_fact(prices: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per single-card printing and day. Presale, unpriced and ineligible rows stay."""
-    rows = attach_products(drop_repeats(prices), exclude_sealed(catalog))
-    return as_relation("daily_price_fact", with_age_and_flags(rows))
+    return as_relation("daily_price_fact", fact_rows(prices, catalog))
 
 
 def restrict_to_dimension(rows: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -71,31 +78,35 @@ def with_movements(
     series = Series(key)
     looked_back = rows.withColumns(
         {
-            "prev_day_price": series.earlier_value(1),
-            "prev_week_price": series.earlier_value(7),
+            "prev_day_cents": series.earlier_value(1),
             "days_since_prev_observation": series.days_spanned(1),
-            "running_peak_price": series.running_peak(),
             "observation_number": series.observation_number(),
+            "_week_cents": series.earlier_value(7),
             "_week_span": series.days_spanned(7),
-            "_running_cents": series.running_cents(),
+            "_peak_cents": series.running_peak(),
+            "_sum_cents": series.running_sum(),
         }
     )
+    mean_of = partial(series.moving_average, running_sum="_sum_cents", number="observation_number")
     return looked_back.withColumns(
         {
-            "moving_avg_7d": series.moving_average(7, "_running_cents", "observation_number"),
-            "moving_avg_30d": series.moving_average(30, "_running_cents", "observation_number"),
+            "prev_day_price": money("prev_day_cents"),
+            "prev_week_price": money("_week_cents"),
+            "running_peak_price": money("_peak_cents"),
+            "moving_avg_7d": mean_of(7, unit=100),
+            "moving_avg_30d": mean_of(30, unit=100),
             "pct_change_1d": change_over(
-                1, "market_price", "prev_day_price", "days_since_prev_observation"
+                1, "market_cents", "prev_day_cents", "days_since_prev_observation"
             ),
-            "pct_change_7d": change_over(7, "market_price", "prev_week_price", "_week_span"),
-            "pct_below_running_peak": drawdown("market_price", "running_peak_price"),
-            "is_move_material": is_material("prev_day_price", floor),
+            "pct_change_7d": change_over(7, "market_cents", "_week_cents", "_week_span"),
+            "pct_below_running_peak": drawdown("market_cents", "_peak_cents"),
+            "is_move_material": is_material("prev_day_cents", math.ceil(floor * 100)),
             "is_consecutive_day": is_consecutive("days_since_prev_observation"),
         }
-    ).drop("_week_span", "_running_cents")
+    ).drop("_week_cents", "_week_span", "_peak_cents", "_sum_cents")
 
 
 def price_metrics(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """The movement metrics of a fact table."""
-    rows = with_movements(analysis_population(fact, dimension), key=[KEY])
-    return as_relation("price_metrics", rows)
+    rows = analysis_population(fact, dimension).withColumn("market_cents", cents("market_price"))
+    return as_relation("price_metrics", with_movements(rows, key=[KEY]))

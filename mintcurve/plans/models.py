@@ -4,21 +4,23 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mintcurve.functions.keys import PRINTING, printing_key
+from mintcurve.functions.keys import KEY, PRINTING, printing_key
+from mintcurve.functions.money import money
 from mintcurve.operators.weekly import fold_weeks, in_series_order, unfold_weeks
 from mintcurve.plans import catalog, facts, staging
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.sources.tables import Tables, read_tables
 
-_ANALYSED_PRICES = ("market_price", "mid_price")
+_CENTS = ("market_cents", "mid_cents")
 
 
 class Models:
     """The warehouse computed on the fly. Nothing is stored, and nothing runs before an action.
 
     ``models[name]`` is a published relation or a landed table. Analyses work on the *wide* frames
-    such as ``observations`` and ``movements``, which carry every dimension column next to the
-    market and mid price. Catalyst prunes what a query leaves unused, down to the Parquet scans.
+    such as ``observations`` and ``movements``, which carry every dimension column next to
+    ``market_cents`` and ``mid_cents``. Catalyst prunes what a query leaves unused, down to the
+    Parquet scans.
 
     ``blank_clears`` makes an override without a date clear its set's release date.
     """
@@ -27,6 +29,12 @@ class Models:
         self.tables = tables
         self.blank_clears = blank_clears
 
+    def with_catalog(self, stored: DataFrame) -> "Models":
+        """The same models over a stored copy of ``catalog``, for jobs that join it many times."""
+        models = Models(self.tables, self.blank_clears)
+        models.catalog = stored
+        return models
+
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name) if name in RELATIONS else self.tables[name]
 
@@ -97,8 +105,7 @@ class Models:
     @cached_property
     def sightings(self) -> DataFrame:
         """``observations`` with repeats left in, which saves minima and maxima a shuffle."""
-        rows = catalog.attach_products(self.stage_prices, self.single_cards)
-        return facts.with_age_and_flags(rows)
+        return _described(catalog.attach_products(self._cents, self.single_cards))
 
     @cached_property
     def analysis_rows(self) -> DataFrame:
@@ -115,14 +122,22 @@ class Models:
         """The rows of ``price_metrics``, wide."""
         return facts.with_movements(analysed(self.series))
 
+    @cached_property
+    def _cents(self) -> DataFrame:
+        return staging.stage_cents(self["card_prices"])
+
     def _weeks_of(self, products: DataFrame) -> DataFrame:
-        weeks = fold_weeks(self.stage_prices, PRINTING, "price_date", _ANALYSED_PRICES)
+        weeks = fold_weeks(self._cents, PRINTING, "price_date", _CENTS)
         return catalog.attach_products(weeks, products)
 
 
 def _days_of(weeks: DataFrame) -> DataFrame:
-    days = unfold_weeks(weeks.select("*", printing_key()), "price_date", _ANALYSED_PRICES)
-    return facts.with_age_and_flags(days)
+    return _described(unfold_weeks(weeks.withColumn(KEY, printing_key()), "price_date", _CENTS))
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    flagged = facts.with_age_and_flags(rows, price="market_cents")
+    return flagged.withColumn("market_price", money("market_cents"))
 
 
 def analysed(observations: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import KEY, surrogate_key
-from mintcurve.functions.money import to_money
+from mintcurve.functions.money import to_cents, to_money
 from mintcurve.functions.text import iso_timestamp, whole_number
 from mintcurve.operators.reshape import pivot_attributes
 from mintcurve.sources.schemas import PRICE_COLUMNS
@@ -19,6 +19,8 @@ ATTRIBUTE_COLUMNS = {
     "Card Text": "card_text",
 }
 
+_NAMES_A_PRINTING = "product_id IS NOT NULL AND sub_type_name IS NOT NULL"
+
 
 def stage_sets(sets: DataFrame) -> DataFrame:
     """One row per landed set. A date that cannot be read, such as ``TBA``, becomes null."""
@@ -71,7 +73,7 @@ def stage_prices(prices: DataFrame, *also: str) -> DataFrame:
     A missing price stays missing. The market price comes from sales and the others from open
     listings, so none can stand in for another. ``also`` names further columns to keep.
     """
-    return prices.where("product_id IS NOT NULL AND sub_type_name IS NOT NULL").select(
+    return prices.where(_NAMES_A_PRINTING).select(
         surrogate_key("product_id", "sub_type_name").alias(KEY),
         "price_date",
         "product_id",
@@ -80,3 +82,19 @@ def stage_prices(prices: DataFrame, *also: str) -> DataFrame:
         *[to_money(price).alias(price) for price in PRICE_COLUMNS],
         *also,
     )
+
+
+def stage_cents(prices: DataFrame) -> DataFrame:
+    """The rows of :func:`stage_prices` in the form that analyses compute on: unkeyed, in cents."""
+    return (
+        prices.where(_NAMES_A_PRINTING)
+        .withColumns({"market_cents": to_cents("market_price"), "mid_cents": to_cents("mid_price")})
+        .selectExpr(
+            "product_id",
+            "sub_type_name AS printing_type",
+            "group_id",
+            "price_date",
+            "market_cents",
+            "mid_cents",
+        )
+    )

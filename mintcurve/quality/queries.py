@@ -13,6 +13,7 @@ from mintcurve.quality import catalog_audits, findings, price_audits
 from mintcurve.quality.report import quality_report
 from mintcurve.quality.rules import PRINTING_TYPES
 from mintcurve.quality.suites import MODEL_CHECKS, SOURCE_CHECKS
+from mintcurve.runtime import checkpointed
 from mintcurve.sources.feed import Feed
 from mintcurve.sources.tables import read_table, read_tables
 
@@ -80,7 +81,8 @@ def source_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared check on the intermediate and mart layers."""
-    return quality_report(read_models(spark, data_dir), MODEL_CHECKS)
+    models = read_models(spark, data_dir)
+    return quality_report(models.with_catalog(checkpointed(models.catalog)), MODEL_CHECKS)
 
 
 def price_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

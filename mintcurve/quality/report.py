@@ -1,7 +1,7 @@
 """Declaring checks, and running many of them as one query."""
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Protocol
@@ -67,14 +67,18 @@ def no_date_gaps(relation: str, column: str) -> Check:
     return _assertion(relation, "date_gaps", column, assertions.check_date_gaps, column)
 
 
-def relationship(relation: str, column: str, parent: str, field: str) -> Check:
-    """Counts the rows whose non-null ``column`` is no ``field`` of ``parent``."""
+def relationship(relation: str, target: str, parent: str, on: Mapping[str, str]) -> Check:
+    """Counts the rows with a non-null key that ``parent`` lacks.
+
+    ``on`` maps each key column of the parent to its name in ``relation``.
+    """
 
     def orphans(relations: Relations) -> DataFrame:
-        return assertions.check_relationship(relations[relation], column, relations[parent], field)
+        parents = relations[parent].selectExpr(*[f"{old} AS {new}" for old, new in on.items()])
+        return assertions.check_relationship(relations[relation], parents, list(on.values()))
 
     failures = "coalesce(sum(row_count), 0)"
-    return Check(relation, "relationship", column, violations=orphans, failures=failures)
+    return Check(relation, "relationship", target, violations=orphans, failures=failures)
 
 
 def _assertion(relation: str, kind: str, target: str, find: Callable, *args) -> Check:

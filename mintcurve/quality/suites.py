@@ -1,6 +1,6 @@
 """The declared checks of every layer."""
 
-from mintcurve.functions.keys import KEY, KEY_DAY, PRINTING_DAY
+from mintcurve.functions.keys import KEY, KEY_DAY, PRINTING, PRINTING_DAY
 from mintcurve.quality.report import (
     accepted_values,
     grain,
@@ -28,7 +28,7 @@ SOURCE_CHECKS = (
     not_null("stage_products", "group_id"),
     not_null("stage_products", "is_sealed_product"),
     unique("stage_products", "product_id"),
-    relationship("stage_products", "group_id", "stage_sets", "set_id"),
+    relationship("stage_products", "group_id", "stage_sets", on={"set_id": "group_id"}),
     not_null("stage_sets", "set_id"),
     not_null("stage_sets", "set_name"),
     not_null("stage_sets", "set_published_date", severity="warn"),
@@ -46,8 +46,9 @@ MODEL_CHECKS = (
     not_null("price_snapshots", KEY),
     not_null("price_snapshots", "price_date"),
     not_null("price_snapshots", "has_market_price"),
-    grain("price_snapshots", KEY_DAY),
-    relationship("price_snapshots", KEY, "card_printings", KEY),
+    # This view hashes its key from these two columns on every read, so they are checked instead.
+    grain("price_snapshots", PRINTING_DAY),
+    relationship("price_snapshots", KEY, "card_printings", on=dict(zip(PRINTING, PRINTING))),
     not_null("printing_dimension", KEY),
     not_null("printing_dimension", "printing_type"),
     unique("printing_dimension", KEY),
@@ -55,7 +56,7 @@ MODEL_CHECKS = (
     not_null("daily_price_fact", "price_date"),
     not_null("daily_price_fact", "is_presale"),
     grain("daily_price_fact", KEY_DAY),
-    relationship("daily_price_fact", KEY, "printing_dimension", KEY),
+    relationship("daily_price_fact", KEY, "printing_dimension", on={KEY: KEY}),
     no_date_gaps("daily_price_fact", "price_date"),
     not_null("price_metrics", KEY),
     not_null("price_metrics", "price_date"),

@@ -6,14 +6,15 @@ Each table has one writer at a time. Rows only ever leave a table through Spark'
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mintcurve.functions.keys import KEY, PRINTING, printing_key
 from mintcurve.operators.incremental import distinct_dates, upsert_by_key
-from mintcurve.runtime import cached
+from mintcurve.runtime import cached, listing_in_few_tasks
 from mintcurve.sources.files import Location
 
 _FROM_THE_START = "start"
@@ -49,7 +50,8 @@ class Table:
         reader = self.spark.read.schema(self.schema)
         if not folders:
             return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*folders).selectExpr(*self.columns)
+        with listing_in_few_tasks(self.spark):
+            return reader.option("basePath", self.path).parquet(*folders).selectExpr(*self.columns)
 
 
 class DatedTable(Table):
@@ -114,7 +116,7 @@ class DatedTable(Table):
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Replace or insert whole rows by key. Only the batch's dates are read and rewritten."""
-        self.merge(batch, lambda stored, incoming: upsert_by_key(stored, incoming, keys))
+        self.merge(batch, partial(upsert_by_key, keys=keys))
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the batch's dates as ``combine(stored rows of those dates, batch)``.
@@ -149,14 +151,27 @@ class DatedTable(Table):
         self._open_load.write_note("")
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        # Rebalancing gives a small date a single file and spreads a large one over many tasks.
         return (
-            rows.selectExpr(*self.columns)
-            .hint("rebalance", self.date_column)
+            self._by_date(rows)
+            .selectExpr(*self.columns)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite_mode)
             .partitionBy(*self._partition_columns())
         )
 
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small date a single file and spreads a large one over many tasks."""
+        return rows.hint("rebalance", self.date_column)
+
     def _partition_columns(self) -> list[str]:
         return [self.date_column]
+
+
+class PrintingDayTable(DatedTable):
+    """A table of printings and days."""
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Where the rows allow it, the long and incompressible key is derived after the shuffle."""
+        by_date = super()._by_date(rows)
+        has_parts = set(PRINTING).issubset(rows.columns)
+        return by_date.withColumn(KEY, printing_key()) if has_parts else by_date

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from mintcurve.functions.dates import is_one_of, month_start
 from mintcurve.functions.keys import KEY_DAY, PRINTING, printing_key
-from mintcurve.functions.money import MONEY, mean_price
+from mintcurve.functions.money import MONEY, money
 from mintcurve.operators.incremental import distinct_dates
 from mintcurve.operators.weekly import fold_weeks, in_series_order, unfold_weeks
 from mintcurve.plans.catalog import attach_products
 from mintcurve.plans.facts import with_age_and_flags, with_movements
 from mintcurve.plans.models import analysed
-from mintcurve.plans.staging import stage_prices
+from mintcurve.plans.staging import stage_cents
 from mintcurve.quality.rules import DAILY_BOUNDS
 from mintcurve.sources.storage import DatedTable, Table
 from mintcurve.streaming.batches import ArrivalLog, for_each_batch
@@ -42,15 +42,15 @@ class PrintingState:
 
     def run(self, prices: DataFrame) -> None:
         state = (
-            stage_prices(prices)
-            .selectExpr("*", "nvl2(market_price, price_date, NULL) AS priced_date")
+            stage_cents(prices)
+            .selectExpr("*", "nvl2(market_cents, price_date, NULL) AS priced_date")
             .groupBy(*PRINTING)
             .agg(
                 F.expr("min(price_date) AS first_date"),
                 F.expr("max(price_date) AS last_date"),
                 F.expr("max(priced_date) AS last_priced_date"),
-                F.expr("max_by(market_price, priced_date) AS latest_price"),
-                F.expr("max(market_price) AS peak_price"),
+                money("max_by(market_cents, priced_date)").alias("latest_price"),
+                money("max(market_cents)").alias("peak_price"),
             )
         )
         for_each_batch(state, self._checkpoint, self._take_in, output_mode="complete")
@@ -77,7 +77,7 @@ class WeeklySetSummary:
         self._checkpoint = f"{root}/checkpoint"
 
     def run(self, prices: DataFrame) -> None:
-        for_each_batch(stage_prices(prices), self._checkpoint, self._take_in)
+        for_each_batch(stage_cents(prices), self._checkpoint, self._take_in)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -85,16 +85,16 @@ class WeeklySetSummary:
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._seen.add(batch, batch_id)
         seen = self._seen.read_dates(map(_monday_of, distinct_dates(batch)))
-        weeks = fold_weeks(seen, ["group_id", "week_start", *PRINTING], "price_date", ["market_price"])
+        weeks = fold_weeks(seen, ["group_id", "week_start", *PRINTING], "price_date", ["market_cents"])
         self.table.replace_dates(
-            unfold_weeks(weeks, "price_date", ["market_price"])
+            unfold_weeks(weeks, "price_date", ["market_cents"])
             .groupBy("group_id", "week_start")
             .agg(
                 F.expr("count(*) AS observation_count"),
                 F.expr("count(DISTINCT price_date) AS days_observed"),
-                F.expr("count(market_price) AS priced_count"),
-                mean_price("market_price").alias("mean_price"),
-                F.expr("max(market_price) AS max_price"),
+                F.expr("count(market_cents) AS priced_count"),
+                F.expr("avg(market_cents) / 100 AS mean_price"),
+                money("max(market_cents)").alias("max_price"),
             )
         )
 
@@ -115,23 +115,25 @@ class MoveAlerts:
         self._checkpoint = f"{root}/checkpoint"
 
     def run(self, prices: DataFrame) -> None:
-        for_each_batch(stage_prices(prices), self._checkpoint, self._take_in)
+        for_each_batch(stage_cents(prices), self._checkpoint, self._take_in)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month_start")
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        rows = analysed(with_age_and_flags(attach_products(batch, self._single_cards)))
-        self._seen.add(rows, batch_id)
+        rows = with_age_and_flags(attach_products(batch, self._single_cards), price="market_cents")
+        self._seen.add(analysed(rows), batch_id)
 
         days = distinct_dates(batch)
         ends = sorted({*days, *[day + _ONE_DAY for day in days]})
         needed = sorted({*ends, *[day - _ONE_DAY for day in days]})
         seen = self._seen.read_dates(map(_monday_of, needed)).where(is_one_of("price_date", needed))
-        weeks = fold_weeks(seen, PRINTING, "price_date", ["market_price"])
-        series = unfold_weeks(in_series_order(weeks, PRINTING), "price_date", ["market_price"])
+        weeks = fold_weeks(seen, PRINTING, "price_date", ["market_cents"])
+        series = unfold_weeks(in_series_order(weeks, PRINTING), "price_date", ["market_cents"])
         alerts = with_movements(series).where(
             is_one_of("price_date", ends) & DAILY_BOUNDS.exceeded_materially()
         )
-        stored_form = alerts.select("*", printing_key(), month_start()).select(*self.table.columns)
-        self.table.upsert(stored_form, KEY_DAY)
+        alerts = alerts.select(
+            "*", printing_key(), money("market_cents").alias("market_price"), month_start()
+        )
+        self.table.upsert(alerts.select(*self.table.columns), KEY_DAY)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -32,6 +33,13 @@ def defined_result(data_dir: str | Path, name: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(name))
 
 
+def defined_frame(data_dir: str | Path, name: str) -> pd.DataFrame:
+    """The same for pandas, with prices as floats."""
+    table = defined_result(data_dir, name)
+    prices = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(prices, float))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order. Only doubles get a tolerance, for the last bits."""
     actual, expected = _sorted(actual), _sorted(expected)
