@@ -130,6 +130,11 @@ def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.drawdown_episodes(analysed(read_models(spark, data_dir).series))
 
 
+def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of a week of observations or more in which a market price did not move."""
+    return trends.stale_price_runs(analysed(read_models(spark, data_dir).series))
+
+
 def month_end_set_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one copy of every traded printing of a set cost at the end of each month."""
     return trends.month_end_set_value(analysed(read_models(spark, data_dir).sightings))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mintcurve.analyses.levels import price_spells
 from mintcurve.functions.keys import KEY
 from mintcurve.functions.text import collector_number, folded, set_code
+from mintcurve.operators.joins import join_lookup
 from mintcurve.operators.medians import aggregate_with_medians
 from mintcurve.operators.ranking import top_per_group
 from mintcurve.operators.similarity import similar_texts
@@ -28,7 +29,8 @@ def match_registry(cards: DataFrame, registry: DataFrame) -> DataFrame:
     entries = (
         registry.withColumn("standard_legality", F.col("legalities.standard"))
         .groupBy(
-            set_code("set_code").alias("_code"), collector_number("collector_number").alias("_number")
+            set_code("set_code").alias("_code"),
+            collector_number("collector_number").alias("_number"),
         )
         .agg(
             F.expr("count(*) AS _matches"),
@@ -38,7 +40,7 @@ def match_registry(cards: DataFrame, registry: DataFrame) -> DataFrame:
     keyed = cards.withColumns(
         {"_code": set_code("set_abbreviation"), "_number": collector_number("card_number")}
     )
-    return keyed.join(entries, ["_code", "_number"], "left").selectExpr(
+    return join_lookup(keyed, entries, ["_code", "_number"], "left").selectExpr(
         "* EXCEPT (_code, _number, _matches)",
         "coalesce(_matches, 0) AS match_count",
         """CASE match_count WHEN 0 THEN 'unmatched' WHEN 1 THEN 'matched'
@@ -131,6 +133,6 @@ def unmatched_card_candidates(dimension: DataFrame, registry: DataFrame, k: int
         [F.asc("edit_distance"), F.asc("registry_id")],
         k,
     )
-    return unmatched.join(best, ["code", "wanted"]).select(
+    return join_lookup(unmatched, best, ["code", "wanted"]).select(
         "product_id", "place", "registry_id", "edit_distance", "product_name", "card_name"
     )

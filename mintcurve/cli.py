@@ -129,7 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mintcurve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Callable[[_Run], bool | None], *options: str) -> argparse.ArgumentParser:
+    def add(name: str, job: Callable[[_Run], bool | None], *options: str):
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in options:

@@ -68,7 +68,7 @@ def percent_change(value: str, base: str) -> Column:
 def _to_cents(dollars: str) -> str:
     size = f"if(abs({dollars}) < {_TOO_LARGE}, abs({dollars}), NULL)"
     whole = f"floor({size} * 100)"
-    return f"({whole} + int(abs({dollars}) >= ({whole} + 0.5D) / 100)) * bigint(sign({dollars}))"
+    return f"({whole} + int(abs({dollars}) >= ({whole} + 0.5D) / 100)) * if({dollars} < 0, -1, 1)"
 
 
 def _cents(price: str) -> str:

@@ -5,9 +5,9 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 
-from mintcurve.jobs.warehouse import Warehouse
+from mintcurve.jobs.warehouse import VIEWS, Warehouse
 from mintcurve.plans.facts import price_metrics
 from mintcurve.plans.models import Models
 from mintcurve.plans.relations import RELATIONS
@@ -49,7 +49,7 @@ def publish_relations(relations: Collection[str], tables: Tables, warehouse: War
     if any(RELATIONS[relation].layer != "staging" for relation in relations):
         warehouse.publish("product_catalog", models.catalog)
         models = models.with_catalog(warehouse["product_catalog"])
-    views = [name for name in relations if RELATIONS[name].layer == "intermediate"]
+    views = [name for name in relations if name in VIEWS]
     stored = [name for name in relations if name not in views]
     run_together(warehouse.spark, *[partial(warehouse.publish, n, models[n]) for n in stored])
     for view in views:

@@ -8,18 +8,15 @@ from pyspark.sql import functions as F
 from mintcurve.functions.dates import is_one_of
 from mintcurve.functions.keys import KEY_DAY
 from mintcurve.functions.money import total_price
-from mintcurve.operators.incremental import compare_days, distinct_dates, latest_versions
+from mintcurve.operators.incremental import compare_days, distinct_dates
 from mintcurve.plans.facts import fact_rows
 from mintcurve.plans.relations import RELATIONS, as_relation
-from mintcurve.plans.staging import stage_prices
+from mintcurve.plans.staging import stage_prices, winning_corrections
 from mintcurve.runtime import checkpointed
 from mintcurve.sources.storage import DatedTable, PrintingDayTable
 
 log = logging.getLogger(__name__)
 
-# Of several corrections to one price, the one that is greatest in these columns stands.
-CORRECTION_VERSION = ("landed_at", "correction_id")
-
 
 def fact_table(spark: SparkSession, path: str, *audit_columns: str) -> DatedTable:
     """A stored fact, which records either audit column if it declares it.
@@ -57,9 +54,8 @@ def load_fact(
 
 def apply_corrections(corrections: DataFrame, catalog: DataFrame, fact: DatedTable) -> None:
     """Merge re-sent prices into the fact. The latest version of each replaces its row wholly."""
-    keys = ["product_id", "sub_type_name", "price_date"]
-    winners = latest_versions(corrections, keys, CORRECTION_VERSION)
-    fact.upsert(_loaded_rows(winners, catalog).select(*fact.columns).drop("origin"), KEY_DAY)
+    batch = _loaded_rows(winning_corrections(corrections), catalog)
+    fact.upsert(batch.select(*fact.columns).drop("origin"), KEY_DAY)
 
 
 def repair_fact(landed: DataFrame, catalog: DataFrame, fact: DatedTable) -> DataFrame:

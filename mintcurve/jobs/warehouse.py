@@ -27,7 +27,7 @@ _DATED = ("stage_prices", "daily_price_fact")
 
 # The intermediate relations are views. The catalog keeps a view as SQL text, so these restate the
 # last join of their models; the business rules are already applied in the tables that they read.
-_VIEWS = {
+VIEWS = {
     "card_printings": """
         SELECT md5(concat_ws('-', product_id, printing_type)) AS card_printing_key, *
         FROM (SELECT DISTINCT product_id, printing_type FROM {stage_prices})
@@ -89,7 +89,7 @@ class Warehouse:
         name = self.sql_name(relation)
         layer = f"{self.root}/{_RELATIONS[relation].layer}"
         self._sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]} LOCATION {{path}}", layer)
-        if relation in _VIEWS:
+        if relation in VIEWS:
             self._register_view(relation)
         else:
             self._register_table(relation)
@@ -154,7 +154,7 @@ class Warehouse:
         tables = ("stage_prices", "product_catalog")
         for table in set(tables) - self._registered:
             self.register(table)
-        query = _VIEWS[relation].format(**{table: self.sql_name(table) for table in tables})
+        query = VIEWS[relation].format(**{table: self.sql_name(table) for table in tables})
         columns = ", ".join(_RELATIONS[relation].columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.sql_name(relation)} AS SELECT {columns} FROM ({query})"

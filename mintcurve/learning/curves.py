@@ -21,14 +21,14 @@ CENTRES_SCHEMA = "cluster_id int, centre array<double>"
 def decay_points(rows: DataFrame) -> DataFrame:
     """Per tier and ``age`` in the first year, the median ``ratio`` to the release-day price."""
     release = Series(PRINTING).running("max(if(days_since_set_release = 0, market_cents, NULL))")
-    ratios = (
+    aged = (
         in_age_buckets(rows)
         .withColumn("release", release)
         .where("release > 0")
-        .selectExpr("rarity_tier", "days_since_set_release AS age", "market_cents / release AS ratio")
+        .withColumnRenamed("days_since_set_release", "age")
     )
     return aggregate_with_medians(
-        ratios, ["rarity_tier", "age"], medians={"ratio": "ratio"}, continuous=True
+        aged, ["rarity_tier", "age"], medians={"ratio": "market_cents / release"}, continuous=True
     )
 
 

@@ -13,8 +13,7 @@ from mintcurve.operators.least_squares import EFFECTS_SCHEMA, fit_effects, with_
 from mintcurve.runtime import checkpointed
 from mintcurve.sources.storage import Table
 
-# A price model's factors other than the set, of which there are by far the most.
-PRICE_FACTORS = ("rarity_tier", "printing_type", "evolution_stage")
+PRICE_FACTORS = ("rarity_tier", "printing_type", "set_id", "evolution_stage")
 
 
 def age_effects_panel(rows: DataFrame, edges: Sequence[int] = AGE_EDGES) -> DataFrame:
@@ -29,7 +28,7 @@ def age_effects_panel(rows: DataFrame, edges: Sequence[int] = AGE_EDGES) -> Data
         .agg(F.expr("count(*) AS days"), F.expr("avg(ln(market_cents)) AS log_price"))
         .select("*", printing_key(), F.expr("bucket_start || ' ' || rarity_tier AS age"))
     )
-    effects = fit_effects(cells, "log_price", KEY, ["month_start", "age"], weight="days")
+    effects = fit_effects(cells, "log_price", [KEY, "month_start", "age"], weight="days")
     return (
         cells.groupBy("rarity_tier", "bucket_start", F.col("age").alias("level"))
         .agg(F.expr("sum(days) AS observation_count"))
@@ -51,11 +50,11 @@ def attribute_price_model(
 
     The effects are stored at ``effects_path``; those of the sets include the constant.
     """
-    levels = printing_levels(rows, ["set_id", *factors], {"typical_cents": "true"})
+    levels = printing_levels(rows, factors, {"typical_cents": "true"})
     printings = checkpointed(levels.where("typical_cents > 0"))
     effects = Table(rows.sparkSession, effects_path, EFFECTS_SCHEMA)
-    effects.replace(fit_effects(printings, "ln(typical_cents / 100)", "set_id", factors))
-    return with_fitted(printings, effects.read(), ["set_id", *factors]).select(
+    effects.replace(fit_effects(printings, "ln(typical_cents / 100)", factors))
+    return with_fitted(printings, effects.read(), factors).select(
         printing_key(),
         F.expr("typical_cents / 100 AS typical_price"),
         F.expr("exp(fitted) AS fitted_price"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import PRINTING, printing_key
+from mintcurve.operators.joins import join_lookup
 from mintcurve.operators.reshape import as_attribute_rows
 from mintcurve.plans.catalog import UNMAPPED_TIER
 
@@ -79,8 +80,8 @@ def _log_posteriors(features: DataFrame) -> DataFrame:
     )
     products = features.groupBy("product_id").agg(F.expr(f"{_MOMENTS} AS own"))
     candidates = (
-        features.join(_trait_counts(features), list(PRINTING))
-        .join(products, "product_id")
+        join_lookup(features, products, ["product_id"])
+        .join(_trait_counts(features), list(PRINTING))
         .withColumn("tiers", tiers.scalar())
         .selectExpr("*", "inline(tiers)")
         .selectExpr("*", "int(tier = rarity_tier) AS is_own", "whole.n - is_own * own.n AS n")
@@ -115,8 +116,7 @@ def _trait_counts(features: DataFrame) -> DataFrame:
     )
     in_product = values.groupBy("product_id", "value").agg(F.expr("count(*) AS own"))
     return (
-        values.join(in_product, ["product_id", "value"])
-        .join(overall, "value")
+        join_lookup(join_lookup(values, overall, ["value"]), in_product, ["product_id", "value"])
         .groupBy(*PRINTING)
         .agg(F.expr("collect_list(struct(by_tier, share, own)) AS traits"))
     )

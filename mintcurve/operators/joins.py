@@ -1,19 +1,36 @@
-"""Choosing between a broadcast and a shuffle."""
+"""Joining many rows to a lookup of any size, however the rows are spread over its keys."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a lookup for broadcast if all of its inputs together are under Spark's threshold.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether all inputs of a lookup together are under ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark estimates a join at the product of its sides. It would therefore shuffle the largest
     table to meet a small lookup, only because that lookup was itself assembled by joins. For
-    many-to-one joins the sum of the inputs is the fair figure, so that is what is compared with
-    ``spark.sql.autoBroadcastJoinThreshold``. A lookup that is larger, or of unknown size, is
-    returned unmarked and joined by a shuffle, whose skewed partitions adaptive execution splits.
+    many-to-one joins the sum of the inputs is the fair figure. An unknown size counts as large.
     """
     threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     inputs = lookup._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
-    return F.broadcast(lookup) if size <= threshold else lookup
+    sizes = (inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
+    return sum(sizes) <= threshold
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys``: by broadcast if the lookup :func:`is_small`, else by a splittable shuffle.
+
+    Adaptive execution spreads a hot key over many tasks, but only if both sides come straight from
+    a shuffle and nothing afterwards relies on the join's partitioning. A lookup that was grouped by
+    the keys breaks the first condition, and an aggregation by them the second. Joining on a hash of
+    the keys as well gives the join a partitioning of its own, which meets both.
+    """
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    route = F.xxhash64(*keys)
+    routed_rows, routed_lookup = (side.withColumn("_route", route) for side in (rows, lookup))
+    return routed_rows.join(routed_lookup, [*keys, "_route"], how).drop("_route")

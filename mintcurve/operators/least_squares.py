@@ -1,8 +1,8 @@
 """Weighted least squares for models that are a sum of one effect per level of each factor.
 
-One factor may have any number of levels. It is *absorbed*: its effects are the group means of what
-the others leave unexplained, so they drop out of the normal equations (the Frisch-Waugh-Lovell
-theorem). What remains is a small system, which Spark sums up in one pass and NumPy solves.
+The factor with most levels is *absorbed*: its effects are the group means of what the others leave
+unexplained, so they drop out of the normal equations (the Frisch-Waugh-Lovell theorem). What
+remains is a small system, which Spark sums up in one pass and NumPy solves.
 """
 
 from collections.abc import Iterator, Sequence
@@ -26,38 +26,40 @@ _NEGLIGIBLE = 1e-10
 def fit_effects(
     rows: DataFrame,
     target: str,
-    absorbed: str,
     factors: Sequence[str],
     weight: str = "1",
     max_direct_levels: int = MAX_DIRECT_LEVELS,
 ) -> DataFrame:
-    """The effect of every level, as text, of ``absorbed`` and ``factors``. Null is a level.
+    """The effect of every level, as text, of all ``factors``. Null is a level.
 
     Where several fits reach the least squared error, one of them is returned; their fitted values
     are the same. ``rows`` are read several times, so they should be cheap to compute.
     """
     cells = rows.selectExpr(
-        *[f"string({factor}) AS {factor}" for factor in [absorbed, *factors]],
+        *[f"string({factor}) AS {factor}" for factor in factors],
         f"double({target}) AS _target",
         f"double({weight}) AS _weight",
     )
+    sizes = cells.selectExpr(*[f"count(DISTINCT {factor})" for factor in factors]).first()
+    *others, absorbed = [factor for _, factor in sorted(zip(sizes, factors))]
+
     # A term names a level uniquely: the factor, and for a level other than null "=" and its text.
-    terms = ", ".join(f"concat_ws('=', '{factor}', {factor})" for factor in factors)
+    terms = ", ".join(f"concat_ws('=', '{factor}', {factor})" for factor in others)
     coded = cells.selectExpr(absorbed, "_target", "_weight", f"array({terms}) AS terms")
     levels = coded.select(F.explode("terms").alias("term"), "_weight").groupBy("term").sum()
     weights = dict(sorted(levels.limit(max_direct_levels + 1).collect()))
     if len(weights) > max_direct_levels:
-        return _backfit(cells, [absorbed, *factors])
+        return _backfit(cells, factors)
 
     solution = _solve(_normal_equations(coded, absorbed, list(weights)), list(weights.values()))
     named = [(*term.partition("="), effect) for term, effect in zip(weights, solution)]
     effects = small_frame(
         rows.sparkSession,
-        [(factor, level if has_text else None, effect) for factor, has_text, level, effect in named],
+        [(factor, level if equals else None, effect) for factor, equals, level, effect in named],
         EFFECTS_SCHEMA,
     )
     group_means = (
-        with_fitted(cells, effects, factors)
+        with_fitted(cells, effects, others)
         .groupBy(F.lit(absorbed).alias("factor"), F.col(absorbed).alias("level"))
         .agg(F.expr("sum(_weight * (_target - fitted)) / sum(_weight) AS effect"))
     )

@@ -6,7 +6,7 @@ exactly that many *calendar days*, so that a jump across a gap never passes for
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.functions.dates import days_between
@@ -101,3 +101,14 @@ def is_material(previous: str, floor: int) -> Column:
 def is_consecutive(days_since_previous: str) -> Column:
     """Whether the previous observation was made the day before; false without one."""
     return F.expr(f"{days_since_previous} <=> 1")
+
+
+def numbered_days(rows: DataFrame, date: str = "price_date") -> DataFrame:
+    """Each date that occurs, with its place among them, ``day``, and their ``day_count``.
+
+    That is one row per calendar day, so the window is small and the result safe to broadcast.
+    """
+    days = rows.select(date).distinct()
+    return days.selectExpr(
+        date, f"row_number() OVER (ORDER BY {date}) AS day", "count(*) OVER () AS day_count"
+    )

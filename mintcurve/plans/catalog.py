@@ -6,10 +6,9 @@ no second pass over the prices to find out which printings exist.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import PRINTING, printing_key
-from mintcurve.operators.joins import broadcast_if_small
+from mintcurve.operators.joins import join_lookup
 from mintcurve.plans.relations import as_relation
 
 UNMAPPED_TIER = "unmapped"
@@ -39,10 +38,9 @@ def attach_sets(products: DataFrame, sets: DataFrame) -> DataFrame:
     Both sides must hold each id once. A product of an unlisted set stays, without a set or a
     release date, and counts as cohort-eligible.
     """
-    sets = broadcast_if_small(sets.drop("source_modified_at"))
-    return products.join(sets, F.expr("group_id = set_id"), "left").fillna(
-        {"is_set_cohort_eligible": True}
-    )
+    listed = sets.selectExpr("* EXCEPT (source_modified_at)", "set_id AS group_id")
+    catalog = join_lookup(products, listed, ["group_id"], "left").drop("group_id")
+    return catalog.fillna({"is_set_cohort_eligible": True})
 
 
 def exclude_sealed(rows: DataFrame) -> DataFrame:
@@ -62,7 +60,7 @@ def map_tiers(rows: DataFrame, tiers: DataFrame) -> DataFrame:
 
 def attach_products(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add the catalog's columns; rows of products that it lacks are dropped."""
-    return rows.join(broadcast_if_small(catalog.drop("group_id")), "product_id")
+    return join_lookup(rows, catalog, ["product_id"])
 
 
 def distinct_printings(prices: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintcurve.functions.keys import KEY, PRINTING, printing_key
 from mintcurve.functions.money import money
+from mintcurve.operators.joins import is_small
 from mintcurve.operators.weekly import fold_weeks, in_series_order, unfold_weeks
 from mintcurve.plans import catalog, facts, staging
 from mintcurve.plans.relations import RELATIONS, as_relation
@@ -104,7 +105,12 @@ class Models:
 
     @cached_property
     def sightings(self) -> DataFrame:
-        """``observations`` with repeats left in, which saves minima and maxima a shuffle."""
+        """``observations`` that may hold repeats, for minima and maxima.
+
+        Leaving repeats in saves a shuffle, unless the catalog is so large that its join needs one.
+        """
+        if not is_small(self.single_cards):
+            return self.observations
         return _described(catalog.attach_products(self._cents, self.single_cards))
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mintcurve.functions.keys import KEY_DAY
 from mintcurve.plans.models import read_models
 
 
@@ -40,6 +41,13 @@ def daily_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_models(spark, data_dir).daily_price_fact
 
 
+def analysis_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows that metrics and analyses rest on: eligible, released and priced."""
+    return read_models(spark, data_dir).analysis_rows.selectExpr(
+        *KEY_DAY, "market_price", "days_since_set_release", "is_set_cohort_eligible"
+    )
+
+
 def price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags, moving averages, gap-aware percent changes and drawdown of every price series."""
     return read_models(spark, data_dir).price_metrics

@@ -15,8 +15,7 @@ FROM (
                // nullif(abs(base) * 200, 0)::HUGEINT) / 10000
             FOR base IN bases] AS changes
     FROM (
-        SELECT card_printing_key, price_date, market_price, days_since_set_release,
-               is_set_cohort_eligible,
+        SELECT *,
                lag(market_price) OVER series AS prev_day_price,
                lag(market_price, 7) OVER series AS prev_week_price,
                avg(market_price) OVER (series ROWS 6 PRECEDING) AS moving_avg_7d,
@@ -25,8 +24,7 @@ FROM (
                row_number() OVER series AS observation_number,
                price_date - lag(price_date) OVER series AS gap,
                price_date - lag(price_date, 7) OVER series AS week_span
-        FROM observations
-        WHERE is_analysis_eligible AND has_market_price AND NOT is_presale
+        FROM analysis_population
         WINDOW series AS (PARTITION BY card_printing_key ORDER BY price_date)
     )
 )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from mintcurve.functions.keys import KEY, surrogate_key
 from mintcurve.functions.money import to_cents, to_money
 from mintcurve.functions.text import iso_timestamp, whole_number
+from mintcurve.operators.incremental import latest_versions
+from mintcurve.operators.joins import join_lookup
 from mintcurve.operators.reshape import pivot_attributes
 from mintcurve.sources.schemas import PRICE_COLUMNS
 
@@ -19,6 +21,9 @@ ATTRIBUTE_COLUMNS = {
     "Card Text": "card_text",
 }
 
+# Of several corrections to one price, the one that is greatest in these columns stands.
+CORRECTION_VERSION = ("landed_at", "correction_id")
+
 _NAMES_A_PRINTING = "product_id IS NOT NULL AND sub_type_name IS NOT NULL"
 
 
@@ -59,7 +64,7 @@ def attach_attributes(products: DataFrame, attributes: DataFrame) -> DataFrame:
     wide = pivot_attributes(
         attributes, "product_id", "attribute_name", "attribute_value", ATTRIBUTE_COLUMNS
     )
-    return products.join(wide, "product_id", "left")
+    return join_lookup(products, wide, ["product_id"], "left")
 
 
 def is_sealed(*card_traits: str) -> Column:
@@ -98,3 +103,9 @@ def stage_cents(prices: DataFrame) -> DataFrame:
             "mid_cents",
         )
     )
+
+
+def winning_corrections(corrections: DataFrame) -> DataFrame:
+    """The latest version of each re-sent price, which is staged like any landed price."""
+    grain = ["product_id", "sub_type_name", "price_date"]
+    return latest_versions(corrections, grain, CORRECTION_VERSION)

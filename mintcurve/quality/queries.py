@@ -9,6 +9,7 @@ from mintcurve.functions.keys import PRINTING_DAY
 from mintcurve.operators import assertions
 from mintcurve.plans.catalog import map_tiers
 from mintcurve.plans.models import read_models
+from mintcurve.plans.staging import stage_cents, winning_corrections
 from mintcurve.quality import catalog_audits, findings, price_audits
 from mintcurve.quality.report import quality_report
 from mintcurve.quality.rules import PRINTING_TYPES
@@ -97,6 +98,24 @@ def late_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_audits.late_rows_audit(read_table(spark, data_dir, "card_prices"))
 
 
+def set_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of landed days on which a single set has no prices."""
+    return price_audits.set_day_gaps(read_table(spark, data_dir, "card_prices"))
+
+
+def set_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose prices arrive under another set than the catalog's."""
+    models = read_models(spark, data_dir)
+    return price_audits.set_mismatch_audit(models["card_prices"], models.products)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many market prices the corrections would add, change or merely repeat."""
+    tables = read_tables(spark, data_dir)
+    corrections = stage_cents(winning_corrections(tables["price_corrections"]))
+    return price_audits.correction_impact(stage_cents(tables["card_prices"]), corrections)
+
+
 def blank_override_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history lost as false presale in sets whose override has no date."""
     models = read_models(spark, data_dir)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -88,27 +89,31 @@ def _assertion(relation: str, kind: str, target: str, find: Callable, *args) ->
 def quality_report(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of failures, its severity and its status.
 
-    All row-level checks of a relation share one scan. Every check runs, whatever the others find.
+    All row-level checks of a relation share one scan, which is filtered to the rows that fail any
+    of them; Parquet statistics let it skip most of a healthy table. Every check runs, whatever the
+    others find.
     """
-    row_checks = defaultdict(list)
+    row_checks = defaultdict(dict)
     parts = []
     for check in checks:
         if check.row_fails:
-            row_checks[check.relation].append((check, F.count_if(check.row_fails())))
+            row_checks[check.relation][check] = check.row_fails()
         else:
-            parts.append(_results(check.violations(relations), [(check, F.expr(check.failures))]))
-    parts += [_results(relations[name], counts) for name, counts in row_checks.items()]
+            parts.append(_results(check.violations(relations), {check: F.expr(check.failures)}))
+    for name, conditions in row_checks.items():
+        failing = relations[name].where(reduce(or_, conditions.values()))
+        parts.append(_results(failing, {c: F.count_if(fails) for c, fails in conditions.items()}))
     return reduce(DataFrame.union, parts).selectExpr(
         "*", "if(failures = 0, 'pass', severity) AS status"
     )
 
 
-def _results(rows: DataFrame, counts: Sequence[tuple[Check, Column]]) -> DataFrame:
+def _results(rows: DataFrame, counts: Mapping[Check, Column]) -> DataFrame:
     """Evaluate the aggregates that count failures, and give each a row that names its check."""
-    counted = rows.agg(F.array(*[failures for _, failures in counts]).alias("counts"))
+    counted = rows.agg(F.array(*counts.values()).alias("counts"))
     lines = ", ".join(
         f"'{check.relation}', '{check.kind}', '{check.target}', counts[{i}], '{check.severity}'"
-        for i, (check, _) in enumerate(counts)
+        for i, check in enumerate(counts)
     )
     return counted.selectExpr(
         f"stack({len(counts)}, {lines}) AS (relation, check_kind, target, failures, severity)"

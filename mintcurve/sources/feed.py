@@ -25,6 +25,8 @@ from mintcurve.sources.files import read_text_files
 CARD_CATEGORY = 3
 
 # For each kind of item: the landed column, and the name and type of the field that fills it.
+Fields = Mapping[str, tuple[str, str]]
+
 SET_FIELDS = {
     "group_id": ("groupId", "bigint"),
     "group_name": ("name", "string"),
@@ -81,7 +83,8 @@ def locate(documents: DataFrame) -> DataFrame:
     """
     day = "if(startswith(doc_path, 'archive/'), try_cast(substr(doc_path, 9, 10) AS date), NULL)"
     valid = f"doc_path RLIKE r'{_VALID_PATH}' AND (doc_path LIKE 'live/%' OR {day} IS NOT NULL)"
-    return documents.selectExpr("*", f"if({valid}, split(doc_path, '/'), NULL) AS parts").selectExpr(
+    split = documents.selectExpr("*", f"if({valid}, split(doc_path, '/'), NULL) AS parts")
+    return split.selectExpr(
         "* EXCEPT (parts)",
         "element_at(parts, -2) AS endpoint",
         "if(parts[0] = 'archive', date(parts[1]), NULL) AS archive_date",
@@ -117,7 +120,7 @@ def open_envelopes(documents: DataFrame) -> DataFrame:
     )
 
 
-def read_items(envelopes: DataFrame, fields: Mapping[str, tuple[str, str]], *keep: str) -> DataFrame:
+def read_items(envelopes: DataFrame, fields: Fields, *keep: str) -> DataFrame:
     """One row per item of readable envelopes. Absent fields are null, unknown ones ignored."""
     schema = ", ".join(f"{field} {kind}" for field, kind in fields.values())
     # Unlike a plain explode, the outer form gets no filter pushed below it that would parse anew.

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from mintcurve.functions.dates import week_start
 from mintcurve.functions.keys import KEY_DAY
 from mintcurve.functions.money import MONEY
-from mintcurve.jobs.loads import CORRECTION_VERSION
-from mintcurve.plans.staging import stage_prices
+from mintcurve.plans.staging import CORRECTION_VERSION, stage_prices
 from mintcurve.sources.schemas import PRICE_COLUMNS
 from mintcurve.sources.storage import DatedTable
 from mintcurve.streaming.batches import for_each_batch

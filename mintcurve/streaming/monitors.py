@@ -85,7 +85,8 @@ class WeeklySetSummary:
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._seen.add(batch, batch_id)
         seen = self._seen.read_dates(map(_monday_of, distinct_dates(batch)))
-        weeks = fold_weeks(seen, ["group_id", "week_start", *PRINTING], "price_date", ["market_cents"])
+        series = ["group_id", "week_start", *PRINTING]
+        weeks = fold_weeks(seen, series, "price_date", ["market_cents"])
         self.table.replace_dates(
             unfold_weeks(weeks, "price_date", ["market_cents"])
             .groupBy("group_id", "week_start")

@@ -35,6 +35,7 @@ def awkward_market() -> dict[str, list[dict]]:
     prices = [row for product in [*PRODUCTS[1:], UNCATALOGUED] for row in _prices(rng, product)]
     prices += [price(None, DAYS[3], 1.0), price(None, DAYS[4], None, sub_type_name=None)] * 2
     prices += [price(2, DAYS[3], 1.0, sub_type_name=None), *rng.sample(prices, 40)]
+    prices += [price(None, DAYS[n], 1.0, group_id=8) for n in (1, 2, 11, 12, 20)]
     prices += [prices[5]] * (len(prices) // 2)
     rng.shuffle(prices)
     return {
@@ -87,7 +88,11 @@ def _overrides() -> list[dict]:
 
 
 def _lookup_files() -> list[dict]:
-    tiers = "rarity,card_count,rarity_tier,is_analysis_eligible\r\nPlain,,rare,true\r\nNew,2,chase,true"
+    tiers = (
+        "rarity,card_count,rarity_tier,is_analysis_eligible\r\n"
+        "Plain,,rare,true\r\n"
+        "New,2,chase,true"
+    )
     overrides = (
         "set_id,set_release_date,is_cohort_eligible,set_name,notes,source_url\n"
         '4,2024-03-03,true,,"Found, ""at last""\nin a flyer",\n'
@@ -126,7 +131,8 @@ def _attributes(rng: random.Random, product: int) -> list[dict]:
 
 
 def _prices(rng: random.Random, product: int) -> list[dict]:
-    kinds = rng.choice([["Normal", "Reverse Holofoil"]] * 3 + [["Normal"], rng.sample(ODD_TYPES, 2)])
+    usual = ["Normal", "Reverse Holofoil"]
+    kinds = rng.choice([usual] * 3 + [["Normal"], rng.sample(ODD_TYPES, 2)])
     rows = []
     for kind in kinds:
         level = rng.choice([0.03, 0.5, 1.0, 5.0, 40.0])
@@ -223,7 +229,7 @@ def _price_documents(rng: random.Random) -> list[dict]:
         document("archive/2024-06-01/3/1/prices/0.json", items(), success=False),
         document("archive/2024-06-01/31/1/prices/0.json", items()),
         document("archive/2024-06-02/3/1/prices/0.json", items()),
-        {"doc_path": "archive/2024-06-02/3/2/prices/0.json", "body": '{"results": [{"productId": 1}]'},
+        {"doc_path": "archive/2024-06-02/3/2/prices/0.json", "body": '{"results": [{}]'},
         document("archive/2024-06-03/3/1/prices/0.json", []),
         *[document(f"archive/2025-03-{n:02}/3/55/prices/7.json", items()) for n in (9, 10, 12)],
         {

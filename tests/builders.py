@@ -40,9 +40,12 @@ def price_item(product: int | None, market: float | None, kind: str | None = "No
 def clean_market(**replaced: list[dict]) -> dict[str, list[dict]]:
     """Two cards, 101 and 102, and a sealed box, 103, of one set. It passes every check."""
     return {
-        "card_sets": [{"group_id": 1, "group_name": "First", "published_on": f"{RELEASE}T00:00:00"}],
+        "card_sets": [{"group_id": 1, "group_name": "First", "published_on": f"{RELEASE}T00:00"}],
         "card_products": [{"product_id": product, "group_id": 1} for product in (101, 102, 103)],
-        "product_attributes": [attribute(101, "Rarity", "Plain"), attribute(102, "Rarity", "Shiny")],
+        "product_attributes": [
+            attribute(101, "Rarity", "Plain"),
+            attribute(102, "Rarity", "Shiny"),
+        ],
         "rarity_tiers": [
             {"rarity": "Plain", "rarity_tier": "base", "is_analysis_eligible": True},
             {"rarity": "Shiny", "rarity_tier": "ultra", "is_analysis_eligible": True},

@@ -41,7 +41,7 @@ def defined_frame(data_dir: str | Path, name: str) -> pd.DataFrame:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal names, types and rows, in any order. Only doubles get a tolerance, for the last bits."""
+    """Equal names, types and rows, in any order. Only the last bits of doubles may differ."""
     actual, expected = _sorted(actual), _sorted(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows

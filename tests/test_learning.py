@@ -77,7 +77,8 @@ def test_decay_curves_beat_a_grid_search(spark, sample_dir):
 
 def test_planted_curves_are_recovered_within_their_ranges(spark):
     planted = {"falls": (0.4, 21.5), "rises": (2.5, 300), "flat": (1, 10), "soars": (9, 1)}
-    points = [(t, age, curve(age, *shape)) for t, shape in planted.items() for age in range(0, 360, 9)]
+    ages = range(0, 360, 9)
+    points = [(tier, age, curve(age, *shape)) for tier, shape in planted.items() for age in ages]
     points += [("thin", age, 1.0) for age in range(29)]
     table = small_frame(spark, points, "rarity_tier string, age bigint, ratio double")
     fits = {row[0]: row[2:] for row in curves.fit_decay_curves(table).collect()}
@@ -141,7 +142,7 @@ def test_planted_jumps_are_found_and_told_apart(spark):
             level *= math.exp(rng.gauss(0, wobble)) * (step_size if age == step else 1)
             is_spiked = spike <= age < spike + spike_days or age == 119
             rows.append((product, "Normal", day(age), round(level * (6 if is_spiked else 1))))
-    # Neither a penny card that ticks, a wild series, a drift over a long pause nor a lone row jumps.
+    # No jumps: a penny card that ticks, a wild series, a drift over a long pause, and a lone row.
     rows += [(60, "Normal", day(age), 1 + (age % 17 == 0)) for age in range(120)]
     rows += [(61, "Normal", day(age), round(500 * rng.lognormvariate(0, 1))) for age in range(120)]
     rows += [(62, "Normal", day(age), 100 if age < 20 else 200) for age in [*range(20), 300, 301]]

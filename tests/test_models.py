@@ -70,12 +70,14 @@ def test_of_differing_repeats_one_stands_whole(models_of):
     versions = [price(101, day(0), 1.0, mid_price=9.0), price(101, day(0), 2.0, mid_price=None)]
     models = models_of(card_prices=versions * 5)
     assert rows_of(models.daily_price_fact, "market_price", "mid_price") in ([(1, 9)], [(2, None)])
-    assert rows_of(models.observations, "market_cents", "mid_cents") in ([(100, 900)], [(200, None)])
+    in_cents = rows_of(models.observations, "market_cents", "mid_cents")
+    assert in_cents in ([(100, 900)], [(200, None)])
 
 
 def test_attributes_take_the_greatest_text(models_of):
     values = [(101, "9"), (101, "10"), (102, "60+")]
-    products = models_of(product_attributes=[attribute(p, "HP", v) for p, v in values]).stage_products
+    attributes = [attribute(product, "HP", value) for product, value in values]
+    products = models_of(product_attributes=attributes).stage_products
     assert rows_of(products, "product_id", "hp") == [(101, 9), (102, None), (103, None)]
 
 
@@ -105,7 +107,8 @@ def test_the_override_of_an_unlisted_set_does_not_apply(models_of):
 def test_a_blank_override(spark, blank_clears, released):
     market = clean_market(release_overrides=[{"set_id": 1, "is_cohort_eligible": False}])
     printings = Models(as_tables(spark, market), blank_clears).card_printings
-    assert set(rows_of(printings, "set_release_date", "is_set_cohort_eligible")) == {(released, False)}
+    releases = rows_of(printings, "set_release_date", "is_set_cohort_eligible")
+    assert set(releases) == {(released, False)}
 
 
 def test_metrics_from_fact_and_dimension_equal_those_from_the_landing(spark, awkward_dir):

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.analyses import queries as analyses
-from mintcurve.operators.joins import broadcast_if_small
+from mintcurve.operators.joins import is_small
 from mintcurve.plans import queries as plans
 from mintcurve.plans.models import Models, read_models
 from mintcurve.quality import queries as quality
 from mintcurve.sources.feed import Feed, read_prices
 from mintcurve.sources.tables import read_table
-from tests.builders import as_tables, clean_market, day
+from tests.builders import as_tables, clean_market, day, price, write_tables
 from tests.comparison import assert_same_rows, defined_result
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -30,9 +30,18 @@ def plan_of(capsys):
 
 @pytest.fixture
 def nothing_is_small(spark):
-    spark.conf.set(BROADCAST_LIMIT, "1")
+    """Thresholds at which a few thousand rows behave like a great many."""
+    settings = {
+        BROADCAST_LIMIT: "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     yield
-    spark.conf.unset(BROADCAST_LIMIT)
+    for name in settings:
+        spark.conf.unset(name)
 
 
 def price_scans(plan: str) -> list[str]:
@@ -93,9 +102,9 @@ def test_feed_documents_are_picked_by_path_and_parsed_once(spark, sample_dir, pl
 
 def test_only_a_small_catalog_is_broadcast(spark, sample_dir, nothing_is_small):
     catalog = read_models(spark, sample_dir).catalog
-    assert broadcast_if_small(catalog) is catalog
+    assert not is_small(catalog)
     spark.conf.set(BROADCAST_LIMIT, "1m")
-    assert broadcast_if_small(catalog) is not catalog
+    assert is_small(catalog)
 
 
 @pytest.mark.parametrize(
@@ -105,3 +114,20 @@ def test_a_large_catalog_gives_the_same_rows(spark, awkward_dir, plan_of, nothin
     rows = query(spark, awkward_dir)
     assert "Broadcast" not in plan_of(rows)
     assert_same_rows(rows, defined_result(awkward_dir, query.__name__))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.daily_price_fact,
+        plans.price_metrics,
+        analyses.distance_from_all_time_high,
+        quality.price_row_attrition,
+    ],
+)
+def test_a_hot_product_is_spread_over_tasks(spark, tmp_path, plan_of, nothing_is_small, query):
+    hot = [price(101, day(n % 9), n / 7, sub_type_name=f"Finish {n}") for n in range(5000)]
+    folder = write_tables(tmp_path, **clean_market(card_prices=hot + clean_market()["card_prices"]))
+    rows = query(spark, folder)
+    assert_same_rows(rows, defined_result(folder, query.__name__))
+    assert "SortMergeJoin(skew=true)" in plan_of(rows)

@@ -52,7 +52,8 @@ def test_each_check_catches_its_defect(clean, check):
 def test_bounds_and_floor_are_inclusive(spark):
     moves = [(1, -99.0), (1, 1000.0), (1, -99.0001), (1, 1000.0001), (0.99, 5000.0), (1, None)]
     rows = small_frame(spark, moves, "prev_day_price double, pct_change_1d double")
-    assert rows_of(rows.where(DAILY_BOUNDS.exceeded_materially())) == [(1, -99.0001), (1, 1000.0001)]
+    failures = rows.where(DAILY_BOUNDS.exceeded_materially())
+    assert rows_of(failures) == [(1, -99.0001), (1, 1000.0001)]
 
 
 @pytest.mark.parametrize(

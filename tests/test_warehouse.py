@@ -93,7 +93,8 @@ def test_warnings_never_block_but_errors_hold_back_all_that_follows(spark, wareh
 
 def test_the_gated_build_of_dirty_sources(spark, awkward_dir):
     verdicts = queries.gated_warehouse_build(spark, awkward_dir)
-    assert rows_of(verdicts.where("status != 'skipped'"), "relation", "status", "failed_checks") == [
+    judged = verdicts.where("status != 'skipped'")
+    assert rows_of(judged, "relation", "status", "failed_checks") == [
         ("card_prices", "failed", 2),
         ("card_products", "failed", 1),
         ("card_sets", "passed", 0),
@@ -107,7 +108,8 @@ def test_the_gated_build_of_dirty_sources(spark, awkward_dir):
 def test_a_repair_and_a_full_refresh_both_bring_in_late_rows(spark, tmp_path):
     catalog = Models(as_tables(spark, clean_market())).catalog
     on_time = [price(101, day(age), 1.0) for age in (0, 1, 3)]
-    landed = frame(spark, "card_prices", [*on_time, price(102, day(1), 5.0), price(101, day(2), None)])
+    late = [price(102, day(1), 5.0), price(101, day(2), None)]
+    landed = frame(spark, "card_prices", on_time + late)
     repaired, refreshed = (loads.fact_table(spark, str(tmp_path / name)) for name in "ab")
     for fact in (repaired, refreshed):
         loads.load_fact(frame(spark, "card_prices", on_time), catalog, fact)
@@ -135,7 +137,7 @@ def test_the_daily_refresh_can_be_repeated(spark, tmp_path, warehouse):
     build.publish_relations(RELATIONS, landing.tables(), warehouse)
     documents = [
         document("live/3/groups/0.json", [{"groupId": 1}]),
-        document("live/3/1/prices/0.json", [price_item(101, 3), price_item(102, 8, "Holofoil")] * 2),
+        document("live/3/1/prices/0.json", [price_item(101, 3), price_item(102, 8)] * 2),
         *[document(f"archive/{day(n)}/3/1/prices/0.json", [price_item(101, 2)]) for n in (1, 2, 3)],
     ]
     feed = Feed(frame(spark, "feed_documents", documents))
