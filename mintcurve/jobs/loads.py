@@ -66,8 +66,8 @@ def repair_fact(landed: DataFrame, catalog: DataFrame, fact: DatedTable) -> Data
     """
     expected = _loaded_rows(landed, catalog)
     before = checkpointed(compare_days(as_relation("daily_price_fact", fact.read()), expected))
-    if stale := distinct_dates(before.where("differs")):
-        fact.replace_dates(expected.where(is_one_of("price_date", stale)))
+    stale = distinct_dates(before.where("differs"))
+    fact.complete_with(expected.where(is_one_of("price_date", stale)))
     log.info("reloaded %d days", len(stale))
 
     after = fact.read().groupBy("price_date")

@@ -8,7 +8,7 @@ from mintcurve.functions.money import MONEY, cents, total_price
 from mintcurve.plans.models import analysed
 from mintcurve.plans.relations import RELATIONS, Relation
 from mintcurve.sources.files import Location
-from mintcurve.sources.storage import PrintingDayTable, Table
+from mintcurve.sources.storage import PrintingDayTable, StagedPriceTable, Table
 
 # One row per product with its set and corrected release date, which both views look up.
 PRODUCT_CATALOG = Relation(
@@ -23,7 +23,7 @@ PRODUCT_CATALOG = Relation(
 _RELATIONS = {"product_catalog": PRODUCT_CATALOG, **RELATIONS}
 
 # The tables that grow by the day, and are stored by day.
-_DATED = ("stage_prices", "daily_price_fact")
+_DATED = {"stage_prices": StagedPriceTable, "daily_price_fact": PrintingDayTable}
 
 # The intermediate relations are views. The catalog keeps a view as SQL text, so these restate the
 # last join of their models; the business rules are already applied in the tables that they read.
@@ -71,7 +71,7 @@ class Warehouse:
     def table(self, relation: str) -> Table:
         """The files of a stored relation. After writing to them directly, call :meth:`register`."""
         described = _RELATIONS[relation]
-        kind = PrintingDayTable if relation in _DATED else Table
+        kind = _DATED.get(relation, Table)
         return kind(self.spark, f"{self.root}/{described.layer}/{relation}", described.schema)
 
     @property
@@ -135,8 +135,7 @@ class Warehouse:
 
     def _register_table(self, relation: str) -> None:
         name, table, catalog = self.sql_name(relation), self.table(relation), self.spark.catalog
-        if not table.exists():
-            raise FileNotFoundError(f"{relation} has not been built in {self.root}")
+        table.require_whole()
         if catalog.tableExists(name):
             # Dropping an external table forgets its name and leaves its files alone.
             if catalog.getTable(name).tableType != "EXTERNAL":

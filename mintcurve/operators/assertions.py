@@ -49,6 +49,13 @@ def is_outside(column: str, low: float, high: float, where: str = "true") -> Col
     return F.expr(f"({where}) AND {column} NOT BETWEEN {low} AND {high}")
 
 
+def check_between(
+    rows: DataFrame, column: str, low: float, high: float, where: str = "true"
+) -> DataFrame:
+    """The rows for which :func:`is_outside` holds."""
+    return rows.where(is_outside(column, low, high, where))
+
+
 def check_date_gaps(rows: DataFrame, column: str = "price_date") -> DataFrame:
     """Each date that follows days on which the whole table has no row.
 

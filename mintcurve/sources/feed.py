@@ -14,12 +14,14 @@ their set nor their day; both come from the path.
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintcurve.functions.dates import is_one_of
 from mintcurve.operators.reshape import flatten_attributes
+from mintcurve.runtime import checkpointed
 from mintcurve.sources.files import read_text_files
 
 CARD_CATEGORY = 3
@@ -72,8 +74,9 @@ class FeedError(RuntimeError):
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The feed from a tree of JSON files."""
-    return read_text_files(spark, root, "*.json").toDF("doc_path", "body")
+    """The feed from a tree of files. One named for its endpoint, without pages, is page 0."""
+    files = read_text_files(spark, root, "{*.json,groups,products,prices}")
+    return files.selectExpr("if(path LIKE '%.json', path, path || '/0.json') AS doc_path", "body")
 
 
 def locate(documents: DataFrame) -> DataFrame:
@@ -209,10 +212,15 @@ class Feed:
         pages = self._located(f"live/{self.category}/groups/")
         return _with_problem(open_envelopes(pages), "unreadable", "failed")
 
-    def _pages_of_listed_sets(self, endpoint: str) -> DataFrame:
+    @cached_property
+    def _listed_sets(self) -> DataFrame:
+        """Stored, so that Spark sees how few they are and does not shuffle bodies to meet them."""
         listed = read_items(self._set_pages(), {"group_id": SET_FIELDS["group_id"]})
+        return checkpointed(listed.distinct())
+
+    def _pages_of_listed_sets(self, endpoint: str) -> DataFrame:
         pages = self._located(f"live/{self.category}/").where(f"endpoint = '{endpoint}'")
-        needed = pages.join(listed, "group_id", "left_semi")
+        needed = pages.join(self._listed_sets, "group_id", "left_semi")
         return _with_problem(open_envelopes(needed), "unreadable", "failed")
 
 

@@ -27,9 +27,9 @@ class Location:
         return self._files.makeQualified(self._path).depth()
 
     def children(self) -> list[str]:
-        """The names in a folder; none if there is no such folder."""
-        if not self.exists():
-            return []
+        """The names in a folder, or a file's own name; none if there is neither."""
+        if not self.is_folder():
+            return [self._path.getName()] if self.exists() else []
         # The listing crosses from the JVM as one string, not with several calls per entry.
         file_util = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
         arrays = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils")

@@ -33,6 +33,7 @@ class Landing:
     def _open(self, name: str) -> DataFrame:
         table = self.prices if name == "card_prices" else self.snapshot(name)
         if table.exists():
+            table.require_whole()
             return table.read()
         if self.fallback is None:
             raise FileNotFoundError(f"{name} has not been landed in {self.root}")

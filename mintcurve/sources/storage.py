@@ -20,6 +20,10 @@ from mintcurve.sources.files import Location
 _FROM_THE_START = "start"
 
 
+class UnfinishedWrite(RuntimeError):
+    """A table is needed that no job has finished writing."""
+
+
 class Table:
     """A folder of Parquet files with a declared schema. Columns are matched by name."""
 
@@ -35,6 +39,13 @@ class Table:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def require_whole(self) -> None:
+        """Raise if a replacement stopped part-way, so its remains do not pass for the table."""
+        # Even a table without rows gets a file. Spark's work folder goes when the write ends.
+        names = Location(self.spark, self.path).children()
+        if not names or "_temporary" in names:
+            raise UnfinishedWrite(f"{self.path} is incomplete; run the job that writes it")
+
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
         return self._scan([self.path] if self.exists() else [])
@@ -71,6 +82,10 @@ class DatedTable(Table):
         self._open_merge = Location(spark, f"{self.path}.state/merging")
         self._merged_rows = Table(spark, f"{self.path}.state/merged_rows", schema)
 
+    def require_whole(self) -> None:
+        if not self.exists() or self._open_load.read_note() or self._open_merge.read_note():
+            raise UnfinishedWrite(f"{self.path} is incomplete; run the job that writes it")
+
     def dates(self) -> list[date]:
         """The stored dates in order, from the folder names alone."""
         prefix = f"{self.date_column}="
@@ -104,6 +119,11 @@ class DatedTable(Table):
         self._finish_merge()
         self._writer(rows, "dynamic").parquet(self.path)
 
+    def complete_with(self, rows: DataFrame) -> None:
+        """Write all dates that the table lacks or has wrong, which ends any unfinished load."""
+        self.replace_dates(rows)
+        self._open_load.write_note("")
+
     def append_after_mark(self, rows: DataFrame) -> None:
         """Add the rows dated strictly after the high-water mark, or all if there is none.
 
@@ -175,3 +195,13 @@ class PrintingDayTable(DatedTable):
         by_date = super()._by_date(rows)
         has_parts = set(PRINTING).issubset(rows.columns)
         return by_date.withColumn(KEY, printing_key()) if has_parts else by_date
+
+
+class StagedPriceTable(PrintingDayTable):
+    """A table that is computed row by row from the landed prices."""
+
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        """Rows that are read from a folder per day need no shuffle to be written to one."""
+        source = rows.select(F.input_file_name()).first()
+        is_by_date = source is not None and f"/{self.date_column}=" in source[0]
+        return rows if is_by_date else super()._by_date(rows)

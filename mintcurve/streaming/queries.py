@@ -29,7 +29,7 @@ def stream_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     run = DryRun(spark, data_dir)
     FactRefresh(run.tables, run.warehouse).run(stream_table(spark, data_dir, "card_prices"))
     metrics = run.warehouse["price_metrics"].select(*KEY_DAY, "observation_number", "pct_change_1d")
-    return run.warehouse["daily_price_fact"].join(metrics, list(KEY_DAY), "left")
+    return run.warehouse["daily_price_fact"].join(metrics.hint("merge"), list(KEY_DAY), "left")
 
 
 def stream_correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

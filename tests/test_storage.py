@@ -7,8 +7,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mintcurve.runtime import small_frame
-from mintcurve.sources.storage import DatedTable
-from tests.builders import data_files, day, rows_of
+from mintcurve.sources.storage import DatedTable, UnfinishedWrite
+from tests.builders import data_files, day, frame, rows_of
 
 SCHEMA = "price_date date, key int, value string"
 
@@ -80,8 +80,11 @@ def test_a_load_that_stopped_between_dates_loses_nothing(monkeypatch, table, row
     with pytest.raises(Stopped):
         getattr(table, stopped_write)(source)
     assert table.dates() == [day(0), day(2)]
+    with pytest.raises(UnfinishedWrite):
+        table.require_whole()
 
     table.append_after_mark(source)
+    table.require_whole()
     assert rows_of(table.read()) == rows_of(source)
     assert table.high_water_mark() == day(2)
 
@@ -107,3 +110,16 @@ def test_a_merge_that_stopped_with_a_date_half_gone_loses_nothing(monkeypatch, t
 
     table.upsert(batch, ["key", "price_date"])
     assert rows_of(table.read(), "value") == [("bystander",), ("new",)]
+
+
+def test_a_snapshot_whose_replacement_failed_does_not_pass_for_an_empty_one(spark, landing):
+    snapshot, sets = landing.snapshot("card_sets"), frame(spark, "card_sets", [{"group_id": 1}])
+    snapshot.replace(sets)
+    failing = sets.repartition(1).withColumn("group_id", F.expr("bigint('stopped' || group_id)"))
+    with pytest.raises(Exception, match="stopped"):
+        snapshot.replace(failing)
+    with pytest.raises(UnfinishedWrite):
+        landing.tables()["card_sets"]
+
+    snapshot.replace(sets.limit(0))
+    assert landing.tables()["card_sets"].collect() == []
