@@ -59,10 +59,9 @@ def percent_change(value: str, base: str) -> Column:
 
     Null if the base is null or zero. Integer division keeps the last digit exact.
     """
-    move = f"(({value}) - ({base}))"
-    size = f"(abs({move}) * 2000000 + abs({base})) div nullif(abs({base}) * 2, 0)"
-    sign = f"bigint(sign({move}) * sign({base}))"
-    return F.expr(f"({size}) * {sign} / 10000")
+    half = f"if(({value}) < ({base}), -1, 1) * abs({base})"
+    steps = f"((({value}) - ({base})) * 2000000 + {half}) div (({base}) * 2)"
+    return F.expr(f"if(({base}) = 0, NULL, ({steps}) / 10000)")
 
 
 def _to_cents(dollars: str) -> str:

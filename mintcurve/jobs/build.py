@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 
 from mintcurve.jobs.warehouse import VIEWS, Warehouse
 from mintcurve.plans.facts import price_metrics
@@ -97,21 +97,27 @@ def build_gated(
 
     A skipped model keeps its earlier version. Warnings never block.
     """
-    relations = landed_and_stored(tables, warehouse)
     verdicts: dict[str, Verdict] = {}
+    skipped: set[str] = set()
+
+    def open_relation(name: str) -> DataFrame:
+        # A check may look up a model that was skipped, which is then computed for it.
+        is_stored = name in RELATIONS and name not in skipped
+        return warehouse[name] if is_stored else Models(tables)[name]
 
     def is_blocked(relation: str) -> bool:
         inputs = [verdicts[name].status for name in RELATIONS[relation].reads]
         return "failed" in inputs or "skipped" in inputs
 
     def judge(names: Sequence[str]) -> None:
-        judged = [partial(_judge, name, relations, checks) for name in names]
+        judged = [partial(_judge, name, Tables(open_relation), checks) for name in names]
         verdicts.update(zip(names, run_together(warehouse.spark, *judged)))
 
     judge(SOURCES)
     for step in BUILD_STEPS:
-        due = [name for name in step if not is_blocked(name)]
-        verdicts.update({name: Verdict(name, "skipped") for name in step})
+        skipped.update(filter(is_blocked, step))
+        verdicts.update({name: Verdict(name, "skipped") for name in step if name in skipped})
+        due = [name for name in step if name not in skipped]
         publish_relations(due, tables, warehouse)
         judge(due)
     if failed := failed_relations(verdicts.values()):

@@ -13,7 +13,6 @@ from mintcurve.operators.clustering import cluster_points
 from mintcurve.operators.medians import aggregate_with_medians
 from mintcurve.operators.series import Series
 from mintcurve.runtime import checkpointed, small_frame
-from mintcurve.sources.storage import Table
 
 CENTRES_SCHEMA = "cluster_id int, centre array<double>"
 
@@ -70,7 +69,7 @@ def decay_curve_clusters(
 ) -> DataFrame:
     """Cohort printings clustered by the logs of their later levels over their release level.
 
-    The centres are stored at ``centres_path``.
+    The centres go to the new folder ``centres_path``.
     """
     ratios = {f"ratio_{start}": f"level_{start} / level_{edges[0]}" for start in edges[1:-1]}
     paths = checkpointed(
@@ -80,8 +79,6 @@ def decay_curve_clusters(
         .withColumn("point", F.array(*[F.ln(name) for name in ratios]))
     )
     assigned, centres = cluster_points(paths, "point", k)
-    spark = rows.sparkSession
-    Table(spark, centres_path, CENTRES_SCHEMA).replace(
-        small_frame(spark, enumerate(centres), CENTRES_SCHEMA)
-    )
+    numbered = small_frame(rows.sparkSession, enumerate(centres), CENTRES_SCHEMA)
+    numbered.write.parquet(centres_path)
     return assigned.drop("point")

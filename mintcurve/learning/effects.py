@@ -11,7 +11,6 @@ from mintcurve.functions.dates import month_start
 from mintcurve.functions.keys import KEY, PRINTING, printing_key
 from mintcurve.operators.least_squares import EFFECTS_SCHEMA, fit_effects, with_fitted
 from mintcurve.runtime import checkpointed
-from mintcurve.sources.storage import Table
 
 PRICE_FACTORS = ("rarity_tier", "printing_type", "set_id", "evolution_stage")
 
@@ -48,13 +47,13 @@ def attribute_price_model(
 ) -> DataFrame:
     """Each printing's median price against what its set and other attributes are worth.
 
-    The effects are stored at ``effects_path``; those of the sets include the constant.
+    The effects, which between them include the constant, go to the new folder ``effects_path``.
     """
     levels = printing_levels(rows, factors, {"typical_cents": "true"})
     printings = checkpointed(levels.where("typical_cents > 0"))
-    effects = Table(rows.sparkSession, effects_path, EFFECTS_SCHEMA)
-    effects.replace(fit_effects(printings, "ln(typical_cents / 100)", factors))
-    return with_fitted(printings, effects.read(), factors).select(
+    fit_effects(printings, "ln(typical_cents / 100)", factors).write.parquet(effects_path)
+    effects = rows.sparkSession.read.schema(EFFECTS_SCHEMA).parquet(effects_path)
+    return with_fitted(printings, effects, factors).select(
         printing_key(),
         F.expr("typical_cents / 100 AS typical_price"),
         F.expr("exp(fitted) AS fitted_price"),

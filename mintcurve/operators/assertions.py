@@ -44,13 +44,16 @@ def check_relationship(child: DataFrame, parent: DataFrame, columns: Sequence[st
     return referred.where("row_count > 0").join(known, list(columns), "left_anti")
 
 
-def is_outside(column: str, low: float, high: float, where: str = "true") -> Column:
-    """Whether a row that meets ``where`` has a value beyond the bounds, which themselves pass."""
+def is_outside(column: str, low: float | str, high: float | str, where: str = "true") -> Column:
+    """Whether a row that meets ``where`` has a value beyond the bounds, which themselves pass.
+
+    A bound is a number or the name of a column.
+    """
     return F.expr(f"({where}) AND {column} NOT BETWEEN {low} AND {high}")
 
 
 def check_between(
-    rows: DataFrame, column: str, low: float, high: float, where: str = "true"
+    rows: DataFrame, column: str, low: float | str, high: float | str, where: str = "true"
 ) -> DataFrame:
     """The rows for which :func:`is_outside` holds."""
     return rows.where(is_outside(column, low, high, where))

@@ -28,12 +28,8 @@ def cluster_points(
             anchors = centres = sorted(seeds)
         else:
             anchors, centres = _settle(points, _rough_centres(points, k, seed), k, tolerance)
-    assigned = rows.selectExpr(
-        "*",
-        f"{_nearest(point, anchors)} AS cluster_id",
-        f"{_distances(point, centres)}[cluster_id] AS distance",
-    )
-    return assigned, centres
+    to_centre = F.expr(f"{_distances(point, centres)}[cluster_id]")
+    return _assign(rows, point, anchors).withColumn("distance", to_centre), centres
 
 
 def _rough_centres(points: DataFrame, k: int, seed: int) -> list[Point]:
@@ -50,8 +46,8 @@ def _settle(
     while True:
         anchors = sorted(anchors)
         clusters = (
-            points.selectExpr("*", f"array_min({_distances('point', anchors)}) AS distance")
-            .groupBy(F.expr(f"{_nearest('point', anchors)} AS id"))
+            _assign(points, "point", anchors)
+            .groupBy("cluster_id")
             .agg(
                 F.expr(f"array({mean}) AS mean"),
                 F.expr("if(count(*) > 1, max(distance), -1) AS spread"),
@@ -67,14 +63,18 @@ def _settle(
         anchors = means
 
 
+def _assign(rows: DataFrame, point: str, centres: Sequence[Point]) -> DataFrame:
+    """Add the ``cluster_id`` of the nearest centre, and the ``distance`` to it."""
+    return rows.selectExpr("*", f"{_distances(point, centres)} AS _distances").selectExpr(
+        "* EXCEPT (_distances)",
+        "int(array_position(_distances, array_min(_distances)) - 1) AS cluster_id",
+        "array_min(_distances) AS distance",
+    )
+
+
 def _distances(point: str, centres: Sequence[Point]) -> str:
     def distance(centre: Point) -> str:
         return " + ".join(f"pow({point}[{i}] - ({x!r}D), 2)" for i, x in enumerate(centre))
 
     listed = ", ".join(f"sqrt({distance(centre)})" for centre in centres)
     return f"CAST(array({listed}) AS array<double>)"
-
-
-def _nearest(point: str, centres: Sequence[Point]) -> str:
-    distances = _distances(point, centres)
-    return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -85,7 +85,7 @@ class Series:
 
 def change_over(days: int, value: str, base: str, days_spanned: str) -> Column:
     """Percent change from ``base``; null unless that is non-zero and exactly ``days`` back."""
-    return percent_change(value, f"if({days_spanned} = {days}, {base}, NULL)")
+    return F.when(F.expr(f"{days_spanned} = {days}"), percent_change(value, base))
 
 
 def drawdown(value: str, peak: str) -> Column:

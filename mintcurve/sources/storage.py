@@ -1,8 +1,10 @@
 """Parquet tables that jobs can write, stop and write again without losing or doubling rows.
 
-Each table has one writer at a time. Rows only ever leave a table through Spark's own overwrite.
+Each table has one writer at a time. Rows only ever leave a table through Spark's own overwrite, and
+a folder that holds anything but a table's files is never overwritten.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -19,6 +21,9 @@ from mintcurve.sources.files import Location
 
 _FROM_THE_START = "start"
 
+# What Spark itself puts into the folder of a table.
+_TABLE_FILE = r"part-.*\.parquet|\w+=[\d-]+|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc"
+
 
 class UnfinishedWrite(RuntimeError):
     """A table is needed that no job has finished writing."""
@@ -52,11 +57,17 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return the number of rows written."""
+        self._refuse_other_files()
         written = Observation()
         counted = rows.selectExpr(*self.columns).observe(written, F.expr("count(*) AS rows"))
         counted.write.parquet(self.path, mode="overwrite")
         return written.get["rows"]
 
+    def _refuse_other_files(self) -> None:
+        names = Location(self.spark, self.path).children()
+        if others := [name for name in names if not re.fullmatch(_TABLE_FILE, name)]:
+            raise FileExistsError(f"will not replace {self.path}, which holds {others[0]}")
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
         if not folders:
@@ -110,12 +121,15 @@ class DatedTable(Table):
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
+        self._refuse_other_files()
         with self._loading_after(None):
             self._open_merge.write_note("")
             self._writer(rows, "static").parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace, or add, exactly the dates that occur in ``rows``."""
+        if Location(self.spark, f"{self.path}/_spark_metadata").exists():
+            raise FileExistsError(f"{self.path} belongs to a stream, which would hide these rows")
         self._finish_merge()
         self._writer(rows, "dynamic").parquet(self.path)
 

@@ -29,8 +29,8 @@ RARITIES = ["Plain"] * 5 + ["Shiny"] * 4 + ["None", "plain", "", "Étoile ★",
 NAMES = ["Abra", "Abro", " ABRA ", "Émber", "émber", "Ember", "ab", "", "𝔄bra", None, "Longtailfox"]
 
 
-def awkward_market() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def awkward_market(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     products = [_product(rng, product) for product in PRODUCTS]
     prices = [row for product in [*PRODUCTS[1:], UNCATALOGUED] for row in _prices(rng, product)]
     prices += [price(None, DAYS[3], 1.0), price(None, DAYS[4], None, sub_type_name=None)] * 2

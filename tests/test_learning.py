@@ -54,13 +54,22 @@ def curve(ages, floor, half_life):
     return floor + (1 - floor) * 0.5 ** (ages / half_life)
 
 
-def test_decay_curves_beat_a_grid_search(spark, sample_dir):
-    rows = defined_frame(sample_dir, "movements").query("bucket_start < 365")
+def median_ratios(data_dir: str) -> pd.Series:
+    rows = defined_frame(data_dir, "movements").query("bucket_start < 365")
     at_release = rows.query("days_since_set_release == 0 and market_price > 0")
     base = rows.card_printing_key.map(at_release.set_index("card_printing_key").market_price)
     ratios = (rows.market_price / base).groupby([rows.rarity_tier, rows.days_since_set_release])
-    points = ratios.median().dropna()
+    return ratios.median().dropna()
+
+
+def test_decay_points_of_odd_prices(spark, awkward_dir):
+    points = curves.decay_points(read_models(spark, awkward_dir).analysis_rows)
+    found = {(tier, age): ratio for tier, age, ratio in points.collect()}
+    assert found and found == pytest.approx(median_ratios(awkward_dir).to_dict())
 
+
+def test_decay_curves_beat_a_grid_search(spark, sample_dir):
+    points = median_ratios(sample_dir)
     found = queries.decay_curve_fit(spark, sample_dir).collect()
     assert {fit.rarity_tier for fit in found} == set(points.index.get_level_values(0))
     for fit in found:

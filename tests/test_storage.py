@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mintcurve.runtime import small_frame
-from mintcurve.sources.storage import DatedTable, UnfinishedWrite
+from mintcurve.sources.storage import DatedTable, Table, UnfinishedWrite
 from tests.builders import data_files, day, frame, rows_of
 
 SCHEMA = "price_date date, key int, value string"
@@ -123,3 +123,11 @@ def test_a_snapshot_whose_replacement_failed_does_not_pass_for_an_empty_one(spar
 
     snapshot.replace(sets.limit(0))
     assert landing.tables()["card_sets"].collect() == []
+
+
+@pytest.mark.parametrize("kind", [Table, DatedTable])
+def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path, rows, kind):
+    (tmp_path / "thesis.txt").write_text("years of work")
+    with pytest.raises(FileExistsError, match="thesis.txt"):
+        kind(spark, str(tmp_path), SCHEMA).replace(rows((0, 1, "a")))
+    assert (tmp_path / "thesis.txt").exists()

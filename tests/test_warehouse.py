@@ -1,13 +1,15 @@
 """Building the warehouse and keeping it current."""
 
+import json
 from datetime import date, datetime, time
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from mintcurve.analyses import comparisons, decay, trends
-from mintcurve.definitions import sql_definition
+from mintcurve.functions.keys import KEY_DAY
 from mintcurve.jobs import build, loads, queries, runs
 from mintcurve.jobs.warehouse import Warehouse
 from mintcurve.plans.models import Models, read_models
@@ -27,7 +29,7 @@ from tests.builders import (
     rows_of,
     write_tables,
 )
-from tests.comparison import assert_same_rows, defined_result, run_sql
+from tests.comparison import assert_same_rows, defined_result
 
 
 def variant_of(data_dir: str, folder: Path, **replaced: list[dict]) -> str:
@@ -91,6 +93,12 @@ def test_warnings_never_block_but_errors_hold_back_all_that_follows(spark, wareh
     assert (warehouse["stage_prices"].count(), warehouse["price_metrics"].count()) == (1, 7)
 
 
+def test_products_are_still_checked_when_their_sets_are_held_back(spark, warehouse):
+    market = clean_market(card_sets=clean_market()["card_sets"] * 2)
+    status = {v.relation: v.status for v in build.build_gated(as_tables(spark, market), warehouse)}
+    assert (status["stage_sets"], status["stage_products"]) == ("skipped", "passed")
+
+
 def test_the_gated_build_of_dirty_sources(spark, awkward_dir):
     verdicts = queries.gated_warehouse_build(spark, awkward_dir)
     judged = verdicts.where("status != 'skipped'")
@@ -165,21 +173,20 @@ def landed_from_feed(data_dir: str) -> list[dict]:
 def test_daily_refresh_gives_the_metrics_of_the_days_after_the_mark(spark, data_dir, tmp_path):
     mark = max(defined_result(data_dir, "daily_price_fact")["price_date"].to_pylist())
     assert mark > date(2025, 3, 9)
-    prices = run_sql(data_dir, "FROM card_prices").to_pylist()
+    prices = pq.read_table(Path(data_dir, "card_prices.parquet")).to_pylist()
     prices += [row for row in landed_from_feed(data_dir) if row["price_date"] > mark]
     expected = defined_result(variant_of(data_dir, tmp_path, card_prices=prices), "price_metrics")
     assert_same_rows(queries.daily_refresh(spark, data_dir), expected)
 
 
 def test_bootstrap_gives_the_fact_of_what_the_feed_holds(spark, data_dir, tmp_path):
-    sets = f"""
-        SELECT DISTINCT (item ->> 'groupId')::BIGINT AS group_id,
-               item ->> 'publishedOn' AS published_on
-        FROM ({sql_definition("feed_items")}) WHERE endpoint = 'groups'"""
+    items = defined_result(data_dir, "feed_items").to_pylist()
+    sets = [json.loads(row["item"]) for row in items if row["endpoint"] == "groups"]
+    sets = [{"group_id": s.get("groupId"), "published_on": s.get("publishedOn")} for s in sets]
     landed = variant_of(
         data_dir,
         tmp_path,
-        card_sets=run_sql(data_dir, sets).to_pylist(),
+        card_sets=sets,
         card_products=defined_result(data_dir, "ingest_catalog").to_pylist(),
         product_attributes=defined_result(data_dir, "flatten_product_attributes").to_pylist(),
         card_prices=landed_from_feed(data_dir),
@@ -194,15 +201,14 @@ def test_a_lookup_edit_restates_the_history(spark, data_dir, tmp_path):
     records = [row.asDict() for row in queries.load_lookup_files(spark, data_dir).collect()]
     lookups = {n: [r for r in records if r["file_name"] == f"{n}.csv"] for n in LOOKUP_KEYS}
     edited = variant_of(data_dir, tmp_path, **lookups)
-    pq.write_table(defined_result(data_dir, "daily_price_fact"), tmp_path / "earlier")
     flags = "days_since_set_release", "is_set_cohort_eligible", "is_presale"
-    new, old = (", ".join(f"{side}.{flag}" for flag in flags) for side in ("new", "old"))
-    expected = run_sql(
-        edited,
-        f"""SELECT card_printing_key, price_date, new.market_price, {new}, rarity_tier,
-                   is_analysis_eligible, ({new}) IS DISTINCT FROM ({old}) AS is_restated
-            FROM ({sql_definition("observations")}) new
-            JOIN read_parquet('{tmp_path}/earlier') old USING (card_printing_key, price_date)""",
-    )
-    assert set(expected["is_restated"].to_pylist()) == {True, False}
+    key_of, flags_of = itemgetter(*KEY_DAY), itemgetter(*flags)
+    earlier = defined_result(data_dir, "daily_price_fact").to_pylist()
+    earlier = {key_of(row): flags_of(row) for row in earlier}
+
+    columns = [*KEY_DAY, "market_price", *flags, "rarity_tier", "is_analysis_eligible"]
+    expected = defined_result(edited, "observations").select(columns)
+    restated = [flags_of(row) != earlier[key_of(row)] for row in expected.to_pylist()]
+    assert set(restated) == {True, False}
+    expected = expected.append_column("is_restated", [restated])
     assert_same_rows(queries.full_refresh_after_lookup_edit(spark, data_dir), expected)
