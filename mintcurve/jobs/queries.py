@@ -1,7 +1,8 @@
 """Each batch job run on the tables of a data folder, returning what it stored.
 
 The data folder is only read. Every call writes to a new folder under ``spark.checkpoint.dir``,
-which makes these dry runs: they show what a job would do without touching a real warehouse.
+which makes these dry runs: they show what a job would do without touching a real warehouse. Those
+that publish relations do so in schemas of their own, named ``run_<id>_<layer>``.
 """
 
 import uuid

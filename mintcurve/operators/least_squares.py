@@ -21,6 +21,7 @@ EFFECTS_SCHEMA = "factor string, level string, effect double"
 MAX_DIRECT_LEVELS = 1000
 
 _NEGLIGIBLE = 1e-10
+_MAX_SWEEPS = 1000
 
 
 def fit_effects(
@@ -136,8 +137,7 @@ def _solve(equations: np.ndarray, weights: Sequence[float]) -> list[float]:
 def _backfit(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
     """Move each level's mean residual into its effect, factor after factor, until none is left."""
     cells = cells.withColumns({f"_{factor}": F.lit(0.0) for factor in factors})
-    largest_shift = float("inf")
-    while largest_shift > _NEGLIGIBLE:
+    for _ in range(_MAX_SWEEPS):
         largest_shift = 0.0
         for factor in factors:
             shifts = cells.groupBy(F.col(factor).alias("_level")).agg(
@@ -151,6 +151,10 @@ def _backfit(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
             cells = checkpointed(moved)
             largest_shift = max(largest_shift, cells.selectExpr("max(abs(_shift))").first()[0])
             cells = cells.drop("_shift")
+        if largest_shift <= _NEGLIGIBLE:
+            break
+    else:
+        raise RuntimeError(f"the effects still moved by {largest_shift} in the last sweep")
     effects = [
         cells.selectExpr(f"'{factor}' AS factor", f"{factor} AS level", f"_{factor} AS effect")
         for factor in factors

@@ -16,7 +16,8 @@ _WEEKDAYS = range(7)
 def fold_weeks(rows: DataFrame, key: Sequence[str], date: str, values: Sequence[str]) -> DataFrame:
     """One row per key and week, in which each of ``values`` is an array with a slot per day.
 
-    Where a key has several rows for a day, one of them stands, whole.
+    ``week_start`` is the Monday, and ``weekdays`` has a bit for each day that had a row. Where a
+    key has several rows for a day, one of them stands, whole.
     """
 
     def slots(value: str) -> str:
@@ -25,9 +26,9 @@ def fold_weeks(rows: DataFrame, key: Sequence[str], date: str, values: Sequence[
     # The epoch fell on a Thursday.
     return (
         rows.selectExpr("*", f"pmod(unix_date({date}) + 3, 7) AS _weekday")
-        .groupBy(*key, F.expr(f"date_sub({date}, _weekday) AS _monday"))
+        .groupBy(*key, F.expr(f"date_sub({date}, _weekday) AS week_start"))
         .agg(
-            F.expr("bit_or(shiftleft(1, _weekday)) AS _weekdays"),
+            F.expr("bit_or(shiftleft(1, _weekday)) AS weekdays"),
             *[F.expr(f"array({slots(value)}) AS {value}") for value in values],
         )
     )
@@ -35,18 +36,18 @@ def fold_weeks(rows: DataFrame, key: Sequence[str], date: str, values: Sequence[
 
 def in_series_order(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     """Bring each series together in order, so that windows over its days need no shuffle."""
-    return weeks.repartition(*key).sortWithinPartitions(*key, "_monday")
+    return weeks.repartition(*key).sortWithinPartitions(*key, "week_start")
 
 
 def unfold_weeks(weeks: DataFrame, date: str, values: Sequence[str]) -> DataFrame:
     """One row for each day that went into :func:`fold_weeks`. Other columns are repeated."""
-    replaced = ", ".join(["_monday", "_weekday", "_weekdays", *values])
+    replaced = ", ".join(["week_start", "_weekday", "weekdays", *values])
     return (
         weeks.selectExpr("*", f"explode(array{tuple(_WEEKDAYS)}) AS _weekday")
-        .where("getbit(_weekdays, _weekday) = 1")
+        .where("getbit(weekdays, _weekday) = 1")
         .selectExpr(
             f"* EXCEPT ({replaced})",
-            f"date_add(_monday, _weekday) AS {date}",
+            f"date_add(week_start, _weekday) AS {date}",
             *[f"{value}[_weekday] AS {value}" for value in values],
         )
     )

@@ -12,8 +12,6 @@ from mintcurve.plans import catalog, facts, staging
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.sources.tables import Tables, read_tables
 
-_CENTS = ("market_cents", "mid_cents")
-
 
 class Models:
     """The warehouse computed on the fly. Nothing is stored, and nothing runs before an action.
@@ -96,12 +94,12 @@ class Models:
     @cached_property
     def catalogued_prices(self) -> DataFrame:
         """The rows of ``price_snapshots``, wide."""
-        return _days_of(self._weeks_of(self.catalog))
+        return wide_days(self._cents, self.catalog)
 
     @cached_property
     def observations(self) -> DataFrame:
         """The rows of ``daily_price_fact``, wide."""
-        return _days_of(self._weeks_of(self.single_cards))
+        return wide_days(self._cents, self.single_cards)
 
     @cached_property
     def sightings(self) -> DataFrame:
@@ -121,7 +119,7 @@ class Models:
     @cached_property
     def series(self) -> DataFrame:
         """``observations`` brought together by printing, for windows and per-printing medians."""
-        return _days_of(in_series_order(self._weeks_of(self.single_cards), PRINTING))
+        return wide_days(self._cents, self.single_cards, by_series=True)
 
     @cached_property
     def movements(self) -> DataFrame:
@@ -132,13 +130,17 @@ class Models:
     def _cents(self) -> DataFrame:
         return staging.stage_cents(self["card_prices"])
 
-    def _weeks_of(self, products: DataFrame) -> DataFrame:
-        weeks = fold_weeks(self._cents, PRINTING, "price_date", _CENTS)
-        return catalog.attach_products(weeks, products)
 
+def wide_days(cents: DataFrame, products: DataFrame, by_series: bool = False) -> DataFrame:
+    """One wide row per printing and day of prices staged in cents, for the given products.
 
-def _days_of(weeks: DataFrame) -> DataFrame:
-    return _described(unfold_weeks(weeks.withColumn(KEY, printing_key()), "price_date", _CENTS))
+    Repeats are dropped, the products joined and the key derived while the days are folded in weeks.
+    """
+    prices = [column for column in cents.columns if column.endswith("_cents")]
+    weeks = catalog.attach_products(fold_weeks(cents, PRINTING, "price_date", prices), products)
+    if by_series:
+        weeks = in_series_order(weeks, PRINTING)
+    return _described(unfold_weeks(weeks.withColumn(KEY, printing_key()), "price_date", prices))
 
 
 def _described(rows: DataFrame) -> DataFrame:

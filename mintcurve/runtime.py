@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the operator after it must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep the state of streams on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # One report of checks generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down plan building.

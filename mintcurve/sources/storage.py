@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,13 +55,10 @@ class Table:
         """All rows; none before the first write."""
         return self._scan([self.path] if self.exists() else [])
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table and return the number of rows written."""
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
         self._refuse_other_files()
-        written = Observation()
-        counted = rows.selectExpr(*self.columns).observe(written, F.expr("count(*) AS rows"))
-        counted.write.parquet(self.path, mode="overwrite")
-        return written.get["rows"]
+        rows.selectExpr(*self.columns).write.parquet(self.path, mode="overwrite")
 
     def _refuse_other_files(self) -> None:
         names = Location(self.spark, self.path).children()
@@ -119,6 +116,11 @@ class DatedTable(Table):
             return max(self.dates(), default=None)
         return None if unfinished == _FROM_THE_START else date.fromisoformat(unfinished)
 
+    def loaded_dates(self) -> list[date]:
+        """The stored dates up to the high-water mark."""
+        mark = self.high_water_mark()
+        return [day for day in self.dates() if mark and day <= mark]
+
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._refuse_other_files()

@@ -1,18 +1,17 @@
 """Watching prices as they arrive: the state of each printing, weekly summaries, and alerts."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintcurve.functions.dates import is_one_of, month_start
+from mintcurve.functions.dates import is_one_of, month_start, week_start
 from mintcurve.functions.keys import KEY_DAY, PRINTING, printing_key
 from mintcurve.functions.money import MONEY, money
 from mintcurve.operators.incremental import distinct_dates
-from mintcurve.operators.weekly import fold_weeks, in_series_order, unfold_weeks
-from mintcurve.plans.catalog import attach_products
-from mintcurve.plans.facts import with_age_and_flags, with_movements
-from mintcurve.plans.models import analysed
+from mintcurve.operators.weekly import fold_weeks, unfold_weeks
+from mintcurve.plans.facts import with_movements
+from mintcurve.plans.models import analysed, wide_days
 from mintcurve.plans.staging import stage_cents
 from mintcurve.quality.rules import DAILY_BOUNDS
 from mintcurve.sources.storage import DatedTable, Table
@@ -21,10 +20,6 @@ from mintcurve.streaming.batches import ArrivalLog, for_each_batch
 _ONE_DAY = timedelta(days=1)
 
 
-def _monday_of(day: date) -> date:
-    return day - timedelta(days=day.weekday())
-
-
 class PrintingState:
     """Each printing's first and last sighting, latest price and peak.
 
@@ -77,19 +72,18 @@ class WeeklySetSummary:
         self._checkpoint = f"{root}/checkpoint"
 
     def run(self, prices: DataFrame) -> None:
-        for_each_batch(stage_cents(prices), self._checkpoint, self._take_in)
+        for_each_batch(stage_cents(prices).drop("mid_cents"), self._checkpoint, self._take_in)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         self._seen.add(batch, batch_id)
-        seen = self._seen.read_dates(map(_monday_of, distinct_dates(batch)))
-        series = ["group_id", "week_start", *PRINTING]
-        weeks = fold_weeks(seen, series, "price_date", ["market_cents"])
+        seen = self._seen.prices_in_weeks_of(distinct_dates(batch))
+        weeks = fold_weeks(seen, ["group_id", *PRINTING], "price_date", ["market_cents"])
         self.table.replace_dates(
             unfold_weeks(weeks, "price_date", ["market_cents"])
-            .groupBy("group_id", "week_start")
+            .groupBy("group_id", week_start())
             .agg(
                 F.expr("count(*) AS observation_count"),
                 F.expr("count(DISTINCT price_date) AS days_observed"),
@@ -116,25 +110,16 @@ class MoveAlerts:
         self._checkpoint = f"{root}/checkpoint"
 
     def run(self, prices: DataFrame) -> None:
-        for_each_batch(stage_cents(prices), self._checkpoint, self._take_in)
+        for_each_batch(stage_cents(prices).drop("mid_cents"), self._checkpoint, self._take_in)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("month_start")
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        rows = with_age_and_flags(attach_products(batch, self._single_cards), price="market_cents")
-        self._seen.add(analysed(rows), batch_id)
-
+        self._seen.add(batch, batch_id)
         days = distinct_dates(batch)
         ends = sorted({*days, *[day + _ONE_DAY for day in days]})
-        needed = sorted({*ends, *[day - _ONE_DAY for day in days]})
-        seen = self._seen.read_dates(map(_monday_of, needed)).where(is_one_of("price_date", needed))
-        weeks = fold_weeks(seen, PRINTING, "price_date", ["market_cents"])
-        series = unfold_weeks(in_series_order(weeks, PRINTING), "price_date", ["market_cents"])
-        alerts = with_movements(series).where(
-            is_one_of("price_date", ends) & DAILY_BOUNDS.exceeded_materially()
-        )
-        alerts = alerts.select(
-            "*", printing_key(), money("market_cents").alias("market_price"), month_start()
-        )
-        self.table.upsert(alerts.select(*self.table.columns), KEY_DAY)
+        seen = self._seen.prices_in_weeks_of([*ends, *[day - _ONE_DAY for day in days]])
+        moves = with_movements(analysed(wide_days(seen, self._single_cards, by_series=True)))
+        alerts = moves.where(is_one_of("price_date", ends) & DAILY_BOUNDS.exceeded_materially())
+        self.table.upsert(alerts.select("*", month_start()).select(*self.table.columns), KEY_DAY)

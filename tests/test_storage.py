@@ -80,6 +80,7 @@ def test_a_load_that_stopped_between_dates_loses_nothing(monkeypatch, table, row
     with pytest.raises(Stopped):
         getattr(table, stopped_write)(source)
     assert table.dates() == [day(0), day(2)]
+    assert day(2) not in table.loaded_dates()
     with pytest.raises(UnfinishedWrite):
         table.require_whole()
 
