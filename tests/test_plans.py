@@ -81,6 +81,17 @@ def test_the_hashed_key_is_never_shuffled(spark, sample_dir, plan_of):
         assert shuffled and not any("card_printing_key" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize(
+    "query", [plans.daily_price_fact, plans.price_metrics, quality.check_move_bounds]
+)
+def test_generated_code_is_small_enough_for_the_jvm_to_compile(spark, awkward_dir, capsys, query):
+    rows = query(spark, awkward_dir)
+    rows.collect()
+    rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_top_movers_are_cut_before_their_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 10, Partial" in plan_of(analyses.top_daily_movers(spark, sample_dir))
 
