@@ -1,0 +1,8 @@
+"""Plain DuckDB statements of what the corpus queries return, where SQL can say it."""
+
+from importlib.resources import files
+
+
+def corpus_statement(name: str) -> str:
+    """The statement of the query ``name``, over a view called ``documents``."""
+    return (files("mintcurve.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
