@@ -18,12 +18,13 @@ from mintcurve.operators.joins import join_lookup
 def content_defined_chunks(text: Column, min_chars: int = 512, max_chars: int = 4096) -> Column:
     """The chunks that make up ``text``, in order; none for an empty text.
 
-    A chunk ends at the first line or sentence end from ``min_chars`` on, and at ``max_chars`` if
-    there is none. So after an insertion the cuts soon fall on the same places again.
+    A chunk ends at the first anchor from ``min_chars`` on, and at ``max_chars`` if there is none.
+    An anchor is a line or sentence end with white space as the sixth character after it. Anchors
+    are about as sparse as cuts, so after an insertion the cuts soon fall on the same places again.
     """
     if not 0 < min_chars <= max_chars:
         raise ValueError("chunk sizes must be positive, the least one first")
-    anchored = rf".{{{min_chars - 1},{max_chars - 1}}}?[\n.!?]"
+    anchored = rf".{{{min_chars - 1},{max_chars - 1}}}?[\n.!?](?=.{{5}}\s)"
     return F.regexp_extract_all(text, F.lit(rf"(?s){anchored}|.{{1,{max_chars}}}+"), 0)
 
 
