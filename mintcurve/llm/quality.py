@@ -41,7 +41,7 @@ class QualityClassifier:
 
     space: Broadcast
 
-    def score(self, docs: DataFrame, neighbours: int = 25) -> DataFrame:
+    def score(self, docs: DataFrame, neighbours: int = 9) -> DataFrame:
         """One row per row of ``docs``: ``doc_id`` and a ``score`` from 0 to 1, without a shuffle.
 
         The whole text is compared with every example. The score is the mean label of the nearest
@@ -75,14 +75,15 @@ def fit_quality(
     ``labels`` has a ``doc_id`` and the column ``label``, 0 or 1. Rows with a null in either, or
     without a document, are ignored. Several labels of one id are averaged, and of several texts
     the least is taken. The space is spanned by the leading ``dimensions`` singular vectors of the
-    examples' TF-IDF matrix over their ``max_terms`` most widespread terms, so these three
-    parameters bound all that is collected and broadcast.
+    examples' TF-IDF matrix over ``max_terms`` terms, so these three parameters bound all that is
+    collected and broadcast. The terms are those that make up most of the average example, which
+    includes a term that few texts have but that fills them.
     """
     examples = stored(_examples(docs, labels, label, max_examples))
-    term = F.explode_outer(map_texts(_distinct_terms, F.col("text"), "array<long>")).alias("term")
-    spread = examples.select(term).dropna().groupBy("term").count()
-    widespread = spread.orderBy(F.desc("count"), "term").limit(max_terms).collect()
-    terms = np.sort(np.array([row.term for row in widespread], np.int64))
+    shares = map_texts(_term_shares, F.col("text"), "array<struct<term: long, share: long>>")
+    totals = examples.select(F.inline_outer(shares)).dropna().groupBy("term").sum("share")
+    leading = totals.orderBy(F.desc("sum(share)"), "term").limit(max_terms).collect()
+    terms = np.sort(np.array([row.term for row in leading], np.int64))
 
     def weigh(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in _term_weights(texts, terms)], pa.binary())
@@ -147,11 +148,16 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.concatenate([rows, rows, rows[follows]])
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _term_shares(texts: pa.Array) -> pa.Array:
+    """Per text, each of its terms with its share of them all, in whole billionths."""
     hashes, rows = _terms(texts)
-    ends = np.cumsum(np.bincount(rows, minlength=len(texts)))
-    by_text = np.split(hashes[np.argsort(rows, kind="stable")], ends[:-1])
-    return pa.array([np.unique(own) for own in by_text], pa.list_(pa.int64()))
+    terms, codes = np.unique(hashes, return_inverse=True)
+    cells, counts = np.unique(rows * len(terms) + codes, return_counts=True)
+    owners, columns = np.divmod(cells, max(len(terms), 1))
+    shares = counts * 10**9 // np.bincount(rows)[owners]
+    entries = pa.StructArray.from_arrays([terms[columns], shares], ["term", "share"])
+    offsets = np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, entries)
 
 
 def _term_weights(texts: pa.Array, terms: np.ndarray) -> np.ndarray:
