@@ -34,11 +34,3 @@ def join_lookup(
     route = F.xxhash64(*keys)
     routed_rows, routed_lookup = (side.withColumn("_route", route) for side in (rows, lookup))
     return routed_rows.join(routed_lookup, [*keys, "_route"], how).drop("_route")
-
-
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Ahead of an aggregation, drop the rows that ``wanted`` lacks, if that needs no shuffle.
-
-    Otherwise all rows stay, and the caller's join after the aggregation drops them.
-    """
-    return rows.join(F.broadcast(wanted), list(keys), "left_semi") if is_small(wanted) else rows

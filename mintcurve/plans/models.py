@@ -1,18 +1,31 @@
 """All relations of the warehouse as lazy plans over the landed tables."""
 
 from functools import cached_property
+from os import PathLike
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mintcurve.functions.keys import KEY, PRINTING, printing_key
 from mintcurve.functions.money import money
-from mintcurve.operators.joins import is_small
 from mintcurve.operators.weekly import fold_weeks, in_series_order, unfold_weeks
 from mintcurve.plans import catalog, facts, staging
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.sources.tables import Tables, read_tables
 
 
+class Marts(Protocol):
+    """What most analyses need. Both the lazy :class:`Models` and a stored warehouse offer it."""
+
+    printing_dimension: DataFrame
+    single_cards: DataFrame
+    observations: DataFrame
+    sightings: DataFrame
+    series: DataFrame
+    analysis_rows: DataFrame
+    movements: DataFrame
+
+
 class Models:
     """The warehouse computed on the fly. Nothing is stored, and nothing runs before an action.
 
@@ -103,12 +116,7 @@ class Models:
 
     @cached_property
     def sightings(self) -> DataFrame:
-        """``observations`` that may hold repeats, for minima and maxima.
-
-        Leaving repeats in saves a shuffle, unless the catalog is so large that its join needs one.
-        """
-        if not is_small(self.single_cards):
-            return self.observations
+        """``observations`` with their repeats left in, which saves minima and maxima a shuffle."""
         return _described(catalog.attach_products(self._cents, self.single_cards))
 
     @cached_property
@@ -156,3 +164,8 @@ def analysed(observations: DataFrame) -> DataFrame:
 def read_models(spark: SparkSession, data_dir: str) -> Models:
     """The models over the tables of a data folder."""
     return Models(read_tables(spark, data_dir))
+
+
+def open_marts(spark: SparkSession, source: str | Marts) -> Marts:
+    """The models over a data folder, or marts that are open already, such as a warehouse."""
+    return read_models(spark, source) if isinstance(source, str | PathLike) else source
