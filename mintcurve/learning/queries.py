@@ -1,6 +1,6 @@
 """The statistical models, fitted to the tables of a data folder.
 
-Fitted parameters are stored where a path is given, else in a new folder under
+Fitted parameters and held-out accuracy are stored where a path is given, else in a new folder under
 ``spark.checkpoint.dir``.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mintcurve.learning import curves, effects, noise, tiers
 from mintcurve.plans.models import analysed, read_models
-from mintcurve.runtime import checkpointed, scratch_folder
+from mintcurve.runtime import checkpointed, scratch_folder, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +45,16 @@ def decay_curve_clusters(
     return curves.decay_curve_clusters(_analysed_series(spark, data_dir), path)
 
 
-def suggest_rarity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+def suggest_rarity_tiers(
+    spark: SparkSession, data_dir: str, accuracy_path: str | None = None
+) -> DataFrame:
     """A tier for every priced printing, learned from other products. The lookup is not changed."""
     features = checkpointed(tiers.printing_features(read_models(spark, data_dir).observations))
     suggestions = checkpointed(tiers.suggest_tiers(features))
     score = tiers.held_out_accuracy(suggestions)
-    log.info("held-out accuracy %s, against %s for the commonest tier", *score)
+    path = accuracy_path or scratch_folder(spark, "tier-accuracy")
+    small_frame(spark, [score], "accuracy double, baseline double").write.parquet(path)
+    log.info("held-out accuracy %s, against %s for the commonest tier; see %s", *score, path)
     return suggestions
 
 

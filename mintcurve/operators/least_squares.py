@@ -1,15 +1,16 @@
 """Weighted least squares for models that are a sum of one effect per level of each factor.
 
 The factor with most levels is *absorbed*: its effects are the group means of what the others leave
-unexplained, so they drop out of the normal equations (the Frisch-Waugh-Lovell theorem). What
-remains is a small system, which Spark sums up in one pass and NumPy solves.
+unexplained, so they drop out of the normal equations (the Frisch-Waugh-Lovell theorem). The rest
+is stored once, as a sum of sparse outer products, and solved by conjugate gradients. Each step is a
+pass over those products that writes nothing and returns one number per remaining level.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +18,9 @@ from mintcurve.runtime import checkpointed, small_frame
 
 EFFECTS_SCHEMA = "factor string, level string, effect double"
 
-# Beyond this many levels that are not absorbed, no matrix is formed and the fit iterates instead.
-MAX_DIRECT_LEVELS = 1000
-
 _NEGLIGIBLE = 1e-10
-_MAX_SWEEPS = 1000
+# The fit ends when the squared error could fall by no more than this share of the targets' squares.
+_TOLERANCE = 1e-24
 
 
 def fit_effects(
@@ -29,30 +28,38 @@ def fit_effects(
     target: str,
     factors: Sequence[str],
     weight: str = "1",
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
+    preconditioner_entries: int = 1 << 21,
 ) -> DataFrame:
     """The effect of every level, as text, of all ``factors``. Null is a level.
 
     Where several fits reach the least squared error, one of them is returned; their fitted values
-    are the same. ``rows`` are read several times, so they should be cheap to compute.
+    are the same. ``rows`` are read several times, so they should be cheap to compute. The steps are
+    preconditioned with diagonal blocks of the equations that have ``preconditioner_entries`` in
+    all. Larger blocks save steps and do not change the fit.
     """
     cells = rows.selectExpr(
         *[f"string({factor}) AS {factor}" for factor in factors],
         f"double({target}) AS _target",
         f"double({weight}) AS _weight",
     )
-    sizes = cells.selectExpr(*[f"count(DISTINCT {factor})" for factor in factors]).first()
+    counts = [f"count(DISTINCT {factor})" for factor in factors]
+    squares, *sizes = cells.selectExpr("sum(_weight * _target * _target)", *counts).first()
     *others, absorbed = [factor for _, factor in sorted(zip(sizes, factors))]
 
     # A term names a level uniquely: the factor, and for a level other than null "=" and its text.
     terms = ", ".join(f"concat_ws('=', '{factor}', {factor})" for factor in others)
     coded = cells.selectExpr(absorbed, "_target", "_weight", f"array({terms}) AS terms")
     levels = coded.select(F.explode("terms").alias("term"), "_weight").groupBy("term").sum()
-    weights = dict(sorted(levels.limit(max_direct_levels + 1).collect()))
-    if len(weights) > max_direct_levels:
-        return _backfit(cells, factors)
+    weights = dict(sorted(levels.collect()))
+
+    solution = []
+    if weights:
+        equations = _Equations(checkpointed(_outer_products(coded, absorbed)), list(weights))
+        width = min(max(preconditioner_entries // len(weights), 1), len(weights))
+        right_side, blocks = equations.right_side_and_blocks(width)
+        precondition = _block_solver(blocks, np.array(list(weights.values())))
+        solution = _conjugate_gradients(equations.times, precondition, right_side, squares).tolist()
 
-    solution = _solve(_normal_equations(coded, absorbed, list(weights)), list(weights.values()))
     named = [(*term.partition("="), effect) for term, effect in zip(weights, solution)]
     effects = small_frame(
         rows.sparkSession,
@@ -78,15 +85,19 @@ def with_fitted(rows: DataFrame, effects: DataFrame, factors: Sequence[str]) ->
     return rows
 
 
-def _normal_equations(coded: DataFrame, absorbed: str, terms: list[str]) -> np.ndarray:
-    """``[X'X | X'y]`` within the absorbed groups: that of the rows less that of the group means."""
+def _outer_products(coded: DataFrame, absorbed: str) -> DataFrame:
+    """The equations within the absorbed groups: those of the rows less those of the group means.
+
+    At its ``terms``, a row adds ``shares * shares' / weight`` to the matrix and
+    ``shares * total / weight`` to the right side.
+    """
     totals = F.expr("sum(_weight) AS weight"), F.expr("sum(_weight * _target) AS total")
     combinations = (
         coded.groupBy("terms")
         .agg(*totals)
         .selectExpr("terms", "array_repeat(weight, size(terms)) AS shares", "weight", "total")
     )
-    # A group lists each term once, and the number of terms has been checked.
+    # A group lists each term once, however many rows it has.
     groups = (
         coded.select("*", F.posexplode("terms").alias("position", "term"))
         .groupBy(absorbed, "position", "term")
@@ -99,64 +110,97 @@ def _normal_equations(coded: DataFrame, absorbed: str, terms: list[str]) -> np.n
         )
         .selectExpr("uses.term", "uses.share", "weight", "total")
     )
-    size, index = len(terms), pd.Index(terms)
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((size, size + 1))
-        for batch in filter(len, batches):
-            design = np.zeros((len(batch), size + 1))
-            lines = np.repeat(np.arange(len(batch)), batch.terms.map(len))
-            columns = index.get_indexer(np.concatenate(batch.terms.tolist()))
-            design[lines, columns] = np.concatenate(batch.shares.tolist())
-            design[:, size] = batch.total
-            sums += (design[:, :size].T / batch.weight.to_numpy()) @ design
-        filled = np.flatnonzero(sums)
-        yield pd.DataFrame({"entry": filled, "value": sums.flat[filled]})
-
-    entries = (
-        combinations.union(groups)
-        .mapInPandas(add_up, "entry long, value double")
-        .groupBy("entry")
-        .agg(F.expr("sum(value) AS value"))
-        .toArrow()
-    )
-    equations = np.zeros((size, size + 1))
-    equations.flat[entries["entry"].to_numpy()] = entries["value"].to_numpy()
-    return equations
-
-
-def _solve(equations: np.ndarray, weights: Sequence[float]) -> list[float]:
-    """A solution of the singular system. Scaling by weight makes one cut-off suit all levels."""
-    scale = 1 / np.sqrt(weights)
-    strengths, directions = np.linalg.eigh(equations[:, :-1] * np.outer(scale, scale))
-    known = strengths > _NEGLIGIBLE
-    steps = directions[:, known].T @ (equations[:, -1] * scale) / strengths[known]
-    return (directions[:, known] @ steps * scale).tolist()
-
-
-def _backfit(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
-    """Move each level's mean residual into its effect, factor after factor, until none is left."""
-    cells = cells.withColumns({f"_{factor}": F.lit(0.0) for factor in factors})
-    for _ in range(_MAX_SWEEPS):
-        largest_shift = 0.0
-        for factor in factors:
-            shifts = cells.groupBy(F.col(factor).alias("_level")).agg(
-                F.expr("sum(_weight * _target) / sum(_weight) AS _shift")
-            )
-            moved = cells.join(shifts, F.expr(f"{factor} <=> _level")).selectExpr(
-                f"* EXCEPT (_level, _target, _{factor})",
-                "_target - _shift AS _target",
-                f"_{factor} + _shift AS _{factor}",
-            )
-            cells = checkpointed(moved)
-            largest_shift = max(largest_shift, cells.selectExpr("max(abs(_shift))").first()[0])
-            cells = cells.drop("_shift")
-        if largest_shift <= _NEGLIGIBLE:
-            break
-    else:
-        raise RuntimeError(f"the effects still moved by {largest_shift} in the last sweep")
-    effects = [
-        cells.selectExpr(f"'{factor}' AS factor", f"{factor} AS level", f"_{factor} AS effect")
-        for factor in factors
-    ]
-    return reduce(DataFrame.union, effects).distinct()
+    return combinations.union(groups)
+
+
+class _Equations:
+    """Sums over the stored outer products, each task adding up its own before the shuffle."""
+
+    def __init__(self, products: DataFrame, terms: list[str]):
+        self._products = products
+        self._terms = pa.array(terms)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        """The matrix times ``vector``."""
+
+        def add(sums, lines, columns, shares, weights, totals):
+            along = np.bincount(lines, shares * vector[columns], len(weights)) / weights
+            np.add.at(sums[:, 0], columns, shares * along[lines])
+
+        return self._summed(add, 1)[:, 0]
+
+    def right_side_and_blocks(self, width: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The right side, and the square blocks of ``width`` terms along the matrix's diagonal."""
+
+        def add(sums, lines, columns, shares, weights, totals):
+            np.add.at(sums[:, width], columns, shares * (totals / weights)[lines])
+            order = np.argsort(columns)
+            blocks, starts = np.unique(columns[order] // width, return_index=True)
+            for block, entries in zip(blocks, np.split(order, starts[1:])):
+                own_lines, places = np.unique(lines[entries], return_inverse=True)
+                design = np.zeros((len(own_lines), width))
+                design[places, columns[entries] % width] = shares[entries]
+                own_sums = sums[block * width : (block + 1) * width, :width]
+                own_sums += (design.T[: len(own_sums)] / weights[own_lines]) @ design
+
+        sums = self._summed(add, width + 1)
+        strips = np.split(sums, range(width, len(sums), width))
+        return sums[:, width], [strip[:, : len(strip)] for strip in strips]
+
+    def _summed(self, add: Callable[..., None], width: int) -> np.ndarray:
+        """``width`` sums per term, to which ``add`` adds a batch of products in sparse form."""
+        terms = self._terms
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros((len(terms), width))
+            for batch in batches:
+                lines = pc.list_parent_indices(batch["terms"])
+                columns = pc.index_in(batch["terms"].flatten(), terms)
+                parts = lines, columns, batch["shares"].flatten(), batch["weight"], batch["total"]
+                add(sums, *(part.to_numpy() for part in parts))
+            filled = np.flatnonzero(sums)
+            yield pa.record_batch({"entry": filled, "value": sums.flat[filled]})
+
+        partial_sums = self._products.mapInArrow(add_up, "entry long, value double")
+        entries, values = partial_sums.groupBy("entry").sum("value").toArrow().columns
+        sums = np.zeros((len(terms), width))
+        sums.flat[entries.to_numpy()] = values.to_numpy()
+        return sums
+
+
+def _block_solver(
+    blocks: list[np.ndarray], weights: np.ndarray
+) -> Callable[[np.ndarray], np.ndarray]:
+    """Solves each singular block alone. Scaling by weight makes one cut-off suit all levels."""
+    cuts = np.cumsum([len(block) for block in blocks])[:-1]
+    roots = []
+    for block, scale in zip(blocks, np.split(1 / np.sqrt(weights), cuts)):
+        strengths, directions = np.linalg.eigh(block * np.outer(scale, scale))
+        known = strengths > _NEGLIGIBLE
+        roots.append(scale[:, None] * directions[:, known] / np.sqrt(strengths[known]))
+
+    def solve(vector: np.ndarray) -> np.ndarray:
+        return np.concatenate([r @ (part @ r) for r, part in zip(roots, np.split(vector, cuts))])
+
+    return solve
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray],
+    precondition: Callable[[np.ndarray], np.ndarray],
+    right_side: np.ndarray,
+    squares: float,
+) -> np.ndarray:
+    """A solution of the equations. Without rounding it would take at most a step per unknown."""
+    solution, direction = np.zeros((2, len(right_side)))
+    residual, earlier_gain = right_side, np.inf
+    for _ in range(10 * len(right_side) + 1):
+        descent = precondition(residual)
+        gain = residual @ descent
+        if gain <= _TOLERANCE * squares:
+            return solution
+        direction, earlier_gain = descent + gain / earlier_gain * direction, gain
+        response = times(direction)
+        step = gain / (direction @ response)
+        solution, residual = solution + step * direction, residual - step * response
+    raise RuntimeError("rounding keeps the effects from settling")

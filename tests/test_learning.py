@@ -118,8 +118,10 @@ def test_every_priced_printing_gets_a_known_tier(spark, data_dir):
     assert found.confidence.between(0, 1).all()
 
 
-def test_suggestions_beat_the_commonest_tier(spark, sample_dir):
-    score = tiers.held_out_accuracy(queries.suggest_rarity_tiers(spark, sample_dir))
+def test_suggestions_beat_the_commonest_tier(spark, sample_dir, tmp_path):
+    path = str(tmp_path / "accuracy")
+    score = tiers.held_out_accuracy(queries.suggest_rarity_tiers(spark, sample_dir, path))
+    assert spark.read.parquet(path).collect() == [score]
     assert score.accuracy > score.baseline + 0.1
 
 
