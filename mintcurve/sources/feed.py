@@ -1,6 +1,6 @@
 """The marketplace's JSON feed.
 
-A feed is a DataFrame of ``(doc_path, body)``: a tree of files read by :func:`read_documents`, or
+A feed is a DataFrame of ``(doc_path, body)``: a tree of files, as :class:`FeedTree` reads it, or
 the same packed into Parquet. The path says what a document holds::
 
     live/CATEGORY/groups/PAGE.json                    the sets, which the feed calls groups
@@ -12,6 +12,7 @@ Every body is an envelope, ``{"success": true, "results": [items]}``. Price item
 their set nor their day; both come from the path.
 """
 
+import secrets
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
@@ -68,14 +69,17 @@ _VALID_PATH = (
 )
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 
+# A field name that no document can know, and so none can supply.
+_WRAPPER = f"wrapper_{secrets.token_hex(16)}"
+
 
 class FeedError(RuntimeError):
     """A document that a job needs is unreadable or reports a failure."""
 
 
-def read_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The feed from a tree of files. One named for its endpoint, without pages, is page 0."""
-    files = read_text_files(spark, root, "{*.json,groups,products,prices}")
+def read_documents(spark: SparkSession, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+    """The feed from ``folders`` of a tree. A file named for its endpoint, unpaged, is page 0."""
+    files = read_text_files(spark, root, "{*.json,groups,products,prices}", folders)
     return files.selectExpr("if(path LIKE '%.json', path, path || '/0.json') AS doc_path", "body")
 
 
@@ -103,41 +107,49 @@ def open_envelopes(documents: DataFrame) -> DataFrame:
     an odd one cannot affect its neighbours.
     """
     # Spark's JSON parser stops at the end of the first value and skips over faults inside of typed
-    # fields. The body is therefore wrapped, and is sound only if a parse that reads nothing but
-    # the closing marker gets that far.
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit('],"closed":true}'))
-    envelope = "values array<struct<success: boolean, results: array<string>>>"
+    # fields. The body is therefore put into a list, ahead of a marker. It is sound only if that
+    # marker is the list's second entry, and a parse that types nothing else gets past the list.
+    opening, closing = f'{{"{_WRAPPER}":[', f',{{"{_WRAPPER}":true}}],"closed":true}}'
+    wrapped = F.concat(F.lit(opening), "body", F.lit(closing))
+    entry = f"struct<success: boolean, results: array<string>, {_WRAPPER}: boolean>"
     parsed = documents.select(
         "*",
         F.from_json(wrapped, "closed boolean", _STRICT_JSON).alias("_syntax"),
-        F.from_json(wrapped, envelope, _STRICT_JSON).alias("_body"),
+        F.from_json(wrapped, f"{_WRAPPER} array<{entry}>", _STRICT_JSON).alias("_body"),
     )
+    envelope, marker = (f"get(_body.{_WRAPPER}, {place})" for place in (0, 1))
     return parsed.selectExpr(
         "* EXCEPT (_syntax, _body)",
-        """CASE WHEN (_syntax.closed AND array_size(_body.values) = 1) IS NOT TRUE
-                     OR get(_body.values, 0) IS NULL THEN 'unreadable'
-                WHEN NOT get(_body.values, 0).success THEN 'failed'
-                WHEN array_size(get(_body.values, 0).results) > 0 THEN 'ok'
-                ELSE 'empty' END AS status""",
-        "get(_body.values, 0).results AS results",
+        f"""CASE WHEN (_syntax.closed AND {marker}.{_WRAPPER}) IS NOT TRUE
+                      OR {envelope} IS NULL THEN 'unreadable'
+                 WHEN NOT {envelope}.success THEN 'failed'
+                 WHEN array_size({envelope}.results) > 0 THEN 'ok'
+                 ELSE 'empty' END AS status""",
+        f"{envelope}.results AS results",
     )
 
 
 def read_items(envelopes: DataFrame, fields: Fields, *keep: str) -> DataFrame:
-    """One row per item of readable envelopes. Absent fields are null, unknown ones ignored."""
+    """One row per item, and for an envelope with a ``problem`` one row that only says so.
+
+    A single pass thus gives both the items and the reasons not to use them. Absent fields are null,
+    and unknown ones are ignored.
+    """
     schema = ", ".join(f"{field} {kind}" for field, kind in fields.values())
+    keep = (*keep, "problem")
+    items = "if(problem IS NULL, results, array(NULL))"
     # Unlike a plain explode, the outer form gets no filter pushed below it that would parse anew.
     return (
-        envelopes.selectExpr(*keep, "posexplode_outer(results) AS (position, item)")
+        envelopes.selectExpr(*keep, f"posexplode_outer({items}) AS (position, item)")
         .where("position >= 0")
         .selectExpr(*keep, f"from_json(item, '{schema}') AS item")
         .selectExpr(*keep, *[f"item.{field} AS {name}" for name, (field, _) in fields.items()])
     )
 
 
-def read_prices(envelopes: DataFrame) -> DataFrame:
-    """The rows to land for readable price envelopes that carry a ``price_date``."""
-    return read_items(envelopes, PRICE_FIELDS, "price_date", "group_id").withColumn(
+def read_prices(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """:func:`read_items` of price envelopes that carry a ``price_date``, as rows to land."""
+    return read_items(envelopes, PRICE_FIELDS, "price_date", "group_id", *keep).withColumn(
         "landed_at", F.expr("convert_timezone('UTC', localtimestamp())")
     )
 
@@ -168,15 +180,16 @@ class Feed:
 
         Raises :class:`FeedError` rather than give a catalog with pages missing.
         """
-        sets, products = self._set_pages(), self._pages_of_listed_sets("products")
-        broken = sets.unionByName(products).selectExpr("count(problem)", "min(problem)").first()
-        if broken[0]:
-            raise FeedError(f"{broken[0]} catalog documents are unusable, such as {broken[1]}")
-        nested = read_items(products, ATTRIBUTE_FIELDS)
+        pages = self._pages_of_listed_sets("products")
+        products = checkpointed(read_items(pages, PRODUCT_FIELDS | ATTRIBUTE_FIELDS))
+        problems = self._sets.select("problem").union(products.select("problem"))
+        count, example = problems.selectExpr("count(problem)", "min(problem)").first()
+        if count:
+            raise FeedError(f"{count} catalog documents are unusable, such as {example}")
         return {
-            "card_sets": read_items(sets, SET_FIELDS),
-            "card_products": read_items(products, PRODUCT_FIELDS),
-            "product_attributes": flatten_attributes(nested, "product_id", "attributes").toDF(
+            "card_sets": self._sets.select(*SET_FIELDS),
+            "card_products": products.select(*PRODUCT_FIELDS),
+            "product_attributes": flatten_attributes(products, "product_id", "attributes").toDF(
                 "product_id", "attribute_name", "attribute_display_name", "attribute_value"
             ),
         }
@@ -184,8 +197,8 @@ class Feed:
     def live_price_pages(self, today: date) -> DataFrame:
         """The envelopes that today's prices depend on. ``problem`` describes an unusable one."""
         # The pages that list the sets hold no prices, but a day without one would be incomplete.
-        listing = self._set_pages().withColumn("results", F.lit(None))
-        pages = self._pages_of_listed_sets("prices").unionByName(listing)
+        listing = self._sets.where("problem IS NOT NULL").select("problem")
+        pages = self._pages_of_listed_sets("prices").unionByName(listing, allowMissingColumns=True)
         return pages.withColumn("price_date", F.lit(today))
 
     def archive_price_pages(self, days: Sequence[date] | None = None) -> DataFrame:
@@ -193,7 +206,9 @@ class Feed:
 
         An archive is a finished record, so its ``success`` flags are not looked at.
         """
-        pages = self._located("archive/").where(f"substr(doc_path, 20) LIKE '{self.category}/%'")
+        folders = ("",) if days is None else [f"{day}/{self.category}" for day in days]
+        is_ours = f"substr(doc_path, 20) LIKE '{self.category}/%'"
+        pages = self._located("archive/", folders).where(is_ours)
         if days is not None:
             pages = pages.where(is_one_of("archive_date", days))
             if days:
@@ -204,26 +219,38 @@ class Feed:
             "price_date", F.col("archive_date")
         )
 
-    def _located(self, prefix: str) -> DataFrame:
-        documents = self.documents.where(F.col("doc_path").startswith(prefix))
-        return locate(documents).where("endpoint IS NOT NULL")
+    def _documents_in(self, folders: Sequence[str]) -> DataFrame:
+        """At least the documents of these folders."""
+        return self.documents
 
-    def _set_pages(self) -> DataFrame:
-        pages = self._located(f"live/{self.category}/groups/")
-        return _with_problem(open_envelopes(pages), "unreadable", "failed")
+    def _located(self, prefix: str, folders: Sequence[str] = ("",)) -> DataFrame:
+        documents = self._documents_in([prefix + folder for folder in folders])
+        below = documents.where(F.col("doc_path").startswith(prefix))
+        return locate(below).where("endpoint IS NOT NULL")
 
     @cached_property
-    def _listed_sets(self) -> DataFrame:
+    def _sets(self) -> DataFrame:
         """Stored, so that Spark sees how few they are and does not shuffle bodies to meet them."""
-        listed = read_items(self._set_pages(), {"group_id": SET_FIELDS["group_id"]})
-        return checkpointed(listed.distinct())
+        pages = open_envelopes(self._located(f"live/{self.category}/groups"))
+        return checkpointed(read_items(_with_problem(pages, "unreadable", "failed"), SET_FIELDS))
 
     def _pages_of_listed_sets(self, endpoint: str) -> DataFrame:
         pages = self._located(f"live/{self.category}/").where(f"endpoint = '{endpoint}'")
-        needed = pages.join(self._listed_sets, "group_id", "left_semi")
+        needed = pages.join(self._sets, "group_id", "left_semi")
         return _with_problem(open_envelopes(needed), "unreadable", "failed")
 
 
+class FeedTree(Feed):
+    """A feed in a tree of files. A job lists only the folders of the days that it needs."""
+
+    def __init__(self, spark: SparkSession, root: str, category: int = CARD_CATEGORY):
+        super().__init__(read_documents(spark, root, folders=()), category)
+        self.root = root
+
+    def _documents_in(self, folders: Sequence[str]) -> DataFrame:
+        return read_documents(self.documents.sparkSession, self.root, folders)
+
+
 def _with_problem(envelopes: DataFrame, *unusable: str) -> DataFrame:
     description = F.expr("doc_path || ' (' || status || ')'")
     return envelopes.withColumn("problem", F.when(F.col("status").isin(*unusable), description))

@@ -1,15 +1,23 @@
 """Plain files and folders on whichever file system Spark is configured for."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mintcurve.runtime import small_frame
+
 
 class Location:
     """A path on a Hadoop file system. Nothing here deletes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,9 +30,14 @@ class Location:
         """The full path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
 
-    def depth(self) -> int:
-        """The number of names in the absolute path."""
-        return self._files.makeQualified(self._path).depth()
+    def relative(self, uri: str) -> Column:
+        """The part of a column of URIs that lies below this folder."""
+        depth = self._files.makeQualified(self._path).depth()
+        return F.regexp_replace(uri, rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
+
+    def for_tasks(self) -> tuple[FileSystem, str]:
+        """The PyArrow file system and the path on it, with which tasks can open its files."""
+        return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", self.absolute()), safe="/:@"))
 
     def children(self) -> list[str]:
         """The names in a folder, or a file's own name; none if there is neither."""
@@ -36,6 +49,15 @@ class Location:
         listing = arrays.toString(file_util.stat2Paths(self._files.listStatus(self._path)))
         return f",{listing[1:-1]}".split(f",{self.absolute()}/")[1:]
 
+    def move_child(self, name: str, folder: "Location") -> None:
+        """Move an entry of this folder into another, which must not have one of that name."""
+        target = self._new_path(folder._path, name)
+        if not folder.exists():
+            self._files.mkdirs(folder._path)
+        source = self._new_path(self._path, name)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"cannot move {name} from {self.absolute()} to {folder.absolute()}")
+
     def read_note(self) -> str:
         """The short text that :meth:`write_note` left here; empty if there is none."""
         if not self.exists():
@@ -57,11 +79,20 @@ class Location:
             stream.close()
 
 
-def read_text_files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The ``path`` relative to ``root`` and the whole ``body`` of every matching file below it."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
-    leading = rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{Location(spark, root).depth()}}}/"
+def read_text_files(
+    spark: SparkSession, root: str, pattern: str, folders: Sequence[str] = ("",)
+) -> DataFrame:
+    """The ``path`` relative to ``root`` and the whole ``body`` of every matching file below it.
+
+    Only ``folders`` of the root are listed, and those that are absent hold no files.
+    """
+    tree = Location(spark, root)
+    if not tree.exists():
+        raise FileNotFoundError(f"there is no folder {root}")
+    paths = [path for f in folders if Location(spark, path := f"{root}/{f}").exists()]
+    if not paths:
+        return small_frame(spark, [], "path string, body string")
+    files = spark.read.text(paths, wholetext=True, recursiveFileLookup=True, pathGlobFilter=pattern)
     return files.select(
-        F.regexp_replace("_metadata.file_path", leading, "").alias("path"),
-        F.col("value").alias("body"),
+        tree.relative("_metadata.file_path").alias("path"), F.col("value").alias("body")
     )

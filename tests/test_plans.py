@@ -108,7 +108,7 @@ def test_feed_documents_are_picked_by_path_and_parsed_once(spark, sample_dir, pl
     feed = Feed(read_table(spark, sample_dir, "feed_documents"))
     plan = plan_of(read_prices(feed.archive_price_pages([day(0)])))
     assert f"GreaterThanOrEqual(doc_path,archive/{day(0)}/)" in plan
-    assert plan.count('concat({"values":[') == 1
+    assert plan.count('concat({"wrapper_') == 1
 
 
 def test_only_a_small_catalog_is_broadcast(spark, sample_dir, nothing_is_small):
