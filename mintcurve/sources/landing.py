@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mintcurve.sources.drift import DriftingTable
 from mintcurve.sources.schemas import PRICE_COLUMNS, SCHEMAS
-from mintcurve.sources.storage import DatedTable, Table
+from mintcurve.sources.storage import Table
 from mintcurve.sources.tables import Tables
 
 # The columns of a landed price row that come from the feed.
@@ -20,7 +21,7 @@ class Landing:
         self.spark = spark
         self.root = root
         self.fallback = fallback
-        self.prices = DatedTable(spark, f"{root}/card_prices.parquet", SCHEMAS["card_prices"])
+        self.prices = DriftingTable(spark, f"{root}/card_prices.parquet", SCHEMAS["card_prices"])
 
     def snapshot(self, name: str) -> Table:
         """A catalog or lookup table, which each load replaces wholly."""

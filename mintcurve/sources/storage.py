@@ -1,10 +1,11 @@
 """Parquet tables that jobs can write, stop and write again without losing or doubling rows.
 
-Each table has one writer at a time. Rows only ever leave a table through Spark's own overwrite, and
-a folder that holds anything but a table's files is never overwritten.
+Each table has one writer at a time. Files are only ever deleted by Spark's own overwrite, and a
+folder that holds anything but a table's files is never overwritten.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
@@ -88,7 +89,8 @@ class DatedTable(Table):
         self.date_column = date_column
         self._open_load = Location(spark, f"{self.path}.state/loading_after")
         self._open_merge = Location(spark, f"{self.path}.state/merging")
-        self._merged_rows = Table(spark, f"{self.path}.state/merged_rows", schema)
+        self._held_mark = Location(spark, f"{self.path}.state/mark")
+        self._by_batch = Location(spark, f"{self.path}.state/by_batch")
 
     def require_whole(self) -> None:
         if not self.exists() or self._open_load.read_note() or self._open_merge.read_note():
@@ -109,12 +111,31 @@ class DatedTable(Table):
         """The rows from ``start`` to ``end``, both included."""
         return self.read_dates(day for day in self.dates() if start <= day <= end)
 
+    def versions(self) -> dict[date, str]:
+        """A fingerprint of each date's files, which any write to it changes. No file is opened."""
+        if not self.dates():
+            return {}
+        with listing_in_few_tasks(self.spark):
+            files = self.spark.read.load(self.path, "binaryFile")
+        fingerprint = F.expr("hex(bit_xor(xxhash64(path, length, modificationTime)))")
+        return dict(files.groupBy(self.date_column).agg(fingerprint).collect())
+
     def high_water_mark(self) -> date | None:
         """The newest loaded date, or none. The dates of an unfinished load do not count."""
-        unfinished = self._open_load.read_note()
-        if not unfinished:
+        noted = self._open_load.read_note() or self._held_mark.read_note()
+        if not noted:
             return max(self.dates(), default=None)
-        return None if unfinished == _FROM_THE_START else date.fromisoformat(unfinished)
+        return None if noted == _FROM_THE_START else date.fromisoformat(noted)
+
+    def hold_mark(self, mark: date | None) -> None:
+        """From now on, let only loads move the mark, and not rows that are merged in beyond it."""
+        self._held_mark.write_note(_as_note(mark))
+
+    def advance_mark(self, loaded: DataFrame) -> None:
+        """Move a held mark up to the newest date of ``loaded``."""
+        if self._held_mark.read_note():
+            newest = loaded.agg(F.max(self.date_column)).first()[0]
+            self.hold_mark(max(filter(None, [newest, self.high_water_mark()]), default=None))
 
     def loaded_dates(self) -> list[date]:
         """The stored dates up to the high-water mark."""
@@ -126,12 +147,13 @@ class DatedTable(Table):
         self._refuse_other_files()
         with self._loading_after(None):
             self._open_merge.write_note("")
+            self._held_mark.write_note("")
             self._writer(rows, "static").parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace, or add, exactly the dates that occur in ``rows``."""
-        if Location(self.spark, f"{self.path}/_spark_metadata").exists():
-            raise FileExistsError(f"{self.path} belongs to a stream, which would hide these rows")
+        if self._by_batch.read_note():
+            raise FileExistsError(f"{self.path} belongs to a stream, which keeps it by batch")
         self._finish_merge()
         self._writer(rows, "dynamic").parquet(self.path)
 
@@ -147,8 +169,10 @@ class DatedTable(Table):
         """
         self._finish_merge()
         mark = self.high_water_mark()
+        new_rows = rows.where(F.col(self.date_column) > mark) if mark else rows
         with self._loading_after(mark):
-            self.replace_dates(rows.where(F.col(self.date_column) > mark) if mark else rows)
+            self.replace_dates(new_rows)
+        self.advance_mark(new_rows)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
         """Replace or insert whole rows by key. Only the batch's dates are read and rewritten."""
@@ -157,7 +181,9 @@ class DatedTable(Table):
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the batch's dates as ``combine(stored rows of those dates, batch)``.
 
-        A stopped merge may be repeated, so combining the same batch twice must change nothing.
+        Each date is written once, aside, and then changes places with the stored one, which stays
+        in ``<path>.state/merges`` as the version before. A stopped merge may be repeated, so
+        combining the same batch twice must change nothing.
         """
         self._finish_merge()
         stored_dates = set(self.dates())
@@ -170,19 +196,28 @@ class DatedTable(Table):
             if not touched:
                 self.replace_dates(merged)
                 return
-            # Stored rows are about to be overwritten, so their successors are made durable first.
-            self._merged_rows.replace(merged)
-        self._open_merge.write_note("yes")
+            merge = f"merges/{uuid.uuid4().hex}"
+            self._writer(merged, "static").parquet(f"{self.path}.state/{merge}/after")
+        self._open_merge.write_note(merge)
         self._finish_merge()
 
     def _finish_merge(self) -> None:
-        if self._open_merge.read_note():
-            self._writer(self._merged_rows.read(), "dynamic").parquet(self.path)
-            self._open_merge.write_note("")
+        if not (merge := self._open_merge.read_note()):
+            return
+        table = Location(self.spark, self.path)
+        before = Location(self.spark, f"{self.path}.state/{merge}/before")
+        after = Location(self.spark, f"{self.path}.state/{merge}/after")
+        stored = set(table.children())
+        for name in after.children():
+            if name.startswith(f"{self.date_column}="):
+                if name in stored:
+                    table.move_child(name, before)
+                after.move_child(name, table)
+        self._open_merge.write_note("")
 
     @contextmanager
     def _loading_after(self, mark: date | None) -> Iterator[None]:
-        self._open_load.write_note(mark.isoformat() if mark else _FROM_THE_START)
+        self._open_load.write_note(_as_note(mark))
         yield
         self._open_load.write_note("")
 
@@ -203,6 +238,26 @@ class DatedTable(Table):
         return [self.date_column]
 
 
+class BatchedTable(DatedTable):
+    """A table that a stream adds to. Each batch owns a folder within each date.
+
+    Adding a batch thus rewrites nothing that came before, and a replayed batch overwrites itself.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, date_column: str = "price_date"
+    ):
+        super().__init__(spark, path, f"{schema}, batch_id bigint", date_column)
+
+    def add_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows of one batch."""
+        self._by_batch.write_note("yes")
+        self._writer(rows.withColumn("batch_id", F.lit(batch_id)), "dynamic").parquet(self.path)
+
+    def _partition_columns(self) -> list[str]:
+        return [self.date_column, "batch_id"]
+
+
 class PrintingDayTable(DatedTable):
     """A table of printings and days."""
 
@@ -221,3 +276,7 @@ class StagedPriceTable(PrintingDayTable):
         source = rows.select(F.input_file_name()).first()
         is_by_date = source is not None and f"/{self.date_column}=" in source[0]
         return rows if is_by_date else super()._by_date(rows)
+
+
+def _as_note(mark: date | None) -> str:
+    return mark.isoformat() if mark else _FROM_THE_START

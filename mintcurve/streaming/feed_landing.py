@@ -3,38 +3,36 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mintcurve.runtime import run_together
+from mintcurve.runtime import cached
 from mintcurve.sources.feed import CARD_CATEGORY, Feed, read_prices
 from mintcurve.sources.landing import Landing
-from mintcurve.sources.storage import Table
-from mintcurve.streaming.batches import start
+from mintcurve.sources.storage import BatchedTable
+from mintcurve.streaming.batches import for_each_batch
 
 
 class FeedLanding:
     """Lands each archived document exactly once, and sets unreadable ones aside.
 
     A stream cannot wait for a day to be complete, so the readable documents of a day land even if
-    another is broken. Spark's file sink commits through a log in the table's folder, and readers
-    see only the files in that log: batch jobs must not land prices under the same ``root``.
+    another is broken. Within a day's folder each batch has its own, so batch jobs cannot land
+    prices under the same ``root``.
     """
 
     def __init__(self, spark: SparkSession, root: str, category: int = CARD_CATEGORY):
-        self.spark = spark
         self.root = root
         self.category = category
-        self.prices = Landing(spark, root).prices
-        self.unreadable = Table(spark, f"{root}/unreadable.parquet", "doc_path string, body string")
+        landed = Landing(spark, root).prices
+        self.prices = BatchedTable(spark, landed.path, landed.schema)
+        self.unreadable = BatchedTable(
+            spark, f"{root}/unreadable.parquet", "doc_path string, body string, price_date date"
+        )
 
     def run(self, documents: DataFrame) -> None:
-        pages = Feed(documents, self.category).archive_price_pages()
-        readable = pages.withColumn("results", F.expr("if(problem IS NULL, results, NULL)"))
-        run_together(
-            self.spark,
-            lambda: self._append(read_prices(readable), self.prices, "prices", "price_date"),
-            lambda: self._append(pages.where("problem IS NOT NULL"), self.unreadable, "unreadable"),
-        )
+        for_each_batch(documents, f"{self.root}/checkpoint", self._take_in)
 
-    def _append(self, rows: DataFrame, table: Table, name: str, *partition_by: str) -> None:
-        writer = rows.selectExpr(*table.columns).writeStream.format("parquet")
-        writer = writer.option("path", table.path).partitionBy(*partition_by)
-        start(writer, f"{self.root}/checkpoints/{name}").awaitTermination()
+    def _take_in(self, documents: DataFrame, batch_id: int) -> None:
+        pages = Feed(documents, self.category).archive_price_pages()
+        pages = pages.withColumn("body", F.when(F.col("problem").isNotNull(), F.col("body")))
+        with cached(read_prices(pages, "doc_path", "body")) as items:
+            self.prices.add_batch(items.where("problem IS NULL"), batch_id)
+            self.unreadable.add_batch(items.where("problem IS NOT NULL"), batch_id)

@@ -2,11 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from mintcurve.jobs.ingest import stage_landing
 from mintcurve.runtime import small_frame
+from mintcurve.sources.files import Location
 from mintcurve.sources.storage import DatedTable, Table, UnfinishedWrite
 from tests.builders import data_files, day, frame, rows_of
 
@@ -101,16 +105,60 @@ def test_an_upsert_rewrites_only_its_dates(table, rows):
     assert untouched < data_files(table.path)
 
 
-def test_a_merge_that_stopped_with_a_date_half_gone_loses_nothing(monkeypatch, table, rows):
-    table.replace(rows((1, 1, "bystander"), (1, 2, "old")))
-    batch = rows((1, 2, "new"))
-    stop_after_writing(monkeypatch, table, batch)
-    with pytest.raises(Stopped):
+@pytest.mark.parametrize("moves_done", range(4))
+def test_a_merge_that_stopped_with_a_date_gone_loses_nothing(monkeypatch, table, rows, moves_done):
+    table.replace(rows((1, 1, "bystander"), (1, 2, "old"), (2, 1, "bystander")))
+    batch = rows((1, 2, "new"), (2, 2, "new"))
+    move, moves_left = Location.move_child, iter(range(moves_done))
+
+    def interrupted(*arguments):
+        if next(moves_left, None) is None:
+            raise Stopped
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Location, "move_child", interrupted)
         table.upsert(batch, ["key", "price_date"])
-    assert rows_of(table.read(), "value") == [("new",)]
+    assert len(table.dates()) == 2 - moves_done % 2
+    with pytest.raises(UnfinishedWrite):
+        table.require_whole()
 
     table.upsert(batch, ["key", "price_date"])
-    assert rows_of(table.read(), "value") == [("bystander",), ("new",)]
+    assert rows_of(table.read(), "value") == [("bystander",)] * 2 + [("new",)] * 2
+
+
+def test_a_merge_writes_each_date_once_and_keeps_the_version_before(table, rows, tmp_path):
+    table.replace(rows((0, 1, "old"), (1, 1, "old"), (2, 1, "old")))
+    table.upsert(rows((1, 1, "new"), (2, 2, "new")), ["key", "price_date"])
+    assert (len(data_files(table.path)), len(data_files(tmp_path))) == (3, 5)
+    (before,) = tmp_path.glob("*.state/merges/*/before")
+    assert rows_of(DatedTable(table.spark, str(before), SCHEMA).read(), "value") == [("old",)] * 2
+
+
+def test_landed_files_may_differ_in_their_types(landing, tmp_path):
+    files = [
+        (0, {"product_id": [101], "market_price": [1.005], "low_price": [0.5]}),
+        (1, {"product_id": [2**53 + 1], "market_price": [12], "low_price": [None]}),
+        (2, {"market_price": [3.5, 1.0, 2.0], "product_id": [101.0, None, 7.5]}),
+        (2, {"product_id": pa.array([102], pa.int32()), "market_price": [4], "extra": ["x"]}),
+        (3, {"product_id": [101], "market_price": [99]}),
+    ]
+    for number, (age, columns) in enumerate(files):
+        folder = Path(landing.prices.path, f"price_date={day(age)}")
+        folder.mkdir(parents=True, exist_ok=True)
+        types = ["Normal"] * len(columns["product_id"])
+        pq.write_table(pa.table({**columns, "sub_type_name": types}), folder / f"{number}.parquet")
+
+    staged = stage_landing(landing, str(tmp_path / "staged"), end=day(2)).read()
+    assert rows_of(staged, "price_date", "product_id", "double(market_price)", "low_price") == [
+        (day(0), 101, 1.01, 0.5),
+        (day(1), 2**53 + 1, 12, None),
+        (day(2), 101, 3.5, None),
+        (day(2), 102, 4, None),
+    ]
+    assert staged.where("card_printing_key = md5('101-Normal')").count() == 2
+    assert rows_of(landing.prices.read_range(day(3)), "market_price") == [(99.0,)]
+    assert len(landing.tables()["card_prices"].collect()) == 7
 
 
 def test_a_snapshot_whose_replacement_failed_does_not_pass_for_an_empty_one(spark, landing):
