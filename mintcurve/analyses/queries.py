@@ -1,44 +1,47 @@
-"""The market analyses, over the tables of a data folder."""
+"""The market analyses, over the tables of a data folder.
+
+Those that need nothing but the marts take a ``source``, which may also be a stored warehouse.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mintcurve.analyses import comparisons, decay, estimates, moves, profiles, registry, trends
-from mintcurve.plans.models import analysed, read_models
+from mintcurve.plans.models import Marts, analysed, open_marts, read_models
 
 
-def release_decay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_decay_index(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Median price by rarity tier and age since release, indexed to 100 at release."""
-    return decay.release_decay_index(read_models(spark, data_dir).analysis_rows)
+    return decay.release_decay_index(open_marts(spark, source).analysis_rows)
 
 
-def age_bucket_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_bucket_composition(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Each tier's age buckets by release year, which explains the rebound after a year."""
-    return decay.age_bucket_composition(read_models(spark, data_dir).analysis_rows)
+    return decay.age_bucket_composition(open_marts(spark, source).analysis_rows)
 
 
-def cohort_decay_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_decay_index(spark: SparkSession, source: str | Marts) -> DataFrame:
     """First-year decay of the same printings, each indexed to its own release price."""
-    return decay.cohort_decay_index(analysed(read_models(spark, data_dir).series))
+    return decay.cohort_decay_index(analysed(open_marts(spark, source).series))
 
 
-def presale_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def presale_premium(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per tier, how far presale prices lie above those of the first month."""
-    return decay.presale_premium(read_models(spark, data_dir).series)
+    return decay.presale_premium(open_marts(spark, source).series)
 
 
-def printing_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+def printing_premium(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per tier, how many times dearer a card is as Reverse Holofoil than as Normal."""
-    return comparisons.printing_premium(read_models(spark, data_dir).sightings)
+    return comparisons.printing_premium(open_marts(spark, source).sightings)
 
 
-def product_blend_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_blend_bias(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per set and tier, the distortion that one price per card would bring."""
-    return comparisons.product_blend_bias(read_models(spark, data_dir).analysis_rows)
+    return comparisons.product_blend_bias(open_marts(spark, source).analysis_rows)
 
 
-def mid_price_fallback_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def mid_price_fallback_bias(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per tier, the distortion that filling market prices from listings would bring."""
-    return comparisons.mid_price_fallback_bias(read_models(spark, data_dir).observations)
+    return comparisons.mid_price_fallback_bias(open_marts(spark, source).observations)
 
 
 def sealed_vs_single_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,103 +49,103 @@ def sealed_vs_single_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.sealed_vs_single_prices(read_models(spark, data_dir).catalogued_prices)
 
 
-def price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_coverage(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per tier, the share of daily rows that have a market price."""
-    return profiles.price_coverage(read_models(spark, data_dir).observations)
+    return profiles.price_coverage(open_marts(spark, source).observations)
 
 
-def daily_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_price_profile(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Row count, mean and median price of each day, to tell a bad day from its neighbours."""
-    return profiles.price_profile(read_models(spark, data_dir).observations)
+    return profiles.price_profile(open_marts(spark, source).observations)
 
 
-def price_profile_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_profile_by_attribute(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Counts, mean and median price by each descriptive attribute of the dimension."""
-    models = read_models(spark, data_dir)
-    return profiles.price_profile_by_attribute(models.series, models.single_cards)
+    marts = open_marts(spark, source)
+    return profiles.price_profile_by_attribute(marts.series, marts.single_cards)
 
 
-def category_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_frequencies(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Printings per printing type and per rarity, most frequent first."""
-    return profiles.category_frequencies(read_models(spark, data_dir).printing_dimension)
+    return profiles.category_frequencies(open_marts(spark, source).printing_dimension)
 
 
-def monthly_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_completeness(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per month, the days that the fact has against the days that the calendar has."""
-    return profiles.monthly_completeness(read_models(spark, data_dir).sightings)
+    return profiles.monthly_completeness(open_marts(spark, source).sightings)
 
 
-def continuity_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def continuity_breakdown(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Metrics rows as first observations, consecutive days, backfill seams and own gaps."""
-    models = read_models(spark, data_dir)
-    return profiles.continuity_breakdown(models.movements, models.sightings)
+    marts = open_marts(spark, source)
+    return profiles.continuity_breakdown(marts.movements, marts.sightings)
 
 
-def exclusion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def exclusion_rates(spark: SparkSession, source: str | Marts) -> DataFrame:
     """How many rows are presale, and how many percent changes the gap rules leave null."""
-    models = read_models(spark, data_dir)
-    return profiles.exclusion_rates(models.observations, models.movements)
+    marts = open_marts(spark, source)
+    return profiles.exclusion_rates(marts.observations, marts.movements)
 
 
-def extreme_moves_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_moves_by_band(spark: SparkSession, source: str | Marts) -> DataFrame:
     """The rate of extreme daily moves by price band: are cheap cards noisier?"""
-    return moves.extreme_moves_by_band(read_models(spark, data_dir).movements)
+    return moves.extreme_moves_by_band(open_marts(spark, source).movements)
 
 
-def outliers_by_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+def outliers_by_direction(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Out-of-bounds daily moves as spikes and crashes."""
-    return moves.outliers_by_direction(read_models(spark, data_dir).movements)
+    return moves.outliers_by_direction(open_marts(spark, source).movements)
 
 
-def outlier_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def outlier_concentration(spark: SparkSession, source: str | Marts) -> DataFrame:
     """The ten dates and the ten sets with most failures of the daily bounds check."""
-    return moves.outlier_concentration(read_models(spark, data_dir).movements)
+    return moves.outlier_concentration(open_marts(spark, source).movements)
 
 
-def materiality_floor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def materiality_floor_sweep(spark: SparkSession, source: str | Marts) -> DataFrame:
     """What each candidate for the materiality floor would keep."""
-    return moves.materiality_floor_sweep(read_models(spark, data_dir).movements)
+    return moves.materiality_floor_sweep(open_marts(spark, source).movements)
 
 
-def gap_artifact_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_artifact_moves(spark: SparkSession, source: str | Marts) -> DataFrame:
     """The jumps across gaps that the calendar rule keeps out of the daily changes."""
-    return moves.gap_artifact_moves(read_models(spark, data_dir).movements)
+    return moves.gap_artifact_moves(open_marts(spark, source).movements)
 
 
-def top_daily_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_daily_movers(spark: SparkSession, source: str | Marts) -> DataFrame:
     """The ten biggest material gainers and losers of every day."""
-    models = read_models(spark, data_dir)
-    return moves.top_daily_movers(models.movements, models.products)
+    marts = open_marts(spark, source)
+    return moves.top_daily_movers(marts.movements, marts.single_cards)
 
 
-def calendar_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_moving_averages(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Moving averages over calendar days beside those over observations."""
-    return trends.calendar_moving_averages(read_models(spark, data_dir).movements)
+    return trends.calendar_moving_averages(open_marts(spark, source).movements)
 
 
-def distance_from_all_time_high(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_from_all_time_high(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Each printing's latest price against its all-time high."""
-    return trends.distance_from_all_time_high(analysed(read_models(spark, data_dir).sightings))
+    return trends.distance_from_all_time_high(analysed(open_marts(spark, source).sightings))
 
 
-def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def drawdown_episodes(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Each spell that a series spent below its running peak, with depth and day of recovery."""
-    return trends.drawdown_episodes(analysed(read_models(spark, data_dir).series))
+    return trends.drawdown_episodes(analysed(open_marts(spark, source).series))
 
 
-def stale_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_price_runs(spark: SparkSession, source: str | Marts) -> DataFrame:
     """The runs of a week of observations or more in which a market price did not move."""
-    return trends.stale_price_runs(analysed(read_models(spark, data_dir).series))
+    return trends.stale_price_runs(analysed(open_marts(spark, source).series))
 
 
-def month_end_set_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_set_value(spark: SparkSession, source: str | Marts) -> DataFrame:
     """What one copy of every traded printing of a set cost at the end of each month."""
-    return trends.month_end_set_value(analysed(read_models(spark, data_dir).sightings))
+    return trends.month_end_set_value(analysed(open_marts(spark, source).sightings))
 
 
-def tier_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_price_index(spark: SparkSession, source: str | Marts) -> DataFrame:
     """A chained daily price index per rarity tier."""
-    return trends.chained_price_index(read_models(spark, data_dir).movements)
+    return trends.chained_price_index(open_marts(spark, source).movements)
 
 
 def enrich_printings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,16 +174,16 @@ def unmatched_card_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.unmatched_card_candidates(models.printing_dimension, models["card_registry"])
 
 
-def approx_release_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_release_decay(spark: SparkSession, source: str | Marts) -> DataFrame:
     """The release-decay index from estimated medians."""
-    return estimates.approx_release_decay(read_models(spark, data_dir).analysis_rows)
+    return estimates.approx_release_decay(open_marts(spark, source).analysis_rows)
 
 
-def approx_set_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_set_price_quantiles(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Four estimated price quantiles of every set and month."""
-    return estimates.approx_set_price_quantiles(read_models(spark, data_dir).observations)
+    return estimates.approx_set_price_quantiles(open_marts(spark, source).observations)
 
 
-def approx_active_printings(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_printings(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Estimated numbers of traded printings and products per tier and period."""
-    return estimates.approx_active_printings(read_models(spark, data_dir).series)
+    return estimates.approx_active_printings(open_marts(spark, source).observations)

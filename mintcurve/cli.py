@@ -8,13 +8,15 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from mintcurve.jobs import build, ingest, loads, runs
+from mintcurve.jobs import answers, build, ingest, runs, upkeep
+from mintcurve.jobs.quarantine import Quarantine, screen_landing
 from mintcurve.jobs.warehouse import Warehouse
 from mintcurve.named import named_queries
 from mintcurve.runtime import build_session
-from mintcurve.sources.feed import CARD_CATEGORY, Feed, read_documents
+from mintcurve.sources.feed import CARD_CATEGORY, FeedTree
+from mintcurve.sources.files import Location
 from mintcurve.sources.landing import Landing
-from mintcurve.sources.lookups import read_lookup_files
+from mintcurve.sources.lookups import LOOKUP_KEYS, read_lookup_files
 from mintcurve.sources.schemas import SCHEMAS
 from mintcurve.streaming.batches import stream_table
 from mintcurve.streaming.fact_refresh import FactRefresh
@@ -30,7 +32,8 @@ _OPTIONS = {
     "end": dict(type=date.fromisoformat, help="last day; by default the first"),
     "today": dict(type=date.fromisoformat, default=date.today(), help="the day of the live feed"),
     "gated": dict(action="store_true", help="hold back what lies behind a failed error check"),
-    "data": dict(required=True, help="data folder, such as a landing"),
+    "kept": dict(required=True, help="new folder for the landing of the rows that pass"),
+    "quarantine": dict(required=True, help="folder for the rejected rows"),
     "output": dict(help="write the result to this new Parquet folder instead of showing it"),
 }
 
@@ -42,8 +45,8 @@ class _Run:
         self.spark = spark
         self.options = options
 
-    def feed(self) -> Feed:
-        return Feed(read_documents(self.spark, self.options.feed), self.options.category)
+    def feed(self) -> FeedTree:
+        return FeedTree(self.spark, self.options.feed, self.options.category)
 
     def landing(self) -> Landing:
         return Landing(self.spark, self.options.landing)
@@ -84,9 +87,20 @@ def _bootstrap(run: _Run) -> None:
     runs.bootstrap(run.feed(), run.landing(), run.warehouse(), *days)
 
 
-def _daily(run: _Run) -> None:
+def _daily(run: _Run) -> bool:
     """Land the last days, extend the fact, rebuild the metrics, and report checks."""
-    runs.daily_refresh(run.feed(), run.landing(), run.warehouse(), run.options.today)
+    folders = run.feed(), run.landing(), run.warehouse()
+    return runs.daily_refresh(*folders, run.options.today, gated=run.options.gated).has_failed
+
+
+def _screen(run: _Run) -> None:
+    """Copy the landing without the rows that fail the source checks, which go to a quarantine."""
+    if Location(run.spark, run.options.kept).children():
+        raise FileExistsError(f"{run.options.kept} is not a new folder")
+    tables, kept = run.landing().tables(), Landing(run.spark, run.options.kept)
+    screen_landing(tables, kept, Quarantine(run.spark, run.options.quarantine))
+    for lookup in LOOKUP_KEYS:
+        kept.snapshot(lookup).replace(tables[lookup])
 
 
 def _stream(run: _Run) -> None:
@@ -96,18 +110,19 @@ def _stream(run: _Run) -> None:
 
 
 def _correct(run: _Run) -> None:
-    """Merge re-sent prices into the fact, and rebuild the metrics."""
-    warehouse = run.warehouse()
+    """Merge re-sent prices into the marts, and keep them in force from now on."""
     rows = run.spark.read.schema(SCHEMAS["price_corrections"]).parquet(run.options.corrections)
-    loads.apply_corrections(rows, warehouse["product_catalog"], warehouse.fact)
-    build.rebuild_metrics(warehouse)
+    upkeep.merge_corrections(rows, run.warehouse())
+
+
+def _load(run: _Run) -> None:
+    """Stage and load the landed days that are newer than those in the warehouse."""
+    upkeep.load_new_days(run.landing().tables()["card_prices"], run.warehouse())
 
 
 def _repair(run: _Run) -> None:
-    """Reload the days on which the fact differs from the landing, and rebuild the metrics."""
-    warehouse = run.warehouse()
-    loads.repair_fact(run.landing().prices.read(), warehouse["product_catalog"], warehouse.fact)
-    build.rebuild_metrics(warehouse)
+    """Restage and reload the days on which the warehouse differs from the landing."""
+    upkeep.take_in_late_rows(run.landing().tables()["card_prices"], run.warehouse())
 
 
 def _restate(run: _Run) -> None:
@@ -117,8 +132,12 @@ def _restate(run: _Run) -> None:
 
 
 def _query(run: _Run) -> None:
-    """Run a named query on a data folder."""
-    result = named_queries()[run.options.name](run.spark, run.options.data)
+    """Run a named query on a data folder, or on the stored marts of a warehouse."""
+    name = run.options.name
+    if run.options.warehouse:
+        result = answers.answer(run.warehouse(), [name])[name]
+    else:
+        result = named_queries()[name](run.spark, run.options.data)
     if run.options.output:
         result.write.parquet(run.options.output)
     else:
@@ -141,20 +160,24 @@ def _parser() -> argparse.ArgumentParser:
     add("prices", _prices, "feed", "category", "landing", "start", "end", "today")
     add("build", _build, "landing", "warehouse", "gated")
     add("bootstrap", _bootstrap, "feed", "category", "landing", "warehouse", "start", "today")
-    add("daily", _daily, "feed", "category", "landing", "warehouse", "today")
+    add("daily", _daily, "feed", "category", "landing", "warehouse", "today", "gated")
+    add("screen", _screen, "landing", "kept", "quarantine")
     add("stream", _stream, "landing", "warehouse")
     add("correct", _correct, "corrections", "warehouse")
+    add("load", _load, "landing", "warehouse")
     add("repair", _repair, "landing", "warehouse")
     add("restate", _restate, "files", "landing", "warehouse")
-    add("query", _query, "data", "output").add_argument(
-        "name", choices=named_queries(), metavar="name", help="see the list command"
-    )
+    query = add("query", _query, "output")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="data folder, such as a landing")
+    source.add_argument("--warehouse", help="warehouse whose marts hold all that the query needs")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a day failed to land or a gated build failed."""
+    """Run one command. The exit status is 1 if a day failed to land or a gated run failed."""
     options = _parser().parse_args(arguments)
     if options.job is None:
         for name, query in named_queries().items():

@@ -3,15 +3,16 @@
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 
+from mintcurve.jobs.checking import Checker
 from mintcurve.jobs.warehouse import VIEWS, Warehouse
-from mintcurve.plans.facts import price_metrics
+from mintcurve.plans.catalog import distinct_printings, map_tiers
 from mintcurve.plans.models import Models
 from mintcurve.plans.relations import RELATIONS
-from mintcurve.quality.report import Check, Relations, quality_report
+from mintcurve.quality.report import Check
 from mintcurve.quality.suites import ALL_CHECKS
 from mintcurve.runtime import listing_in_few_tasks, run_together
 from mintcurve.sources.tables import Tables
@@ -19,15 +20,8 @@ from mintcurve.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 SOURCES = ("card_sets", "card_products", "product_attributes", "card_prices")
-
-# The relations of one step read only those of earlier steps, and are built side by side.
-BUILD_STEPS = (
-    ("stage_sets", "stage_products", "stage_prices"),
-    ("card_printings",),
-    ("price_snapshots", "printing_dimension"),
-    ("daily_price_fact",),
-    ("price_metrics",),
-)
+STAGING = ("stage_sets", "stage_products", "stage_prices")
+MARTS = ("printing_dimension", "daily_price_fact", "price_metrics")
 
 
 @dataclass(frozen=True)
@@ -40,99 +34,149 @@ class Verdict:
     failed_checks: int | None = None
 
 
-def publish_relations(relations: Collection[str], tables: Tables, warehouse: Warehouse) -> None:
-    """Rebuild some relations in full, side by side.
-
-    Each is computed from the landed tables, so none waits for another or can read a stale one.
+@dataclass(frozen=True)
+class BuildReport:
+    """The result of every check, and a row of control totals for every relation."""
+
+    checks: list[Row]
+    totals: DataFrame
+
+
+class FullBuild:
+    """Publishes relations anew from the landed tables. Merged corrections stay in force."""
+
+    def __init__(self, tables: Tables, warehouse: Warehouse):
+        self.tables = tables
+        self.warehouse = warehouse
+        self.models = Models(tables)
+        self._marts: Models | None = None
+
+    def publish(self, relations: Collection[str]) -> None:
+        """Rebuild some relations side by side. None waits for another or reads a stale one."""
+        spark = self.warehouse.spark
+
+        def beyond_staging() -> None:
+            if set(relations).difference(STAGING):
+                self._publish_catalog()
+                run_together(spark, *[partial(self.store, n) for n in MARTS if n in relations])
+
+        staging = [partial(self.store, name) for name in STAGING if name in relations]
+        run_together(spark, beyond_staging, *staging)
+        for view in VIEWS.keys() & relations:
+            self.warehouse.publish_view(view)
+
+    def store(self, relation: str) -> None:
+        """Write one stored relation."""
+        models = self.models if relation in STAGING else self._marts
+        if relation == "stage_prices":
+            self.warehouse.staged_days.forget()
+        self.warehouse.publish(relation, models[relation])
+        if relation == "printing_dimension" and self.warehouse.seen_printings.exists():
+            self.warehouse.seen_printings.replace(distinct_printings(models.stage_prices))
+        if relation == "daily_price_fact" and self.warehouse.corrections.exists():
+            self.warehouse.fact.hold_mark(None)
+            self.warehouse.fact.advance_mark(self.tables["card_prices"])
+
+    def checker(self, relations: Tables) -> Checker:
+        """What checks the relations of this kind of build."""
+        return Checker(self.warehouse.spark, relations)
+
+    def _publish_catalog(self) -> None:
+        if self._marts is None:
+            catalog = map_tiers(self.models.catalog, self.tables["rarity_tiers"])
+            self.warehouse.publish("product_catalog", catalog)
+            prices = self.warehouse.corrected(self.tables["card_prices"])
+            corrected = Models(self.tables.replacing(card_prices=prices))
+            self._marts = corrected.with_catalog(self.warehouse["product_catalog"])
+
+
+class Gate:
+    """Runs a build step by step, skipping whatever lies downstream of a failed error check.
+
+    A failed model is published, so that it can be looked into. A skipped one keeps its earlier
+    rows, even if it is a view. Warnings never block.
     """
-    models = Models(tables)
-    if any(RELATIONS[relation].layer != "staging" for relation in relations):
-        warehouse.publish("product_catalog", models.catalog)
-        models = models.with_catalog(warehouse["product_catalog"])
-    views = [name for name in relations if name in VIEWS]
-    stored = [name for name in relations if name not in views]
-    run_together(warehouse.spark, *[partial(warehouse.publish, n, models[n]) for n in stored])
-    for view in views:
-        warehouse.register(view)
-
-
-def rebuild_metrics(warehouse: Warehouse) -> None:
-    """After a load or a merge: publish the fact as it now stands, and replace its metrics."""
-    warehouse.register("daily_price_fact")
-    metrics = price_metrics(warehouse["daily_price_fact"], warehouse["printing_dimension"])
-    with listing_in_few_tasks(warehouse.spark):
-        warehouse.publish("price_metrics", metrics)
-
-
-def build_warehouse(tables: Tables, warehouse: Warehouse) -> list[Row]:
-    """Rebuild everything, then run all checks and return their results. No failure stops it."""
-    publish_relations(RELATIONS, tables, warehouse)
-    return run_checks(landed_and_stored(tables, warehouse), ALL_CHECKS)
 
+    def __init__(self, build: FullBuild, checks: Sequence[Check] = ALL_CHECKS):
+        self.results: list[Row] = []
+        self._build = build
+        self._checks = checks
+        self._verdicts: dict[str, Verdict] = {}
+        self._published: set[str] = set()
+
+    def run(self) -> list[Verdict]:
+        """The verdict on every source and model. ``results`` then holds those of the checks."""
+        # The views read the staged prices and the catalog, so whether they are skipped has to be
+        # known before either is replaced. Up to there, relations are judged before they are stored.
+        self._judge(SOURCES)
+        self._judge(staging := self._due(STAGING))
+        self._judge(printings := self._due(["card_printings"]))
+        snapshots_and_dimension = self._due(["price_snapshots", "printing_dimension"])
+        if "stage_prices" in staging:
+            for view in VIEWS.keys() - {*printings, *snapshots_and_dimension}:
+                self._build.warehouse.freeze_view(view)
+        self._publish([*staging, *printings, *snapshots_and_dimension])
+        self._judge(snapshots_and_dimension)
+
+        for mart in ("daily_price_fact", "price_metrics"):
+            self._publish(due := self._due([mart]))
+            self._judge(due)
+        if failed := failed_relations(self._verdicts.values()):
+            log.error("the build failed at %s", ", ".join(failed))
+        return [self._verdicts[name] for name in (*SOURCES, *RELATIONS)]
+
+    def _due(self, step: Sequence[str]) -> list[str]:
+        """The relations of a step that may be built. The others are noted as skipped."""
+        for name in step:
+            inputs = {self._verdicts[read].status for read in RELATIONS[name].reads}
+            if inputs & {"failed", "skipped"}:
+                self._verdicts[name] = Verdict(name, "skipped")
+        return [name for name in step if name not in self._verdicts]
+
+    def _publish(self, names: Sequence[str]) -> None:
+        self._build.publish(names)
+        self._published.update(names)
+
+    def _judge(self, names: Sequence[str]) -> None:
+        build = self._build
+        relations = Tables(lambda n: (build.warehouse if n in self._published else build.models)[n])
+        checks = [check for check in self._checks if check.relation in names]
+        counts = [relations[name].count for name in names]
+        with listing_in_few_tasks(build.warehouse.spark):
+            run_checks = partial(build.checker(relations).run, checks)
+            results, *row_counts = run_together(build.warehouse.spark, run_checks, *counts)
+        self.results += results
+        for name, row_count in zip(names, row_counts):
+            failed = [r.severity for r in results if r.relation == name and r.failures]
+            status = "failed" if "error" in failed else "warned" if failed else "passed"
+            self._verdicts[name] = Verdict(name, status, row_count, len(failed))
 
-def landed_and_stored(tables: Tables, warehouse: Warehouse) -> Tables:
-    """Everything that checks look at, by name."""
-    return Tables(lambda name: warehouse[name] if name in RELATIONS else tables[name])
+
+def publish_relations(relations: Collection[str], tables: Tables, warehouse: Warehouse) -> None:
+    """Rebuild some relations in full, without checking them."""
+    FullBuild(tables, warehouse).publish(relations)
 
 
-def run_checks(relations: Relations, checks: Sequence[Check]) -> list[Row]:
-    """Run checks, log those that fail, and return one result per check."""
-    report = quality_report(relations, checks)
-    with listing_in_few_tasks(report.sparkSession):
-        results = report.collect()
-    failed = [result for result in results if result.failures]
-    for result in failed:
-        log.warning(
-            "%(status)s: %(check_kind)s on %(relation)s.%(target)s has %(failures)d failures",
-            result.asDict(),
-        )
-    log.info("%d of %d checks passed", len(results) - len(failed), len(results))
-    return results
+def build_warehouse(tables: Tables, warehouse: Warehouse) -> BuildReport:
+    """Rebuild everything, then run all checks. No failure stops it."""
+    publish_relations(RELATIONS, tables, warehouse)
+    checker = Checker(warehouse.spark, landed_and_stored(tables, warehouse))
+    checks = checker.run(ALL_CHECKS)
+    return BuildReport(checks, reduce(DataFrame.union, map(checker.control_totals, RELATIONS)))
 
 
 def build_gated(
     tables: Tables, warehouse: Warehouse, checks: Sequence[Check] = ALL_CHECKS
 ) -> list[Verdict]:
-    """Build and check step by step, skipping whatever lies downstream of a failed error check.
+    """Rebuild as much as the :class:`Gate` lets through."""
+    return Gate(FullBuild(tables, warehouse), checks).run()
 
-    A skipped model keeps its earlier version. Warnings never block.
-    """
-    verdicts: dict[str, Verdict] = {}
-    skipped: set[str] = set()
-
-    def open_relation(name: str) -> DataFrame:
-        # A check may look up a model that was skipped, which is then computed for it.
-        is_stored = name in RELATIONS and name not in skipped
-        return warehouse[name] if is_stored else Models(tables)[name]
-
-    def is_blocked(relation: str) -> bool:
-        inputs = [verdicts[name].status for name in RELATIONS[relation].reads]
-        return "failed" in inputs or "skipped" in inputs
-
-    def judge(names: Sequence[str]) -> None:
-        judged = [partial(_judge, name, Tables(open_relation), checks) for name in names]
-        verdicts.update(zip(names, run_together(warehouse.spark, *judged)))
-
-    judge(SOURCES)
-    for step in BUILD_STEPS:
-        skipped.update(filter(is_blocked, step))
-        verdicts.update({name: Verdict(name, "skipped") for name in step if name in skipped})
-        due = [name for name in step if name not in skipped]
-        publish_relations(due, tables, warehouse)
-        judge(due)
-    if failed := failed_relations(verdicts.values()):
-        log.error("the build failed at %s", ", ".join(failed))
-    return list(verdicts.values())
+
+def landed_and_stored(tables: Tables, warehouse: Warehouse) -> Tables:
+    """Everything that checks look at, by name."""
+    return Tables(lambda name: warehouse[name] if name in RELATIONS else tables[name])
 
 
 def failed_relations(verdicts: Iterable[Verdict]) -> list[str]:
     """The relations that make a gated build count as failed. Warnings alone never do."""
     return [verdict.relation for verdict in verdicts if verdict.status == "failed"]
-
-
-def _judge(relation: str, relations: Relations, checks: Sequence[Check]) -> Verdict:
-    own = [check for check in checks if check.relation == relation]
-    results = run_checks(relations, own) if own else []
-    failed = [result.severity for result in results if result.failures]
-    status = "failed" if "error" in failed else "warned" if failed else "passed"
-    return Verdict(relation, status, relations[relation].count(), len(failed))

@@ -17,6 +17,9 @@ from mintcurve.sources.storage import DatedTable, PrintingDayTable
 
 log = logging.getLogger(__name__)
 
+# All that a load needs to know about a product.
+CATALOG_COLUMNS = ("product_id", "is_sealed_product", "set_release_date", "is_set_cohort_eligible")
+
 
 def fact_table(spark: SparkSession, path: str, *audit_columns: str) -> DatedTable:
     """A stored fact, which records either audit column if it declares it.
@@ -53,7 +56,11 @@ def load_fact(
 
 
 def apply_corrections(corrections: DataFrame, catalog: DataFrame, fact: DatedTable) -> None:
-    """Merge re-sent prices into the fact. The latest version of each replaces its row wholly."""
+    """Merge re-sent prices into the fact. The latest version of each replaces its row wholly.
+
+    The high-water mark stays where it is, so the days up to a correction beyond it still load.
+    """
+    fact.hold_mark(fact.high_water_mark())
     batch = _loaded_rows(winning_corrections(corrections), catalog)
     fact.upsert(batch.select(*fact.columns).drop("origin"), KEY_DAY)
 

@@ -9,18 +9,20 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import astuple
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintcurve import defaults
 from mintcurve.functions.dates import wall_clock
-from mintcurve.jobs import build, ingest, loads, runs
+from mintcurve.functions.keys import KEY_DAY
+from mintcurve.jobs import answers, build, ingest, loads, runs, upkeep
+from mintcurve.jobs.quarantine import Quarantine, screen_landing
 from mintcurve.jobs.warehouse import Warehouse
 from mintcurve.plans.models import Models
 from mintcurve.plans.relations import RELATIONS
-from mintcurve.runtime import run_together, scratch_folder, small_frame
+from mintcurve.runtime import checkpointed, run_together, scratch_folder, small_frame
 from mintcurve.sources.feed import Feed
 from mintcurve.sources.landing import FEED_PRICE_COLUMNS, Landing
 from mintcurve.sources.lookups import LOOKUP_KEYS
@@ -35,7 +37,6 @@ class DryRun:
         self.spark = spark
         self.folder = scratch_folder(spark, "dry-run")
         self.tables = read_tables(spark, data_dir)
-        self.models = Models(self.tables)
         self.landing = Landing(spark, f"{self.folder}/landing", fallback=self.tables)
         self.warehouse = Warehouse(spark, f"{self.folder}/warehouse", f"run_{uuid.uuid4().hex}")
 
@@ -43,6 +44,11 @@ class DryRun:
     def feed(self) -> Feed:
         return Feed(self.tables["feed_documents"])
 
+    @cached_property
+    def catalog(self) -> DataFrame:
+        """The catalog, stored once for all the loads that look it up."""
+        return checkpointed(Models(self.tables).catalog.select(*loads.CATALOG_COLUMNS))
+
     def import_prices(self) -> None:
         """Start the landing off with the data folder's prices."""
         self.landing.prices.replace(self.tables["card_prices"])
@@ -50,7 +56,7 @@ class DryRun:
     def import_fact(self, fact: DatedTable | None = None) -> None:
         """Start a fact table, by default the warehouse's, off with the data folder's prices."""
         fact = fact or self.warehouse.fact
-        loads.load_fact(self.tables["card_prices"], self.models.catalog, fact, full_refresh=True)
+        loads.load_fact(self.tables["card_prices"], self.catalog, fact, full_refresh=True)
 
     def replay_loads(self, times: Sequence[datetime]) -> DatedTable:
         """The fact that incremental loads at ``times``, and one more now, would have left."""
@@ -58,7 +64,7 @@ class DryRun:
         prices = self.tables["card_prices"]
         seen = [prices.where(F.col("landed_at") < wall_clock(time)) for time in times]
         for run, landed in enumerate([*seen, prices], start=1):
-            loads.load_fact(landed, self.models.catalog, fact, run)
+            loads.load_fact(landed, self.catalog, fact, run)
         return fact
 
 
@@ -117,8 +123,7 @@ def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, publish and check all eight relations; returns control totals of each."""
     run = DryRun(spark, data_dir)
-    build.build_warehouse(run.tables, run.warehouse)
-    return reduce(DataFrame.union, [run.warehouse.control_totals(name) for name in RELATIONS])
+    return build.build_warehouse(run.tables, run.warehouse).totals
 
 
 def gated_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +149,7 @@ def repair_incremental_fact(
 ) -> DataFrame:
     """Reload the days on which incremental loads lost late rows; returns a line for every day."""
     run = DryRun(spark, data_dir)
-    return loads.repair_fact(run.tables["card_prices"], run.models.catalog, run.replay_loads(times))
+    return loads.repair_fact(run.tables["card_prices"], run.catalog, run.replay_loads(times))
 
 
 def upsert_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +157,7 @@ def upsert_price_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     run = DryRun(spark, data_dir)
     fact = loads.fact_table(spark, f"{run.folder}/fact", "origin string")
     run.import_fact(fact)
-    loads.apply_corrections(run.tables["price_corrections"], run.models.catalog, fact)
+    loads.apply_corrections(run.tables["price_corrections"], run.catalog, fact)
     return fact.read()
 
 
@@ -181,4 +186,38 @@ def full_refresh_after_lookup_edit(spark: SparkSession, data_dir: str) -> DataFr
     """Restate the history under the edited lookups; returns the fact, changed rows flagged."""
     run = DryRun(spark, data_dir)
     run.import_fact()
-    return runs.restate_history(run.tables["lookup_files"], run.landing, run.warehouse)
+    return runs.restate_and_compare(run.tables["lookup_files"], run.landing, run.warehouse)
+
+
+def reconcile_late_prices(
+    spark: SparkSession, data_dir: str, built_at: datetime = defaults.EARLIER_LOAD_TIMES[-1]
+) -> DataFrame:
+    """Bring an old build up to date with corrections, new days and late rows; returns the fact."""
+    run = DryRun(spark, data_dir)
+    warehouse, prices = run.warehouse, run.tables["card_prices"]
+    early = prices.where(F.col("landed_at") < wall_clock(built_at))
+    build.build_warehouse(run.tables.replacing(card_prices=early), warehouse)
+    upkeep.merge_corrections(run.tables["price_corrections"], warehouse)
+    upkeep.load_new_days(prices, warehouse)
+    upkeep.take_in_late_rows(prices, warehouse)
+
+    fact = warehouse.observations.select(*RELATIONS["daily_price_fact"].columns, "rarity_tier")
+    measures = "observation_number", "pct_change_1d", "running_peak_price"
+    metrics = warehouse["price_metrics"].select(*KEY_DAY, *measures)
+    return fact.join(metrics.hint("merge"), list(KEY_DAY), "left")
+
+
+def quarantine_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the landed rows that fail the source checks; returns them with their reasons."""
+    run = DryRun(spark, data_dir)
+    quarantine = Quarantine(spark, f"{run.folder}/quarantine")
+    screen_landing(run.tables, run.landing, quarantine)
+    described = "group_id", "product_id", "sub_type_name", "price_date", "market_price"
+    return quarantine.read().select("source_table", "reason", *described)
+
+
+def stored_marts_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts and answer the standing questions from them alone, as one long table."""
+    run = DryRun(spark, data_dir)
+    build.publish_relations(build.MARTS, run.tables, run.warehouse)
+    return answers.report(run.warehouse)

@@ -1,23 +1,28 @@
 """The stored warehouse, and its names in Spark SQL."""
 
+from threading import RLock
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mintcurve.functions.keys import KEY
-from mintcurve.functions.money import MONEY, cents, total_price
+from mintcurve.functions.money import cents
 from mintcurve.plans.models import analysed
 from mintcurve.plans.relations import RELATIONS, Relation
+from mintcurve.plans.staging import with_corrections
+from mintcurve.sources.day_notes import DayNotes
 from mintcurve.sources.files import Location
-from mintcurve.sources.storage import PrintingDayTable, StagedPriceTable, Table
+from mintcurve.sources.schemas import SCHEMAS
+from mintcurve.sources.storage import DatedTable, PrintingDayTable, StagedPriceTable, Table
 
-# One row per product with its set and corrected release date, which both views look up.
+# One row per product with its set, corrected release date and tier. The views and loads look it up.
 PRODUCT_CATALOG = Relation(
     "intermediate",
     ("stage_sets", "stage_products"),
     """product_id bigint, product_name string, product_name_clean string, card_number string,
     rarity string, card_type string, evolution_stage string, hp int, is_sealed_product boolean,
     product_url string, image_url string, set_id bigint, set_name string, set_abbreviation string,
-    set_release_date date, is_set_cohort_eligible boolean, is_supplemental boolean""",
+    set_release_date date, is_set_cohort_eligible boolean, is_supplemental boolean,
+    rarity_tier string, is_analysis_eligible boolean""",
 )
 
 _RELATIONS = {"product_catalog": PRODUCT_CATALOG, **RELATIONS}
@@ -44,12 +49,18 @@ VIEWS = {
         JOIN {product_catalog} USING (product_id)""",
 }
 
+# A published view is live, or frozen: it then reads a copy of the rows that it last had.
+_LIVE, _FROZEN = "live", "frozen"
+
 
 class Warehouse:
     """The relations stored under ``root``, known to SQL as ``<name>_<layer>.<relation>``.
 
     The tables are external: the files are the warehouse, and :meth:`register` makes them known to
     any session. Like the lazy models, a warehouse offers the wide frames that analyses work on.
+
+    Jobs keep three things in ``<root>/state``: the ``corrections`` in force, the ``seen_printings``
+    from which the dimension is extended, and the versions of the landing's ``staged_days``.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "cards"):
@@ -58,13 +69,29 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.name = name
+        self.corrections = DatedTable(
+            spark,
+            f"{root}/state/corrections",
+            f"{SCHEMAS['price_corrections']}, month_start date",
+            "month_start",
+        )
+        self.seen_printings = Table(
+            spark, f"{root}/state/printings", "product_id bigint, printing_type string"
+        )
+        self.staged_days = DayNotes(spark, f"{root}/state/staged_days")
         self._registered: set[str] = set()
+        self._first_use = RLock()
 
     def __getitem__(self, relation: str) -> DataFrame:
-        if relation not in self._registered:
-            self.register(relation)
+        self._register_once(relation)
         return self.spark.table(self.sql_name(relation)).selectExpr(*_RELATIONS[relation].columns)
 
+    def __contains__(self, relation: str) -> bool:
+        """Whether the relation has ever been published."""
+        if relation in VIEWS:
+            return bool(self._view_state(relation).read_note())
+        return self.table(relation).exists()
+
     def sql_name(self, relation: str) -> str:
         return f"{self.name}_{_RELATIONS[relation].layer}.{relation}"
 
@@ -79,11 +106,31 @@ class Warehouse:
         """The files of the daily price fact, for jobs that load or merge into it."""
         return self.table("daily_price_fact")
 
+    def corrected(self, landed: DataFrame) -> DataFrame:
+        """Landed prices under all corrections that have been merged into this warehouse."""
+        if not self.corrections.exists():
+            return landed
+        self.corrections.require_whole()
+        return with_corrections(landed, self.corrections.read())
+
     def publish(self, relation: str, rows: DataFrame) -> None:
         """Replace a stored relation."""
         self.table(relation).replace(rows)
         self.register(relation)
 
+    def publish_view(self, view: str) -> None:
+        """Let a view show the staged prices and the catalog as they are from now on."""
+        self._view_state(view).write_note(_LIVE)
+        self.register(view)
+
+    def freeze_view(self, view: str) -> None:
+        """Let a view keep the rows that it has now, until it is published again."""
+        if self._view_state(view).read_note() == _LIVE:
+            self.table(view).replace(self[view])
+            self._view_state(view).write_note(_FROZEN)
+        if view in self:
+            self.register(view)
+
     def register(self, relation: str) -> None:
         """Make a relation, as it is stored now, queryable by name."""
         name = self.sql_name(relation)
@@ -92,33 +139,32 @@ class Warehouse:
         if relation in VIEWS:
             self._register_view(relation)
         else:
-            self._register_table(relation)
+            self._register_table(relation, name)
         self._registered.add(relation)
 
     def register_all(self) -> None:
         """Make a warehouse that was built earlier queryable by name in this session."""
-        for relation in _RELATIONS:
+        for relation in filter(self.__contains__, _RELATIONS):
             self.register(relation)
 
-    def control_totals(self, relation: str) -> DataFrame:
-        """One row to reconcile a relation by. A figure is null if its column is not there."""
-        rows = self[relation]
-        measured = {KEY: "string", "price_date": "date", "market_price": MONEY}
-        absent = [f"CAST(NULL AS {t}) AS {c}" for c, t in measured.items() if c not in rows.columns]
-        return rows.selectExpr("*", *absent).select(
-            F.lit(relation).alias("relation"),
-            F.lit(_RELATIONS[relation].layer).alias("layer"),
-            F.expr("count(*) AS row_count"),
-            F.expr(f"if({KEY in rows.columns}, count(DISTINCT {KEY}), NULL) AS printing_count"),
-            F.expr("max(price_date) AS last_date"),
-            total_price("market_price").alias("market_price_total"),
-        )
+    @property
+    def printing_dimension(self) -> DataFrame:
+        """The stored dimension."""
+        return self["printing_dimension"]
+
+    @property
+    def single_cards(self) -> DataFrame:
+        """Each product of the dimension once."""
+        return self.printing_dimension.drop(KEY, "printing_type").dropDuplicates(["product_id"])
 
     @property
     def observations(self) -> DataFrame:
         """The stored fact with every dimension column."""
         return self._wide("daily_price_fact").withColumn("mid_cents", cents("mid_price"))
 
+    # The stored fact has no repeats, and windows over it bring each series together themselves.
+    sightings = series = observations
+
     @property
     def analysis_rows(self) -> DataFrame:
         """The ``observations`` that are eligible, released and priced."""
@@ -133,8 +179,16 @@ class Warehouse:
         dimension = self["printing_dimension"].drop("is_set_cohort_eligible")
         return self[relation].join(dimension, KEY).withColumn("market_cents", cents("market_price"))
 
-    def _register_table(self, relation: str) -> None:
-        name, table, catalog = self.sql_name(relation), self.table(relation), self.spark.catalog
+    def _view_state(self, view: str) -> Location:
+        return Location(self.spark, f"{self.root}/state/{view}.view")
+
+    def _register_once(self, relation: str) -> None:
+        with self._first_use:
+            if relation not in self._registered:
+                self.register(relation)
+
+    def _register_table(self, relation: str, name: str) -> None:
+        table, catalog = self.table(relation), self.spark.catalog
         table.require_whole()
         if catalog.tableExists(name):
             # Dropping an external table forgets its name and leaves its files alone.
@@ -150,10 +204,15 @@ class Warehouse:
             catalog.recoverPartitions(name)
 
     def _register_view(self, relation: str) -> None:
-        tables = ("stage_prices", "product_catalog")
-        for table in set(tables) - self._registered:
-            self.register(table)
-        query = VIEWS[relation].format(**{table: self.sql_name(table) for table in tables})
+        if self._view_state(relation).read_note() == _FROZEN:
+            copy = f"{self.sql_name(relation)}_frozen"
+            self._register_table(relation, copy)
+            query = f"SELECT * FROM {copy}"
+        else:
+            tables = ("stage_prices", "product_catalog")
+            for table in tables:
+                self._register_once(table)
+            query = VIEWS[relation].format(**{table: self.sql_name(table) for table in tables})
         columns = ", ".join(_RELATIONS[relation].columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.sql_name(relation)} AS SELECT {columns} FROM ({query})"

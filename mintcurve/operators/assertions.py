@@ -34,14 +34,22 @@ def check_accepted_values(rows: DataFrame, column: str, accepted: Sequence[str])
     return strangers.groupBy(column).agg(F.expr("count(*) AS row_count"))
 
 
-def check_relationship(child: DataFrame, parent: DataFrame, columns: Sequence[str]) -> DataFrame:
+def check_relationship(
+    child: DataFrame,
+    parent: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    weight: str = "1",
+) -> DataFrame:
     """Each non-null key that no parent has, with the ``row_count`` of children that hold it.
 
-    Children are counted before the join, so a key that most of them share costs one row.
+    Children are counted before the join, so a key that most of them share costs one row. Each
+    counts as ``weight`` rows, and ``by`` names further columns to count them apart by.
     """
-    referred = child.groupBy(*columns).agg(F.expr(f"count({', '.join(columns)}) AS row_count"))
-    known = parent.select(*columns).distinct()
-    return referred.where("row_count > 0").join(known, list(columns), "left_anti")
+    has_key = " AND ".join(f"{column} IS NOT NULL" for column in columns)
+    row_count = F.expr(f"sum(if({has_key}, {weight}, 0)) AS row_count")
+    referred = child.groupBy(*columns, *by).agg(row_count).where("row_count > 0")
+    return referred.join(parent.select(*columns).distinct(), list(columns), "left_anti")
 
 
 def is_outside(column: str, low: float | str, high: float | str, where: str = "true") -> Column:

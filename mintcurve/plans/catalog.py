@@ -53,9 +53,8 @@ def map_tiers(rows: DataFrame, tiers: DataFrame) -> DataFrame:
 
     A rarity that the lookup lacks is unmapped and stays out of analysis until someone reviews it.
     """
-    return rows.join(tiers.drop("card_count"), "rarity", "left").fillna(
-        {"rarity_tier": UNMAPPED_TIER, "is_analysis_eligible": False}
-    )
+    unmapped = {"rarity_tier": UNMAPPED_TIER, "is_analysis_eligible": False}
+    return rows.drop(*unmapped).join(tiers.drop("card_count"), "rarity", "left").fillna(unmapped)
 
 
 def attach_products(rows: DataFrame, catalog: DataFrame) -> DataFrame:

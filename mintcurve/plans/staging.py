@@ -24,7 +24,10 @@ ATTRIBUTE_COLUMNS = {
 # Of several corrections to one price, the one that is greatest in these columns stands.
 CORRECTION_VERSION = ("landed_at", "correction_id")
 
-_NAMES_A_PRINTING = "product_id IS NOT NULL AND sub_type_name IS NOT NULL"
+# What identifies a landed price row.
+LANDED_GRAIN = ("product_id", "sub_type_name", "price_date")
+
+NAMES_A_PRINTING = "product_id IS NOT NULL AND sub_type_name IS NOT NULL"
 
 
 def stage_sets(sets: DataFrame) -> DataFrame:
@@ -78,7 +81,7 @@ def stage_prices(prices: DataFrame, *also: str) -> DataFrame:
     A missing price stays missing. The market price comes from sales and the others from open
     listings, so none can stand in for another. ``also`` names further columns to keep.
     """
-    return prices.where(_NAMES_A_PRINTING).select(
+    return prices.where(NAMES_A_PRINTING).select(
         surrogate_key("product_id", "sub_type_name").alias(KEY),
         "price_date",
         "product_id",
@@ -92,7 +95,7 @@ def stage_prices(prices: DataFrame, *also: str) -> DataFrame:
 def stage_cents(prices: DataFrame) -> DataFrame:
     """The rows of :func:`stage_prices` in the form that analyses compute on: unkeyed, in cents."""
     return (
-        prices.where(_NAMES_A_PRINTING)
+        prices.where(NAMES_A_PRINTING)
         .withColumns({"market_cents": to_cents("market_price"), "mid_cents": to_cents("mid_price")})
         .selectExpr(
             "product_id",
@@ -107,5 +110,10 @@ def stage_cents(prices: DataFrame) -> DataFrame:
 
 def winning_corrections(corrections: DataFrame) -> DataFrame:
     """The latest version of each re-sent price, which is staged like any landed price."""
-    grain = ["product_id", "sub_type_name", "price_date"]
-    return latest_versions(corrections, grain, CORRECTION_VERSION)
+    return latest_versions(corrections, LANDED_GRAIN, CORRECTION_VERSION)
+
+
+def with_corrections(prices: DataFrame, winners: DataFrame) -> DataFrame:
+    """Landed prices in which each of the winning corrections replaces its rows, or is added."""
+    uncorrected = join_lookup(prices, winners, LANDED_GRAIN, "left_anti")
+    return uncorrected.unionByName(winners.select(*prices.columns))

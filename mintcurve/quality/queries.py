@@ -8,7 +8,7 @@ from mintcurve import defaults
 from mintcurve.functions.keys import PRINTING_DAY
 from mintcurve.operators import assertions
 from mintcurve.plans.catalog import map_tiers
-from mintcurve.plans.models import read_models
+from mintcurve.plans.models import Marts, open_marts, read_models
 from mintcurve.plans.staging import stage_cents, winning_corrections
 from mintcurve.quality import catalog_audits, findings, price_audits
 from mintcurve.quality.report import quality_report
@@ -53,14 +53,14 @@ def check_orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def check_move_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_move_bounds(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Implausible daily and weekly moves of cards worth at least a dollar."""
-    return findings.implausible_moves(read_models(spark, data_dir).movements)
+    return findings.implausible_moves(open_marts(spark, source).movements)
 
 
-def check_date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_date_gaps(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Stretches of days that the whole fact lacks. Each one costs every series a daily change."""
-    return assertions.check_date_gaps(read_models(spark, data_dir).sightings)
+    return assertions.check_date_gaps(open_marts(spark, source).sightings)
 
 
 def check_freshness(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import or_
 from typing import Protocol
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.operators import assertions
+from mintcurve.operators.coverage import Coverage
 from mintcurve.quality.rules import MoveBounds
 
 
@@ -25,7 +26,10 @@ class Check:
     """An assertion about one relation. A failed ``error`` check stops a gated build.
 
     A check that can judge each row alone gives ``row_fails``. Any other gives ``violations``,
-    whose rows the aggregate ``failures`` turns into a number.
+    whose rows the aggregate ``failures`` turns into a number. Checks of dated relations may offer
+    two cheaper ways to the same number: ``from_coverage`` finds the violations in the relation's
+    :class:`Coverage`, and ``by_day`` finds them with their ``price_date``, so that days can be
+    checked apart.
     """
 
     relation: str
@@ -35,6 +39,8 @@ class Check:
     row_fails: Callable[[], Column] | None = None
     violations: Callable[[Relations], DataFrame] | None = None
     failures: str = "count(*)"
+    from_coverage: Callable[[Coverage, Relations], DataFrame] | None = None
+    by_day: Callable[[Relations], DataFrame] | None = None
 
 
 def not_null(relation: str, column: str, severity: str = "error") -> Check:
@@ -53,8 +59,12 @@ def unique(relation: str, column: str) -> Check:
 
 
 def grain(relation: str, columns: Sequence[str]) -> Check:
-    """Counts the combinations that occur more than once. It is named for the last column."""
-    return _assertion(relation, "grain", columns[-1], assertions.check_unique_combination, columns)
+    """Counts the printings and days that occur more than once. It is named for the last column."""
+    return replace(
+        _assertion(relation, "grain", columns[-1], assertions.check_unique_combination, columns),
+        from_coverage=lambda coverage, _: coverage.repeats(),
+        by_day=lambda relations: Coverage(relations[relation]).repeats(),
+    )
 
 
 def accepted_values(relation: str, column: str, accepted: Sequence[str]) -> Check:
@@ -65,7 +75,10 @@ def accepted_values(relation: str, column: str, accepted: Sequence[str]) -> Chec
 
 def no_date_gaps(relation: str, column: str) -> Check:
     """Counts the stretches of days without any row."""
-    return _assertion(relation, "date_gaps", column, assertions.check_date_gaps, column)
+    return replace(
+        _assertion(relation, "date_gaps", column, assertions.check_date_gaps, column),
+        from_coverage=lambda coverage, _: assertions.check_date_gaps(coverage.dates(), column),
+    )
 
 
 def relationship(relation: str, target: str, parent: str, on: Mapping[str, str]) -> Check:
@@ -74,12 +87,19 @@ def relationship(relation: str, target: str, parent: str, on: Mapping[str, str])
     ``on`` maps each key column of the parent to its name in ``relation``.
     """
 
-    def orphans(relations: Relations) -> DataFrame:
+    def orphans(children: DataFrame, relations: Relations, **options) -> DataFrame:
         parents = relations[parent].selectExpr(*[f"{old} AS {new}" for old, new in on.items()])
-        return assertions.check_relationship(relations[relation], parents, list(on.values()))
-
-    failures = "coalesce(sum(row_count), 0)"
-    return Check(relation, "relationship", target, violations=orphans, failures=failures)
+        return assertions.check_relationship(children, parents, list(on.values()), **options)
+
+    return Check(
+        relation,
+        "relationship",
+        target,
+        violations=lambda relations: orphans(relations[relation], relations),
+        failures="coalesce(sum(row_count), 0)",
+        from_coverage=lambda coverage, relations: orphans(coverage.spans, relations, weight="rows"),
+        by_day=lambda relations: orphans(relations[relation], relations, by=["price_date"]),
+    )
 
 
 def _assertion(relation: str, kind: str, target: str, find: Callable, *args) -> Check:

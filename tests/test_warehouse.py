@@ -41,7 +41,7 @@ def variant_of(data_dir: str, folder: Path, **replaced: list[dict]) -> str:
 def test_a_built_warehouse_equals_the_models_in_any_session(spark, awkward_dir, warehouse):
     build.publish_relations(RELATIONS, as_tables(spark, clean_market()), warehouse)
     models = read_models(spark, awkward_dir)
-    results = build.build_warehouse(models.tables, warehouse)
+    results = build.build_warehouse(models.tables, warehouse).checks
 
     reports = [defined_result(awkward_dir, f"{kind}_check_report") for kind in ("source", "model")]
     expected = [tuple(row.values()) for report in reports for row in report.to_pylist()]
@@ -80,6 +80,12 @@ def test_warnings_never_block_but_errors_hold_back_all_that_follows(spark, wareh
     assert (len(verdicts), build.failed_relations(verdicts)) == (12, [])
     marts = data_files(f"{warehouse.root}/marts")
 
+    def downstream_rows() -> list[list[tuple]]:
+        names = map(warehouse.sql_name, ["price_snapshots", *build.MARTS])
+        return [rows_of(spark.sql(f"SELECT * FROM {name}")) for name in names]
+
+    earlier = downstream_rows()
+
     stranger = [price(101, day(0), 1.0, sub_type_name="Glitter")]
     verdicts = build.build_gated(as_tables(spark, clean_market(card_prices=stranger)), warehouse)
     assert build.failed_relations(verdicts) == ["card_printings"]
@@ -90,6 +96,8 @@ def test_warnings_never_block_but_errors_hold_back_all_that_follows(spark, wareh
         "price_metrics",
     ]
     assert data_files(f"{warehouse.root}/marts") == marts
+    assert downstream_rows() == earlier
+    assert rows_of(warehouse["card_printings"], "printing_type") == [("Glitter",)]
     assert (warehouse["stage_prices"].count(), warehouse["price_metrics"].count()) == (1, 7)
 
 
