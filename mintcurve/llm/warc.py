@@ -16,10 +16,10 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from mintcurve.llm.documents import stored
 from mintcurve.sources.files import Location
@@ -30,8 +30,16 @@ _MAX_HEADER_BYTES = 1 << 16
 _BUFFER_BYTES = 4 << 20
 _RECORDS_PER_BATCH = 10_000
 
-_RECORDS = "archive string, offset long, length long, digest binary, readable boolean, url string"
-_RECORD_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.bool_(), pa.string())
+_RECORDS = pa.schema(
+    {
+        "archive": pa.string(),
+        "offset": pa.int64(),
+        "length": pa.int64(),
+        "digest": pa.binary(),
+        "readable": pa.bool_(),
+        "url": pa.string(),
+    }
+)
 
 
 def write_archives(
@@ -39,10 +47,14 @@ def write_archives(
 ) -> DataFrame:
     """Write a resource record per row of ``url`` and ``html``, each gzipped by itself.
 
-    Each task starts a new file in ``folder`` once one has ``max_bytes``. A null ``html`` is an empty
-    block, and a null ``url`` is ``about:blank``. Returns the ``archive`` and its ``records``.
+    ``folder`` must be new or empty. Each task starts another file once one has ``max_bytes``, and a
+    file gets its name only when it is whole. A null ``html`` is an empty block, a null ``url`` is
+    ``about:blank``, and repeated rows are all written. Returns ``archive`` and ``records``.
     """
-    target = Location(pages.sparkSession, folder).absolute()
+    target = Location(pages.sparkSession, folder)
+    if target.children():
+        raise FileExistsError(f"{folder} is not empty")
+    files, path = target.for_tasks()
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +62,6 @@ def write_archives(
         rows = chain.from_iterable(zip(batch["url"], batch["html"]) for batch in batches)
         for serial, first in zip(count(), rows):
             name = f"pages-{task.partitionId():05d}-{serial:05d}.warc.gz"
-            files, path = open_folder(target)
             files.create_dir(path)
             draft = f"{path}/.{name}.{task.taskAttemptId()}"
             with files.open_output_stream(draft, None, _BUFFER_BYTES) as file:
@@ -78,29 +89,21 @@ def hash_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     location = Location(spark, folder)
     if not location.exists():
-        return spark.createDataFrame([], _RECORDS)
-    root = location.absolute()
+        return spark.createDataFrame(_RECORDS.empty_table())
+    files, path = location.for_tasks()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = open_folder(root)
-        names = [column.split()[0] for column in _RECORDS.split(", ")]
         for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
             with files.open_input_file(f"{path}/{archive}") as file:
                 found = _records(io.BufferedReader(file, _BUFFER_BYTES), archive.endswith(".gz"))
                 for rows in batched(((archive, *row) for row in found), _RECORDS_PER_BATCH):
-                    yield pa.record_batch(list(map(pa.array, zip(*rows), _RECORD_TYPES)), names)
+                    yield pa.record_batch(list(map(list, zip(*rows))), _RECORDS)
 
     listing = spark.read.load(
         folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}"
     )
-    leading = rf"^[^:/]+:(//[^/]*)?(/[^/]+){{{location.depth()}}}/"
-    archives = listing.select(F.regexp_replace("path", leading, "").alias("archive"))
-    return archives.mapInArrow(read, _RECORDS)
-
-
-def open_folder(folder: str) -> tuple[FileSystem, str]:
-    """The PyArrow file system of an absolute Hadoop path, and the path on it."""
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe="/:@"))
+    archives = listing.select(location.relative("path").alias("archive"))
+    return archives.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def _record(name: str, date: str, url: bytes, block: bytes) -> bytes:
