@@ -67,11 +67,15 @@ def _recipes(
     chunker: Callable[[Column], Column],
     chunk_hash: Callable[[Column], Column],
 ) -> DataFrame:
-    """Each distinct row as a ``member``, with its number of ``copies`` and its ``recipe``."""
+    """Each row as a ``member``, with its ``recipe`` and the number of its ``copies``.
+
+    Copies are counted per task, so that no later task has to give back more than one has read.
+    """
     key = document_key()
     extra = [] if carried is None else [carried.alias("carried")]
+    task = F.spark_partition_id().alias("task")
     texts = docs.select(
-        F.struct(key["doc_id"].alias("doc_id"), key, *extra).alias("member"),
+        F.struct(key["doc_id"].alias("doc_id"), key, task, *extra).alias("member"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     chunks = texts.select(
