@@ -8,7 +8,6 @@ verified on the words themselves, against the whole document.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 

@@ -31,8 +31,8 @@ def audit_records(
 ) -> DataFrame:
     """Where the hashed ``records`` of the ``replicas`` differ, and which replica is at fault.
 
-    The columns are ``archive``, ``replica``, its ``root`` in hex, ``status``, ``offset``, ``length``
-    and ``url``. A replica's copy of an archive has one ``intact`` row, or one row per fault:
+    The columns are ``archive``, ``replica``, its ``root`` in hex, ``status``, ``offset``,
+    ``length`` and ``url``. A replica's copy of an archive has one ``intact`` row, or one per fault:
 
     - ``unreadable``: the bytes there are no whole record;
     - ``missing``: another replica has a record there and this one has none, as in a truncated,
@@ -74,7 +74,7 @@ def _parent(width: int) -> Column:
 def _parents(nodes: DataFrame, width: int) -> DataFrame:
     """The next level: a node for each ``width`` places, with a digest of its children in order."""
     children = F.sort_array(F.collect_set(F.struct("place", "digest")))
-    spelled = F.transform(children, lambda child: F.concat_ws(":", child.place, F.hex(child.digest)))
+    spelled = F.transform(children, lambda node: F.concat_ws(":", node.place, F.hex(node.digest)))
     digest = F.unhex(F.sha2(F.array_join(spelled, " "), 256))
     parents = nodes.groupBy("archive", "replica", _parent(width).alias("parent"))
     return parents.agg(digest.alias("digest")).withColumnRenamed("parent", "place")

@@ -195,7 +195,7 @@ def _verify(packs: DataFrame, join: Join) -> DataFrame:
 
 
 def _linked_twins(twins: DataFrame, outcomes: DataFrame, join: Join) -> DataFrame:
-    """Per ``profile`` whose documents have links: ``n_links`` and their component's ``first_key``."""
+    """Per ``profile`` with links: each document's ``n_links``, and the least ``first_key``."""
     roots = connected_components(outcomes.select("number", "least").toDF("left", "right"))
     totals = outcomes.groupBy("number").agg(F.sum("links").alias("links"))
     mutual = F.when(join.suffices(F.col("shared"), 2 * F.col("size")), F.col("copies") - 1)

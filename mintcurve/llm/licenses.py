@@ -143,7 +143,7 @@ def _catalog(spark: SparkSession, templates: Sequence[tuple[str, str]], scan: Sc
 
 
 def _candidates(docs: DataFrame, catalog: DataFrame, scan: Scan) -> DataFrame:
-    """The ``passage`` around each window that shares a band with a ``template``, and its ``key``."""
+    """By ``key``, the ``passage`` around each window that shares a band with a ``template``."""
     sizes = {size for (size,) in catalog.select(F.size("shingles")).collect()}
     if 0 in sizes:
         raise ValueError(f"a template needs at least {scan.shingle_words} words")

@@ -44,7 +44,8 @@ def test_odd_rows_in_one_pass_and_in_several(spark, benchmark, search):
     for item_id, item in ITEMS:
         words = item.split()
         texts += [item, f"<p>{', '.join(words).upper()}</p>", " ".join(words[:-2])]
-        texts += [edited(item, rng.sample(range(len(words)), 1 + len(words) // n)) for n in (15, 40)]
+        places = range(len(words))
+        texts += [edited(item, rng.sample(places, 1 + len(words) // n)) for n in (15, 40)]
         halves = " ".join(words[: len(words) // 2]), " ".join(words[len(words) // 2 :])
         texts += [f"{halves[1]} {prose(item_id, 300)} {halves[0]}"]
     texts += [f"{prose('long', 100_000)} {ITEMS[0][1]}\n{ITEMS[3][1]}"]

@@ -31,7 +31,7 @@ def phrases_by_search(text: bytes, sample: bytes) -> int:
 
 
 @settings(deadline=None, database=None, max_examples=60)
-@given(st.text("ab é", max_size=80), st.lists(st.text("abc é", max_size=40), min_size=1, max_size=5))
+@given(st.text("ab é", max_size=80), st.lists(st.text("abc é", max_size=40), min_size=1))
 def test_phrases_are_the_longest_matches(sample, texts):
     texts = [*texts, "".join(texts) * 30]
     automaton = build_automaton(sample.encode())

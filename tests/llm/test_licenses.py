@@ -34,9 +34,9 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, "rights reserved"), (4, scattered), (5, both), (5, both)]
     rows += [(5, "nothing"), (None, f"{prose('long', 50_000)} all rights reserved")]
     rows += [(6, "All rights reserved. " * 5000)]
-    assert bag(licenses_of(scan_licenses(documents(spark, rows)))) == bag(
-        [(1,), (2,), (3,), (4,), *[(5, "GPL-2.0", "MIT")] * 2, (5,), (None, RESERVED), (6, RESERVED)]
-    )
+    licensed = [*[(5, "GPL-2.0", "MIT")] * 2, (None, RESERVED), (6, RESERVED)]
+    found = licenses_of(scan_licenses(documents(spark, rows)))
+    assert bag(found) == bag([(1,), (2,), (3,), (4,), (5,), *licensed])
 
 
 def test_containment_of_a_long_template_is_exact(spark):

@@ -89,7 +89,8 @@ def test_the_query_leaves_no_long_line_twice_and_loses_no_word(spark, sample_dir
     assert sorted(row.doc_id for row in found) == sorted(originals)
     for row in found:
         assert_spans_explain(row, originals[row.doc_id])
-    before, after = ("\n".join(texts).lower() for texts in (originals.values(), [r.text for r in found]))
+    before = "\n".join(originals.values()).lower()
+    after = "\n".join(row.text for row in found).lower()
     lines_before, lines_after = (bag(map(str.split, text.split("\n"))) for text in (before, after))
     assert max(lines_after[line] for line in lines_before if len(line) >= 8) == 1
     assert set(after.split()) == set(before.split())
