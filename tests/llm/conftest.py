@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+from mintcurve.definitions import sql_definition
 from mintcurve.llm import documents
-from mintcurve.llm.statements import corpus_statement
 
 
 @pytest.fixture
@@ -17,7 +17,7 @@ def stated_result(sample_dir) -> Callable[[str], pa.Table]:
     def run(name: str) -> pa.Table:
         with duckdb.connect() as database:
             database.read_parquet(str(Path(sample_dir, "documents.parquet"))).to_view("documents")
-            return database.sql(corpus_statement(name)).to_arrow_table()
+            return database.sql(sql_definition(name)).to_arrow_table()
 
     return run
 
