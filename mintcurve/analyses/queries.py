@@ -31,7 +31,7 @@ def presale_premium(spark: SparkSession, source: str | Marts) -> DataFrame:
 
 def printing_premium(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per tier, how many times dearer a card is as Reverse Holofoil than as Normal."""
-    return comparisons.printing_premium(open_marts(spark, source).sightings)
+    return comparisons.printing_premium(open_marts(spark, source).observations)
 
 
 def product_blend_bias(spark: SparkSession, source: str | Marts) -> DataFrame:
@@ -72,13 +72,13 @@ def category_frequencies(spark: SparkSession, source: str | Marts) -> DataFrame:
 
 def monthly_completeness(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Per month, the days that the fact has against the days that the calendar has."""
-    return profiles.monthly_completeness(open_marts(spark, source).sightings)
+    return profiles.monthly_completeness(open_marts(spark, source).observations)
 
 
 def continuity_breakdown(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Metrics rows as first observations, consecutive days, backfill seams and own gaps."""
     marts = open_marts(spark, source)
-    return profiles.continuity_breakdown(marts.movements, marts.sightings)
+    return profiles.continuity_breakdown(marts.movements, marts.observations)
 
 
 def exclusion_rates(spark: SparkSession, source: str | Marts) -> DataFrame:
@@ -125,7 +125,7 @@ def calendar_moving_averages(spark: SparkSession, source: str | Marts) -> DataFr
 
 def distance_from_all_time_high(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Each printing's latest price against its all-time high."""
-    return trends.distance_from_all_time_high(analysed(open_marts(spark, source).sightings))
+    return trends.distance_from_all_time_high(open_marts(spark, source).analysis_rows)
 
 
 def drawdown_episodes(spark: SparkSession, source: str | Marts) -> DataFrame:
@@ -140,7 +140,7 @@ def stale_price_runs(spark: SparkSession, source: str | Marts) -> DataFrame:
 
 def month_end_set_value(spark: SparkSession, source: str | Marts) -> DataFrame:
     """What one copy of every traded printing of a set cost at the end of each month."""
-    return trends.month_end_set_value(analysed(open_marts(spark, source).sightings))
+    return trends.month_end_set_value(open_marts(spark, source).analysis_rows)
 
 
 def tier_price_index(spark: SparkSession, source: str | Marts) -> DataFrame:

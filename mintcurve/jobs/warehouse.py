@@ -162,8 +162,8 @@ class Warehouse:
         """The stored fact with every dimension column."""
         return self._wide("daily_price_fact").withColumn("mid_cents", cents("mid_price"))
 
-    # The stored fact has no repeats, and windows over it bring each series together themselves.
-    sightings = series = observations
+    # Windows over the stored fact bring each series together themselves.
+    series = observations
 
     @property
     def analysis_rows(self) -> DataFrame:

@@ -20,7 +20,6 @@ class Marts(Protocol):
     printing_dimension: DataFrame
     single_cards: DataFrame
     observations: DataFrame
-    sightings: DataFrame
     series: DataFrame
     analysis_rows: DataFrame
     movements: DataFrame
@@ -114,11 +113,6 @@ class Models:
         """The rows of ``daily_price_fact``, wide."""
         return wide_days(self._cents, self.single_cards)
 
-    @cached_property
-    def sightings(self) -> DataFrame:
-        """``observations`` with their repeats left in, which saves minima and maxima a shuffle."""
-        return _described(catalog.attach_products(self._cents, self.single_cards))
-
     @cached_property
     def analysis_rows(self) -> DataFrame:
         """The ``observations`` that are eligible, released and priced."""
@@ -148,11 +142,8 @@ def wide_days(cents: DataFrame, products: DataFrame, by_series: bool = False) ->
     weeks = catalog.attach_products(fold_weeks(cents, PRINTING, "price_date", prices), products)
     if by_series:
         weeks = in_series_order(weeks, PRINTING)
-    return _described(unfold_weeks(weeks.withColumn(KEY, printing_key()), "price_date", prices))
-
-
-def _described(rows: DataFrame) -> DataFrame:
-    flagged = facts.with_age_and_flags(rows, price="market_cents")
+    days = unfold_weeks(weeks.withColumn(KEY, printing_key()), "price_date", prices)
+    flagged = facts.with_age_and_flags(days, price="market_cents")
     return flagged.withColumn("market_price", money("market_cents"))
 
 

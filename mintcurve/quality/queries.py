@@ -60,7 +60,7 @@ def check_move_bounds(spark: SparkSession, source: str | Marts) -> DataFrame:
 
 def check_date_gaps(spark: SparkSession, source: str | Marts) -> DataFrame:
     """Stretches of days that the whole fact lacks. Each one costs every series a daily change."""
-    return assertions.check_date_gaps(open_marts(spark, source).sightings)
+    return assertions.check_date_gaps(open_marts(spark, source).observations)
 
 
 def check_freshness(spark: SparkSession, data_dir: str, now: datetime = defaults.NOW) -> DataFrame:

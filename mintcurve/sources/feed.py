@@ -67,7 +67,7 @@ _VALID_PATH = (
     rf"\A(live/{_NUMBER}/(groups|{_NUMBER}/(products|prices))"
     rf"|archive/{_DAY}/{_NUMBER}/{_NUMBER}/prices)/{_NUMBER}\.json\z"
 )
-_STRICT_JSON = {"allowSingleQuotes": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "fault"}
 
 # A field name that no document can know, and so none can supply.
 _WRAPPER = f"wrapper_{secrets.token_hex(16)}"
@@ -107,20 +107,22 @@ def open_envelopes(documents: DataFrame) -> DataFrame:
     an odd one cannot affect its neighbours.
     """
     # Spark's JSON parser stops at the end of the first value and skips over faults inside of typed
-    # fields. The body is therefore put into a list, ahead of a marker. It is sound only if that
-    # marker is the list's second entry, and a parse that types nothing else gets past the list.
+    # fields. The body is therefore put into a list, and is sound only if a marker comes next. Where
+    # the parser reports a fault, which may be a mere type, a parse that types nothing decides.
     opening, closing = f'{{"{_WRAPPER}":[', f',{{"{_WRAPPER}":true}}],"closed":true}}'
     wrapped = F.concat(F.lit(opening), "body", F.lit(closing))
     entry = f"struct<success: boolean, results: array<string>, {_WRAPPER}: boolean>"
-    parsed = documents.select(
-        "*",
-        F.from_json(wrapped, "closed boolean", _STRICT_JSON).alias("_syntax"),
-        F.from_json(wrapped, f"{_WRAPPER} array<{entry}>", _STRICT_JSON).alias("_body"),
+    body = F.from_json("_wrapped", f"{_WRAPPER} array<{entry}>, fault string", _STRICT_JSON)
+    untyped = F.from_json("_wrapped", "closed boolean", _STRICT_JSON)
+    parsed = (
+        documents.withColumn("_wrapped", wrapped)
+        .withColumn("_body", body)
+        .withColumn("_is_json", F.col("_body.fault").isNull() | untyped["closed"])
     )
     envelope, marker = (f"get(_body.{_WRAPPER}, {place})" for place in (0, 1))
     return parsed.selectExpr(
-        "* EXCEPT (_syntax, _body)",
-        f"""CASE WHEN (_syntax.closed AND {marker}.{_WRAPPER}) IS NOT TRUE
+        "* EXCEPT (_wrapped, _body, _is_json)",
+        f"""CASE WHEN (_is_json AND {marker}.{_WRAPPER}) IS NOT TRUE
                       OR {envelope} IS NULL THEN 'unreadable'
                  WHEN NOT {envelope}.success THEN 'failed'
                  WHEN array_size({envelope}.results) > 0 THEN 'ok'
