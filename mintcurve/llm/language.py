@@ -5,8 +5,8 @@ number of phrases times the logarithm of the sample's length estimates the cross
 language with the least wins. Longest matches come from a suffix automaton of each sample.
 """
 
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import astuple, dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,31 +30,44 @@ _EXCERPT_CHARS = 256
 _PADDING = 0xFF
 
 
-class SuffixAutomaton(NamedTuple):
-    """Recognises the substrings of a sample, and starts over where a match cannot go on.
+@dataclass
+class SuffixAutomaton:
+    """Recognises the substrings of a sample. Edge ``i`` leads from state ``sources[i]`` over byte
+    ``labels[i]`` to ``targets[i]``. State 1 is the root, and state 0 matches nothing."""
 
-    ``symbols`` maps a byte to a column, and ``moves[state + column]`` is the next state, inverted
-    bit by bit if the byte starts a new phrase. State 0 matches nothing.
-    """
-
-    symbols: np.ndarray
-    moves: np.ndarray
+    sources: np.ndarray
+    labels: np.ndarray
+    targets: np.ndarray
     sample_length: int
 
+    @cached_property
+    def tables(self) -> tuple[np.ndarray, np.ndarray]:
+        """The column of each byte, and at ``state + column`` the next state.
+
+        Where a match cannot go on, that is the state of a new phrase, inverted bit by bit. The
+        tables are ten times the size of the edges, so each task lays them out for itself.
+        """
+        alphabet = np.unique(self.labels)
+        unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
+        symbols = np.full(256, unknown, np.uint8)
+        symbols[[*alphabet, _PADDING]] = [*range(unknown), padding]
+        columns, is_first = symbols[self.labels], self.sources == 1
+        restarts = np.array([~0] * padding + [0], np.int32)
+        restarts[columns[is_first]] = ~(self.targets[is_first] * width)
+        moves = np.tile(restarts, (self.targets.max(initial=1) + 1, 1))
+        moves[self.sources, columns] = self.targets * width
+        return symbols, moves.ravel()
+
 
 def build_automaton(sample: bytes) -> SuffixAutomaton:
-    """The suffix automaton of ``sample``, with at most two states per byte."""
+    """The suffix automaton of ``sample``, with at most two states and three edges per byte."""
     edges = _suffix_edges(sample)
-    alphabet = sorted(edges[0])
-    unknown, padding, width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-    symbols = np.full(256, unknown, np.uint8)
-    symbols[[*alphabet, _PADDING]] = [*range(unknown), padding]
-    restarts = [~((edges[0][byte] + 1) * width) for byte in alphabet]
-    moves = np.tile(np.array([*restarts, ~0, 0], np.int32), (len(edges) + 1, 1))
-    states = np.repeat(np.arange(1, len(edges) + 1), [len(out) for out in edges])
-    columns = symbols[[byte for out in edges for byte in out]]
-    moves[states, columns] = [(target + 1) * width for out in edges for target in out.values()]
-    return SuffixAutomaton(symbols, moves.ravel(), len(sample))
+    return SuffixAutomaton(
+        np.repeat(np.arange(1, len(edges) + 1, dtype=np.int32), [len(out) for out in edges]),
+        np.array([byte for out in edges for byte in out], np.uint8),
+        np.array([target + 1 for out in edges for target in out.values()], np.int32),
+        len(sample),
+    )
 
 
 def count_phrases(texts: pa.Array, automata: list[SuffixAutomaton]) -> np.ndarray:
@@ -69,8 +82,9 @@ def count_phrases(texts: pa.Array, automata: list[SuffixAutomaton]) -> np.ndarra
     counts = np.zeros((len(texts), len(automata)))
     for place, automaton in enumerate(automata):
         state, phrases = np.zeros((2, len(lane_rows)), np.int32)
-        for columns in automaton.symbols.take(steps):
-            move = automaton.moves.take(state + columns)
+        symbols, moves = automaton.tables
+        for columns in symbols.take(steps):
+            move = moves.take(state + columns)
             restarted = move >> 31
             phrases -= restarted
             state = move ^ restarted
@@ -105,10 +119,12 @@ class LanguageIdentifier:
         return docs.where(self._guess()["score"] >= max(min_score, np.finfo(float).tiny))
 
     def _guess(self) -> Column:
-        languages, automata = self.languages, self.automata
+        languages, shared, automata = self.languages, self.automata, []
 
         def guess(texts: pa.Array) -> pa.Array:
-            return _identify(texts, languages, [SuffixAutomaton(*own) for own in automata.value])
+            if not automata:
+                automata.extend(SuffixAutomaton(*edges) for edges in shared.value)
+            return _identify(texts, languages, automata)
 
         return map_texts(guess, document_text(), "lang_pred string, score double")
 
@@ -135,7 +151,7 @@ def fit_languages(
     for language, excerpts in sorted(_excerpts(texts, sizes, budget).collect()):
         letters = _letters(pa.array([" ".join(excerpts)]))
         samples[language] = utf8_bytes(letters)[:budget].tobytes()
-    automata = [tuple(build_automaton(sample)) for sample in samples.values()]
+    automata = [astuple(build_automaton(sample)) for sample in samples.values()]
     return LanguageIdentifier(list(samples), labelled.sparkSession.sparkContext.broadcast(automata))
 
 
