@@ -36,7 +36,8 @@ def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` in ``keys``; of several, the one that sorts first."""
     place = F.row_number().over(Window.partitionBy("key").orderBy("row"))
     single = _boxed(docs).withColumn("place", place).where(F.col("place") == 1)
-    return single.join(keys.select("key"), "key", "left_semi").select("row.*")
+    # A semi-join would be pushed below the window, and the texts would be shuffled for both.
+    return single.join(keys.select("key").distinct(), "key").select("row.*")
 
 
 def drop_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -57,4 +58,4 @@ def stored(rows: DataFrame) -> DataFrame:
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """Each row inside one struct, where its column names cannot clash with any other."""
-    return docs.select(document_key(), F.struct("*").alias("row"))
+    return docs.select(document_key().cast(KEY_TYPE).alias("key"), F.struct("*").alias("row"))

@@ -40,11 +40,14 @@ def test_odd_rows_also_when_digests_collide(spark, whole_plan, chunk_hash):
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", whole_plan(groups))
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+def test_one_whole_row_of_each_group_stays_and_is_shuffled_once(spark, capsys):
     docs = documents(spark, ROWS)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == bag(row for row, group in zip(ROWS, GROUPS) if group[3])
+    kept.explain("formatted")
+    boxed_rows_shuffled = r"\) Exchange\nInput \[\d\]: \[key#\d+, row#"
+    assert len(re.findall(boxed_rows_shuffled, capsys.readouterr().out)) == 1
 
 
 def test_chunks_add_up_to_the_text_and_survive_an_insertion(spark):
