@@ -19,14 +19,13 @@ from mintcurve.llm.words import block_slices, byte_lengths, shingle_hashes, spli
 from mintcurve.operators.joins import join_lookup
 
 _TEXT_BYTES_PER_BUCKET = 4 << 20
-_MIN_BUCKETS = 64
 
 # A holder is a document's place in its block, which has fewer than 2**16.
 _PACKED = {"shingles": np.int64, "holders": np.uint16, "counts": np.uint16}
 
 # Both tables have a row per document, with its key and size, and other rows with its shingles.
 _ROSTER = f"number long, key {KEY_TYPE}, size long"
-_PARCELS = f"bucket long, {_ROSTER}, shingles binary, holders binary, counts binary"
+_PARCELS = f"bucket int, {_ROSTER}, shingles binary, holders binary, counts binary"
 _TALLIES = f"{_ROSTER}, shingle long, frequency long, has_riders boolean"
 
 
@@ -39,7 +38,9 @@ def shared_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     words has their sequence as its one shingle.
     """
     text_bytes = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, _MIN_BUCKETS)
+    # Buckets are of one size, so tasks are even if they are dealt out in turn rather than by hash.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -51,7 +52,7 @@ def shared_shingles(docs: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     numbered = texts.sortWithinPartitions("key.text_hash", "key").withColumn(
         "number", F.monotonically_increasing_id()
     )
-    parcels = numbered.mapInArrow(pack, _PARCELS)
+    parcels = numbered.mapInArrow(pack, _PARCELS).repartitionById(tasks, "bucket")
     tallies = stored(parcels.groupBy("bucket").applyInArrow(_tally, _TALLIES))
 
     roster = tallies.where(F.col("size").isNotNull()).select("number", "key", "size")
@@ -75,7 +76,7 @@ def _parcels(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
     parcels = {
-        "bucket": bucket[order[starts]],
+        "bucket": bucket[order[starts]].astype(np.int32),
         "number": pa.repeat(block["number"][0], len(starts)),
         **{
             name: _binary(column[order].astype(dtype), starts)
@@ -83,7 +84,7 @@ def _parcels(block: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
         },
     }
     roster = {
-        "bucket": seats % buckets,
+        "bucket": (seats % buckets).astype(np.int32),
         "number": block["number"],
         "key": block["key"],
         "size": np.bincount(holders, minlength=len(block)),

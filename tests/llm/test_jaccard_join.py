@@ -83,6 +83,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert bag(found) == bag(expected)
 
 
-def test_the_query_equals_its_statement(spark, sample_dir, stated_result):
+def test_the_query_equals_its_statement(spark, sample_dir, stated_result, whole_plan):
     components = queries.near_duplicate_components(spark, sample_dir)
     assert_same_rows(components, stated_result("near_duplicate_components"))
+    plan = whole_plan(components)
+    assert len(re.findall(r"Exchange \w+\(.*bucket", plan)) == 1
+    assert not re.search("Cartesian|NestedLoop", plan)
