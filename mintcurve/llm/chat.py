@@ -16,11 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mintcurve.llm.documents import stored
 from mintcurve.llm.words import block_slices, byte_lengths, ranges, utf8_bytes
+from mintcurve.operators.joins import join_lookup
 
 _ESCAPE = "\\"
 _FORMATTED = (
-    "conv_id long, part long, n_turns long, text string, "
+    "conv_id long, part long, is_whole boolean, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>"
 )
 
@@ -88,10 +90,11 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``. The spans cover
-    the texts of the template's loss roles, without markers, from ``start`` up to ``end`` in code
-    points. A conversation has one row per ``turns_per_part`` turn numbers, so that an endless one
-    is spread over tasks; in order of ``part``, its texts add up to the whole.
+    The result has ``conv_id``, ``part``, ``is_whole``, ``n_turns``, ``text`` and ``loss_spans``.
+    The spans cover the texts of the template's loss roles, without markers, from ``start`` up to
+    ``end`` in code points. A conversation has one row per ``turns_per_part`` turn numbers, so that
+    an endless one is spread over tasks. In order of ``part`` its texts add up to the whole, and
+    ``is_whole`` says that there is only one.
 
     Turns go by number, with null last, then by role and text. Repeated rows all appear. A null role
     or text counts as empty, and rows with a null id are one conversation. No rows in, no rows out.
@@ -101,14 +104,17 @@ def format_conversations(
         F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
         for name in ("role", "text")
     )
-    parts = (
-        turns.select(F.col("conv_id").cast("long"), turn, role, text)
-        .groupBy("conv_id", F.expr(f"turn div {turns_per_part:d}").alias("part"))
-        .agg(
-            F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
-            F.sum(F.octet_length("text")).alias("bytes"),
-        )
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
+    rows = turns.select(conversation, turn, role, text)
+    rows = rows.withColumn("part", F.expr(f"turn div {turns_per_part:d}"))
+    extents = rows.groupBy("conversation").agg((F.min("part") < F.max("part")).alias("is_split"))
+    gathered = rows.groupBy("conversation", "part").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
+        F.sum(F.octet_length("text")).alias("bytes"),
     )
+    marked = join_lookup(gathered, stored(extents.where("is_split")), ["conversation"], "left")
+    is_whole = F.col("is_split").isNull().alias("is_whole")
+    parts = marked.select("conversation.conv_id", "part", is_whole, "turns", "bytes")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,8 +142,8 @@ def _assembled(parts: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
 
     is_trained = pc.is_in(roles, pa.array(template.loss_roles, roles.type))
     spans = _loss_spans(segments, first_turns, is_trained.to_numpy(zero_copy_only=False))
-    columns = [parts["conv_id"], parts["part"], turn_counts, formatted, spans]
-    return pa.record_batch(columns, ["conv_id", "part", "n_turns", "text", "loss_spans"])
+    names = {name: parts[name] for name in ("conv_id", "part", "is_whole")}
+    return pa.record_batch(names | {"n_turns": turn_counts, "text": formatted, "loss_spans": spans})
 
 
 def _segments(roles: pa.Array, texts: pa.Array, template: ChatTemplate) -> dict[str, pa.Array]:

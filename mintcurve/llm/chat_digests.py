@@ -1,13 +1,12 @@
 """Digests of formatted conversations, read back from their text, to prove that nothing was lost."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain, groupby
-from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from mintcurve.llm.chat import ChatTemplate
 
@@ -21,7 +20,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
-_ROWS_PER_BATCH = 10_000
+_ROWS_PER_BATCH = 128
 
 
 def digest_conversations(
@@ -32,22 +31,36 @@ def digest_conversations(
     ``n_turns`` counts the turns parsed from the text, and ``turns_sha256`` hashes the role and the
     text of each, both followed by a line feed. ``loss_chars`` and ``loss_sha256`` are the length
     and hash of all unescaped text under the loss spans, and ``formatted_chars`` is the whole
-    length. A hash must see its parts in order, so they are streamed through it and never gathered.
+    length. A conversation of one part is hashed where it is. Only the parts of the others are
+    shuffled, to be streamed through their hashes in order and never gathered.
     """
+    parts = formatted.select("conv_id", "part", "is_whole", "text", "loss_spans")
+    either = pa.unify_schemas([_DIGESTS, to_arrow_schema(parts.schema)])
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = chain.from_iterable(batch.to_pylist() for batch in batches)
-        conversations = groupby(parts, itemgetter("conv_id"))
-        rows = ((conv_id, *_digests(own, template)) for conv_id, own in conversations)
-        for some in batched(rows, _ROWS_PER_BATCH):
-            yield pa.record_batch(list(map(list, zip(*some))), _DIGESTS)
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        return (_digests([row], template) if row["is_whole"] else row for row in rows)
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans")
-    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    def digest_split(rows: Iterator[dict]) -> Iterator[dict]:
+        for (_, is_done), own in groupby(rows, lambda row: (row["conv_id"], row["part"] is None)):
+            yield next(own) if is_done else _digests(own, template)
 
+    mostly_done = _map_rows(parts, digest_whole, either)
+    in_order = mostly_done.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return _map_rows(in_order, digest_split, _DIGESTS)
 
-def _digests(parts: Iterable[dict], template: ChatTemplate) -> tuple[int, str, int, str, int]:
+
+def _map_rows(
+    rows: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = function(chain.from_iterable(batch.to_pylist() for batch in batches))
+        for some in batched(results, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    return rows.mapInArrow(convert, from_arrow_schema(schema))
+
+
+def _digests(parts: Iterable[dict], template: ChatTemplate) -> dict:
     turns, losses = hashlib.sha256(), hashlib.sha256()
     turn_count = loss_chars = formatted_chars = 0
     for part in parts:
@@ -59,4 +72,5 @@ def _digests(parts: Iterable[dict], template: ChatTemplate) -> tuple[int, str, i
             trained = template.unescape(part["text"][span["start"] : span["end"]])
             losses.update(trained.encode())
             loss_chars += len(trained)
-    return turn_count, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars
+    figures = turn_count, turns.hexdigest(), loss_chars, losses.hexdigest(), formatted_chars
+    return dict(zip(_DIGESTS.names, (part["conv_id"], *figures)))
