@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from mintcurve.jobs.checking import Checker
 from mintcurve.jobs.warehouse import VIEWS, Warehouse
 from mintcurve.plans.catalog import distinct_printings, map_tiers
+from mintcurve.plans.facts import fact_rows
 from mintcurve.plans.models import Models
 from mintcurve.plans.relations import RELATIONS
 from mintcurve.quality.report import Check
@@ -70,10 +71,13 @@ class FullBuild:
         models = self.models if relation in STAGING else self._marts
         if relation == "stage_prices":
             self.warehouse.staged_days.forget()
-        self.warehouse.publish(relation, models[relation])
+        # Given its printings' product and type, the fact derives its long key after the shuffles.
+        is_fact = relation == "daily_price_fact"
+        rows = fact_rows(models.stage_prices, models.catalog) if is_fact else models[relation]
+        self.warehouse.publish(relation, rows)
         if relation == "printing_dimension" and self.warehouse.seen_printings.exists():
             self.warehouse.seen_printings.replace(distinct_printings(models.stage_prices))
-        if relation == "daily_price_fact" and self.warehouse.corrections.exists():
+        if is_fact and self.warehouse.corrections.exists():
             self.warehouse.fact.hold_mark(None)
             self.warehouse.fact.advance_mark(self.tables["card_prices"])
 
