@@ -1,8 +1,8 @@
 """Language identification by cross-parsing (Ziv and Merhav, 1993).
 
 A text is cut, from left to right, into the longest phrases that occur in a language's sample. The
-number of phrases times the logarithm of the sample's length estimates the cross entropy, and the
-language with the least wins. Longest matches come from a suffix automaton of each sample.
+number of phrases times the cost of naming one estimates the cross entropy, and the language with
+the least wins. Longest matches come from a suffix automaton of each sample.
 """
 
 from dataclasses import astuple, dataclass
@@ -40,6 +40,15 @@ class SuffixAutomaton:
     targets: np.ndarray
     sample_length: int
 
+    @property
+    def phrase_bits(self) -> float:
+        """What it takes to name a phrase: a place in the sample, and a length or an unseen byte.
+
+        Without the second part, a sample of a few letters would spell out any text for less than
+        the text's own language does.
+        """
+        return np.log2(self.sample_length + 1) + 8
+
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
         """The column of each byte, and at ``state + column`` the next state.
@@ -103,9 +112,10 @@ class LanguageIdentifier:
         """One row per row of ``docs``: ``doc_id``, ``lang_pred`` and ``score``, without a shuffle.
 
         Only the text counts, and all of it; ids, null or repeated, are passed on. The score is the
-        winner's share if each further phrase makes a language e times less likely. Ties go to the
-        first language by name. A text that is null or has no letter is ``und`` with score 0, and
-        so is every text if no language was learned. No rows in, no rows out.
+        winner's share if each further phrase makes a language e times less likely, times the part
+        of the letters' bytes that its sample has, which is small for a foreign script. Ties go to
+        the first language by name. A text that is null or has no letter is ``und`` with score 0,
+        and so is every text if no language was learned. No rows in, no rows out.
         """
         return docs.select(document_id(), self._guess().alias("guess")).select("doc_id", "guess.*")
 
@@ -183,16 +193,29 @@ def _letters(texts: pa.Array) -> pa.Array:
 def _identify(texts: pa.Array, languages: list[str], automata: list[SuffixAutomaton]) -> pa.Array:
     winners, scores = np.full(len(texts), len(languages)), np.zeros(len(texts))
     if languages:
-        phrase_cost = np.log([automaton.sample_length + 1 for automaton in automata])
-        phrases = count_phrases(_letters(texts), automata) * (phrase_cost / phrase_cost.max())
+        letters = _letters(texts)
+        bits = np.array([automaton.phrase_bits for automaton in automata])
+        phrases = count_phrases(letters, automata) * (bits / bits.max())
+        fewest = phrases.argmin(axis=1)
         shares = 1 / np.exp(phrases.min(axis=1, keepdims=True) - phrases).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)
-        winners = np.where(has_letter, phrases.argmin(axis=1), winners)
-        scores = np.where(has_letter, shares, scores)
+        winners = np.where(has_letter, fewest, winners)
+        scores = np.where(has_letter, shares * _familiarity(letters, automata, fewest), scores)
     names = pa.array([*languages, UNDETERMINED]).take(winners)
     return pa.StructArray.from_arrays([names, scores], ["lang_pred", "score"])
 
 
+def _familiarity(
+    texts: pa.Array, automata: list[SuffixAutomaton], chosen: np.ndarray
+) -> np.ndarray:
+    """The part of each text's bytes, spaces aside, that its ``chosen`` automaton's sample has."""
+    is_known = np.stack([np.bincount(each.labels, minlength=256) > 0 for each in automata])
+    cells = np.repeat(256 * np.arange(len(texts)), byte_lengths(texts)) + utf8_bytes(texts)
+    counts = np.bincount(cells, minlength=256 * len(texts)).reshape(-1, 256)
+    counts[:, ord(" ")] = 0
+    return (counts * is_known[chosen]).sum(axis=1) / np.maximum(counts.sum(axis=1), 1)
+
+
 def _suffix_edges(sample: bytes) -> list[dict[int, int]]:
     """The outgoing edges of each state, the root first (Blumer et al., 1985)."""
     edges: list[dict[int, int]] = [{}]

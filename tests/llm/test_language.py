@@ -71,6 +71,20 @@ def test_identified_rows_are_kept_whole(spark, identifier):
     assert bag(kept, "doc_id", "text") == bag(clean)
 
 
+def test_a_script_that_was_not_learned_is_not_kept(spark):
+    labelled = [(1, SAMPLES["en"], "en"), (2, SAMPLES["de"], "de")]
+    docs = documents(spark, [*labelled, (3, SAMPLES["ru"] * 50), (4, SAMPLES["ja"] * 50)])
+    assert bag(fit_languages(docs).keep_identified(docs), "doc_id") == bag([(1,), (2,)])
+
+
+@pytest.mark.parametrize("text", ["a", "ok then"])
+def test_a_language_with_a_tiny_sample_takes_no_documents_from_others(spark, sample_dir, text):
+    rows = table_rows(sample_dir, "documents", "doc_id", "text", "lang")
+    learned = fit_languages(documents(spark, [*rows, (-1, text, "xx")]))
+    full_texts = [row for row in rows if len(row[1].split()) >= 10]
+    assert learned.predict(documents(spark, full_texts)).where("lang_pred = 'xx'").count() == 0
+
+
 def test_no_documents_or_no_labels(spark, identifier):
     assert identifier.predict(documents(spark, [])).collect() == []
     docs = documents(spark, [(1, "some words"), (2, "42")])
