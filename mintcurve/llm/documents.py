@@ -33,8 +33,13 @@ def document_key() -> Column:
 
 
 def keep_once(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key`` in ``keys``; of several, the one that sorts first."""
-    place = F.row_number().over(Window.partitionBy("key").orderBy("row"))
+    """One row of ``docs`` for each ``key`` in ``keys``.
+
+    Of several, the one stays whose other columns come first when spelled out as text. Unlike the
+    values themselves, that gives maps and variants an order too.
+    """
+    others = F.col("row").dropFields("text").cast("string")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(others))
     single = _boxed(docs).withColumn("place", place).where(F.col("place") == 1)
     # A semi-join would be pushed below the window, and the texts would be shuffled for both.
     return single.join(keys.select("key").distinct(), "key").select("row.*")

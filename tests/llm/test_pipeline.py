@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mintcurve.llm.documents import stored
@@ -53,6 +54,17 @@ def test_no_documents(spark, data_dir, name, stage):
     assert (result.columns, result.collect()) == (docs.columns, [])
 
 
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_columns_without_an_order_are_carried_along(spark, data_dir, name, stage):
+    docs = documents(spark, [(1, prose(1, 30), "en", source) for source in "ba"]).withColumns(
+        {"meta": F.create_map(F.lit("from"), "source"), "raw": F.parse_json(F.lit("[1]"))}
+    )
+    kept = stage(spark, docs, data_dir).collect()
+    assert {row.meta["from"] for row in kept} == {row.source for row in kept} >= {"a"}
+    if name in ("exact_dedup", "ngram_jaccard_join"):
+        assert len(kept) == 1
+
+
 def test_the_mix_of_the_sample_has_no_copies_or_leaks(spark, sample_dir):
     mix = corpus_pipeline.run(spark, sample_dir)
     copies = bag(mix)
