@@ -2,8 +2,9 @@
 
 A source that is to give 2.4 times its size gives each document twice for certain. The other 0.4 is
 a sample without replacement: documents are ranked by the odds of a random number divided by their
-inclusion odds, and the first ones are taken. The sample's size is fixed in words, as the target is,
-so a source misses its target by at most half a document.
+inclusion odds, and the first ones are taken. The sample's size is fixed in words, as the target is.
+Where the next document is too long for the words that are left, those ranked after it stand in. A
+source thus misses its target by at most half a document, and mostly by half of a short one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,8 +18,10 @@ from mintcurve.operators.joins import join_lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# A source's ranking is summed in so many bands, and only the band that holds the cut is sorted.
+# A source's ranking is summed in so many bands, and only the bands at the cut are sorted.
 _RANK_BANDS = 8192
+# So many documents from the cut on are on hand to fill the last words of a sample.
+_RESERVES = 256
 
 
 def cycling_weights(cycle: Sequence[float]) -> Callable[[Column], Column]:
@@ -99,17 +102,19 @@ def _rank(mixture: Mixture) -> Column:
 
 
 def _with_copies(measured: DataFrame, plan: DataFrame, mixture: Mixture) -> DataFrame:
-    sampled = F.coalesce(_rank(mixture) <= F.col("last_rank"), F.lit(False)).cast("long")
+    rank = _rank(mixture)
+    is_sampled = (rank <= F.col("last_rank")) | F.array_contains("stand_ins", rank)
+    sampled = F.coalesce(is_sampled, F.lit(False)).cast("long")
     copies = F.when(F.col("size") > 0, F.col("whole_copies") + sampled).otherwise(0)
     return join_lookup(measured, plan, ["origin"]).withColumn("copies", copies)
 
 
 def _plan(measured: DataFrame, mixture: Mixture) -> DataFrame:
-    """Per source its target, its ``whole_copies`` and the ``last_rank`` that is sampled."""
+    """Per source its target, its ``whole_copies`` and the ranks that are sampled."""
     sizes = measured.groupBy("origin").agg(F.sum("size").alias("source_size"))
     targets = stored(_targets(sizes, mixture))
     ranked = measured.where(F.col("size") > 0).withColumn("rank", _rank(mixture))
-    return stored(targets.join(_last_ranks(ranked, targets), "origin", "left"))
+    return stored(targets.join(_sampled_ranks(ranked, targets), "origin", "left"))
 
 
 def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -139,28 +144,59 @@ def _targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     )
 
 
-def _last_ranks(ranked: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the rank up to which its documents come nearest to the ``sample_size``."""
+def _sampled_ranks(ranked: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, the ``last_rank`` up to which all fits into the sample, and the ``stand_ins``."""
 
-    def words_before(order: str) -> Column:
-        return F.sum("words").over(Window.partitionBy("origin").orderBy(order)) - F.col("words")
+    def before(amount: Column, order: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy("origin").orderBy(order)) - amount
 
+    words, wanted = F.col("words"), F.col("wanted")
+    fits = words <= wanted
     banded = ranked.withColumn("band", F.floor(_RANK_BANDS * (1 - 1 / (1 + F.col("rank")))))
     bands = stored(
         banded.groupBy("origin", "band")
-        .agg(F.sum("size").alias("words"), F.max("rank").alias("rank"))
+        .agg(F.sum("size").alias("words"), F.max("rank").alias("rank"), F.count("*").alias("rows"))
         .join(targets.select("origin", "sample_size"), "origin")
-        .withColumn("wanted", F.col("sample_size") - words_before("band"))
-        .where(F.col("wanted") > 0)
+        .withColumn("wanted", F.col("sample_size") - before(words, "band"))
+        .withColumn("spare", before(F.when(wanted < 0, F.col("rows")).otherwise(0), "band"))
+        .where(F.col("spare") < _RESERVES)
     )
-    is_whole = F.col("words") <= F.col("wanted")
-    cut = bands.where(~is_whole).select("origin", "band", "wanted")
-    taken_from_cut = (
-        join_lookup(banded, cut, ["origin", "band"])
-        .groupBy("origin", "wanted", "rank")
+    at_the_cut = (
+        join_lookup(banded, bands.where(~fits).select("origin", "band", wanted), ["origin", "band"])
+        .groupBy("origin", "rank", wanted)
         .agg(F.sum("size").alias("words"))
-        .withColumn("midpoint", words_before("rank") + F.col("words") / 2)
-        .where(F.col("midpoint") <= F.col("wanted"))
+        .withColumn("wanted", F.max(wanted).over(Window.partitionBy("origin")))
+        .withColumn("wanted", wanted - before(words, "rank"))
+        .withColumn("spare", before((~fits).cast("int"), "rank"))
+        .where(F.col("spare") < _RESERVES)
     )
-    taken = bands.where(is_whole).unionByName(taken_from_cut, allowMissingColumns=True)
-    return taken.groupBy("origin").agg(F.max("rank").alias("last_rank"))
+    cuts = bands.where(fits).unionByName(at_the_cut, allowMissingColumns=True).groupBy("origin")
+    return cuts.agg(
+        F.max(F.when(fits, F.col("rank"))).alias("last_rank"),
+        F.max(F.when(~fits, wanted)).alias("gap"),
+        F.sort_array(F.collect_list(F.when(~fits, F.struct("rank", "words")))).alias("reserves"),
+    ).select("origin", "last_rank", _stand_ins(F.col("reserves"), F.col("gap")).alias("stand_ins"))
+
+
+def _stand_ins(reserves: Column, gap: Column) -> Column:
+    """The ranks of the ``reserves`` that close a ``gap`` of words.
+
+    In order, each is taken if it still fits. The shortest of the rest follows if it overshoots by
+    less than is missing.
+    """
+
+    def state(missing: Column, ranks: Column) -> Column:
+        return F.struct(missing.alias("missing"), ranks.alias("ranks"))
+
+    def consider(taken: Column, reserve: Column) -> Column:
+        with_it = state(taken.missing - reserve.words, F.array_append(taken.ranks, reserve.rank))
+        return F.when(reserve.words <= taken.missing, with_it).otherwise(taken)
+
+    def round_off(taken: Column) -> Column:
+        rest = F.filter(reserves, lambda reserve: ~F.array_contains(taken.ranks, reserve.rank))
+        shortest = F.array_min(rest.words)
+        rank = F.get(F.filter(rest, lambda reserve: reserve.words == shortest).rank, 0)
+        comes_nearer = shortest < 2 * taken.missing
+        return F.when(comes_nearer, F.array_append(taken.ranks, rank)).otherwise(taken.ranks)
+
+    return F.aggregate(reserves, state(gap, F.array().cast("array<double>")), consider, round_off)

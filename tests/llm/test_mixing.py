@@ -72,6 +72,17 @@ def test_inclusion_odds_follow_the_priority(spark):
     assert [row.copies for row in found if row.source == "none"] == [0]
 
 
+def test_short_documents_stand_in_for_a_long_one_at_the_cut(spark):
+    sizes = [5000] * 10 + [20] * 400
+    rows = [(n, "w " * size, None, "only") for n, size in enumerate(sizes)]
+    long_ones_first = Mixture(
+        named_weights({"only": 1}), budget=0.3, priority=lambda size: F.pow(size, 6)
+    )
+    found = allocate_copies(documents(spark, rows), long_ones_first).collect()
+    assert found[0].target == pytest.approx(17_400)
+    assert Counter(row.size for row in found if row.copies) == {5000: 3, 20: 120}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_mix(spark, rows):
     found = allocate_copies(documents(spark, rows), queries.STANDARD_MIXTURE)
