@@ -22,7 +22,7 @@ from mintcurve.operators.joins import join_lookup
 
 _ESCAPE = "\\"
 _FORMATTED = (
-    "conv_id long, part long, is_whole boolean, n_turns long, text string, "
+    "conv_id long, part long, piece long, is_whole boolean, n_turns long, text string, "
     "loss_spans array<struct<start: long, end: long>>"
 )
 
@@ -90,11 +90,12 @@ def format_conversations(
 ) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored.
 
-    The result has ``conv_id``, ``part``, ``is_whole``, ``n_turns``, ``text`` and ``loss_spans``.
-    The spans cover the texts of the template's loss roles, without markers, from ``start`` up to
-    ``end`` in code points. A conversation has one row per ``turns_per_part`` turn numbers, so that
-    an endless one is spread over tasks. In order of ``part`` its texts add up to the whole, and
-    ``is_whole`` says that there is only one.
+    The result has ``conv_id``, ``part``, ``piece``, ``is_whole``, ``n_turns``, ``text`` and
+    ``loss_spans``. The spans cover the texts of the template's loss roles, without markers, from
+    ``start`` up to ``end`` in code points. No row has more than ``turns_per_part`` turns, so an
+    endless conversation is spread over tasks: it has a part per so many turn numbers, and a part
+    that repeated or null numbers overfill comes in pieces. In order of ``part`` and ``piece`` its
+    texts add up to the whole, and ``is_whole`` says that there is only one.
 
     Turns go by number, with null last, then by role and text. Repeated rows all appear. A null role
     or text counts as empty, and rows with a null id are one conversation. No rows in, no rows out.
@@ -107,14 +108,11 @@ def format_conversations(
     conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation")
     rows = turns.select(conversation, turn, role, text)
     rows = rows.withColumn("part", F.expr(f"turn div {turns_per_part:d}"))
-    extents = rows.groupBy("conversation").agg((F.min("part") < F.max("part")).alias("is_split"))
-    gathered = rows.groupBy("conversation", "part").agg(
+    pieces = _in_pieces(rows, turns_per_part)
+    parts = pieces.groupBy(F.col("conversation.conv_id"), "part", "piece", "is_whole").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
         F.sum(F.octet_length("text")).alias("bytes"),
     )
-    marked = join_lookup(gathered, stored(extents.where("is_split")), ["conversation"], "left")
-    is_whole = F.col("is_split").isNull().alias("is_whole")
-    parts = marked.select("conversation.conv_id", "part", is_whole, "turns", "bytes")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,6 +122,29 @@ def format_conversations(
     return parts.mapInArrow(assemble, _FORMATTED)
 
 
+def _in_pieces(rows: DataFrame, limit: int) -> DataFrame:
+    """Add ``is_whole``, and a ``piece`` that at most ``limit`` rows of a part share.
+
+    The rows of overfull parts are sorted across all tasks and cut by their place in that order. A
+    stored serial number lets the sort spread equal rows too, and gives a retried task the same
+    places.
+    """
+    keys = ["conversation", "part"]
+    sizes = stored(rows.groupBy(*keys).count())
+    is_overfull = F.col("count") > limit
+    is_split = (F.count("*") > 1) | F.bool_or(is_overfull)
+    split = sizes.groupBy("conversation").agg(is_split.alias("is_split")).where("is_split")
+    marked = join_lookup(rows, stored(join_lookup(sizes, split, keys[:1])), keys, "left")
+    marked = marked.withColumn("is_whole", F.col("is_split").isNull())
+
+    serial = F.monotonically_increasing_id()
+    crowd = stored(marked.where(is_overfull).withColumn("serial", serial))
+    placed = crowd.orderBy(*keys, "turn", "role", "text", "serial").withColumn("place", serial)
+    cut = placed.select(*marked.columns, F.expr(f"place div {limit:d}").alias("piece"))
+    uncut = marked.where(F.col("is_whole") | ~is_overfull).withColumn("piece", F.lit(0))
+    return uncut.unionByName(cut)
+
+
 def _assembled(parts: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
     turn_counts = pc.list_value_length(parts["turns"]).to_numpy().astype(np.int64)
     first_turns = np.append(0, np.cumsum(turn_counts))
@@ -142,7 +163,7 @@ def _assembled(parts: pa.RecordBatch, template: ChatTemplate) -> pa.RecordBatch:
 
     is_trained = pc.is_in(roles, pa.array(template.loss_roles, roles.type))
     spans = _loss_spans(segments, first_turns, is_trained.to_numpy(zero_copy_only=False))
-    names = {name: parts[name] for name in ("conv_id", "part", "is_whole")}
+    names = {name: parts[name] for name in ("conv_id", "part", "piece", "is_whole")}
     return pa.record_batch(names | {"n_turns": turn_counts, "text": formatted, "loss_spans": spans})
 
 

@@ -34,7 +34,7 @@ def digest_conversations(
     length. A conversation of one part is hashed where it is. Only the parts of the others are
     shuffled, to be streamed through their hashes in order and never gathered.
     """
-    parts = formatted.select("conv_id", "part", "is_whole", "text", "loss_spans")
+    parts = formatted.select("conv_id", "part", "piece", "is_whole", "text", "loss_spans")
     either = pa.unify_schemas([_DIGESTS, to_arrow_schema(parts.schema)])
 
     def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
@@ -45,7 +45,7 @@ def digest_conversations(
             yield next(own) if is_done else _digests(own, template)
 
     mostly_done = _map_rows(parts, digest_whole, either)
-    in_order = mostly_done.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    in_order = mostly_done.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
     return _map_rows(in_order, digest_split, _DIGESTS)
 
 
