@@ -19,8 +19,9 @@ from mintcurve.llm.queries import STANDARD_MIXTURE, read_corpus_table
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose text tells which of the corpus's labelled languages it is in.
 
-    Null, empty and letterless texts go, and so do fragments that fit many languages alike. A null
-    or wrong ``lang`` is no reason to go, and repeated rows share their fate.
+    Null, empty and letterless texts go, and so do fragments that fit many languages alike and texts
+    in a script that no labelled one has. A null or wrong ``lang`` is no reason to go, and repeated
+    rows share their fate.
     """
     return fit_languages(docs).keep_identified(docs)
 
