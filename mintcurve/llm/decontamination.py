@@ -7,9 +7,12 @@ window is the least of its halves', so all partitions share one pass of hashing.
 verified on the words themselves, against the whole document.
 """
 
+import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import islice, tee
 
 import numpy as np
 import pyarrow as pa
@@ -156,15 +159,17 @@ def _matches(
 
     matches = [[] for _ in range(len(texts))]
     for row, items in candidates.items():
-        present = _shingles(texts[row].as_py(), search.shingle_words)
-        for item in items:
-            wanted = _shingles(item_texts[item], search.shingle_words)
+        sought = {item: set(_shingles(item_texts[item], search.shingle_words)) for item in items}
+        own = _shingles(texts[row].as_py(), search.shingle_words)
+        present = set().union(*sought.values()).intersection(own)
+        for item, wanted in sought.items():
             shared = len(wanted & present)
             if shared >= shingles_needed(len(wanted), search.containment):
                 matches[row].append((item_ids[item], shared / len(wanted)))
     return pa.array(matches, _MATCHES)
 
 
-def _shingles(text: str, width: int) -> set[tuple[str, ...]]:
-    words = text.split()
-    return set(zip(*(words[step:] for step in range(width))))
+def _shingles(text: str, width: int) -> Iterator[tuple[str, ...]]:
+    """The runs of ``width`` words, one at a time, so that a long text's are never all held."""
+    readers = tee(map(re.Match.group, re.finditer("[^ ]+", text)), width)
+    return zip(*(islice(words, step, None) for step, words in enumerate(readers)))
