@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintcurve.llm.documents import document_id, document_key, document_text, stored
+from mintcurve.llm.words import count_words, map_texts
 from mintcurve.operators.joins import join_lookup
 
-_WORD = r"[^\x20\x09-\x0D]+"
-
 # A source's ranking is summed in so many bands, and only the bands at the cut are sorted.
 _RANK_BANDS = 8192
 # So many documents from the cut on are on hand to fill the last words of a sample.
@@ -91,7 +90,7 @@ def _measures(mixture: Mixture) -> list[Column]:
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), document_key()), 12)
     return [
         F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
-        F.regexp_count(document_text(), F.lit(_WORD)).cast("long").alias("size"),
+        map_texts(count_words, document_text(), "long").alias("size"),
         ((bits + 0.5) / float(1 << 52)).alias("draw"),
     ]
 

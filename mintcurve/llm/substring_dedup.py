@@ -25,6 +25,7 @@ from mintcurve.llm.words import (
     hash_strings,
     split_words,
     utf8_bytes,
+    word_starts,
 )
 from mintcurve.operators.joins import join_lookup
 
@@ -148,12 +149,7 @@ def _hashed_units(block: pa.RecordBatch, units: Units) -> pa.RecordBatch:
 
 def _word_places(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per word: its start, the end of the white space after it, and the line feeds before it."""
-    data, sizes = utf8_bytes(texts), byte_lengths(texts)
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
-    after_gap = np.append(True, is_space)
-    after_gap[np.cumsum(sizes)] = True
-    first_bytes = np.flatnonzero(after_gap[:-1] & ~is_space)
-
+    data, first_bytes = utf8_bytes(texts), word_starts(texts)
     lengths = pc.utf8_length(texts).to_numpy().astype(np.int64)
     continuations = np.searchsorted(np.flatnonzero(data >> 6 == 2), first_bytes)
     starts = first_bytes - continuations - (np.cumsum(lengths) - lengths)[rows]

@@ -77,6 +77,21 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, codes[is_word], rows[is_word])
 
 
+def word_starts(texts: pa.Array) -> np.ndarray:
+    """Where each word of :func:`split_words` starts among the :func:`utf8_bytes` of all texts."""
+    data = utf8_bytes(texts)
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    after_gap = np.append(True, is_space)
+    after_gap[np.cumsum(byte_lengths(texts))] = True
+    return np.flatnonzero(after_gap[:-1] & ~is_space)
+
+
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words in each text. No word is copied out to be counted."""
+    so_far = np.searchsorted(word_starts(texts), np.cumsum(byte_lengths(texts)))
+    return pa.array(np.diff(so_far, prepend=0), pa.int64())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

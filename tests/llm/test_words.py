@@ -30,6 +30,13 @@ def test_shingles_have_equal_hashes_exactly_if_they_have_equal_words(texts, widt
     assert words.utf8_bytes(block).tobytes() == "".join(texts).encode()
 
 
+@settings(deadline=None, database=None)
+@given(TEXTS)
+def test_words_are_counted_within_each_text(texts):
+    counts = words.count_words(pa.array(["before", *texts])[1:])
+    assert counts.to_pylist() == [len(re.findall(r"[^\x20\x09-\x0D]+", text)) for text in texts]
+
+
 def test_blocks_cover_all_rows_and_are_bounded():
     sizes = np.array([0] * 20_000 + [5 * words.BLOCK_BYTES] + [1000] * 5000)
     blocks = list(words.block_slices(sizes))
