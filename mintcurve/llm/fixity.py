@@ -38,12 +38,14 @@ def audit_records(
     - ``missing``: another replica has a record there and this one has none, as in a truncated,
       empty or absent file;
     - ``outvoted``: the record differs from that of most replicas that can read one there;
-    - ``disputed``: readable records differ and none has a majority.
-
-    The URL is from any replica that can read the record. Bytes that were inserted or lost shift all
-    later records, which are then reported too. Damage that all replicas share is no difference.
-    Repeated rows count once, and rows without an archive or offset are ignored. Without records
-    there are no rows.
+    - ``disputed``: readable records differ and none has a majority;
+    - ``shifted``: records that every replica has exactly once are whole, but not where most
+      replicas have them, as after inserted or lost bytes. All that moved by the same distance make
+      one row, with the offset and URL of the first and the length of all.
+
+    The URL is from any replica that can read the record. Damage that all replicas share is no
+    difference. Repeated rows count once, and rows without an archive or offset are ignored. Without
+    records there are no rows.
     """
     if len(set(replicas)) < 2 or fan_out < 2:
         raise ValueError("an audit needs two replicas, and a tree two children per node")
@@ -64,7 +66,10 @@ def audit_records(
         branches = stored(_mismatches(suspects, len(set(replicas))))
         children = nodes.withColumn("parent", _parent(width))
         suspects = children.join(branches, ["archive", "parent"], "left_semi")
-    return _report(roots, _faults(suspects, sorted(set(replicas))))
+
+    displaced = stored(_displaced(suspects, len(set(replicas))))
+    in_place = suspects.join(displaced, ["archive", "digest"], "left_anti")
+    return _report(roots, _faults(in_place, sorted(set(replicas))).unionByName(_shifts(displaced)))
 
 
 def _parent(width: int) -> Column:
@@ -87,6 +92,35 @@ def _mismatches(nodes: DataFrame, replica_count: int) -> DataFrame:
     return places.where(~F.col("agreed")).drop("agreed")
 
 
+def _displaced(leaves: DataFrame, replica_count: int) -> DataFrame:
+    """The ``places``, by replica, of each record that all have once but not at one offset."""
+    first = F.min(F.struct("replica", "offset", "length", "url"))
+    is_everywhere = F.size("places") == replica_count
+    return (
+        leaves.where(F.col("readable") & F.col("digest").isNotNull())
+        .groupBy("archive", "digest", "replica")
+        .agg(first.alias("first"), F.max("offset").alias("last_offset"))
+        .where(F.col("first.offset") == F.col("last_offset"))
+        .groupBy("archive", "digest")
+        .agg(F.sort_array(F.collect_list("first")).alias("places"))
+        .where(is_everywhere & (F.size(F.array_distinct("places.offset")) > 1))
+    )
+
+
+def _shifts(displaced: DataFrame) -> DataFrame:
+    """One row per replica and distance for the records whose offset has no majority."""
+    distances = F.transform("places.offset", lambda other: other - F.col("offset"))
+    votes = F.size(F.filter("distances", lambda distance: distance == 0))
+    return (
+        displaced.select("archive", "places", F.inline("places"))
+        .withColumn("distances", distances)
+        .where(2 * votes <= F.size("places"))
+        .groupBy("archive", "replica", "distances")
+        .agg(F.min(F.struct("offset", "url")).alias("first"), F.sum("length").alias("length"))
+        .select("archive", "replica", F.lit("shifted").alias("status"), "first.*", "length")
+    )
+
+
 def _faults(leaves: DataFrame, replicas: list[str]) -> DataFrame:
     """One row per offset and replica whose record is not beyond doubt."""
     held = F.collect_set(F.struct("replica", "digest", "readable", "length", "url"))
