@@ -36,14 +36,14 @@ _UNITS = f"rank long, key {KEY_TYPE}, start int, end int, high long, low long"
 class Units:
     """What is compared. Case, Unicode compatibility forms and the spacing of words are ignored.
 
-    Lines, or with ``paragraphs`` the blocks between blank lines, count from ``min_words`` on, since
-    shorter ones coincide by chance. Any passage of ``passage_words`` that occurs twice, wherever it
+    Lines, or with ``paragraphs`` the blocks between blank lines, count from ``min_words`` on: by
+    default all that have a word. Any passage of ``passage_words`` that occurs twice, wherever it
     starts, has a stretch of ``stretch_words`` as a unit in both places, and loses all but at most
     the difference at either end. ``passage_words=None`` compares whole lines only.
     """
 
     paragraphs: bool = False
-    min_words: int = 8
+    min_words: int = 1
     passage_words: int | None = 50
     stretch_words: int = 32
 

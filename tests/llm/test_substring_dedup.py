@@ -55,6 +55,12 @@ def test_whole_units_of_odd_rows(spark, paragraphs, separator):
         assert_spans_explain(row, dict(rows)[row.doc_id])
 
 
+def test_a_repeated_line_goes_however_short_it_is(spark):
+    rows = [(1, "Home\nfirst text\nRead more"), (2, "HOME\nsecond\n\ntext\nread  more"), (3, " \n")]
+    expected = [rows[0], (2, "second\n\ntext\n"), rows[2]]
+    assert bag(remove_repeats(documents(spark, rows)), "doc_id", "text") == bag(expected)
+
+
 def test_a_passage_is_found_in_the_middle_of_a_line(spark):
     passages = [prose(("passage", n), 50) for n in range(40)]
     sources = [f"{prose(n, n)} {text} {prose(-n - 1, 9)}" for n, text in enumerate(passages)]
@@ -83,7 +89,7 @@ def test_nothing_to_compare(spark, rows):
     assert bag(remove_repeats(documents(spark, rows)), "doc_id", "text") == bag(rows)
 
 
-def test_the_query_leaves_no_long_line_twice_and_loses_no_word(spark, sample_dir):
+def test_the_query_leaves_no_line_twice_and_loses_no_word(spark, sample_dir):
     originals = dict(table_rows(sample_dir, "documents", "doc_id", "text"))
     found = queries.substring_dedup(spark, sample_dir).collect()
     assert sorted(row.doc_id for row in found) == sorted(originals)
@@ -92,5 +98,5 @@ def test_the_query_leaves_no_long_line_twice_and_loses_no_word(spark, sample_dir
     before = "\n".join(originals.values()).lower()
     after = "\n".join(row.text for row in found).lower()
     lines_before, lines_after = (bag(map(str.split, text.split("\n"))) for text in (before, after))
-    assert max(lines_after[line] for line in lines_before if len(line) >= 8) == 1
+    assert max(lines_after[line] for line in lines_before if line) == 1
     assert set(after.split()) == set(before.split())
