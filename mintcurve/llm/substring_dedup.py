@@ -4,9 +4,13 @@ Each line, or each paragraph, is a unit. A passage pasted into the middle of a l
 line with its source, so stretches of words that start at content-defined anchors are units too.
 All units are normalised and hashed alike; the earliest occurrence of a digest stays, and the others
 are cut out by their offsets in the original text.
+
+A repeat reaches beyond its anchored stretches, so each comes with a margin of words on either side.
+Margins equal to those of the earliest occurrence go too. Where they differ, a second pass hashes a
+stretch at every word, which finds the exact ends of the repeat.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +33,7 @@ from mintcurve.llm.words import (
 )
 from mintcurve.operators.joins import join_lookup
 
-_UNITS = f"rank long, key {KEY_TYPE}, start int, end int, high long, low long"
+_UNITS = f"rank long, key {KEY_TYPE}, start int, end int, high long, low long, context long"
 
 
 @dataclass(frozen=True)
@@ -38,8 +42,9 @@ class Units:
 
     Lines, or with ``paragraphs`` the blocks between blank lines, count from ``min_words`` on: by
     default all that have a word. Any passage of ``passage_words`` that occurs twice, wherever it
-    starts, has a stretch of ``stretch_words`` as a unit in both places, and loses all but at most
-    the difference at either end. ``passage_words=None`` compares whole lines only.
+    starts, has a stretch of ``stretch_words`` as a unit in both places, and goes from its first
+    word to its last. So does a shorter one that happens to have such a stretch.
+    ``passage_words=None`` compares whole lines only.
     """
 
     paragraphs: bool = False
@@ -64,14 +69,8 @@ def remove_repeats(
     document, and each gets its result. No rows in, no rows out.
     """
     ranked = F.coalesce((F.lit(0) if rank is None else rank).cast("long"), F.lit((1 << 63) - 1))
-
-    def hash_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in block_slices(byte_lengths(batch["text"])):
-                yield _hashed_units(batch[part], units)
-
     texts = docs.select(ranked.alias("rank"), document_key(), document_text().alias("text"))
-    spans = stored(_merged(_later_occurrences(stored(texts.mapInArrow(hash_units, _UNITS)))))
+    spans = stored(_merged(_cuts(texts, units)))
     original = F.make_valid_utf8(F.col("text").cast("string")).alias("text")
     marked = join_lookup(docs.select(document_key(), original), spans, ["key"], "left")
     removed = F.coalesce("spans", F.array())
@@ -83,20 +82,56 @@ def remove_repeats(
     )
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    place = F.struct("rank", "key", "start", "end")
+def _cuts(texts: DataFrame, units: Units) -> DataFrame:
+    """The ``key``, ``start`` and ``end`` of all that occurred before. Cuts may overlap."""
+    repeats = _repeats(texts, _hashed_units, units)
+    if units.passage_words is None:
+        return _later_occurrences(repeats)
+
+    repeats = stored(repeats)
+    in_first = (F.col("key") == F.col("first.key")) & (F.col("start") < F.col("first.end"))
+    # The first occurrence is hashed again for those that differ from it or reach into it.
+    with_first = in_first & (F.col("varies") | (F.col("start") > F.col("first.start")))
+    start = F.when(with_first, F.col("first.start")).otherwise(F.col("start")).alias("start")
+    unsettled = repeats.where(~F.col("alike") | with_first).select("key", start, "end")
+    ends = _repeats(join_lookup(texts, stored(_merged(unsettled)), ["key"]), _hashed_spans, units)
+    return _later_occurrences(repeats.where("alike").unionByName(ends))
+
+
+def _repeats(
+    texts: DataFrame, hashed: Callable[[pa.RecordBatch, Units], pa.RecordBatch], units: Units
+) -> DataFrame:
+    """Each occurrence of a repeated digest, with the ``first`` one.
+
+    ``alike`` says that its context is that of the first, and ``varies`` that some other's is not.
+    """
+
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in block_slices(byte_lengths(batch["text"])):
+                yield hashed(batch[part], units)
+
+    occurrences = stored(texts.mapInArrow(hash_blocks, _UNITS))
     earliest = stored(
         occurrences.groupBy("high", "low")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
+        .agg(
+            F.min(F.struct("rank", "key", "start", "end", "context")).alias("first"),
+            (F.min("context") != F.max("context")).alias("varies"),
+            F.count("*").alias("occurrences"),
+        )
         .where(F.col("occurrences") > 1)
     )
+    repeats = join_lookup(occurrences, earliest, ["high", "low"])
+    first = F.struct("first.key", "first.start", "first.end").alias("first")
+    alike = (F.col("context") == F.col("first.context")).alias("alike")
+    return repeats.select("key", "start", "end", first, alike, "varies")
+
+
+def _later_occurrences(repeats: DataFrame) -> DataFrame:
     # In periodic text an occurrence overlaps the first one, which must stay whole.
     protected = F.when(F.col("key") == F.col("first.key"), F.col("first.end"))
-    return (
-        join_lookup(occurrences, earliest, ["high", "low"])
-        .select("key", F.greatest("start", protected).alias("start"), "end")
-        .where(F.col("start") < F.col("end"))
-    )
+    cuts = repeats.select("key", F.greatest("start", protected).alias("start"), "end")
+    return cuts.where(F.col("start") < F.col("end"))
 
 
 def _merged(cuts: DataFrame) -> DataFrame:
@@ -129,22 +164,46 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _hashed_units(block: pa.RecordBatch, units: Units) -> pa.RecordBatch:
-    vocabulary, codes, rows = split_words(block["text"])
-    words = hash_strings(pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC")))[codes]
+    """The lines and anchored stretches. A stretch's offsets and ``context`` include its margins."""
+    words, rows = _hashed_words(block["text"])
     starts, ends, line_breaks = _word_places(block["text"], rows)
 
     opens = (np.diff(rows, prepend=-1) != 0) | (line_breaks > int(units.paragraphs))
     bounds = np.append(np.flatnonzero(opens), len(words))
     is_long = np.diff(bounds) >= units.min_words
     first, last = bounds[:-1][is_long], bounds[1:][is_long]
-    digests = _digests(words, first, last)
+    digests, contexts = _digests(words, first, last), np.zeros_like(first)
     if units.passage_words is not None:
-        both = zip((first, last, digests), _stretches(words, rows, units))
-        first, last, digests = map(np.concatenate, both)
+        both = zip((first, last, digests, contexts), _anchored_stretches(words, rows, units))
+        first, last, digests, contexts = map(np.concatenate, both)
+    return _occurrences(block, rows[first], starts[first], ends[last - 1], *digests.T, contexts)
+
+
+def _hashed_spans(block: pa.RecordBatch, units: Units) -> pa.RecordBatch:
+    """Every stretch that lies inside one of a text's ``spans``, without margins."""
+    pairs = zip(block["text"].to_pylist(), block["spans"].to_pylist())
+    pieces = (text[span["start"] : span["end"]] for text, spans in pairs for span in spans)
+    excerpts = pa.array(pieces, pa.string())
+    words, rows = _hashed_words(excerpts)
+    starts, ends, _ = _word_places(excerpts, rows)
+    first, last, digests = _stretches(words, _run_starts(rows, units.stretch_words), units)
+
+    owners = pc.list_parent_indices(block["spans"]).to_numpy()[rows[first]]
+    offsets = block["spans"].flatten().field("start").to_numpy()[rows[first]]
+    places = starts[first] + offsets, ends[last - 1] + offsets
+    return _occurrences(block, owners, *places, *digests.T, np.zeros_like(first))
+
+
+def _occurrences(block: pa.RecordBatch, rows: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    owners = block.select(["rank", "key"]).take(rows)
+    names = ["rank", "key", "start", "end", "high", "low", "context"]
+    return pa.record_batch([*owners.columns, *columns], names)
 
-    owners = block.select(["rank", "key"]).take(rows[first])
-    columns = [*owners.columns, starts[first], ends[last - 1], digests[:, 0], digests[:, 1]]
-    return pa.record_batch(columns, ["rank", "key", "start", "end", "high", "low"])
+
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each normalised word, and its text's row."""
+    vocabulary, codes, rows = split_words(texts)
+    return hash_strings(pc.utf8_lower(pc.utf8_normalize(vocabulary, "NFKC")))[codes], rows
 
 
 def _word_places(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,17 +217,35 @@ def _word_places(texts: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts.astype(np.int32), ends.astype(np.int32), line_breaks
 
 
-def _stretches(words: np.ndarray, rows: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
-    """The bounds and digests of the stretches: in each passage, the one with the least opening.
+def _run_starts(rows: np.ndarray, width: int) -> np.ndarray:
+    """The words at which a run of ``width`` words of one text starts."""
+    return np.flatnonzero(rows[: 1 - width] == rows[width - 1 :])
 
-    Where one stretch repeats on and on, all but the first are reported as one occurrence.
+
+def _anchored_stretches(
+    words: np.ndarray, rows: np.ndarray, units: Units
+) -> tuple[np.ndarray, ...]:
+    """Of each passage, the stretch with the least opening: its bounds, digest and context.
+
+    The bounds take in every passage that could hold the stretch; the context hashes all of that.
     """
-    passages = np.flatnonzero(rows[: 1 - units.passage_words] == rows[units.passage_words - 1 :])
-    first = passages
+    margin = units.passage_words - units.stretch_words
+    anchors = passages = _run_starts(rows, units.passage_words)
     if len(passages):
         openings = chain_hashes(chain_hashes(words[:-2], words[1:-1]), words[2:]).astype(np.uint32)
-        choices = sliding_window_view(openings, units.passage_words - units.stretch_words + 1)
-        first = np.unique(passages + choices.argmin(axis=1)[passages])
+        choices = sliding_window_view(openings, margin + 1)
+        anchors = np.unique(passages + choices.argmin(axis=1)[passages])
+    first, last, digests = _stretches(words, anchors, units)
+    last = np.minimum(last + margin, np.searchsorted(rows, rows[first], "right"))
+    first = np.maximum(first - margin, np.searchsorted(rows, rows[first], "left"))
+    return first, last, digests, _digests(words, first, last)[:, 0]
+
+
+def _stretches(words: np.ndarray, first: np.ndarray, units: Units) -> tuple[np.ndarray, ...]:
+    """The bounds and digests of the stretches that start at the words ``first``.
+
+    Where one stretch repeats on and on, all but the first are reported as one occurrence.
+    """
     last = first + units.stretch_words
     digests = _digests(words, first, last)
 

@@ -56,8 +56,8 @@ def test_whole_units_of_odd_rows(spark, paragraphs, separator):
 
 
 def test_a_repeated_line_goes_however_short_it_is(spark):
-    rows = [(1, "Home\nfirst text\nRead more"), (2, "HOME\nsecond\n\ntext\nread  more"), (3, " \n")]
-    expected = [rows[0], (2, "second\n\ntext\n"), rows[2]]
+    rows = list(enumerate(["Home\nfirst text\nRead more", "HOME\nnext\n\ntext\nread  more", " \n"]))
+    expected = [rows[0], (1, "next\n\ntext\n"), rows[2]]
     assert bag(remove_repeats(documents(spark, rows)), "doc_id", "text") == bag(expected)
 
 
@@ -71,11 +71,34 @@ def test_a_passage_is_found_in_the_middle_of_a_line(spark):
     for row, text in zip(found, texts):
         assert_spans_explain(row, text)
     assert [row.text for row in found[:40] + found[80:85]] == sources + brief
-    for row in found[40:80]:
-        assert len(row.text.split()) <= 55 - 32
-        assert row.text.startswith("Quoted here: ") and row.text.endswith("and so on")
-    # Of endless repetition the first stretch stays, and the tail after the last anchored one.
-    assert found[-1].removed_spans == [(len("spam ") * 32, len("spam ") * (5000 - 18))]
+    assert [row.text for row in found[40:80]] == ["Quoted here: and so on"] * 40
+    # Of endless repetition only the first stretch stays.
+    assert found[-1].removed_spans == [(len("spam ") * 32, len("spam ") * 5000)]
+
+
+@pytest.mark.parametrize("units", [Units(), Units(passage_words=50, stretch_words=10)])
+def test_a_passage_goes_whole_where_its_first_source_has_only_a_part(spark, units):
+    passages = [prose(("passage", n), 70 + n).split() for n in range(30)]
+    parts = [" ".join(words[10:60]) for words in passages]
+    sources = [" ".join(words) for words in passages]
+    copies = [f"😀{n} {text} and {sources[n - 1]} end{n}" for n, text in enumerate(sources)]
+    loops = [prose(("loop", n), 60).split() for n in range(60)]
+    looped = [" ".join([*words, *words, *words[:10], "end"]) for words in loops]
+    docs = documents(spark, enumerate([*parts, *sources, *copies, *looped]))
+    assert [row.text for row in sorted(remove_repeats(docs, units).collect())] == [
+        *parts,
+        *(" ".join(words[:10] + words[60:]) for words in passages),
+        *(f"😀{n} and end{n}" for n in range(30)),
+        *(" ".join([*words, "end"]) for words in loops),
+    ]
+
+
+def test_passages_go_whole_in_every_block_of_a_large_batch(spark):
+    heads = [f"{n:04}" * 25_000 for n in range(50)]
+    rows = [(n, f"{head} {prose(n % 7, 60)} end{n}") for n, head in enumerate(heads)]
+    expected = [*rows[:7], *((n, f"{heads[n]} end{n}") for n in range(7, 50))]
+    found = remove_repeats(documents(spark, rows, partitions=1))
+    assert bag(found, "doc_id", "text") == bag(expected)
 
 
 def test_the_rank_decides_which_occurrence_stays(spark):
