@@ -4,7 +4,8 @@ A short item has almost no Jaccard similarity with a long document that contains
 partitioned by size, in powers of two, and each partition is compared with windows of its own size,
 under as many bands as its containment threshold needs (after Zhu et al., 2016). The signature of a
 window is the least of its halves', so all partitions share one pass of hashing. Candidates are then
-verified on the words themselves, against the whole document.
+verified on the words themselves, against the whole document. An item shorter than a shingle is its
+own one shingle, in a partition that is compared with the runs of just as many words.
 """
 
 import re
@@ -16,6 +17,7 @@ from itertools import islice, tee
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ _MATCHES = pa.list_(pa.struct([("item_id", pa.int64()), ("containment", pa.float
 _ITEM_BYTES = 1024
 # A table of the low bits of a partition's MinHashes turns most windows away before any search.
 _SCREEN_MASK = (1 << 20) - 1
+# One character of a script that is written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 @dataclass(frozen=True)
@@ -37,8 +41,9 @@ class Search:
     """What counts as a leak, and how it is looked for.
 
     A document holds an item if it has the share ``containment`` of the item's distinct shingles
-    of ``shingle_words`` words. Case, punctuation and spacing are ignored. Such a pair is missed
-    with at most ``miss_probability``, and no other is ever reported. No index over about
+    of ``shingle_words`` words, or all words of a shorter item in a row. Case, punctuation and
+    spacing are ignored, and in scripts without spaces each character is a word. Such a pair is
+    missed with at most ``miss_probability``, and no other is ever reported. No index over about
     ``max_index_bytes`` is broadcast: a larger benchmark is searched in several passes.
     """
 
@@ -53,7 +58,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, search: Search = Searc
 
     ``items`` has an integer ``item_id`` and a ``text``. ``matches`` lists the ``item_id`` and
     ``containment`` of every item held, by id, and ``containment`` is their greatest, or 0. Texts
-    that are null or shorter than a shingle match nothing, on either side. Repeated items count
+    that are null or without any word match nothing, on either side. Repeated items count
     once, repeated documents each get their row, and null ids are passed on. Without items all
     documents are clean; without documents there are no rows.
     """
@@ -84,12 +89,12 @@ def _leaks(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
 
 def _search_pass(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame:
     table = items.toArrow()
-    item_texts = folded(table["text"].combine_chunks())
-    index = (table["item_id"].to_pylist(), item_texts.to_pylist(), _partitions(item_texts, search))
+    item_texts = _normalised(table["text"].combine_chunks())
+    index = (table["item_id"].to_pylist(), item_texts.to_pylist(), _by_width(item_texts, search))
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def match_block(block: pa.Array) -> pa.Array:
-        return _matches(folded(block), *shared.value, search)
+        return _matches(_normalised(block), *shared.value, search)
 
     matches = map_texts(
         match_block, document_text(), "array<struct<item_id: long, containment: double>>"
@@ -100,14 +105,30 @@ def _search_pass(docs: DataFrame, items: DataFrame, search: Search) -> DataFrame
     return leaks
 
 
+def _normalised(texts: pa.Array) -> pa.Array:
+    """The folded texts, with spaces around each character of a script that has none of its own."""
+    return pc.replace_substring_regex(folded(texts), _UNSPACED, r" \0 ")
+
+
 def _multipliers(bands: int) -> np.ndarray:
     """An odd number per band; multiplying by it permutes the 64-bit hashes."""
     return np.random.PCG64(0).random_raw(bands) | np.uint64(1)
 
 
-def _partitions(item_texts: pa.Array, search: Search) -> dict[int, tuple]:
+def _by_width(item_texts: pa.Array, search: Search) -> dict[int, dict]:
+    """The partitions of the items, by the number of words in their shingles."""
+    words = split_words(item_texts)
+    widths = np.minimum(np.bincount(words.rows), search.shingle_words)
+    by_width = {}
+    for width in np.unique(widths[widths > 0]).tolist():
+        hashes, rows = shingle_hashes(words, width)
+        own = widths[rows] == width
+        by_width[width] = _partitions(hashes[own], rows[own], search)
+    return by_width
+
+
+def _partitions(hashes: np.ndarray, rows: np.ndarray, search: Search) -> dict[int, tuple]:
     """By window size: the screen, and per band the sorted MinHashes and the items they are of."""
-    hashes, rows = shingle_hashes(split_words(item_texts), search.shingle_words)
     items, starts = np.unique(rows, return_index=True)
     by_window = defaultdict(dict)
     for item, own in zip(items, map(np.unique, np.split(hashes, starts[1:]))):
@@ -148,19 +169,21 @@ def _collisions(hashes: np.ndarray, partitions: dict[int, tuple]) -> set[tuple[i
 
 
 def _matches(
-    texts: pa.Array, item_ids: list, item_texts: list[str], partitions: dict, search: Search
+    texts: pa.Array, item_ids: list, item_texts: list[str], by_width: dict, search: Search
 ) -> pa.Array:
     """The items that each text holds. A window that spans texts makes all of them candidates."""
-    hashes, rows = shingle_hashes(split_words(texts), search.shingle_words)
+    words = split_words(texts)
     candidates = defaultdict(set)
-    for start, size, item in _collisions(hashes, partitions):
-        for row in set(rows[start : start + size].tolist()):
-            candidates[row].add(item)
+    for width, partitions in by_width.items():
+        hashes, rows = shingle_hashes(words, width)
+        for start, size, item in _collisions(hashes, partitions):
+            for row in set(rows[start : start + size].tolist()):
+                candidates[row, width].add(item)
 
     matches = [[] for _ in range(len(texts))]
-    for row, items in candidates.items():
-        sought = {item: set(_shingles(item_texts[item], search.shingle_words)) for item in items}
-        own = _shingles(texts[row].as_py(), search.shingle_words)
+    for (row, width), items in candidates.items():
+        sought = {item: set(_shingles(item_texts[item], width)) for item in items}
+        own = _shingles(texts[row].as_py(), width)
         present = set().union(*sought.values()).intersection(own)
         for item, wanted in sought.items():
             shared = len(wanted & present)

@@ -15,14 +15,16 @@ ODD_ITEMS = [*ITEMS, ITEMS[3], (20, None), (21, ""), (22, "too short to tell"),
 
 
 def by_brute_force(rows: list[tuple], items: list[tuple]) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        return runs(re.findall(r"[^\W_]+", (text or "").lower()), 5)
+    def words(text: str | None) -> list[str]:
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    wanted = [(item_id, shingles(text)) for item_id, text in sorted(set(items))]
+    split = [(item_id, words(text)) for item_id, text in sorted(set(items)) if words(text)]
+    wanted = [(item_id, runs(own, min(len(own), 5))) for item_id, own in split]
+    widths = {min(len(own), 5) for _, own in split}
     result = []
     for doc_id, text in rows:
-        present = shingles(text)
-        shares = [(item_id, len(own & present) / len(own)) for item_id, own in wanted if own]
+        present = set().union(*(runs(words(text), width) for width in widths))
+        shares = [(item_id, len(own & present) / len(own)) for item_id, own in wanted]
         held = tuple(match for match in shares if match[1] >= 0.8)
         result.append((doc_id, bool(held), max((share for _, share in held), default=0), held))
     return result
@@ -56,6 +58,26 @@ def test_odd_rows_in_one_pass_and_in_several(spark, benchmark, search):
     assert bag(reported(found)) == bag(expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark, benchmark):
+    # The questions and the texts that quote them are made up for the test.
+    questions = ["Why?", "Define entropy.", "Who wrote Hamlet?", "Name the longest river."]
+    items = benchmark(enumerate([*questions, "月亮为什么会发光？", "何時？", "ฟ้าสีอะไร", "?!"]))
+    held = {
+        "But WHY not": [0],
+        "define, entropy": [1],
+        "Quiz: who wrote Hamlet, and why? Name the longest river!": [0, 2, 3],
+        "请问月亮为什么会发光呢": [4],
+        "今は何時ですか": [5],
+        "ท้องฟ้าสีอะไรครับ": [6],
+        "Who wrote": [],
+        "Hamlet wrote who? Name the longest rivers, whyever 月亮 ?!": [],
+    }
+    docs = documents(spark, enumerate(held), partitions=1)
+    found = sorted(reported(find_contamination(docs, items)))
+    assert [row[3] for row in found] == [tuple((n, 1.0) for n in ids) for ids in held.values()]
+    assert bag(drop_contaminated(docs, items), "doc_id") == bag([(6,), (7,)])
+
+
 def test_only_contaminated_rows_are_dropped(spark, benchmark):
     clean = [(1, "a clean text"), (1, "a clean text"), (2, None), (None, "")]
     docs = documents(spark, [*clean, (1, ITEMS[3][1]), (None, ITEMS[3][1])])
