@@ -14,7 +14,7 @@ from mintcurve.plans.facts import CATALOG_COLUMNS, daily_price_fact, fact_rows
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.plans.staging import stage_prices, winning_corrections
 from mintcurve.runtime import checkpointed
-from mintcurve.sources.storage import DatedTable, PrintingDayTable
+from mintcurve.sources.storage import CompactPrintingDayTable, DatedTable
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ def fact_table(spark: SparkSession, path: str, *audit_columns: str) -> DatedTabl
     row's day did with it; a row that no merge has touched counts as kept.
     """
     schema = ", ".join([RELATIONS["daily_price_fact"].schema, *audit_columns])
-    return PrintingDayTable(spark, path, schema)
+    return CompactPrintingDayTable(spark, path, schema)
 
 
 def _loaded_rows(landed: DataFrame, catalog: DataFrame, run: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """The set logic of incremental maintenance, apart from how tables are stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,24 +14,43 @@ def distinct_dates(rows: DataFrame, column: str = "price_date") -> list[date]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def date_groups(row_counts: Mapping[date, int], most_rows: int) -> Iterator[list[date]]:
+    """All dates in order, in groups of at most ``most_rows`` rows, or else of a single date."""
+    group, rows = [], 0
+    for day, count in sorted(row_counts.items()):
+        if group and rows + count > most_rows:
+            yield group
+            group, rows = [], 0
+        group.append(day)
+        rows += count
+    if group:
+        yield group
+
+
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Per key, the one row whose ``version`` columns are the greatest."""
     return top_per_group(rows, keys, [F.desc(column) for column in version], 1).drop("place")
 
 
-def upsert_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upsert_by_key(
+    target: DataFrame, batch: DataFrame, keys: Sequence[str], in_place_by: str | None = None
+) -> DataFrame:
     """The batch and the target rows that it does not replace, each with its ``origin``.
 
     That is ``kept``, ``replaced`` or ``inserted``. The batch must hold each key once. A caller
     that leaves ``origin`` unused does not pay for the join that tells the last two apart.
+
+    For a small batch, ``in_place_by`` may name the column by which the target is laid out. The
+    batch's keys are then broadcast, kept rows stay in their tasks, and the batch is dealt alike.
     """
     keys = list(keys)
-    kept = target.join(batch, keys, "left_anti").selectExpr(*batch.columns, "'kept' AS origin")
-    replaced = target.join(batch, keys, "left_semi").groupBy(*keys).count()
+    changed = F.broadcast(batch.select(*keys)) if in_place_by else batch
+    kept = target.join(changed, keys, "left_anti").selectExpr(*batch.columns, "'kept' AS origin")
+    replaced = target.join(changed, keys, "left_semi").groupBy(*keys).count()
     incoming = batch.join(replaced, keys, "left").selectExpr(
         *batch.columns, "if(count IS NULL, 'inserted', 'replaced') AS origin"
     )
-    return kept.union(incoming)
+    return kept.union(incoming.hint("rebalance", in_place_by) if in_place_by else incoming)
 
 
 def compare_days(stored: DataFrame, expected: DataFrame, column: str = "price_date") -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mintcurve.functions.dates import is_one_of
 from mintcurve.functions.keys import KEY, PRINTING, PRINTING_DAY, printing_key
-from mintcurve.operators.incremental import distinct_dates, upsert_by_key
+from mintcurve.operators.incremental import date_groups, distinct_dates, upsert_by_key
 from mintcurve.operators.layout import distinct_in_ranges
 from mintcurve.runtime import cached, listing_in_few_tasks, releasing_shuffles
 from mintcurve.sources.files import Location
@@ -26,6 +27,9 @@ _FROM_THE_START = "start"
 # Unlike the default codec, this one halves the hexadecimal keys, which are most of a stored day.
 _CODEC = "zstd"
 
+# An upsert broadcasts at most this many keys at a time.
+_BROADCAST_KEYS = 200_000
+
 # What Spark itself puts into the folder of a table.
 _TABLE_FILE = r"part-.*\.parquet|\w+=[\d-]+|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc"
 
@@ -202,8 +206,13 @@ class DatedTable(Table):
             if not touched:
                 self.replace_dates(merged)
                 return
-            merge = f"merges/{uuid.uuid4().hex}"
-            self._write(self._by_date(merged), f"{self.path}.state/{merge}/after", "static")
+            self._swap_in([self._rebalanced(merged)])
+
+    def _swap_in(self, parts: Iterable[DataFrame]) -> None:
+        """Write parts that share no date aside, and only then put all their dates in place."""
+        merge = f"merges/{uuid.uuid4().hex}"
+        for by_date in parts:
+            self._write(by_date, f"{self.path}.state/{merge}/after", "dynamic")
         self._open_merge.write_note(merge)
         self._finish_merge()
 
@@ -238,6 +247,9 @@ class DatedTable(Table):
             writer.parquet(path, compression=_CODEC)
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
+        return self._rebalanced(rows)
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small date a single file and spreads a large one over many tasks."""
         return rows.hint("rebalance", self.date_column)
 
@@ -274,14 +286,30 @@ class PrintingDayTable(DatedTable):
     """
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or insert whole rows by key. Only the batch's dates are read and rewritten.
+
+        Stored rows go from file to file, a group of dates at a time. They are shuffled only on
+        dates for which the batch has too many rows to broadcast their keys.
+        """
         self._finish_merge()
-        if self.dates() and _names_printing(batch):
-            batch = _keyed(batch.dropDuplicates(list(PRINTING_DAY)))
-            batch = batch.drop(*set(batch.columns).difference(self.columns))
-        if self.dates():
-            super().upsert(batch, keys)
-        else:
+        if not self.dates():
             self.replace_dates(upsert_by_key(batch.limit(0), batch, keys))
+            return
+        if _names_printing(batch):
+            batch = _keyed(batch.dropDuplicates(list(PRINTING_DAY)))
+        with cached(batch.drop(*set(batch.columns).difference(self.columns))) as incoming:
+            self._swap_in(self._upserted(incoming, keys))
+
+    def _upserted(self, batch: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+        def sides(days: list[date]) -> tuple[DataFrame, DataFrame]:
+            return self.read_dates(days), batch.where(is_one_of(self.date_column, days))
+
+        row_counts = dict(batch.groupBy(self.date_column).count().collect())
+        few = {day: count for day, count in row_counts.items() if count <= _BROADCAST_KEYS}
+        for days in date_groups(few, _BROADCAST_KEYS):
+            yield upsert_by_key(*sides(days), keys, in_place_by=self.date_column)
+        if many := sorted(row_counts.keys() - few.keys()):
+            yield self._rebalanced(upsert_by_key(*sides(many), keys))
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         if not _names_printing(rows):
@@ -289,6 +317,30 @@ class PrintingDayTable(DatedTable):
         return _keyed(distinct_in_ranges(rows, [self.date_column, *PRINTING]))
 
 
+class CompactPrintingDayTable(PrintingDayTable):
+    """A table whose files hold product and type in place of the key, which reading derives.
+
+    A key occurs once per day, so it would take twice the room of all other columns together. Rows
+    that come without product and type keep their key.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, f"{schema}, product_id bigint, printing_type string")
+
+    def read(self) -> DataFrame:
+        return super().read().drop(*PRINTING)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return super()._scan(folders).withColumn(KEY, F.coalesce(KEY, printing_key()))
+
+    def _write(self, by_date: DataFrame, path: str, overwrite_mode: str) -> None:
+        if _names_printing(by_date):
+            blanks = {KEY: F.expr(f"if(product_id IS NULL OR printing_type IS NULL, {KEY}, NULL)")}
+        else:
+            blanks = {"product_id": F.expr("bigint(NULL)"), "printing_type": F.expr("string(NULL)")}
+        super()._write(by_date.withColumns(blanks), path, overwrite_mode)
+
+
 class StagedPriceTable(DatedTable):
     """A table that is computed row by row from the landed prices."""
 

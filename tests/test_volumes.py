@@ -6,12 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from mintcurve.functions.keys import KEY, KEY_DAY, pack_key, unpack_key
+from mintcurve.jobs import loads
 from mintcurve.operators import layout
 from mintcurve.operators.joins import join_days
 from mintcurve.plans.facts import fact_rows
 from mintcurve.plans.models import read_models
 from mintcurve.runtime import small_frame
-from tests.builders import clean_market, day, rows_of, write_tables
+from mintcurve.sources import storage
+from tests.builders import clean_market, day, frame, price, rows_of, write_tables
 from tests.comparison import assert_same_rows, defined_result
 from tests.watching import shuffles, writes_to
 
@@ -57,3 +59,33 @@ def test_a_crowd_of_copies_is_not_sent_to_one_task(spark):
     distinct = layout.distinct_in_ranges(crowd, ["key"])
     assert len(shuffles(distinct, "key")) == 2
     assert rows_of(distinct) == [(0,), (1,), (2,)]
+
+
+@pytest.mark.parametrize("most_keys, parts", [(9, 1), (2, 2), (1, 2)])
+def test_corrections_are_merged_in_bounded_parts_and_stored_without_keys(
+    spark, twice_dir, tmp_path, monkeypatch, most_keys, parts
+):
+    monkeypatch.setattr(storage, "_BROADCAST_KEYS", most_keys)
+    models = read_models(spark, twice_dir)
+    fact = loads.fact_table(spark, str(tmp_path / "fact"), "origin string")
+    loads.load_fact(models["card_prices"], models.catalog, fact)
+    foil = price(101, day(1), 8.0, sub_type_name="Holofoil")
+    resent = [price(101, day(1), 7.0), foil, price(102, day(5), 9.0)]
+    with writes_to("/merges/") as written:
+        loads.apply_corrections(frame(spark, "price_corrections", resent), models.catalog, fact)
+
+    assert len(written) == parts
+    kept = [(market, "kept") for market in (2, 2, 3, 4, 4)]
+    changed = [(7, "replaced"), (8, "inserted"), (9, "inserted")]
+    assert rows_of(fact.read(), "market_price", "origin") == kept + changed
+    assert fact.read().where(f"{KEY} = md5('101-Normal')").count() == 3
+    assert set(rows_of(spark.read.parquet(fact.path), KEY)) == {(None,)}
+
+
+def test_fact_rows_that_come_with_only_their_key_keep_it(spark, twice_dir, tmp_path):
+    models = read_models(spark, twice_dir)
+    with_parts = fact_rows(models.stage_prices.where("product_id = 101"), models.catalog)
+    fact = loads.fact_table(spark, str(tmp_path / "fact"))
+    for rows in (models.daily_price_fact, with_parts, models.daily_price_fact):
+        fact.upsert(rows, KEY_DAY)
+        assert_same_rows(fact.read(), defined_result(twice_dir, "daily_price_fact"))
