@@ -5,8 +5,9 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from mintcurve import runtime
 from mintcurve.functions.keys import KEY, KEY_DAY, pack_key, unpack_key
-from mintcurve.jobs import loads
+from mintcurve.jobs import build, loads
 from mintcurve.operators import layout
 from mintcurve.operators.joins import join_days
 from mintcurve.plans.facts import fact_rows
@@ -89,3 +90,23 @@ def test_fact_rows_that_come_with_only_their_key_keep_it(spark, twice_dir, tmp_p
     for rows in (models.daily_price_fact, with_parts, models.daily_price_fact):
         fact.upsert(rows, KEY_DAY)
         assert_same_rows(fact.read(), defined_result(twice_dir, "daily_price_fact"))
+
+
+@pytest.mark.parametrize("least_rows, shuffle_count", [(6, 0), (7, 1)])
+def test_staging_shuffles_only_to_avoid_tiny_files(
+    spark, twice_dir, warehouse, monkeypatch, least_rows, shuffle_count
+):
+    monkeypatch.setattr(layout, "_LEAST_FILE_ROWS", least_rows)
+    with writes_to("/stage_prices") as written:
+        build.publish_relations(["stage_prices"], read_models(spark, twice_dir).tables, warehouse)
+    assert len(shuffles(*written, "price_date")) == shuffle_count
+    assert_same_rows(warehouse["stage_prices"], defined_result(twice_dir, "stage_prices"))
+
+
+def test_only_large_prices_change_the_number_of_tasks(spark, twice_dir, monkeypatch):
+    session, setting = spark.newSession(), "spark.sql.files.minPartitionNum"
+    prices = read_models(session, twice_dir)["card_prices"]
+    assert session.conf.get(setting, None) is None
+    monkeypatch.setattr(runtime, "_BYTES_PER_TASK", 1)
+    assert read_models(session, twice_dir)["card_prices"].columns == prices.columns
+    assert int(session.conf.get(setting)) == Path(twice_dir, "card_prices.parquet").stat().st_size
