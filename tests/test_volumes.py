@@ -7,7 +7,7 @@ import pytest
 
 from mintcurve import runtime
 from mintcurve.functions.keys import KEY, KEY_DAY, pack_key, unpack_key
-from mintcurve.jobs import build, loads
+from mintcurve.jobs import build, loads, queries
 from mintcurve.operators import layout
 from mintcurve.operators.joins import join_days
 from mintcurve.plans.facts import fact_rows
@@ -110,3 +110,12 @@ def test_only_large_prices_change_the_number_of_tasks(spark, twice_dir, monkeypa
     monkeypatch.setattr(runtime, "_BYTES_PER_TASK", 1)
     assert read_models(session, twice_dir)["card_prices"].columns == prices.columns
     assert int(session.conf.get(setting)) == Path(twice_dir, "card_prices.parquet").stat().st_size
+
+
+def test_the_reconciled_fact_keeps_each_series_together(spark, twice_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = queries.reconcile_late_prices(session, twice_dir)
+    placed = rows_of(rows, KEY, "spark_partition_id()", "observation_number")
+    assert [row[2] for row in placed] == [1, 2, 3] * 2
+    assert len({row[:2] for row in placed}) == 2
