@@ -119,3 +119,8 @@ def test_the_reconciled_fact_keeps_each_series_together(spark, twice_dir):
     placed = rows_of(rows, KEY, "spark_partition_id()", "observation_number")
     assert [row[2] for row in placed] == [1, 2, 3] * 2
     assert len({row[:2] for row in placed}) == 2
+
+
+def test_a_restated_fact_is_compared_in_one_shuffle(spark, awkward_dir):
+    rows = queries.full_refresh_after_lookup_edit(spark, awkward_dir)
+    assert len(shuffles(rows, "price_date")) == 1
