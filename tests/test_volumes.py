@@ -124,3 +124,12 @@ def test_the_reconciled_fact_keeps_each_series_together(spark, twice_dir):
 def test_a_restated_fact_is_compared_in_one_shuffle(spark, awkward_dir):
     rows = queries.full_refresh_after_lookup_edit(spark, awkward_dir)
     assert len(shuffles(rows, "price_date")) == 1
+
+
+def test_prices_that_lie_by_date_are_imported_without_a_shuffle(spark, twice_dir, monkeypatch):
+    monkeypatch.setattr(layout, "_LEAST_FILE_ROWS", 6)
+    run = queries.DryRun(spark, twice_dir)
+    with writes_to(run.landing.prices.path) as written:
+        run.import_prices()
+    assert shuffles(*written, "price_date") == []
+    assert rows_of(run.landing.prices.read()) == rows_of(run.tables["card_prices"])
