@@ -133,3 +133,11 @@ def test_prices_that_lie_by_date_are_imported_without_a_shuffle(spark, twice_dir
         run.import_prices()
     assert shuffles(*written, "price_date") == []
     assert rows_of(run.landing.prices.read()) == rows_of(run.tables["card_prices"])
+
+
+@pytest.mark.parametrize("mart", ["daily_price_fact", "price_metrics"])
+def test_a_build_shuffles_the_prices_once_per_mart(spark, twice_dir, warehouse, mart):
+    with writes_to(f"/marts/{mart}") as written:
+        build.publish_relations([mart], read_models(spark, twice_dir).tables, warehouse)
+    assert len(shuffles(*written, "price_date") + shuffles(*written, "week_start")) == 1
+    assert_same_rows(warehouse[mart], defined_result(twice_dir, mart))
