@@ -8,6 +8,7 @@ import pytest
 from mintcurve import runtime
 from mintcurve.functions.keys import KEY, KEY_DAY, pack_key, unpack_key
 from mintcurve.jobs import build, loads, queries
+from mintcurve.jobs.quarantine import split_repeats
 from mintcurve.operators import layout
 from mintcurve.operators.joins import join_days
 from mintcurve.plans.facts import fact_rows
@@ -141,3 +142,13 @@ def test_a_build_shuffles_the_prices_once_per_mart(spark, twice_dir, warehouse,
         build.publish_relations([mart], read_models(spark, twice_dir).tables, warehouse)
     assert len(shuffles(*written, "price_date") + shuffles(*written, "week_start")) == 1
     assert_same_rows(warehouse[mart], defined_result(twice_dir, mart))
+
+
+@pytest.mark.parametrize("row_count, later_shuffles", [(10, 0), (400_000, 1)])
+def test_repeats_are_told_from_first_rows_in_one_go(spark, row_count, later_shuffles):
+    rows = spark.range(row_count).selectExpr("least(id, 2) AS key", "id % 2 AS value")
+    firsts, repeats = split_repeats(rows, ["key"])
+    assert len(shuffles(repeats, "key")) == later_shuffles
+    assert rows_of(firsts, "key") == [(0,), (1,), (2,)]
+    found, expected = (r.groupBy("key", "value").count() for r in (firsts.union(repeats), rows))
+    assert rows_of(found) == rows_of(expected)
