@@ -16,7 +16,7 @@ from mintcurve.quality.rules import PRINTING_TYPES
 from mintcurve.quality.suites import MODEL_CHECKS, SOURCE_CHECKS
 from mintcurve.runtime import checkpointed
 from mintcurve.sources.feed import Feed
-from mintcurve.sources.tables import read_table, read_tables
+from mintcurve.sources.tables import Tables, read_table, read_tables
 
 
 def check_null_price_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,10 @@ def source_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared check on the intermediate and mart layers."""
     models = read_models(spark, data_dir)
-    return quality_report(models.with_catalog(checkpointed(models.catalog)), MODEL_CHECKS)
+    models = models.with_catalog(checkpointed(models.catalog))
+    series = models.by_printing()
+    dated = {n: series[n] for n in ("price_snapshots", "daily_price_fact", "price_metrics")}
+    return quality_report(Tables(models.__getitem__).replacing(**dated), MODEL_CHECKS)
 
 
 def price_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
