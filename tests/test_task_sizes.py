@@ -11,6 +11,7 @@ from mintcurve.named import named_queries
 
 QUERIES = [
     "model_check_report",
+    "stale_price_runs",
 ]
 
 
