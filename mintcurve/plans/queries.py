@@ -28,7 +28,7 @@ def card_printings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every catalogued printing and day, sealed goods included, with its age since release."""
-    return read_models(spark, data_dir).price_snapshots
+    return read_models(spark, data_dir).by_printing().price_snapshots
 
 
 def printing_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

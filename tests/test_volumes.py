@@ -13,6 +13,7 @@ from mintcurve.operators import layout
 from mintcurve.operators.joins import join_days
 from mintcurve.plans.facts import fact_rows
 from mintcurve.plans.models import read_models
+from mintcurve.plans.queries import price_snapshots
 from mintcurve.runtime import small_frame
 from mintcurve.sources import storage
 from tests.builders import clean_market, day, frame, price, rows_of, write_tables
@@ -152,3 +153,11 @@ def test_repeats_are_told_from_first_rows_in_one_go(spark, row_count, later_shuf
     assert rows_of(firsts, "key") == [(0,), (1,), (2,)]
     found, expected = (r.groupBy("key", "value").count() for r in (firsts.union(repeats), rows))
     assert rows_of(found) == rows_of(expected)
+
+
+def test_snapshots_never_shuffle_their_key_however_large_the_catalog(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows = price_snapshots(session, awkward_dir)
+    assert shuffles(rows, "price_date") and not shuffles(rows, KEY)
+    assert_same_rows(rows, defined_result(awkward_dir, "price_snapshots"))
