@@ -9,6 +9,7 @@ from mintcurve import runtime
 from mintcurve.functions.keys import KEY, KEY_DAY, pack_key, unpack_key
 from mintcurve.jobs import build, loads, queries
 from mintcurve.jobs.quarantine import split_repeats
+from mintcurve.jobs.warehouse import Warehouse
 from mintcurve.operators import layout
 from mintcurve.operators.joins import join_days
 from mintcurve.plans.facts import fact_rows
@@ -161,3 +162,13 @@ def test_snapshots_never_shuffle_their_key_however_large_the_catalog(spark, awkw
     rows = price_snapshots(session, awkward_dir)
     assert shuffles(rows, "price_date") and not shuffles(rows, KEY)
     assert_same_rows(rows, defined_result(awkward_dir, "price_snapshots"))
+
+
+def test_a_large_dimension_is_joined_by_packed_keys(spark, twice_dir, warehouse, capsys):
+    build.publish_relations(build.MARTS, read_models(spark, twice_dir).tables, warehouse)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+    rows = Warehouse(session, warehouse.root, f"{warehouse.name}_large").observations
+    rows.explain()
+    assert "unhex" in capsys.readouterr().out
+    assert_same_rows(rows, warehouse.observations)
