@@ -172,3 +172,13 @@ def test_a_large_dimension_is_joined_by_packed_keys(spark, twice_dir, warehouse,
     rows.explain()
     assert "unhex" in capsys.readouterr().out
     assert_same_rows(rows, warehouse.observations)
+
+
+def test_a_repair_reloads_its_days_in_one_shuffle(spark, twice_dir, tmp_path):
+    models = read_models(spark, twice_dir)
+    fact = loads.fact_table(spark, str(tmp_path / "fact"))
+    loads.load_fact(models["card_prices"].where("market_price != 3"), models.catalog, fact)
+    with writes_to(fact.path) as written:
+        report = loads.repair_fact(models["card_prices"], models.catalog, fact)
+    assert len(shuffles(*written, "price_date")) == 1
+    assert rows_of(report.where("was_reloaded"), "price_date", "rows_after") == [(day(1), 2)]
