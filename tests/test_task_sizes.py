@@ -12,6 +12,7 @@ from mintcurve.named import named_queries
 QUERIES = [
     "model_check_report",
     "stale_price_runs",
+    "top_daily_movers",
 ]
 
 
