@@ -182,3 +182,10 @@ def test_a_repair_reloads_its_days_in_one_shuffle(spark, twice_dir, tmp_path):
         report = loads.repair_fact(models["card_prices"], models.catalog, fact)
     assert len(shuffles(*written, "price_date")) == 1
     assert rows_of(report.where("was_reloaded"), "price_date", "rows_after") == [(day(1), 2)]
+
+
+def test_an_incremental_load_takes_one_shuffle(spark, twice_dir):
+    with writes_to("/fact") as written:
+        rows = queries.incremental_fact_load(spark, twice_dir)
+    assert [len(shuffles(load, "price_date")) for load in written] == [1, 1, 1]
+    assert_same_rows(rows, defined_result(twice_dir, "incremental_fact_load"))
