@@ -13,6 +13,7 @@ QUERIES = [
     "model_check_report",
     "stale_price_runs",
     "top_daily_movers",
+    "tier_price_index",
 ]
 
 
