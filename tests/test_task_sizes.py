@@ -14,6 +14,7 @@ QUERIES = [
     "stale_price_runs",
     "top_daily_movers",
     "tier_price_index",
+    "printing_premium",
 ]
 
 
