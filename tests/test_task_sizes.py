@@ -15,6 +15,7 @@ QUERIES = [
     "top_daily_movers",
     "tier_price_index",
     "printing_premium",
+    "relisting_noise_detector",
 ]
 
 
