@@ -160,12 +160,12 @@ class DatedTable(Table):
             self._held_mark.write_note("")
             self._write(rows if clustered else self._by_date(rows), self.path, "static")
 
-    def replace_dates(self, rows: DataFrame) -> None:
-        """Replace, or add, exactly the dates that occur in ``rows``."""
+    def replace_dates(self, rows: DataFrame, clustered: bool = False) -> None:
+        """Replace, or add, exactly the dates of ``rows``, which may be ``clustered`` by them."""
         if self._by_batch.read_note():
             raise FileExistsError(f"{self.path} belongs to a stream, which keeps it by batch")
         self._finish_merge()
-        self._write(self._by_date(rows), self.path, "dynamic")
+        self._write(rows if clustered else self._by_date(rows), self.path, "dynamic")
 
     def complete_with(self, rows: DataFrame) -> None:
         """Write all dates that the table lacks or has wrong, which ends any unfinished load."""
