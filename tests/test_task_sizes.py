@@ -16,6 +16,7 @@ QUERIES = [
     "tier_price_index",
     "printing_premium",
     "relisting_noise_detector",
+    "price_metrics",
 ]
 
 
