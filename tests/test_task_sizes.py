@@ -17,6 +17,7 @@ QUERIES = [
     "printing_premium",
     "relisting_noise_detector",
     "price_metrics",
+    "outlier_concentration",
 ]
 
 
