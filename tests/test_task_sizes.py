@@ -18,6 +18,7 @@ QUERIES = [
     "relisting_noise_detector",
     "price_metrics",
     "outlier_concentration",
+    "materiality_floor_sweep",
 ]
 
 
