@@ -8,6 +8,8 @@ import pytest
 
 from mintcurve import runtime
 from mintcurve.named import named_queries
+from tests.builders import clean_market, day, price, rows_of, write_tables
+from tests.watching import steps
 
 QUERIES = [
     "model_check_report",
@@ -32,3 +34,15 @@ def test_every_shuffle_has_tasks_in_proportion_to_the_prices(
     named_queries()[name](spark.newSession(), awkward_dir).explain("formatted")
     tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
     assert set(map(int, tasks)) == {math.ceil(size / share)}
+
+
+def test_stale_runs_are_found_without_a_table_of_all_runs(spark, tmp_path):
+    markets = [2.0] * 7 + [3.0] * 6 + [2.0] * 9
+    prices = [price(101, day(age), market) for age, market in enumerate(markets) if age != 15]
+    data_dir = write_tables(tmp_path, **clean_market(card_prices=prices * 2))
+    runs = named_queries()["stale_price_runs"](spark, data_dir)
+    assert rows_of(runs, "start_date", "end_date", "observation_count", "is_ongoing") == [
+        (day(0), day(6), 7, False),
+        (day(13), day(21), 8, True),
+    ]
+    assert steps(runs, "HashAggregate", "price_date") == []

@@ -14,9 +14,14 @@ _EXPLAINING = Lock()
 
 def shuffles(rows: DataFrame, column: str) -> list[str]:
     """The input columns of each shuffle in the plan that carries ``column``."""
+    return steps(rows, "Exchange", column)
+
+
+def steps(rows: DataFrame, operator: str, column: str) -> list[str]:
+    """The input columns of each such operator in the plan that takes in ``column``."""
     with _EXPLAINING, redirect_stdout(io.StringIO()) as plan:
         rows.explain("formatted")
-    inputs = re.findall(r"\) Exchange\nInput (.*)", plan.getvalue())
+    inputs = re.findall(rf"\) {operator}\nInput (.*)", plan.getvalue())
     return [columns for columns in inputs if f"{column}#" in columns]
 
 
