@@ -9,7 +9,7 @@ from mintcurve.functions.dates import is_one_of
 from mintcurve.functions.keys import KEY_DAY
 from mintcurve.functions.money import total_price
 from mintcurve.operators.incremental import compare_days, distinct_dates
-from mintcurve.operators.joins import narrowed
+from mintcurve.operators.joins import is_small, narrowed
 from mintcurve.plans.facts import CATALOG_COLUMNS, daily_price_fact, fact_rows
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.plans.staging import stage_prices, winning_corrections
@@ -70,10 +70,11 @@ def repair_fact(landed: DataFrame, catalog: DataFrame, fact: DatedTable) -> Data
     reloaded.
     """
     catalog = narrowed(catalog, CATALOG_COLUMNS)
-    expected = daily_price_fact(stage_prices(landed), catalog)
+    expected = daily_price_fact(stage_prices(landed), catalog, in_place=True)
     before = checkpointed(compare_days(as_relation("daily_price_fact", fact.read()), expected))
     stale = distinct_dates(before.where("differs"))
-    fact.complete_with(_loaded_rows(landed, catalog).where(is_one_of("price_date", stale)))
+    reloaded = _loaded_rows(landed, catalog).where(is_one_of("price_date", stale))
+    fact.complete_with(reloaded, as_read=is_small(catalog))
     log.info("reloaded %d days", len(stale))
 
     after = fact.read().groupBy("price_date")

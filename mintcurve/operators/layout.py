@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mintcurve.runtime import checkpointed, releasing_shuffles
+
 # A key is a crowd from about this many rows on, and a crowd shows this often among those probed.
 _CROWD_ROWS, _SIGHTINGS = 100_000, 20
 
 # Files with fewer rows than this, on average, cost their readers more than a shuffle costs once.
 _LEAST_FILE_ROWS = 10_000
 
+# The bitmap of repeated keys has at most this many words of 64 bits, however many keys repeat.
+_BITMAP_WORDS = 2**20
+
 
 def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key seems to have so many rows that it would hold up the task that gets it."""
@@ -42,6 +47,27 @@ def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return numbered_in_ranges(rows, keys, "_copy").where("_copy = 1").drop("_copy")
 
 
+def distinct_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One whole row per key. Most rows stay in their tasks; the others are dealt by the first key.
+
+    The call itself shuffles the keys alone, and marks the hashes of repeated ones in a bitmap.
+    Only rows with a marked hash are shuffled whole, to be compared by their true keys. That makes
+    three passes, so this is for rows that are read without a shuffle.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(64 * _BITMAP_WORDS))
+    place = {"_word": F.shiftright(slot, 6), "_bit": (slot % 64).cast("int")}
+    repeated = rows.groupBy(*keys).count().where("count > 1").withColumns(place)
+    marks = F.expr("bit_or(shiftleft(1L, _bit)) AS _marks")
+    with releasing_shuffles(rows.sparkSession):
+        bitmap = checkpointed(repeated.groupBy("_word").agg(marks))
+
+    looked_up = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    is_marked = F.expr("getbit(coalesce(_marks, 0), _bit) = 1")
+    single = looked_up.where(~is_marked).select(rows.columns)
+    compared = looked_up.where(is_marked).select(rows.columns).dropDuplicates(list(keys))
+    return single.union(compared.hint("rebalance", keys[0]))
+
+
 def is_clustered(rows: DataFrame, column: str) -> bool:
     """Whether tasks could write a folder per value as they are, without making tiny files.
 

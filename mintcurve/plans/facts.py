@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from mintcurve.functions.dates import days_between
 from mintcurve.functions.keys import KEY, PRINTING, PRINTING_DAY, pack_key, printing_key, unpack_key
 from mintcurve.functions.money import cents, money
+from mintcurve.operators.layout import distinct_in_place
 from mintcurve.operators.series import Series, change_over, drawdown, is_consecutive, is_material
 from mintcurve.plans.catalog import attach_products, exclude_sealed
 from mintcurve.plans.relations import as_relation
@@ -24,12 +25,15 @@ RELEASED_AND_PRICED = "has_market_price AND NOT is_presale"
 CATALOG_COLUMNS = ("product_id", "is_sealed_product", "set_release_date", "is_set_cohort_eligible")
 
 
-def drop_repeats(prices: DataFrame) -> DataFrame:
+def drop_repeats(prices: DataFrame, in_place: bool = False) -> DataFrame:
     """One staged row per printing and day.
 
     This is an aggregation, so copies collapse before the shuffle however many there are. The key
-    is left out, to be derived anew after the last shuffle.
+    is left out, to be derived anew after the last shuffle. With ``in_place`` the call itself finds
+    the repeated rows, and the others are not shuffled.
     """
+    if in_place:
+        return distinct_in_place(prices.drop(KEY), ["price_date", *PRINTING])
     return prices.drop(KEY).dropDuplicates(list(PRINTING_DAY))
 
 
@@ -59,9 +63,9 @@ def fact_rows(prices: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_age_and_flags(rows)
 
 
-def daily_price_fact(prices: DataFrame, catalog: DataFrame) -> DataFrame:
+def daily_price_fact(prices: DataFrame, catalog: DataFrame, in_place: bool = False) -> DataFrame:
     """One row per single-card printing and day. Presale, unpriced and ineligible rows stay."""
-    return as_relation("daily_price_fact", fact_rows(drop_repeats(prices), catalog))
+    return as_relation("daily_price_fact", fact_rows(drop_repeats(prices, in_place), catalog))
 
 
 def restrict_to_dimension(rows: DataFrame, dimension: DataFrame) -> DataFrame:

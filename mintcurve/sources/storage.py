@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from mintcurve.functions.dates import is_one_of
 from mintcurve.functions.keys import KEY, PRINTING, PRINTING_DAY, printing_key
 from mintcurve.operators.incremental import date_groups, distinct_dates, upsert_by_key
-from mintcurve.operators.layout import distinct_in_ranges, is_clustered
+from mintcurve.operators.layout import distinct_in_place, distinct_in_ranges, is_clustered
 from mintcurve.runtime import cached, listing_in_few_tasks, releasing_shuffles
 from mintcurve.sources.files import Location
 
@@ -158,18 +158,23 @@ class DatedTable(Table):
         with self._loading_after(None):
             self._open_merge.write_note("")
             self._held_mark.write_note("")
-            self._write(rows if clustered else self._by_date(rows), self.path, "static")
+            by_date = self._in_place(rows) if clustered else self._by_date(rows)
+            self._write(by_date, self.path, "static")
 
     def replace_dates(self, rows: DataFrame, clustered: bool = False) -> None:
         """Replace, or add, exactly the dates of ``rows``, which may be ``clustered`` by them."""
         if self._by_batch.read_note():
             raise FileExistsError(f"{self.path} belongs to a stream, which keeps it by batch")
         self._finish_merge()
-        self._write(rows if clustered else self._by_date(rows), self.path, "dynamic")
+        by_date = self._in_place(rows) if clustered else self._by_date(rows)
+        self._write(by_date, self.path, "dynamic")
 
-    def complete_with(self, rows: DataFrame) -> None:
-        """Write all dates that the table lacks or has wrong, which ends any unfinished load."""
-        self.replace_dates(rows)
+    def complete_with(self, rows: DataFrame, as_read: bool = False) -> None:
+        """Write all dates that the table lacks or has wrong, which ends any unfinished load.
+
+        Rows that come ``as_read``, through no shuffle, stay in their tasks if they lie by date.
+        """
+        self.replace_dates(rows, as_read and is_clustered(rows, self.date_column))
         self._open_load.write_note("")
 
     def append_after_mark(self, rows: DataFrame) -> None:
@@ -249,6 +254,9 @@ class DatedTable(Table):
     def _by_date(self, rows: DataFrame) -> DataFrame:
         return self._rebalanced(rows)
 
+    def _in_place(self, clustered: DataFrame) -> DataFrame:
+        return clustered
+
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small date a single file and spreads a large one over many tasks."""
         return rows.hint("rebalance", self.date_column)
@@ -282,7 +290,8 @@ class PrintingDayTable(DatedTable):
     """A table with one row per printing and day.
 
     Rows that come with their product and type may repeat. The shuffle that brings their dates
-    together also drops the repeats, and the long key is derived after it.
+    together also drops the repeats, and the long key is derived after it. Where the dates lie
+    together already, little but the repeats is shuffled.
     """
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:
@@ -316,6 +325,11 @@ class PrintingDayTable(DatedTable):
             return super()._by_date(rows)
         return _keyed(distinct_in_ranges(rows, [self.date_column, *PRINTING]))
 
+    def _in_place(self, clustered: DataFrame) -> DataFrame:
+        if not _names_printing(clustered):
+            return clustered
+        return _keyed(distinct_in_place(clustered, [self.date_column, *PRINTING]))
+
 
 class CompactPrintingDayTable(PrintingDayTable):
     """A table whose files hold product and type in place of the key, which reading derives.

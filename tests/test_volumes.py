@@ -19,7 +19,7 @@ from mintcurve.runtime import small_frame
 from mintcurve.sources import storage
 from tests.builders import clean_market, day, frame, price, rows_of, write_tables
 from tests.comparison import assert_same_rows, defined_result
-from tests.watching import shuffles, writes_to
+from tests.watching import shuffles, steps, writes_to
 
 
 @pytest.fixture
@@ -29,6 +29,14 @@ def twice_dir(tmp_path) -> str:
     return write_tables(tmp_path / "in", **clean_market(card_prices=prices, price_corrections=[]))
 
 
+@pytest.fixture
+def by_date_dir(tmp_path, monkeypatch) -> str:
+    """A clean market whose days count as large enough to be written as they lie. Some repeat."""
+    monkeypatch.setattr(layout, "_LEAST_FILE_ROWS", 1)
+    prices = [price(p, day(age), 2.0 + age) for age in (0, 1, 200, 350) for p in (101, 102, 103)]
+    return write_tables(tmp_path / "in", **clean_market(card_prices=prices + prices[::3]))
+
+
 def test_a_first_batch_is_shuffled_once_and_stored_densely(spark, twice_dir, warehouse):
     models = read_models(spark, twice_dir)
     with writes_to(warehouse.fact.path) as written:
@@ -189,3 +197,28 @@ def test_an_incremental_load_takes_one_shuffle(spark, twice_dir):
         rows = queries.incremental_fact_load(spark, twice_dir)
     assert [len(shuffles(load, "price_date")) for load in written] == [1, 1, 1]
     assert_same_rows(rows, defined_result(twice_dir, "incremental_fact_load"))
+
+
+@pytest.mark.parametrize("words", [1, 2**20])
+def test_repeats_are_dropped_in_place_however_full_the_bitmap(spark, monkeypatch, words):
+    monkeypatch.setattr(layout, "_BITMAP_WORDS", words)
+    rows = spark.range(1100).selectExpr("id % 2 AS a", "nullif(id % 1000, 7) AS b", "id % 10 AS c")
+    assert rows_of(layout.distinct_in_place(rows, ["a", "b"])) == rows_of(rows.distinct())
+
+
+def test_rows_without_a_copy_stay_in_their_tasks(spark):
+    rows = spark.range(0, 400, numPartitions=4).selectExpr("greatest(id, 9) AS key")
+    placed = rows_of(layout.distinct_in_place(rows, ["key"]), "key", "spark_partition_id()")
+    assert [key for key, task in placed if task != key // 100] == [9]
+
+
+def test_a_repair_shuffles_the_prices_of_repeated_rows_only(spark, by_date_dir, tmp_path):
+    models = read_models(spark, by_date_dir)
+    fact = loads.fact_table(spark, str(tmp_path / "fact"))
+    loads.load_fact(models["card_prices"].where("market_price != 3"), models.catalog, fact)
+    with writes_to("/") as written:
+        report = loads.repair_fact(models["card_prices"], models.catalog, fact)
+    compared, reloaded = (rows for rows in written if "price_date" in rows.columns)
+    assert steps(compared, "Filter", "_marks") and steps(reloaded, "Filter", "_marks")
+    assert rows_of(report.where("was_reloaded"), "price_date", "rows_after") == [(day(1), 2)]
+    assert_same_rows(fact.read(), defined_result(by_date_dir, "daily_price_fact"))
