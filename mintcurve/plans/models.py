@@ -138,8 +138,8 @@ class Models:
 
     @cached_property
     def movements(self) -> DataFrame:
-        """The rows of ``price_metrics``, wide."""
-        return facts.with_movements(analysed(self.series))
+        """The rows of ``price_metrics``, wide. The long key stays out of the windows' sort."""
+        return facts.with_movements(analysed(self.series)).withColumn(KEY, printing_key())
 
     @cached_property
     def _cents(self) -> DataFrame:

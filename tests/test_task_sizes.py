@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from mintcurve import runtime
+from mintcurve.functions.keys import KEY
 from mintcurve.named import named_queries
 from tests.builders import clean_market, day, price, rows_of, write_tables
+from tests.comparison import assert_same_rows, defined_result
 from tests.watching import steps
 
 QUERIES = [
@@ -46,3 +48,9 @@ def test_stale_runs_are_found_without_a_table_of_all_runs(spark, tmp_path):
         (day(13), day(21), 8, True),
     ]
     assert steps(runs, "HashAggregate", "price_date") == []
+
+
+def test_movers_carry_the_long_key_only_to_be_ranked(spark, awkward_dir):
+    movers = named_queries()["top_daily_movers"](spark, awkward_dir)
+    assert steps(movers, "Sort", KEY) == steps(movers, "Sort", "pct_change_1d") != []
+    assert_same_rows(movers, defined_result(awkward_dir, "top_daily_movers"))
