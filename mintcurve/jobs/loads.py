@@ -31,7 +31,7 @@ def fact_table(spark: SparkSession, path: str, *audit_columns: str) -> DatedTabl
 
 def _loaded_rows(landed: DataFrame, catalog: DataFrame, run: int | None = None) -> DataFrame:
     audit = {"load_run": F.lit(run).cast("int"), "origin": F.lit("kept")}
-    return fact_rows(stage_prices(landed), narrowed(catalog, CATALOG_COLUMNS)).withColumns(audit)
+    return fact_rows(stage_prices(landed), catalog).withColumns(audit)
 
 
 def load_fact(
@@ -46,11 +46,12 @@ def load_fact(
     Staging is part of the same plan, so a load never misses prices through a stale staging table.
     Rows that land for a day at or behind the mark stay out until :func:`repair_fact` runs.
     """
+    catalog = narrowed(catalog, CATALOG_COLUMNS)
     rows = _loaded_rows(landed, catalog, run)
     if full_refresh:
         fact.replace(rows)
     else:
-        fact.append_after_mark(rows)
+        fact.append_after_mark(rows, as_read=is_small(catalog))
 
 
 def apply_corrections(corrections: DataFrame, catalog: DataFrame, fact: DatedTable) -> None:
@@ -59,7 +60,7 @@ def apply_corrections(corrections: DataFrame, catalog: DataFrame, fact: DatedTab
     The high-water mark stays where it is, so the days up to a correction beyond it still load.
     """
     fact.hold_mark(fact.high_water_mark())
-    batch = _loaded_rows(winning_corrections(corrections), catalog)
+    batch = _loaded_rows(winning_corrections(corrections), narrowed(catalog, CATALOG_COLUMNS))
     fact.upsert(batch.drop("origin"), KEY_DAY)
 
 

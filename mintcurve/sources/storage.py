@@ -177,16 +177,17 @@ class DatedTable(Table):
         self.replace_dates(rows, as_read and is_clustered(rows, self.date_column))
         self._open_load.write_note("")
 
-    def append_after_mark(self, rows: DataFrame) -> None:
+    def append_after_mark(self, rows: DataFrame, as_read: bool = False) -> None:
         """Add the rows dated strictly after the high-water mark, or all if there is none.
 
-        The mark enters the plan as a literal, so the source is pruned by it.
+        The mark enters the plan as a literal, so the source is pruned by it. Rows that come
+        ``as_read``, through no shuffle, stay in their tasks if they lie by date.
         """
         self._finish_merge()
         mark = self.high_water_mark()
         new_rows = rows.where(F.col(self.date_column) > mark) if mark else rows
         with self._loading_after(mark):
-            self.replace_dates(new_rows)
+            self.replace_dates(new_rows, as_read and is_clustered(new_rows, self.date_column))
         self.advance_mark(new_rows)
 
     def upsert(self, batch: DataFrame, keys: Sequence[str]) -> None:

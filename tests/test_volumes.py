@@ -222,3 +222,11 @@ def test_a_repair_shuffles_the_prices_of_repeated_rows_only(spark, by_date_dir,
     assert steps(compared, "Filter", "_marks") and steps(reloaded, "Filter", "_marks")
     assert rows_of(report.where("was_reloaded"), "price_date", "rows_after") == [(day(1), 2)]
     assert_same_rows(fact.read(), defined_result(by_date_dir, "daily_price_fact"))
+
+
+def test_loads_of_prices_that_lie_by_date_shuffle_repeated_rows_only(spark, by_date_dir):
+    with writes_to("/fact") as written:
+        rows = queries.incremental_fact_load(spark, by_date_dir)
+    assert [bool(steps(load, "Filter", "_marks")) for load in written] == [True] * 3
+    assert rows_of(rows, "load_run") == [(1,)] * 4 + [(2,)] * 2 + [(3,)] * 2
+    assert_same_rows(rows, defined_result(by_date_dir, "incremental_fact_load"))
