@@ -35,6 +35,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCAN_TASKS = "spark.sql.files.minPartitionNum"
 _SHUFFLE_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SHUFFLE_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_FIXED_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+_COALESCING = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
 
 # About a million stored prices, which take some hundred megabytes in a hash table or a sort.
 _BYTES_PER_TASK = 8 * 2**20
@@ -128,7 +130,7 @@ def fit_tasks_to(stored: DataFrame) -> None:
     """Give the session's scans and shuffles a task for every few megabytes of a table's files.
 
     Spark sizes tasks by compressed bytes, and a price takes twenty times as many in memory. Plans
-    run after their caller has returned, so the three settings stay. Tasks only ever get smaller,
+    run after their caller has returned, so these settings stay. Tasks only ever get smaller,
     and a table that gives each core no more than one task changes nothing.
     """
     spark = stored.sparkSession
@@ -136,12 +138,15 @@ def fit_tasks_to(stored: DataFrame) -> None:
     if tasks <= spark.sparkContext.defaultParallelism:
         return
     conf = spark.conf
-    shuffle_tasks = conf.get(_SHUFFLE_TASKS, None) or conf.get("spark.sql.shuffle.partitions")
+    shuffle_tasks = conf.get(_SHUFFLE_TASKS, None) or conf.get(_FIXED_SHUFFLE_TASKS)
     as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
     task_bytes = as_bytes(conf.get(_SHUFFLE_TASK_BYTES, None) or str(_BYTES_PER_TASK))
     conf.set(_SCAN_TASKS, max(tasks, int(conf.get(_SCAN_TASKS, None) or 0)))
     conf.set(_SHUFFLE_TASKS, max(tasks, int(shuffle_tasks)))
     conf.set(_SHUFFLE_TASK_BYTES, min(_BYTES_PER_TASK, task_bytes))
+    # Spark ignores the initial number of tasks unless it may coalesce them.
+    if any(conf.get(setting).lower() == "false" for setting in _COALESCING):
+        conf.set(_FIXED_SHUFFLE_TASKS, max(tasks, int(conf.get(_FIXED_SHUFFLE_TASKS))))
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

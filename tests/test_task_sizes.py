@@ -54,3 +54,17 @@ def test_movers_carry_the_long_key_only_to_be_ranked(spark, awkward_dir):
     movers = named_queries()["top_daily_movers"](spark, awkward_dir)
     assert steps(movers, "Sort", KEY) == steps(movers, "Sort", "pct_change_1d") != []
     assert_same_rows(movers, defined_result(awkward_dir, "top_daily_movers"))
+
+
+@pytest.mark.parametrize("switch", ["enabled", "coalescePartitions.enabled"])
+def test_tasks_follow_the_prices_without_adaptive_coalescing(
+    spark, awkward_dir, monkeypatch, capsys, switch
+):
+    size = Path(awkward_dir, "card_prices.parquet").stat().st_size
+    share = size // (spark.sparkContext.defaultParallelism + 20)
+    monkeypatch.setattr(runtime, "_BYTES_PER_TASK", share)
+    session = spark.newSession()
+    session.conf.set(f"spark.sql.adaptive.{switch}", False)
+    named_queries()["tier_price_index"](session, awkward_dir).explain("formatted")
+    tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert set(map(int, tasks)) == {math.ceil(size / share)}
