@@ -7,11 +7,13 @@ from pathlib import Path
 import pytest
 
 from mintcurve import runtime
+from mintcurve.analyses.comparisons import printing_premium
 from mintcurve.functions.keys import KEY
 from mintcurve.named import named_queries
+from mintcurve.plans.models import read_models
 from tests.builders import clean_market, day, price, rows_of, write_tables
 from tests.comparison import assert_same_rows, defined_result
-from tests.watching import steps
+from tests.watching import shuffles, steps
 
 QUERIES = [
     "model_check_report",
@@ -68,3 +70,12 @@ def test_tasks_follow_the_prices_without_adaptive_coalescing(
     named_queries()["tier_price_index"](session, awkward_dir).explain("formatted")
     tasks = re.findall(r"hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
     assert set(map(int, tasks)) == {math.ceil(size / share)}
+
+
+def test_printings_are_paired_by_day_while_they_travel_by_week(spark, tmp_path):
+    normal = [price(101, day(age), market) for age, market in ((3, 1.0), (4, 2.0), (5, 0.0))]
+    foil = [price(101, day(age), 2.0 + age, sub_type_name="Reverse Holofoil") for age in range(7)]
+    data_dir = write_tables(tmp_path, **clean_market(card_prices=normal + foil))
+    premium = printing_premium(read_models(spark, data_dir).observations, min_products=1)
+    assert rows_of(premium, "rarity_tier", "product_count", "median_ratio") == [("base", 1, 3.0)]
+    assert shuffles(premium, "price_date") == []
