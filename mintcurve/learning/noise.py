@@ -37,7 +37,7 @@ def classify_jumps(rows: DataFrame, threshold: float = 6.0, neighbours: int = 7)
     series = Series(PRINTING)
     offsets = range(1, neighbours + 1)
     steps = (
-        rows.selectExpr(*PRINTING, "price_date", "market_cents", f"{_log('market_cents')} AS level")
+        rows.select(*PRINTING, "price_date", "market_cents")
         .withColumns(
             {
                 "before": F.array(*[series.earlier_value(n) for n in offsets]),
@@ -45,6 +45,7 @@ def classify_jumps(rows: DataFrame, threshold: float = 6.0, neighbours: int = 7)
                 "allowance": F.sqrt(series.days_spanned(1)),
             }
         )
+        .withColumn("level", F.expr(_log("market_cents")))
         .withColumn("step", F.expr(f"abs(level - {_log('before[0]')}) / allowance"))
     )
     typical_step = series.overall(f"percentile(step, {_TYPICAL_QUANTILE})") / _ITS_DEVIATIONS

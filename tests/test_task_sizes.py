@@ -8,7 +8,7 @@ import pytest
 
 from mintcurve import runtime
 from mintcurve.analyses.comparisons import printing_premium
-from mintcurve.functions.keys import KEY
+from mintcurve.functions.keys import KEY, PRINTING_DAY
 from mintcurve.named import named_queries
 from mintcurve.plans.models import read_models
 from tests.builders import clean_market, day, price, rows_of, write_tables
@@ -79,3 +79,9 @@ def test_printings_are_paired_by_day_while_they_travel_by_week(spark, tmp_path):
     premium = printing_premium(read_models(spark, data_dir).observations, min_products=1)
     assert rows_of(premium, "rarity_tier", "product_count", "median_ratio") == [("base", 1, 3.0)]
     assert shuffles(premium, "price_date") == []
+
+
+def test_the_jump_detector_sorts_nothing_that_it_can_derive(spark, awkward_dir):
+    jumps = named_queries()["relisting_noise_detector"](spark, awkward_dir)
+    (days,) = steps(jumps, "Sort", "price_date")
+    assert set(re.findall(r"(\w+)#", days)) == {*PRINTING_DAY, "market_cents"}
