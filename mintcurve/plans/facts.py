@@ -98,6 +98,8 @@ def with_movements(
     mean_of = partial(series.moving_average, running_sum="_sum_cents", number="observation_number")
     return looked_back.withColumns(
         {
+            # Deriving the price anew keeps it out of the sort, which holds it in cents already.
+            "market_price": money("market_cents"),
             "prev_day_price": money("prev_day_cents"),
             "prev_week_price": money("_week_cents"),
             "running_peak_price": money("_peak_cents"),

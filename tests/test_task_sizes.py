@@ -85,3 +85,10 @@ def test_the_jump_detector_sorts_nothing_that_it_can_derive(spark, awkward_dir):
     jumps = named_queries()["relisting_noise_detector"](spark, awkward_dir)
     (days,) = steps(jumps, "Sort", "price_date")
     assert set(re.findall(r"(\w+)#", days)) == {*PRINTING_DAY, "market_cents"}
+
+
+def test_the_metrics_sort_each_price_once(spark, awkward_dir):
+    metrics = named_queries()["price_metrics"](spark, awkward_dir)
+    (days,) = steps(metrics, "Sort", "price_date")
+    assert "market_cents#" in days and "market_price#" not in days
+    assert_same_rows(metrics, defined_result(awkward_dir, "price_metrics"))
