@@ -126,6 +126,14 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(inputs.apply(i).computeStats().sizeInBytes() for i in range(inputs.size()))
 
 
+def tasks_for(rows: DataFrame) -> int | None:
+    """A task for every few megabytes that a plan reads; none if that is little, or unknown."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    tasks = math.ceil(size / _BYTES_PER_TASK)
+    is_known = size < spark._jconf.defaultSizeInBytes()
+    return tasks if is_known and tasks > spark.sparkContext.defaultParallelism else None
+
+
 def fit_tasks_to(stored: DataFrame) -> None:
     """Give the session's scans and shuffles a task for every few megabytes of a table's files.
 
@@ -134,8 +142,7 @@ def fit_tasks_to(stored: DataFrame) -> None:
     and a table that gives each core no more than one task changes nothing.
     """
     spark = stored.sparkSession
-    tasks = math.ceil(input_bytes(stored) / _BYTES_PER_TASK)
-    if tasks <= spark.sparkContext.defaultParallelism:
+    if not (tasks := tasks_for(stored)):
         return
     conf = spark.conf
     shuffle_tasks = conf.get(_SHUFFLE_TASKS, None) or conf.get(_FIXED_SHUFFLE_TASKS)

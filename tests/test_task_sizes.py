@@ -92,3 +92,17 @@ def test_the_metrics_sort_each_price_once(spark, awkward_dir):
     (days,) = steps(metrics, "Sort", "price_date")
     assert "market_cents#" in days and "market_price#" not in days
     assert_same_rows(metrics, defined_result(awkward_dir, "price_metrics"))
+
+
+def test_series_keep_their_tasks_however_well_their_weeks_compress(spark, awkward_dir, monkeypatch):
+    size = Path(awkward_dir, "card_prices.parquet").stat().st_size
+    share = size // (spark.sparkContext.defaultParallelism + 20)
+    monkeypatch.setattr(runtime, "_BYTES_PER_TASK", share)
+    session = spark.newSession()
+    movements = read_models(session, awkward_dir).movements
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    assert movements.select("pct_change_1d").rdd.getNumPartitions() == math.ceil(size / share)
+
+
+def test_rows_of_unknown_size_leave_the_number_of_tasks_to_spark(spark):
+    assert runtime.tasks_for(spark.sparkContext.parallelize([(1,)]).toDF("id int")) is None
