@@ -37,14 +37,13 @@ def fold_weeks(
     )
 
 
-def in_series_order(weeks: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Bring each series together in order, so that windows over its days need no shuffle.
+def gather_series(weeks: DataFrame, key: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Bring each series together, so that windows over its days need a sort but no shuffle.
 
     Spark would merge tasks by the compressed size of their weeks, which says little about the room
     that their days take. A given number of ``tasks`` is kept, whatever the session's settings.
     """
-    together = weeks.repartition(tasks, *key) if tasks else weeks.repartition(*key)
-    return together.sortWithinPartitions(*key, "week_start")
+    return weeks.repartition(tasks, *key) if tasks else weeks.repartition(*key)
 
 
 def unfold_weeks(weeks: DataFrame, date: str, values: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from mintcurve.functions.keys import KEY, PRINTING, printing_key
 from mintcurve.functions.money import money
 from mintcurve.operators.joins import narrowed
 from mintcurve.operators.layout import gathered
-from mintcurve.operators.weekly import fold_weeks, in_series_order, unfold_weeks
+from mintcurve.operators.weekly import fold_weeks, gather_series, unfold_weeks
 from mintcurve.plans import catalog, facts, staging
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.runtime import tasks_for
@@ -155,7 +155,7 @@ def wide_days(cents: DataFrame, products: DataFrame, by_series: bool = False) ->
     prices = [column for column in cents.columns if column.endswith("_cents")]
     weeks = catalog.attach_products(fold_weeks(cents, PRINTING, "price_date", prices), products)
     if by_series:
-        weeks = in_series_order(weeks, PRINTING, tasks_for(cents))
+        weeks = gather_series(weeks, PRINTING, tasks_for(cents))
     days = unfold_weeks(weeks.withColumn(KEY, printing_key()), "price_date", prices)
     flagged = facts.with_age_and_flags(days, price="market_cents")
     return flagged.withColumn("market_price", money("market_cents"))

@@ -106,3 +106,9 @@ def test_series_keep_their_tasks_however_well_their_weeks_compress(spark, awkwar
 
 def test_rows_of_unknown_size_leave_the_number_of_tasks_to_spark(spark):
     assert runtime.tasks_for(spark.sparkContext.parallelize([(1,)]).toDF("id int")) is None
+
+
+def test_a_task_holds_its_series_in_one_sort(spark, awkward_dir):
+    sweep = named_queries()["materiality_floor_sweep"](spark, awkward_dir)
+    assert len(steps(sweep, "Sort", "market_cents")) == 1
+    assert_same_rows(sweep, defined_result(awkward_dir, "materiality_floor_sweep"))
