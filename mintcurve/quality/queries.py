model_check_report: check each relation in one pass

Symptom: On 11.1M prices (0.10 GB) the report wrote 705 MB of shuffle and read 1,318 MB.
Evidence: Every check rebuilt its relation, so the gathered prices were read back seven times, and two grain checks shuffled a key per printing and day (375 MB).
Fix: Store the printings once, and fold each dated relation once into its coverage, which answers all of that relation's checks. No broadcast is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2521 -> 1360 s, shuffle 6.88 -> 4.71 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.60 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 410 -> 192 MB; at 6 GB of input CPU 13274 -> 6678 s, shuffle 44.25 -> 26.13 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 9.98 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 542 -> 375 MB; with hot keys, at 1 GB of input CPU 2241 -> 1349 s, shuffle 6.16 -> 4.49 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.59 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 410 -> 192 MB.

@@ -11,10 +11,10 @@ from mintcurve.plans.catalog import map_tiers
 from mintcurve.plans.models import Marts, open_marts, read_models
 from mintcurve.plans.staging import stage_cents, winning_corrections
 from mintcurve.quality import catalog_audits, findings, price_audits
-from mintcurve.quality.report import quality_report
+from mintcurve.quality.report import quality_report, summed_up
 from mintcurve.quality.rules import PRINTING_TYPES
 from mintcurve.quality.suites import MODEL_CHECKS, SOURCE_CHECKS
-from mintcurve.runtime import checkpointed
+from mintcurve.runtime import checkpointed, releasing_shuffles
 from mintcurve.sources.feed import Feed
 from mintcurve.sources.tables import Tables, read_table, read_tables
 
@@ -84,9 +84,12 @@ def model_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every declared check on the intermediate and mart layers."""
     models = read_models(spark, data_dir)
     models = models.with_catalog(checkpointed(models.catalog))
+    models.card_printings = checkpointed(models.card_printings)
     series = models.by_printing()
     dated = {n: series[n] for n in ("price_snapshots", "daily_price_fact", "price_metrics")}
-    return quality_report(Tables(models.__getitem__).replacing(**dated), MODEL_CHECKS)
+    with releasing_shuffles(spark):
+        checks = summed_up(MODEL_CHECKS, dated)
+    return quality_report(Tables(models.__getitem__).replacing(**dated), checks)
 
 
 def price_row_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

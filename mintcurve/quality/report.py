@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import Protocol
 
@@ -14,6 +14,7 @@ from mintcurve.functions.keys import KEY, pack_key, unpack_key
 from mintcurve.operators import assertions
 from mintcurve.operators.coverage import Coverage
 from mintcurve.quality.rules import MoveBounds
+from mintcurve.runtime import small_frame
 
 
 class Relations(Protocol):
@@ -124,6 +125,37 @@ def _assertion(relation: str, kind: str, target: str, find: Callable, *args) ->
     return Check(relation, kind, target, violations=lambda by_name: find(by_name[relation], *args))
 
 
+def summed_up(checks: Sequence[Check], dated: Mapping[str, DataFrame]) -> list[Check]:
+    """The same checks, with those of each ``dated`` relation answered by its :class:`Coverage`.
+
+    The call itself makes one pass over each of them, which serves all of that relation's checks.
+    """
+    answered = {}
+    for name, rows in dated.items():
+        answered |= _from_coverage(rows, [check for check in checks if check.relation == name])
+    return [answered.get(check, check) for check in checks]
+
+
+def _from_coverage(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, Check]:
+    flags = {check: f"_fails_{place}" for place, check in enumerate(checks) if check.row_fails}
+    judged = rows.withColumns({flag: check.row_fails() for check, flag in flags.items()})
+    # No check needs the price totals, for which every price would have to be shuffled.
+    unpriced = judged.withColumn("market_price", F.lit(None))
+    coverage = Coverage(unpriced, [F.col(flag) for flag in flags.values()])
+    answered = {
+        check: replace(check, violations=partial(check.from_coverage, coverage))
+        for check in checks
+        if check.from_coverage
+    }
+    for check, count in zip(flags, coverage.counts()):
+        answered[check] = _counted(check, small_frame(rows.sparkSession, [(count,)], "n bigint"))
+    return answered
+
+
+def _counted(check: Check, count: DataFrame) -> Check:
+    return replace(check, row_fails=None, violations=lambda _: count, failures="sum(n)")
+
+
 def quality_report(relations: Relations, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its number of failures, its severity and its status.
 

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from mintcurve.functions.keys import KEY
 from mintcurve.operators.assertions import check_freshness
 from mintcurve.plans.models import Models
-from mintcurve.quality.report import quality_report
+from mintcurve.plans.relations import RELATIONS
+from mintcurve.quality.queries import model_check_report
+from mintcurve.quality.report import quality_report, summed_up
 from mintcurve.quality.rules import DAILY_BOUNDS
 from mintcurve.quality.suites import ALL_CHECKS, MODEL_CHECKS, SOURCE_CHECKS
 from mintcurve.runtime import small_frame
 from tests.builders import as_tables, clean_market, day, rows_of
+from tests.comparison import assert_same_rows, defined_result
+from tests.watching import shuffles, writes_to
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +53,33 @@ def test_each_check_catches_its_defect(clean, check):
     assert result.status == check.severity
 
 
+def test_the_model_report_shuffles_no_key_per_day(spark, awkward_dir):
+    with writes_to("/") as written:
+        report = model_check_report(spark, awkward_dir)
+    keyed = [columns for rows in (*written, report) for columns in shuffles(rows, KEY)]
+    assert keyed and not any("price_date#" in columns for columns in keyed)
+    assert not any("card_prices" in file for file in report.inputFiles())
+    assert_same_rows(report, defined_result(awkward_dir, "model_check_report"))
+
+
+@pytest.mark.parametrize("kept", ["true", "false"], ids=["damaged", "empty"])
+def test_summed_up_checks_count_the_same_failures(spark, clean, kept):
+    def damaged(name: str):
+        """Made-up defects: a gap, copies, orphans, wild moves, and null keys and dates."""
+        rows = [row for row in clean[name].toArrow().to_pylist() if row["price_date"] != day(1)]
+        wild = {"pct_change_1d": 5000.0, "prev_day_price": rows[0]["market_price"]}
+        changes = [{}, {KEY: None}, {"price_date": None}, {KEY: "?", "product_id": 0}, wild]
+        rows += [rows[0] | change for change in changes] * 2
+        return small_frame(spark, [row.values() for row in rows], RELATIONS[name].schema)
+
+    names = "price_snapshots", "daily_price_fact", "price_metrics"
+    dated = {name: damaged(name).where(kept) for name in names}
+    checks = [check for check in MODEL_CHECKS if check.relation in dated]
+    expected = rows_of(quality_report(clean | dated, checks))
+    assert rows_of(quality_report(clean | dated, summed_up(checks, dated))) == expected
+    assert len({row[1] for row in expected if row[3]}) == (5 if kept == "true" else 0)
+
+
 def test_bounds_and_floor_are_inclusive(spark):
     moves = [(1, -99.0), (1, 1000.0), (1, -99.0001), (1, 1000.0001), (0.99, 5000.0), (1, None)]
     rows = small_frame(spark, moves, "prev_day_price double, pct_change_1d double")
