@@ -1,15 +1,21 @@
 """Dealing rows out to tasks once, in a way that serves several steps. No result depends on it."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mintcurve.runtime import checkpointed, releasing_shuffles
+from mintcurve.runtime import cached, checkpointed, releasing_shuffles, small_frame
 
 # A key is a crowd from about this many rows on, and a crowd shows this often among those probed.
 _CROWD_ROWS, _SIGHTINGS = 100_000, 20
 
+# A range of days gets about this many rows, at least and at most.
+_LEAST_RANGE_ROWS, _MOST_RANGE_ROWS = 25_000, 500_000
+
 # Files with fewer rows than this, on average, cost their readers more than a shuffle costs once.
 _LEAST_FILE_ROWS = 10_000
 
@@ -19,8 +25,11 @@ _BITMAP_WORDS = 2**20
 
 def is_crowded(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether some key seems to have so many rows that it would hold up the task that gets it."""
-    probed = rows.select(*keys).sample(_SIGHTINGS / _CROWD_ROWS, seed=0)
-    return not probed.groupBy(*keys).count().where(f"count >= {_SIGHTINGS}").isEmpty()
+    return not _probed(rows, keys).groupBy(*keys).count().where(f"count >= {_SIGHTINGS}").isEmpty()
+
+
+def _probed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys).sample(fraction=_SIGHTINGS / _CROWD_ROWS, seed=0)
 
 
 def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,20 +40,67 @@ def gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows if is_crowded(rows, keys) else rows.repartition(*keys)
 
 
-def numbered_in_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
-    """All rows in the order of their keys, with a ``number`` that counts those of a key from 1."""
-    copies = Window.partitionBy(*keys).orderBy(*keys)
-    return rows.repartitionByRange(*keys).withColumn(number, F.row_number().over(copies))
+def numbered_in_ranges(
+    rows: DataFrame, keys: Sequence[str], number: str, day_rows: Mapping[date, int] | None = None
+) -> DataFrame:
+    """All rows in ranges of their keys, with a ``number`` that counts those of a key from 1.
+
+    Spark finds the ranges by a pass of its own. If the first key is a date, ``day_rows`` may give
+    the rough size of the days instead, and the ranges are then cut from those.
+    """
+    if day_rows is None:
+        copies = Window.partitionBy(*keys).orderBy(*keys)
+        return rows.repartitionByRange(*keys).withColumn(number, F.row_number().over(copies))
+    copies = Window.partitionBy(*keys, "_task").orderBy(*keys)
+    dealt = _dealt_by_days(rows, keys, day_rows)
+    return dealt.withColumn(number, F.row_number().over(copies)).drop("_task")
+
 
+def _dealt_by_days(rows: DataFrame, keys: Sequence[str], day_rows: Mapping[date, int]) -> DataFrame:
+    """Lay the days end to end, and give each ``_task`` an equal stretch of them.
 
-def distinct_in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    A hash of the keys places a row within its day. A day of unknown size goes whole to any task.
+    """
+    spark, day = rows.sparkSession, keys[0]
+    days = sorted(day_rows)
+    sizes = [day_rows[each] for each in days]
+    share = sum(sizes) // (2 * spark.sparkContext.defaultParallelism)
+    task_rows = min(max(share, _LEAST_RANGE_ROWS), _MOST_RANGE_ROWS)
+    tasks = max(math.ceil(sum(sizes) / task_rows), 1)
+
+    schema = "_day date, _start bigint, _size bigint"
+    stretches = small_frame(spark, zip(days, accumulate(sizes, initial=0), sizes), schema)
+    place = F.col("_start") + F.pmod(F.xxhash64(*keys), "_size")
+    task = F.coalesce(F.floor(place / task_rows), F.pmod(F.hash(day), F.lit(tasks)))
+    # Spark builds a far smaller lookup for whole numbers than for dates.
+    return (
+        rows.join(F.broadcast(stretches), F.unix_date(day) == F.unix_date("_day"), "left")
+        .select(*rows.columns, task.cast("int").alias("_task"))
+        .repartitionById(tasks, "_task")
+    )
+
+
+def distinct_in_ranges(
+    rows: DataFrame, keys: Sequence[str], day_rows: Mapping[date, int] | None = None
+) -> DataFrame:
     """One whole row per key, each task holding a range of keys.
 
     That takes one shuffle. Crowds of copies are collapsed map-side first, which takes another.
     """
     if is_crowded(rows, keys):
         return rows.dropDuplicates(list(keys)).repartitionByRange(*keys)
-    return numbered_in_ranges(rows, keys, "_copy").where("_copy = 1").drop("_copy")
+    return numbered_in_ranges(rows, keys, "_copy", day_rows).where("_copy = 1").drop("_copy")
+
+
+def distinct_in_day_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`distinct_in_ranges` in one pass less, for keys of which the first is a date.
+
+    The probe that :func:`is_crowded` takes is cached, so that it tells the size of the days too.
+    """
+    with cached(_probed(rows, keys)) as probed:
+        sightings = probed.dropna(subset=keys[0]).groupBy(keys[0]).count().collect()
+        day_rows = {day: count * _CROWD_ROWS // _SIGHTINGS for day, count in sightings}
+        return distinct_in_ranges(rows, keys, day_rows)
 
 
 def distinct_in_place(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

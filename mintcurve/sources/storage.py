@@ -18,7 +18,12 @@ from pyspark.sql.types import StructType
 from mintcurve.functions.dates import is_one_of
 from mintcurve.functions.keys import KEY, PRINTING, PRINTING_DAY, printing_key
 from mintcurve.operators.incremental import date_groups, distinct_dates, upsert_by_key
-from mintcurve.operators.layout import distinct_in_place, distinct_in_ranges, is_clustered
+from mintcurve.operators.layout import (
+    distinct_in_day_ranges,
+    distinct_in_place,
+    distinct_in_ranges,
+    is_clustered,
+)
 from mintcurve.runtime import cached, listing_in_few_tasks, releasing_shuffles
 from mintcurve.sources.files import Location
 
@@ -348,6 +353,11 @@ class CompactPrintingDayTable(PrintingDayTable):
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         return super()._scan(folders).withColumn(KEY, F.coalesce(KEY, printing_key()))
 
+    def _by_date(self, rows: DataFrame) -> DataFrame:
+        if not _names_printing(rows):
+            return super()._by_date(rows)
+        return _keyed(distinct_in_day_ranges(rows, [self.date_column, *PRINTING]))
+
     def _write(self, by_date: DataFrame, path: str, overwrite_mode: str) -> None:
         if _names_printing(by_date):
             blanks = {KEY: F.expr(f"if(product_id IS NULL OR printing_type IS NULL, {KEY}, NULL)")}

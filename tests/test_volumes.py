@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mintcurve import runtime
 from mintcurve.functions.keys import KEY, KEY_DAY, pack_key, unpack_key
@@ -19,7 +20,7 @@ from mintcurve.runtime import small_frame
 from mintcurve.sources import storage
 from tests.builders import clean_market, day, frame, price, rows_of, write_tables
 from tests.comparison import assert_same_rows, defined_result
-from tests.watching import shuffles, steps, writes_to
+from tests.watching import counting_reads, shuffles, steps, writes_to
 
 
 @pytest.fixture
@@ -73,6 +74,35 @@ def test_a_crowd_of_copies_is_not_sent_to_one_task(spark):
     assert rows_of(distinct) == [(0,), (1,), (2,)]
 
 
+def test_a_full_load_reads_the_prices_twice(spark, twice_dir, tmp_path):
+    models = read_models(spark, twice_dir)
+    landed, read = counting_reads(models["card_prices"])
+    fact = loads.fact_table(spark, str(tmp_path / "fact"))
+    loads.load_fact(landed, models.catalog, fact, full_refresh=True)
+    assert read.value == 2 * models["card_prices"].count()
+    assert_same_rows(fact.read(), defined_result(twice_dir, "daily_price_fact"))
+
+
+def test_day_ranges_split_a_large_day_and_keep_small_ones_together(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_MOST_RANGE_ROWS", 50_000)
+    on_day = "date_from_unix_date(int(least(id div 2000, 50))) AS on_day"
+    dealt = layout.distinct_in_day_ranges(
+        spark.range(400_000).selectExpr(on_day, "id"), ["on_day", "id"]
+    )
+    files = dealt.groupBy("on_day", F.spark_partition_id().alias("task")).count().toPandas()
+    assert files["count"].sum() == 400_000
+    assert files.groupby("task")["count"].sum().max() < 100_000
+    assert len(files) < 70
+
+
+@pytest.mark.parametrize("row_count", [0, 30, 60_000])
+def test_day_ranges_drop_repeats_among_null_keys_and_days(spark, row_count):
+    on_day = "date_from_unix_date(int(nullif(id % 3, 0))) AS on_day"
+    rows = spark.range(row_count).selectExpr("nullif(id % 5, 0) AS key", on_day)
+    distinct = layout.distinct_in_day_ranges(rows, ["on_day", "key"])
+    assert rows_of(distinct) == rows_of(rows.distinct())
+
+
 @pytest.mark.parametrize("most_keys, parts", [(9, 1), (2, 2), (1, 2)])
 def test_corrections_are_merged_in_bounded_parts_and_stored_without_keys(
     spark, twice_dir, tmp_path, monkeypatch, most_keys, parts

@@ -1,4 +1,4 @@
-"""Looking at what the writes of a job would shuffle."""
+"""Looking at what a job reads, and at what its writes would shuffle."""
 
 import io
 import re
@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 from threading import Lock
 from unittest.mock import patch
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
 
 _EXPLAINING = Lock()
@@ -37,3 +38,15 @@ def writes_to(folder: str) -> Iterator[list[DataFrame]]:
 
     with patch.object(DataFrameWriter, "parquet", watched):
         yield written
+
+
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that grows by their number with every pass over them."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
