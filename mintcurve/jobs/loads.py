@@ -1,6 +1,7 @@
 """Keeping the stored fact current without rebuilding it."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,14 @@ from mintcurve.operators.joins import is_small, narrowed
 from mintcurve.plans.facts import CATALOG_COLUMNS, daily_price_fact, fact_rows
 from mintcurve.plans.relations import RELATIONS, as_relation
 from mintcurve.plans.staging import stage_prices, winning_corrections
-from mintcurve.runtime import checkpointed
+from mintcurve.runtime import cached_on_disk, checkpointed
 from mintcurve.sources.storage import CompactPrintingDayTable, DatedTable
 
 log = logging.getLogger(__name__)
 
+# A write passes over its rows up to four times, so a copy of at most this share of the days pays.
+_FEW_DAYS = 1 / 4
+
 
 def fact_table(spark: SparkSession, path: str, *audit_columns: str) -> DatedTable:
     """A stored fact, which records either audit column if it declares it.
@@ -68,25 +72,31 @@ def repair_fact(landed: DataFrame, catalog: DataFrame, fact: DatedTable) -> Data
     """Reload the days on which the stored fact differs from a full build, and no others.
 
     Returns each day's row count before and after, its total market price, and whether it was
-    reloaded.
+    reloaded. The comparison gives these for the days that stay, so only the others are read again.
     """
     catalog = narrowed(catalog, CATALOG_COLUMNS)
     expected = daily_price_fact(stage_prices(landed), catalog, in_place=True)
-    before = checkpointed(compare_days(as_relation("daily_price_fact", fact.read()), expected))
+    stored, total = as_relation("daily_price_fact", fact.read()), total_price("market_price")
+    before = checkpointed(compare_days(stored, expected, stored_total=total))
     stale = distinct_dates(before.where("differs"))
-    reloaded = _loaded_rows(landed, catalog).where(is_one_of("price_date", stale))
-    fact.complete_with(reloaded, as_read=is_small(catalog))
+    rewritten = [*stale, *fact.pending_dates()]
+
+    # Files may hold many days each, so picking out a few scattered ones can take a whole scan.
+    picked = landed.where(is_one_of("price_date", stale))
+    kept = cached_on_disk if 0 < len(stale) <= _FEW_DAYS * before.count() else nullcontext
+    with kept(picked) as prices:
+        fact.complete_with(_loaded_rows(prices, catalog), as_read=is_small(catalog))
     log.info("reloaded %d days", len(stale))
 
-    after = fact.read().groupBy("price_date")
+    after = fact.read_dates(rewritten).groupBy("price_date")
     return (
-        after.agg(F.expr("count(*) AS rows_after"), total_price("market_price").alias("total"))
-        .join(before, "price_date")
+        after.agg(F.expr("count(*) AS new_rows"), total.alias("new_total"))
+        .join(before, "price_date", "right")
         .selectExpr(
             "price_date",
             "stored_rows AS rows_before",
-            "rows_after",
-            "total AS market_price_total",
+            "coalesce(new_rows, stored_rows) AS rows_after",
+            "if(new_rows IS NULL, stored_total, new_total) AS market_price_total",
             "differs AS was_reloaded",
         )
     )

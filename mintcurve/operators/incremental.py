@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mintcurve.operators.ranking import top_per_group
@@ -53,27 +53,33 @@ def upsert_by_key(
     return kept.union(incoming.hint("rebalance", in_place_by) if in_place_by else incoming)
 
 
-def compare_days(stored: DataFrame, expected: DataFrame, column: str = "price_date") -> DataFrame:
+def compare_days(
+    stored: DataFrame, expected: DataFrame, column: str = "price_date", **of_stored: Column
+) -> DataFrame:
     """Per day of ``expected``: its ``stored_rows``, and whether the stored day ``differs``.
 
     Each side shrinks map-side to a row count and an order-free checksum per day, so no row is
     shuffled. The count shows rows that are missing, the checksum also rows that have changed.
+    ``of_stored`` names further aggregates of each stored day, which the same pass computes.
     """
     # The hash skips nulls, so a value that moves into a null column would go unnoticed.
     values = ", ".join(f"{name}, {name} IS NULL" for name in stored.columns)
     checksum = f"bit_xor(xxhash64({values}))"
 
-    def fingerprints(rows: DataFrame, side: str) -> DataFrame:
+    def fingerprints(rows: DataFrame, side: str, **others: Column) -> DataFrame:
         return rows.groupBy(column).agg(
-            F.expr(f"count(*) AS {side}_rows"), F.expr(f"{checksum} AS {side}_sum")
+            F.expr(f"count(*) AS {side}_rows"),
+            F.expr(f"{checksum} AS {side}_sum"),
+            *[aggregate.alias(name) for name, aggregate in others.items()],
         )
 
     return (
         fingerprints(expected, "expected")
-        .join(fingerprints(stored, "stored"), column, "left")
+        .join(fingerprints(stored, "stored", **of_stored), column, "left")
         .selectExpr(
             column,
             "coalesce(stored_rows, 0) AS stored_rows",
             "NOT (stored_rows <=> expected_rows AND stored_sum <=> expected_sum) AS differs",
+            *of_stored,
         )
     )

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -91,6 +91,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`cached`, but on the executors' disks alone, for rows that grow with the data."""
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def listing_in_few_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, list folders in a task per core instead of a task per folder.
 

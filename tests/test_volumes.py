@@ -254,6 +254,44 @@ def test_a_repair_shuffles_the_prices_of_repeated_rows_only(spark, by_date_dir,
     assert_same_rows(fact.read(), defined_result(by_date_dir, "daily_price_fact"))
 
 
+def test_a_repair_picks_out_its_days_once_and_reads_back_no_others(spark, by_date_dir, tmp_path):
+    models = read_models(spark, by_date_dir)
+    fact = loads.fact_table(spark, str(tmp_path / "fact"))
+    fact.replace(models.daily_price_fact.where("market_price != 3"))
+    landed, read = counting_reads(models["card_prices"])
+    report = loads.repair_fact(landed, models.catalog, fact)
+    # Three passes compare, and one picks out the stale day.
+    assert read.value == 4 * models["card_prices"].count()
+    assert {Path(f).parent.name for f in report.inputFiles() if fact.path in f} == {
+        f"price_date={day(1)}"
+    }
+    assert rows_of(report) == [
+        (day(0), 2, 2, 4, False),
+        (day(1), 0, 2, 6, True),
+        (day(200), 2, 2, 404, False),
+        (day(350), 2, 2, 704, False),
+    ]
+
+
+def test_a_repair_reports_odd_days_as_they_are_stored(spark, twice_dir, tmp_path, monkeypatch):
+    catalog = queries.DryRun(spark, twice_dir).catalog
+    staying = [price(101, day(0), None), price(None, day(0), 9.0), price(101, day(1), 1.0)] * 2
+    fact = loads.fact_table(spark, str(tmp_path / "fact"))
+    loads.load_fact(frame(spark, "card_prices", [*staying, price(101, day(2), 5.0)]), catalog, fact)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(fact, "_finish_merge", lambda: None)
+        resent = frame(spark, "price_corrections", [price(102, day(1), 2.0)])
+        loads.apply_corrections(resent, catalog, fact)
+
+    landed = frame(spark, "card_prices", [*staying, price(101, day(2), None)])
+    assert rows_of(loads.repair_fact(landed, catalog, fact)) == [
+        (day(0), 1, 1, None, False),
+        (day(1), 1, 2, 3, False),
+        (day(2), 1, 1, None, True),
+    ]
+    assert rows_of(loads.repair_fact(landed.limit(0), catalog, fact)) == []
+
+
 def test_loads_of_prices_that_lie_by_date_shuffle_repeated_rows_only(spark, by_date_dir):
     with writes_to("/fact") as written:
         rows = queries.incremental_fact_load(spark, by_date_dir)
